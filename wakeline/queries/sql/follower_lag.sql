@@ -1,11 +1,12 @@
 -- uses: watch_requests
-WITH shifted AS (
-    SELECT r.*, a.*, unnest(range(-10, 11)) AS delay
-    FROM watch_requests r JOIN trajectories a ON a.robot_id = robot_a
+WITH shifted AS MATERIALIZED (
+    SELECT pair_id, threshold, robot_b AS robot_id, timestamp + delay AS timestamp, delay,
+           x_coord, y_coord
+    FROM watch_requests JOIN trajectories ON robot_id = robot_a, range(-10, 11) AS delays(delay)
 ),
 counts AS (
     SELECT pair_id, delay, count(*) AS secs
-    FROM shifted a JOIN trajectories b ON b.robot_id = robot_b AND b.timestamp = a.timestamp + delay
+    FROM shifted a JOIN trajectories b USING (robot_id, timestamp)
     WHERE greatest(abs(a.x_coord - b.x_coord), abs(a.y_coord - b.y_coord)) < threshold
     GROUP BY ALL
 )
