@@ -50,3 +50,19 @@ def empty(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """The session, set to spread even tiny inputs over many splits and shuffle partitions."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+        "spark.sql.files.maxPartitionBytes": "4096",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark
+    for name in settings:
+        spark.conf.unset(name)

@@ -10,7 +10,8 @@ from wakeline.plans.scratch import spool
 from wakeline.sources.store import Store
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, TRAJECTORIES
 
-LAST_ID = f"{TRAJECTORIES.name}.last_id"
+# The mark that remembers the greatest id. Bearing the name of the table, it lapses with it.
+LAST_ID = TRAJECTORIES.name
 
 
 def last_trajectory_id(store: Store) -> int:

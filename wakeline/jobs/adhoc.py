@@ -14,12 +14,12 @@ class StatementError(ValueError):
 
 
 def run_sql(store: Store, statement: str, parameters: Sequence[object] = ()) -> DataFrame:
-    """Run Spark SQL over ``robots``, ``trajectories`` and ``target_intervals``.
+    """Run Spark SQL over the tables of a store, under their names.
 
     The tables become temporary views of the session. Each ``?`` takes the next parameter as a
     value, so quotes or SQL inside one are only text.
     """
-    present = [table for table in CORE_TABLES if store.has(table)]
+    present = {*filter(store.has, CORE_TABLES), *store.tables.values()}
     if not present:
         raise MissingTableError(f"No tables in {store.folder.uri}. Load a recording into it first.")
     for table in present:

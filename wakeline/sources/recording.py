@@ -47,7 +47,7 @@ def track_lines(spark: SparkSession, folder: Location, only: Column | None = Non
 
 def track_file_names(spark: SparkSession, folder: Location) -> DataFrame:
     """The ``file_name`` of each possible track file, found without reading any lines."""
-    source = Store(spark, folder)
+    source = _open(spark, folder)
     if source.has(TRACK_LINES):
         return source.read(TRACK_LINES).select("file_name").distinct()
     return _file_sizes(spark, source.folder.uri, TRACK_FILES).where("length > 0").drop("length")
@@ -73,10 +73,17 @@ def in_reading_order(splits: DataFrame) -> DataFrame:
     return splits.withColumn("position", F.monotonically_increasing_id())
 
 
+def _open(spark: SparkSession, folder: Location) -> Store:
+    source = Store(spark, folder)
+    if not source.folder.exists("."):
+        raise FileNotFoundError(f"No recording at {source.folder.uri}.")
+    return source
+
+
 def _lines(
     spark: SparkSession, folder: Location, archive: Table, files: str, only: Column | None = None
 ) -> DataFrame:
-    source = Store(spark, folder)
+    source = _open(spark, folder)
     wanted = F.lit(True) if only is None else only
     if source.has(archive):
         rows = source.read(archive)

@@ -2,13 +2,13 @@
 
 Spark writes every change to a new folder. A small numbered manifest then says which folders make up
 each table, so a job that stops midway leaves the tables as they were, and nothing is overwritten.
-A folder without manifests is read as plain ``<table>.parquet`` datasets.
+Plain ``<table>.parquet`` datasets in the folder can be read as tables too.
 """
 
-import copy
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,13 +17,29 @@ from wakeline.sources.folder import Folder, Location, NewFolder
 from wakeline.sources.tables import Table
 
 MANIFESTS = "manifests"
-PATCH_COLUMNS = "patch_no int, cleared boolean"
+PATCH_COLUMNS = "cleared boolean, patch_no int"
+
+# Folders are merged like the digits of a counter in this base. A stream that has made a million
+# commits thus reads fewer than a hundred folders, and has rewritten each row at most four times.
+MERGE_EVERY = 16
 
 
 class MissingTableError(LookupError):
     """A store lacks a table that a job needs."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The folders of a table, oldest first. A patch holds rows that replace others by key."""
+
+    schema: str
+    key: Sequence[str]
+    base: Sequence[str] = ()
+    patches: Sequence[str] = ()
+    appends: int = 0
+    upserts: int = 0
+
+
 class Store:
     """The tables as they were when the store was opened, plus the changes made through it.
 
@@ -36,14 +52,22 @@ class Store:
         names = self.folder.names_in(MANIFESTS)
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
-        self._manifest = {"tables": {}, "marks": {}}
+        manifest = {"tables": {}, "marks": {}}
         if self.version:
-            self._manifest = json.loads(self.folder.read_text(_manifest_name(self.version)))
+            manifest = json.loads(self.folder.read_text(_manifest_name(self.version)))
+        self._layouts = {name: Layout(**fields) for name, fields in manifest["tables"].items()}
+        self._marks: dict[str, int] = manifest["marks"]
         self._written: list[NewFolder] | None = None
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables that were written through a store, by name."""
+        return {name: Table(name, t.schema, tuple(t.key)) for name, t in self._layouts.items()}
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
-        return self._layout(table) is not None
+        layout = self._layout(table)
+        return bool(layout.base or layout.patches)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Filters on its key reach the Parquet files."""
@@ -56,23 +80,18 @@ class Store:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's current rows; none if it does not exist yet."""
-        base, patches = self._layout(table) or ([], [])
-        rows = self._scan(base, table.schema)
-        if not patches:
-            return rows
-        changes = self._scan(patches, f"{table.schema}, {PATCH_COLUMNS}")
-        current = changes
-        if len(patches) > 1:
-            newest = F.max("patch_no").over(Window.partitionBy(*table.key))
-            current = changes.withColumn("newest", newest).where("patch_no = newest")
-        current = current.where(~F.col("cleared")).select(*table.columns)
-        if not base:
-            return current
-        return current.unionByName(rows.join(changes, list(table.key), "left_anti"))
+        layout = self._layout(table)
+        if not layout.patches:
+            return self._scan(layout.base, table.schema)
+        patched = _live_rows(self._newest_patches(table, layout.patches), table)
+        if not layout.base:
+            return patched
+        base, keys = (self._scan(names, table.schema) for names in (layout.base, layout.patches))
+        return patched.unionByName(base.join(keys, list(table.key), "left_anti"))
 
     def mark(self, name: str, default: int | None = None) -> int | None:
         """A number that was committed along with the tables, such as a stream's progress."""
-        return self._manifest["marks"].get(name, default)
+        return self._marks.get(name, default)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -80,7 +99,7 @@ class Store:
         if self._written is not None:
             yield
             return
-        committed, self._written = copy.deepcopy(self._manifest), []
+        committed, self._written = (dict(self._layouts), dict(self._marks)), []
         try:
             yield
         except BaseException:
@@ -88,35 +107,37 @@ class Store:
                 folder.discard()
             raise
         else:
-            if self._manifest != committed:
-                name = _manifest_name(self.version + 1)
-                self.folder.publish_text(name, json.dumps(self._manifest))
-                committed, self.version = self._manifest, self.version + 1
+            if committed != (self._layouts, self._marks):
+                self._publish()
+                committed = (self._layouts, self._marks)
         finally:
-            self._manifest, self._written = committed, None
+            (self._layouts, self._marks), self._written = committed, None
 
     def set_mark(self, name: str, value: int) -> None:
-        """Record a number. One named ``<table>.<anything>`` lapses when that table is replaced."""
+        """Record a number. One that is named after a table lapses when that table is replaced."""
         with self.transaction():
-            self._manifest["marks"][name] = value
+            self._marks[name] = value
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         with self.transaction():
-            self._manifest["tables"][table.name] = [[self._write(table, _conform(rows, table))], []]
-            marks, prefix = self._manifest["marks"], f"{table.name}."
-            self._manifest["marks"] = {k: v for k, v in marks.items() if not k.startswith(prefix)}
-        return self.read(table)
+            written = self._write(table, _conform(rows, table))
+            self._layouts[table.name] = Layout(table.schema, table.key, [written])
+            self._marks.pop(table.name, None)
+        return self._scan([written], table.schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table does not hold yet, and return them as stored."""
-        base, patches = self._layout(table) or ([], [])
-        if patches:
+        layout = self._layout(table)
+        if layout.patches:
             return self.upsert(table, rows)
         with self.transaction():
-            added = self._write(table, _conform(rows, table))
-            self._manifest["tables"][table.name] = [[*base, added], []]
-        return self._scan([added], table.schema)
+            written = self._write(table, _conform(rows, table))
+            base, count = [*layout.base, written], layout.appends + 1
+            if due := _due_for_merging(count):
+                base[-due:] = [self._write(table, self._scan(base[-due:], table.schema))]
+            self._layouts[table.name] = replace(layout, base=base, appends=count)
+        return self._scan([written], table.schema)
 
     def upsert(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Let rows take the place of all stored rows with their key, and return them as stored.
@@ -126,21 +147,23 @@ class Store:
         """
         if not table.key:
             raise ValueError(f"Table '{table.name}' has no key to replace rows by.")
-        base, patches = self._layout(table) or ([], [])
+        layout = self._layout(table)
         patch = _conform(rows, table).withColumn("cleared", F.lit(False))
-        if clear is not None and (base or patches):
+        if clear is not None and self.has(table):
             cleared = clear.select(*table.key, F.lit(True).alias("cleared"))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
         with self.transaction():
-            added = self._write(table, patch.withColumn("patch_no", F.lit(len(patches))))
-            self._manifest["tables"][table.name] = [base, [*patches, added]]
-        written = self._scan([added], f"{table.schema}, {PATCH_COLUMNS}")
-        return written.where(~F.col("cleared")).select(*table.columns)
+            written = self._write(table, patch.withColumn("patch_no", F.lit(layout.upserts)))
+            patches, count = [*layout.patches, written], layout.upserts + 1
+            if due := _due_for_merging(count):
+                patches[-due:] = [self._write(table, self._newest_patches(table, patches[-due:]))]
+            self._layouts[table.name] = replace(layout, patches=patches, upserts=count)
+        return _live_rows(self._newest_patches(table, [written]), table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder sorted by key, so that reads skip more and merge nothing."""
+        """Rewrite a table as one folder, sorted by key so that reads skip more."""
         rows = self.read(table)
-        self.replace(table, rows.orderBy(*table.key) if table.key else rows.hint("rebalance"))
+        self.replace(table, rows.orderBy(*table.key) if table.key else rows)
 
     def branch_from(self, source: "Store", *tables: Table) -> None:
         """Copy tables from another store by sharing their files. Later changes stay apart.
@@ -150,27 +173,37 @@ class Store:
         with self.transaction():
             for table in tables:
                 if not self.has(table):
-                    layout = [list(map(source.folder.path, part)) for part in source._require(table)]
-                    self._manifest["tables"][table.name] = layout
-
-    def _layout(self, table: Table) -> list[list[str]] | None:
-        """The table's base folders and its patch folders, oldest first."""
+                    layout = source._require(table)
+                    self._layouts[table.name] = replace(
+                        layout,
+                        base=list(map(source.folder.path, layout.base)),
+                        patches=list(map(source.folder.path, layout.patches)),
+                    )
+
+    def _layout(self, table: Table) -> Layout:
+        if table.name in self._layouts:
+            return self._layouts[table.name]
         plain = f"{table.name}.parquet"
-        if table.name in self._manifest["tables"]:
-            return self._manifest["tables"][table.name]
-        return [[plain], []] if self.folder.exists(plain) else None
+        return Layout(table.schema, table.key, [plain] if self.folder.exists(plain) else [])
 
-    def _require(self, table: Table) -> list[list[str]]:
-        layout = self._layout(table)
-        if layout is None:
+    def _require(self, table: Table) -> Layout:
+        if not self.has(table):
             raise MissingTableError(
                 f"No table '{table.name}' in {self.folder.uri}. Load a recording into it first."
             )
-        return layout
+        return self._layout(table)
 
-    def _scan(self, names: list[str], schema: str) -> DataFrame:
+    def _newest_patches(self, table: Table, names: Sequence[str]) -> DataFrame:
+        """For each key, the rows of the last patch that mentions it."""
+        changes = self._scan(names, f"{table.schema}, {PATCH_COLUMNS}")
+        if len(names) == 1:
+            return changes
+        newest = F.max("patch_no").over(Window.partitionBy(*table.key))
+        return changes.withColumn("newest", newest).where("patch_no = newest").drop("newest")
+
+    def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
         if not names:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
@@ -179,10 +212,28 @@ class Store:
         rows.write.parquet(target.uri)
         return target.name
 
+    def _publish(self) -> None:
+        tables = {name: asdict(layout) for name, layout in self._layouts.items()}
+        manifest = json.dumps({"tables": tables, "marks": self._marks}, indent=1)
+        self.folder.publish_text(_manifest_name(self.version + 1), manifest)
+        self.version += 1
+
 
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:010d}.json"
 
 
+def _due_for_merging(writes: int) -> int:
+    """How many of the newest folders to merge after this many writes; mostly none."""
+    carries = 0
+    while writes % MERGE_EVERY == 0:
+        carries, writes = carries + 1, writes // MERGE_EVERY
+    return 1 + carries * (MERGE_EVERY - 1) if carries else 0
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*[f"CAST(`{name}` AS {kind})" for name, kind in table.types.items()])
+
+
+def _live_rows(patch: DataFrame, table: Table) -> DataFrame:
+    return patch.where("NOT cleared").select(*table.columns)
