@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLOW_CM_PER_SEC = 0.2
+# No robot drives faster than this; a faster step means a wild reading.
+TOP_SPEED_CM_PER_SEC = 3.0
 
 # The fixed wording of speed reports.
 SLOW = "Yes"

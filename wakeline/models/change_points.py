@@ -1,87 +1,104 @@
 """Proposing target intervals: the stretches between ticks at which the fleet changes pace.
 
-Steps are first reduced to one row per tick. A change point is a tick at which the mean log speed of
-the ticks after it differs enough from that of the ticks before it, and more than at any tick
-nearby. Logarithms make going from standing to creeping count like going from cruising to sprinting.
+Each robot votes at ticks where its own speed jumps, and the fleet changes where enough of them vote
+the same way. The fleet's mean speed would be a poor guide, because it also moves whenever one robot
+joins, leaves or brakes.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.speed import slow_flag
-from wakeline.operators.steps import tick_steps
-from wakeline.operators.tracks import TOP_SPEED_CM_PER_SEC
+from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC, slow_flag
+from wakeline.operators.steps import with_step
 from wakeline.plans.blocks import block_window, own_rows, with_margin
 from wakeline.plans.runs import Runs
+from wakeline.sources.tables import SAMPLE_COLUMNS
 
-# Added to speeds before the logarithm, so that the jitter of a parked robot looks like no change.
+# A jump changes the speed by this factor, and by several times the usual change of nearby ticks.
+JUMP_FACTOR = 1.15
+TIMES_USUAL = 3
+NEARBY_SECS = 3
+# Added to speeds before comparing them, so that the jitter of a parked robot is no jump.
 JITTER_CM_PER_SEC = 0.05
 
 
 def propose_intervals(
     samples: DataFrame,
-    window_secs: int = 15,
-    min_ratio: float = 1.6,
+    min_agreement: float = 0.3,
+    min_secs: int = 5,
+    max_pause_secs: int = 15,
     top_speed: float = TOP_SPEED_CM_PER_SEC,
 ) -> DataFrame:
     """One row per stretch of steady behaviour, from ``start_time`` to ``end_time``.
 
-    ``pace_ratio`` is the factor by which the typical speed changed at its start. It is null if the
-    stretch instead opens the recording or follows a pause longer than the window.
+    ``agreement`` is the net share of running robots whose speed jumped at its start, and
+    ``pace_ratio`` the typical factor. Both are null if the stretch instead opens the recording or
+    follows a pause. Of changes within ``min_secs`` of each other, the best supported one counts.
     """
-    step = F.col("step_length")
-    ticks = (
-        tick_steps(samples)
-        .where(step <= top_speed)
-        .groupBy("timestamp")
-        .agg(
-            F.count("*").alias("steps"),
-            F.sum(step).alias("distance"),
-            F.avg(F.log(step + JITTER_CM_PER_SEC)).alias("pace"),
-        )
-    )
-    marked = _with_change_points(ticks, window_secs, min_ratio)
+    ticks = _with_change_points(_tick_votes(samples, top_speed), min_agreement, min_secs, max_pause_secs)
 
     # A tick reaches back to the one before it unless it opens a stretch, so stretches are runs.
-    tick = F.col("timestamp")
-    continues = F.isnull("pace_ratio") & (tick - F.col("prev_ts") <= window_secs)
-    spans = marked.withColumns(
+    tick, is_change = F.col("timestamp"), F.col("is_change")
+    continues = ~is_change & (tick - F.col("prev_ts") <= max_pause_secs)
+    spans = ticks.withColumns(
         {
             "start_time": F.when(continues, F.col("prev_ts")).otherwise(tick),
             "end_time": tick,
+            "agreement": F.when(is_change, F.col("agreement")),
+            "pace_ratio": F.when(is_change, F.col("pace_ratio")),
             "peak_robots": F.col("steps"),
         }
     )
-    measures = {"pace_ratio": F.max, "peak_robots": F.max, "steps": F.sum, "distance": F.sum}
+    greatest = dict.fromkeys(["agreement", "pace_ratio", "peak_robots"], F.max)
     speed = F.col("distance") / F.col("steps")
     return (
-        Runs([], measures, max_step=0)
+        Runs([], {**greatest, "steps": F.sum, "distance": F.sum}, max_step=0)
         .find(spans)
         .withColumns({"avg_speed": speed, "is_slower": slow_flag(speed)})
         .drop("distance")
     )
 
 
-def _with_change_points(ticks: DataFrame, window_secs: int, min_ratio: float) -> DataFrame:
-    """Add ``prev_ts``, and a ``pace_ratio`` that is null except at change points."""
-    timeline = block_window()
-    before = timeline.rangeBetween(-window_secs, -1)
-    after = timeline.rangeBetween(0, window_secs - 1)
+def _tick_votes(samples: DataFrame, top_speed: float) -> DataFrame:
+    """Per tick: the fleet's believable steps, and how far its robots agree on a jump."""
+    track, step, size = block_window("robot_id"), F.col("step_length"), F.abs("jump")
+    believable = (F.col("secs") == 1) & (step <= top_speed)
+    pace = F.when(believable, F.log(step + JITTER_CM_PER_SEC))
+    nearby = track.rangeBetween(-NEARBY_SECS, NEARBY_SECS)
+    usual = F.try_divide(F.sum(size).over(nearby) - size, F.count(size).over(nearby) - 1)
+    is_jump = (size > math.log(JUMP_FACTOR)) & (size > TIMES_USUAL * usual)
+    padded = with_margin(samples.select(*SAMPLE_COLUMNS), NEARBY_SECS + 2, NEARBY_SECS)
+    voted = (
+        with_step(padded)
+        .withColumn("jump", pace - F.lag(pace).over(track))
+        .withColumn("vote", F.signum("jump") * F.when(is_jump, 1).otherwise(0))
+    )
+    return (
+        own_rows(voted)
+        .where(believable)
+        .groupBy("timestamp")
+        .agg(
+            F.count("*").alias("steps"),
+            F.sum(step).alias("distance"),
+            F.abs(F.zeroifnull(F.avg("vote"))).alias("agreement"),
+            F.exp(F.avg("jump")).alias("pace_ratio"),
+        )
+    )
 
-    def pace(side: WindowSpec) -> Column:
-        return F.when(F.count("*").over(side) * 2 >= window_secs, F.avg("pace").over(side))
 
-    size = F.abs("shift")
+def _with_change_points(
+    ticks: DataFrame, min_agreement: float, min_secs: int, look_back: int
+) -> DataFrame:
+    """Add ``is_change``, and as ``prev_ts`` the previous tick if it is within ``look_back``."""
+    timeline = block_window()
+    support = F.col("agreement") * F.sqrt("steps")
     is_change = (
-        (size >= math.log(min_ratio))
-        & (size > F.coalesce(F.max(size).over(before), F.lit(0.0)))
-        & (size >= F.max(size).over(after))
-    )
-    return own_rows(
-        with_margin(ticks, before=2 * window_secs, after=2 * window_secs)
-        .withColumn("shift", pace(after) - pace(before))
-        .withColumn("pace_ratio", F.when(is_change, F.exp("shift")))
-        .withColumn("prev_ts", F.lag("timestamp").over(timeline))
+        (F.col("agreement") > min_agreement)
+        & (support > F.coalesce(F.max(support).over(timeline.rangeBetween(-min_secs, -1)), F.lit(0)))
+        & (support >= F.max(support).over(timeline.rangeBetween(0, min_secs)))
     )
+    padded = with_margin(ticks, before=max(min_secs, look_back), after=min_secs)
+    previous = F.lag("timestamp").over(timeline)
+    return own_rows(padded.withColumns({"is_change": is_change, "prev_ts": previous}))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import distance, length
+from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC
 from wakeline.functions.ticks import MINUTE
 from wakeline.operators.steps import with_earlier_step
-from wakeline.operators.tracks import TOP_SPEED_CM_PER_SEC
 from wakeline.plans.blocks import block_window, own_rows, with_margin
 from wakeline.plans.scratch import spool
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY

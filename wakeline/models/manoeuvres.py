@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import length
-from wakeline.operators.tracks import TOP_SPEED_CM_PER_SEC
+from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC
 from wakeline.plans.blocks import block_window, own_rows, with_margin
 from wakeline.sources.tables import SAMPLE_COLUMNS
 

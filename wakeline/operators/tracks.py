@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import distance
+from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC
 from wakeline.functions.ticks import MINUTE, period_start
 from wakeline.operators.register import named
 from wakeline.operators.steps import segments, stepped_samples, with_neighbour, with_step
 from wakeline.plans.blocks import own_rows, with_bridges, with_margin
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY
 
-TOP_SPEED_CM_PER_SEC = 3.0
-
 
 def track_segments(samples: DataFrame) -> DataFrame:
     """The offset, length and speed of each step between successive samples."""

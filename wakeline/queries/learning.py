@@ -69,10 +69,10 @@ def motion_anomalies(spark: SparkSession, data_dir: str, limit: float = 4.0) ->
 
 
 def behaviour_change_points(
-    spark: SparkSession, data_dir: str, window_secs: int = 15, min_ratio: float = 1.6
+    spark: SparkSession, data_dir: str, min_agreement: float = 0.3
 ) -> DataFrame:
     """Proposed target intervals: the stretches between ticks at which the fleet changes pace."""
-    return change_points.propose_intervals(Inputs(spark, data_dir).samples, window_secs, min_ratio)
+    return change_points.propose_intervals(Inputs(spark, data_dir).samples, min_agreement)
 
 
 def recurring_manoeuvres(

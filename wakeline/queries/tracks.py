@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.speed import SLOW_CM_PER_SEC
+from wakeline.functions.speed import SLOW_CM_PER_SEC, TOP_SPEED_CM_PER_SEC
 from wakeline.jobs.adhoc import run_sql
 from wakeline.jobs.analysis import report_extents
 from wakeline.jobs.results import deliver, output_store
@@ -103,7 +103,7 @@ def fill_short_gaps(spark: SparkSession, data_dir: str, max_missing: int = 10) -
 
 
 def position_spikes(
-    spark: SparkSession, data_dir: str, top_speed: float = tracks.TOP_SPEED_CM_PER_SEC
+    spark: SparkSession, data_dir: str, top_speed: float = TOP_SPEED_CM_PER_SEC
 ) -> DataFrame:
     """Wild readings: single samples that a robot could not have reached and left in time."""
     return tracks.position_spikes(Inputs(spark, data_dir).samples, top_speed)
