@@ -128,7 +128,8 @@ TRACK_FILES = [
     *["t07.csv", "t0.csv", "t-5.csv", "T3.CSV", "t3.csv.bak", "t9223372036854775808.csv"],
 ]
 ODD_TRACK_LINES = [
-    *["", "\r", " ", ",", "7", "1,2,3", "1,2,", "8,", '"1,2"', "x,y", "9" * 5000, '"' + "a," * 5000],
+    *["", "\r", " ", ",", "7", "1,2,3", "1,2,", "8,", '"1,2"', "x,y"],
+    *["9" * 5000, '"' + "a," * 5000],
     *["nan,1", "1,inf", "1e999,1", "1d,1", "0x1p3,1", "1_0,1", ".,1", "1e,1", f"{MARK}1,1"],
     *["\N{ARABIC-INDIC DIGIT ONE},1", "1,1\N{LINE SEPARATOR}", "1,\f1", '"' + '""' * 3000 + '",1'],
     *['"0.5","-.5"', " 1. ,\t+1E-1 \r", "-0,1e-999"],
@@ -137,9 +138,9 @@ ODD_TRACK_LINES = [
 
 def _robot_file(chance: random.Random) -> list[str]:
     fixed = [f"{MARK}7,Vexmoor\r", "7,Quillop", '" 3 ",Quillop', '+010,"C, ""Jr"""', "4, A", "6,"]
-    broken = ["", "\r", " ", "4.0,D", "5,D,", "99999999999999999999,E", ",F", "-5,Negative", "0,Zero"]
+    broken = ["", "\r", " ", "4.0,D", "5,D,", "99999999999999999999,E", ",F"]
     rivals = [f"{chance.randint(100, 130)},R{chance.randint(0, 30)}" for _ in range(80)]
-    return fixed + broken + rivals
+    return [*fixed, *broken, "-5,Negative", "0,Zero", *rivals]
 
 
 def _track_file(chance: random.Random) -> list[str]:

@@ -17,7 +17,8 @@ SAMPLES = Table("samples", SAMPLE_SCHEMA)
 
 def arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.types.items()])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table | str, rows: Iterable[tuple]) -> DataFrame:

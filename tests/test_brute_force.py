@@ -27,7 +27,8 @@ def test_convoys(spark, data_dir):
 
 
 def test_message_spread(spark, data_dir):
-    expected = brute_force.message_spread(samples_of(data_dir), ids_by_name(data_dir).get("Vexmoor"))
+    source = ids_by_name(data_dir).get("Vexmoor")
+    expected = brute_force.message_spread(samples_of(data_dir), source)
     assert_same_rows(fleet.message_spread(spark, data_dir), expected)
 
 
@@ -46,7 +47,8 @@ def test_pair_path_similarity(spark, data_dir):
             a, b = (brute_force.minutes(by_robot[ids[name]]) for name in (name_a, name_b))
             for start in a.keys() & b.keys():
                 paths = [[row[1:] for row in side[start]] for side in (a, b)]
-                expected.append((pair_id, start, *map(len, paths), brute_force.warp_distance(*paths)))
+                distance = brute_force.warp_distance(*paths)
+                expected.append((pair_id, start, *map(len, paths), distance))
     assert_same_rows(pairs.pair_path_similarity(spark, data_dir), expected)
 
 

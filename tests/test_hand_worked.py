@@ -8,7 +8,14 @@ from wakeline.sources.tables import ROBOTS, TARGET_INTERVALS
 
 NAMES = {1: "Ada", 2: "Bolt", 3: "Crawler", 4: "Dozer", 5: "Echo"}
 TRACKS = {
-    1: {1: (0, 0), 2: (0.5, 0), 3: (3.5, 4), 4: (3.5, 4), 5: (3.5, 4.5), 7: (3.5, 5.5), 8: (-0.5, 2.5)},
+    1: {
+        1: (0, 0),
+        2: (0.5, 0),
+        **dict.fromkeys([3, 4], (3.5, 4)),
+        5: (3.5, 4.5),
+        7: (3.5, 5.5),
+        8: (-0.5, 2.5),
+    },
     2: {
         **dict.fromkeys([1, 2], (0.75, 0.75)),
         3: (4.5, 3.5625),
@@ -77,7 +84,13 @@ def test_speed_report(spark, tables):
 
 @pytest.mark.parametrize(
     ("robot", "start", "end", "ticks"),
-    [("Ada", 4, 7, [4, 5, 7]), (1, 4, 7, [4, 5, 7]), (9, 0, 1, [1]), ("Ada", 7, 4, []), ("?", 0, 9, [])],
+    [
+        ("Ada", 4, 7, [4, 5, 7]),
+        (1, 4, 7, [4, 5, 7]),
+        (9, 0, 1, [1]),
+        ("Ada", 7, 4, []),
+        ("?", 0, 9, []),
+    ],
 )
 def test_time_slice(tables, robot, start, end, ticks):
     assert [row[1] for row in rows_of(register.time_slice(*tables, robot, start, end))] == ticks

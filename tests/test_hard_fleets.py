@@ -82,7 +82,8 @@ def test_convoys_that_gain_lose_and_swap_members_over_a_long_time(spark):
 
 def test_a_message_moves_one_link_per_tick_along_a_standing_chain(spark):
     samples = [(robot, tick, robot * 0.9, 0.0) for robot in range(150) for tick in range(120)]
-    reached = spread.message_spread(frame(spark, SAMPLES, samples), frame(spark, ROBOTS, [(0, "S")]), "S")
+    tables = frame(spark, SAMPLES, samples), frame(spark, ROBOTS, [(0, "S")])
+    reached = spread.message_spread(*tables, "S")
     assert_same_rows(reached, [(robot, robot - 1, robot - 1, robot) for robot in range(1, 121)])
 
 
@@ -156,7 +157,7 @@ def test_hulls_are_merged_across_batches_and_stretches(many_partitions):
 
 def test_identical_routes_are_listed_with_each_other_and_with_their_lookalikes(spark):
     shifts = [0] * 6 + [2] * 4 + [100]
-    samples = [(r, n, 2.0 * (n + shift), -1.0) for r, shift in enumerate(shifts) for n in range(-9, 9)]
+    samples = [(r, n, 2.0 * (n + by), -1.0) for r, by in enumerate(shifts) for n in range(-9, 9)]
     found = routes.similar_routes(frame(spark, SAMPLES, samples))
     assert found.count() == 45
     assert_same_rows(found, brute_force.similar_routes(samples))

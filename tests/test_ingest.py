@@ -54,7 +54,7 @@ def test_csv_files_read_in_many_splits_load_like_their_archive(
     files = defaultdict(list)
     for name, _, line in sorted(brute_force.table_rows(awkward, "track_lines")):
         files[name].append(line)
-    for name, table in {"robot.csv": "robot_lines", "target_interval.csv": "interval_lines"}.items():
+    for name, table in [("robot.csv", "robot_lines"), ("target_interval.csv", "interval_lines")]:
         files[name] = [line for _, line in sorted(brute_force.table_rows(awkward, table))]
     write_files(folder, {name: "\n".join(lines) + "\n" for name, lines in files.items()})
 
@@ -98,7 +98,7 @@ def test_bad_lines_use_up_ticks_but_reserve_no_keys_or_ids(folder, store):
     )
 
 
-def test_an_unreadable_file_is_left_out_whole_and_the_earlier_load_is_replaced(spark, folder, store):
+def test_an_unreadable_file_is_left_out_whole_and_the_old_load_is_replaced(spark, folder, store):
     store.replace(TRAJECTORIES, frame(spark, TRAJECTORIES, [(50, 9, 9, 9.0, 9.0)]))
     write_files(folder, {"robot.csv": "1,A\n2,B\n", "t1.csv": "1,1\n", "t2.csv": "2,2\n2,3\n"})
     # A checksum file that does not match makes every read of the second track fail.
@@ -160,7 +160,8 @@ def test_growing_files_carry_on_where_a_full_load_stopped(folder, store):
     version = store.version
     assert not load_new_lines(store, folder)
     assert store.version == version
-    assert_same_rows(stored_samples(store), [(1, 1, 1, 1), (1, 3, 1, 3), (2, 1, 2, 1), (3, 1, 3, 1)])
+    expected = [(1, 1, 1, 1), (1, 3, 1, 3), (2, 1, 2, 1), (3, 1, 3, 1)]
+    assert_same_rows(stored_samples(store), expected)
     assert ("t1.csv", "loaded", 4, 2, 2) in rows_of(store.read(LOAD_REPORT))
     assert_dense_ids(store)
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.frames import assert_same_rows, rows_of, run_plain_sql
 from wakeline.cli import main
+from wakeline.ingest.samples import upsert_reports
 from wakeline.jobs.adhoc import StatementError, run_sql
 from wakeline.jobs.analysis import publish_speed_report, report_extents, run_analysis
 from wakeline.jobs.speed_table import CURRENT_SPEEDS, SpeedTable, add_late_reports
@@ -45,7 +46,7 @@ def test_a_second_analysis_replaces_the_first(awkward, source, results):
         assert_same_rows(results.read(table), run_plain_sql(awkward, plain_statements()[name]))
 
 
-def test_the_published_report_keeps_its_order_and_odd_names(many_partitions, awkward, source, tmp_path):
+def test_the_text_report_keeps_its_order_and_odd_names(many_partitions, awkward, source, tmp_path):
     publish_speed_report(source, tmp_path / "report")
     parts = sorted((tmp_path / "report").glob("*.csv"))
     lines = [line for part in parts for line in part.read_text("utf-8").splitlines()[1:]]
@@ -56,8 +57,11 @@ def test_the_published_report_keeps_its_order_and_odd_names(many_partitions, awk
 
 def test_an_updated_speed_table_equals_one_built_afresh(spark, source, results, tmp_path):
     results.branch_from(source, *CORE_TABLES)
+    reports = source.read(POSITION_REPORTS)
+    add_late_reports(results, reports.where("received_time < 0"))
+    upsert_reports(results, reports.where("robot_id = 7"))
     for part in ("received_time < 100", "received_time >= 100"):
-        add_late_reports(results, source.read(POSITION_REPORTS).where(part))
+        add_late_reports(results, reports.where(part))
     afresh = Store(spark, tmp_path / "afresh")
     SpeedTable(afresh, *source.read_all(ROBOTS, TARGET_INTERVALS)).build(results.read(TRAJECTORIES))
     assert_same_rows(results.read(CURRENT_SPEEDS), afresh.read(CURRENT_SPEEDS))
@@ -78,7 +82,8 @@ def test_a_faulty_statement_is_reported(source, statement):
 
 
 def test_the_command_line_from_files_to_answers(spark, tmp_path, capsys):
-    for name, text in {"robot.csv": "1,A\n2,B\n", "t1.csv": "0,0\n", "t2.csv": "1,0\n1,0\n"}.items():
+    files = {"robot.csv": "1,A\n2,B\n", "t1.csv": "0,0\n", "t2.csv": "1,0\n1,0\n"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     recording, store, saved = str(tmp_path), str(tmp_path / "store"), str(tmp_path / "saved")
 

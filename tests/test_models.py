@@ -179,6 +179,7 @@ def test_a_planted_manoeuvre_is_found_in_any_place_and_direction(spark):
     patterns = manoeuvres.recurring_manoeuvres(frame(spark, SAMPLES, samples)).collect()
 
     assert {row.robot_count for row in patterns} == {4}
-    (whole,) = [row for row in patterns if row.turns == "hard left, hard right, hard right, hard left"]
+    turns = "hard left, hard right, hard right, hard left"
+    (whole,) = [row for row in patterns if row.turns == turns]
     assert (whole.pace, whole.occurrences, whole.avg_speed) == ("steady", 4, pytest.approx(1))
     assert (whole.example_robot_id, whole.example_start_time) == (3, BLOCK_TICKS - 30 + 18)

@@ -17,6 +17,8 @@ SORTED = {
     "files_to_extents": 1,
     "interval_speeds": 3,
     "time_slice": 2,
+    "x_extent": 1,
+    "y_extent": 1,
 }
 
 

@@ -1,7 +1,7 @@
 """The shared plan shapes, with limits set so low that their large-data paths run."""
 
 import random
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pandas as pd
@@ -78,9 +78,8 @@ def test_numbering_continues_from_one_partition_to_the_next(many_partitions):
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(numbered, [(n, *row) for n, row in enumerate(ordered, start=1)])
 
-    offsets = accumulate((size for _, size in ordered), initial=0)
-    expected = [(*row, offset) for row, offset in zip(ordered, offsets)]
-    assert_same_rows(numbering.with_offset(rows, ["key"], "size", "offset"), expected)
+    expected = [(size, key, sum(other % 5 < size for other in keys)) for key, size in ordered]
+    assert_same_rows(numbering.with_group_offset(rows, ["size"], "offset"), expected)
 
 
 def test_a_crowded_bucket_is_split_without_losing_or_repeating_matches(spark):
@@ -110,9 +109,8 @@ def test_components_of_chains_stars_and_tangles(spark, max_task_edges):
     edges = frame(spark, "tick bigint, node_a bigint, node_b bigint", rows)
     labels = connected_components(edges, "tick", max_task_edges)
     found = labels.groupBy("tick", "component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted((graph, nodes) for graph, _, nodes in rows_of(found)) == sorted(
-        (graph, sorted(nodes)) for graph in graphs for nodes in brute_force.components(graphs[graph])
-    )
+    expected = [(n, sorted(nodes)) for n in graphs for nodes in brute_force.components(graphs[n])]
+    assert sorted((graph, nodes) for graph, _, nodes in rows_of(found)) == sorted(expected)
 
 
 def test_batches_never_cut_a_group():

@@ -88,7 +88,7 @@ def test_late_reports_join_and_split_regions_across_a_block_border(feed):
 
     before, middle, after = range(BLOCK_TICKS - 1, BLOCK_TICKS + 2)
     present = [(7, before), (7, middle), (7, after), (3, before), (3, after)]
-    feed.deliver([(100 + n, robot, tick, 0.0, 0.0, tick) for n, (robot, tick) in enumerate(present)])
+    feed.deliver([(100 + n, *sample, 0.0, 0.0, 5000) for n, sample in enumerate(present)])
     assert periods() == [(before, before), (after, after)]
     feed.deliver([(200, 3, middle, 0.0, 0.0, 9000)])
     assert periods() == [(before, after)]

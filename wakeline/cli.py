@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,5 +86,5 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif isinstance(default, tuple):
             parser.add_argument(flag, nargs="*", default=default)
         else:
-            kind = str if default is None else type(default)
+            kind = get_args(parameter.annotation)[0] if default is None else type(default)
             parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")

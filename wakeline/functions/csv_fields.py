@@ -20,8 +20,8 @@ def split_fields(line: Column, count: int) -> Column:
     """The line's fields as an array, still quoted; null unless there are exactly ``count``."""
     record = r"\A" + ",".join([f"({FIELD})"] * count) + r"\z"
     quoted = F.array(*[F.regexp_extract(line, record, place + 1) for place in range(count)])
-    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-    return F.when(line.rlike(record), fields)
+    plain = F.when(F.size(F.split(line, ",")) == count, F.split(line, ","))
+    return F.when(~line.contains('"'), plain).when(line.rlike(record), quoted)
 
 
 def unquote(field: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
 from wakeline.ingest.samples import append_samples
 from wakeline.ingest.tracks import judge_track_lines, robot_of_file, trajectory_rows
+from wakeline.plans.scratch import temporary_spools
 from wakeline.sources import recording
 from wakeline.sources.folder import Location
 from wakeline.sources.store import Store
@@ -38,8 +39,9 @@ def load_new_lines(store: Store, input_folder: Location) -> bool:
     return store_new_lines(store, recording.track_lines(store.spark, input_folder))
 
 
+@temporary_spools()
 def store_new_lines(store: Store, lines: DataFrame) -> bool:
-    """Given whole track files, store their lines beyond those on record. False if there are none."""
+    """Store the lines of whole track files beyond those on record. False if there are none."""
     progress = store.read_or_empty(LOAD_REPORT).drop("status")
     judged = judge_track_lines(lines, progress)
     if judged.isEmpty():

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import split_fields, unquote
+from wakeline.functions.nulls import any_null
 from wakeline.sources.recording import BYTE_ORDER_MARK
 from wakeline.sources.tables import Table
 
@@ -31,24 +32,22 @@ def chunk_window() -> WindowSpec:
     return Window.partitionBy(*CHUNK_KEY).orderBy("position")
 
 
-def number_in_file(lines: DataFrame, name: str, progress: DataFrame | None = None) -> DataFrame:
+def chunks_of(lines: DataFrame) -> DataFrame:
+    """Each chunk with the number of its file's ``lines_before`` it and ``lines_through`` it."""
+    through = F.sum("count").over(Window.partitionBy("file_name").orderBy("chunk"))
+    before = through - F.col("count")
+    counts = lines.groupBy(*CHUNK_KEY).count()
+    return counts.select(*CHUNK_KEY, before.alias("lines_before"), through.alias("lines_through"))
+
+
+def number_in_file(lines: DataFrame, name: str, chunks: DataFrame | None = None) -> DataFrame:
     """Add each line's place in its file, from 1. A long file is numbered chunk by chunk.
 
-    ``progress`` gives a ``line_count`` per ``file_name``; that many lines are left out.
+    Passing a selection of ``chunks_of(lines)`` keeps only their lines, with any added columns.
     """
-    chunk_end = F.sum("count").over(Window.partitionBy("file_name").orderBy("chunk"))
-    chunks = lines.groupBy(*CHUNK_KEY).count().withColumn("chunk_end", chunk_end)
-    done = F.lit(0)
-    if progress is not None:
-        done = F.coalesce("line_count", done)
-        chunks = chunks.join(progress, "file_name", "left").where(F.col("chunk_end") > done)
-    before = (F.col("chunk_end") - F.col("count")).alias("before")
-    return (
-        lines.join(chunks.select(*CHUNK_KEY, before, done.alias("done")), CHUNK_KEY)
-        .withColumn(name, F.col("before") + F.row_number().over(chunk_window()))
-        .where(F.col(name) > F.col("done"))
-        .drop("before", "done")
-    )
+    placed = lines.join(chunks_of(lines) if chunks is None else chunks, CHUNK_KEY)
+    place = F.col("lines_before") + F.row_number().over(chunk_window())
+    return placed.withColumn(name, place).drop("lines_before", "lines_through")
 
 
 def judge(numbered: DataFrame, fields: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
@@ -60,11 +59,10 @@ def judge(numbered: DataFrame, fields: Mapping[str, Callable[[Column], Column]])
 
     texts = {name: unquote(F.col("fields")[place]) for place, name in enumerate(fields)}
     values = {name: convert(F.col(name)) for name, convert in fields.items()}
-    unconverted = F.array_contains(F.array(*[F.isnull(name) for name in fields]), True)
     reason = (
         F.when(F.col("raw") == "", "empty")
         .when(F.isnull("fields"), "field_count")
-        .when(unconverted, "conversion")
+        .when(any_null(*fields), "conversion")
     )
     return (
         cleaned.withColumn("fields", split_fields(F.col("raw"), len(fields)))

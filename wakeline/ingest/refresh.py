@@ -1,7 +1,8 @@
 """Loading a whole recording into a store, in place of what it held."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,45 +11,59 @@ from wakeline.ingest.intervals import interval_rows, judge_interval_lines
 from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
 from wakeline.ingest.robots import judge_robot_lines, robot_rows
 from wakeline.ingest.tracks import expected_track_files, judge_track_lines, trajectory_rows
+from wakeline.plans.concurrency import concurrently
+from wakeline.plans.scratch import temporary_spools
 from wakeline.sources import recording
 from wakeline.sources.folder import Location
 from wakeline.sources.store import Store
 from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
 
-# For each table: how its lines are read, how they are judged, and how its rows follow from them.
-READERS = {
-    ROBOTS: recording.robot_lines,
-    TRAJECTORIES: recording.track_lines,
-    TARGET_INTERVALS: recording.interval_lines,
-}
-JUDGES = {
-    ROBOTS: judge_robot_lines,
-    TRAJECTORIES: judge_track_lines,
-    TARGET_INTERVALS: judge_interval_lines,
+
+class FileKind(NamedTuple):
+    """How a table's lines are read, how they are judged, and how its rows follow from them."""
+
+    read: Callable[[SparkSession, Location], DataFrame]
+    judge: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
+
+
+FILE_KINDS = {
+    ROBOTS: FileKind(recording.robot_lines, judge_robot_lines, robot_rows),
+    TRAJECTORIES: FileKind(recording.track_lines, judge_track_lines, trajectory_rows),
+    TARGET_INTERVALS: FileKind(recording.interval_lines, judge_interval_lines, interval_rows),
 }
-ROW_BUILDERS = {ROBOTS: robot_rows, TRAJECTORIES: trajectory_rows, TARGET_INTERVALS: interval_rows}
 SINGLE_FILES = {ROBOTS: recording.ROBOT_FILE, TARGET_INTERVALS: recording.INTERVAL_FILE}
 
 
-def refresh(store: Store, input_folder: Location, tables: Iterable[Table] = CORE_TABLES) -> None:
+@temporary_spools()
+def refresh(store: Store, input_folder: Location, tables: Sequence[Table] = CORE_TABLES) -> None:
     """Rebuild tables from a recording, along with ``rejected_lines`` and ``load_report``.
 
     Everything is replaced in one commit, so readers see the old load or the new one, and a run that
     stopped can simply be repeated. A missing or unreadable file does not stop the load.
     """
     judged = judge_recording(store.spark, input_folder, tables)
+    builders = {table: partial(FILE_KINDS[table].rows, lines) for table, lines in judged.items()}
+    builders[REJECTED_LINES] = partial(rejected_lines, judged)
+    builders[LOAD_REPORT] = partial(load_report, store.spark, judged)
+
+    def rebuild(table: Table) -> None:
+        store.replace(table, builders[table]())
+
     with store.transaction():
-        for table, lines in judged.items():
-            store.replace(table, ROW_BUILDERS[table](lines))
-        store.replace(REJECTED_LINES, rejected_lines(judged))
-        store.replace(LOAD_REPORT, load_report(store.spark, judged))
+        concurrently(store.spark, rebuild, list(builders))
 
 
 def judge_recording(
-    spark: SparkSession, input_folder: Location, tables: Iterable[Table] = CORE_TABLES
+    spark: SparkSession, input_folder: Location, tables: Sequence[Table] = CORE_TABLES
 ) -> dict[Table, DataFrame]:
     """The judged lines behind each of the tables."""
-    return {table: JUDGES[table](READERS[table](spark, input_folder)) for table in tables}
+
+    def judged_lines(table: Table) -> DataFrame:
+        kind = FILE_KINDS[table]
+        return kind.judge(kind.read(spark, input_folder))
+
+    return concurrently(spark, judged_lines, tables)
 
 
 def rejected_lines(judged: Mapping[Table, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import is_finite
+from wakeline.functions.nulls import any_null
 from wakeline.plans.numbering import with_row_number
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, Table
 
@@ -21,9 +22,8 @@ REJECTED_REPORTS = Table(
 
 def report_fault() -> Column:
     """Why a report is invalid, ``missing`` or ``not_finite``; null if it is valid."""
-    incomplete = F.array_contains(F.array(*[F.isnull(name) for name in SAMPLE_COLUMNS]), True)
     finite = is_finite(F.col("x_coord")) & is_finite(F.col("y_coord"))
-    return F.when(incomplete, "missing").when(~finite, "not_finite")
+    return F.when(any_null(*SAMPLE_COLUMNS), "missing").when(~finite, "not_finite")
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.ingest.reports import first_reports, latest_reports
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
 from wakeline.plans.numbering import with_row_number
-from wakeline.plans.scratch import spool
+from wakeline.plans.scratch import spool, temporary_spools
 from wakeline.sources.store import Store
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, TRAJECTORIES
 
@@ -29,6 +29,7 @@ def append_samples(store: Store, samples: DataFrame) -> DataFrame:
     return stored
 
 
+@temporary_spools()
 def append_reports(store: Store, reports: DataFrame) -> DataFrame:
     """Add the first valid report of each robot and tick that has no sample yet.
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_real
-from wakeline.ingest.lines import accepted, chunk_window, judge, number_in_file
-from wakeline.plans.numbering import with_offset
+from wakeline.ingest.lines import accepted, chunk_window, chunks_of, judge, number_in_file
+from wakeline.plans.numbering import with_group_offset
 from wakeline.plans.scratch import spool
 
 TRACK_FILE_NAME = r"\At([1-9][0-9]*)\.csv\z"
+FIELDS = {"x_coord": to_real, "y_coord": to_real}
 
 
 def robot_of_file() -> Column:
@@ -28,21 +29,25 @@ def judge_track_lines(lines: DataFrame, progress: DataFrame | None = None) -> Da
     Lines are numbered before they are judged, so a bad line leaves a gap and shifts nothing.
     ``progress`` tells how many lines of each file an earlier load has dealt with.
     """
-    numbered = number_in_file(lines.where(robot_of_file().isNotNull()), "line_no", progress)
-    judged = judge(numbered, {"x_coord": to_real, "y_coord": to_real})
+    chunks = chunks_of(lines).withColumn("robot_id", robot_of_file())
+    done = F.lit(0)
+    if progress is not None:
+        chunks = chunks.join(progress.select("file_name", "line_count"), "file_name", "left")
+        done = F.zeroifnull("line_count")
+    unread = F.when(F.isnotnull("robot_id"), F.col("lines_through") - done)
+    numbered = number_in_file(lines, "line_no", chunks.where(unread > 0))
+
+    judged = judge(numbered.where(F.col("line_no") > done), FIELDS)
     derived = {
-        "robot_id": robot_of_file(),
         "raw": F.when(F.isnotnull("reason"), F.col("raw")),
         "place_in_chunk": F.count_if(F.isnull("reason")).over(chunk_window()),
     }
-    return spool(judged.withColumns(derived).drop("position"))
+    return spool(judged.withColumns(derived).drop("position", "line_count"))
 
 
 def trajectory_rows(judged: DataFrame) -> DataFrame:
     """The accepted samples, numbered from 1 by robot and tick without sorting them again."""
-    samples, order = accepted(judged), ["robot_id", "chunk"]
-    chunks = with_offset(samples.groupBy(*order).count(), order, "count", "earlier_samples")
-    return samples.join(chunks, order).select(
+    return with_group_offset(accepted(judged), ["robot_id", "chunk"], "earlier_samples").select(
         (F.col("earlier_samples") + F.col("place_in_chunk")).alias("trajectory_id"),
         "robot_id",
         F.col("line_no").alias("timestamp"),

@@ -24,11 +24,7 @@ CSV_OPTIONS = {
 def report_extents(store: Store, results: Store) -> DataFrame:
     """Deliver ``x_extents`` and ``y_extents`` from one pass, and return both side by side."""
     both = checkpoint(extents.extents(*store.read_all(TRAJECTORIES, ROBOTS)))
-    per_axis = {
-        f"{axis}_extents": both.select("robot_name", f"max_{axis}_reached", f"min_{axis}_reached")
-        for axis in "xy"
-    }
-    deliver(results, per_axis)
+    deliver(results, {f"{axis}_extents": extents.on_axis(both, axis) for axis in "xy"})
     return both
 
 
@@ -85,4 +81,7 @@ def publish_speed_report(
 def _pair_results(store: Store, first: str, second: str, threshold: float) -> dict[str, DataFrame]:
     tables = store.read_all(TRAJECTORIES, ROBOTS)
     close = checkpoint(pair.close_samples(*tables, first, second, threshold))
-    return {"close_regions": pair.close_regions(close), "close_duration": pair.close_duration(close)}
+    return {
+        "close_regions": pair.close_regions(close),
+        "close_duration": pair.close_duration(close),
+    }

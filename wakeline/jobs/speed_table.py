@@ -5,6 +5,7 @@ the pieces of the touched rows, so its cost does not depend on how many samples
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wakeline.operators.register import named
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.store import Store
-from wakeline.sources.tables import ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
+from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
 
 PATH_PIECES = Table(
     "path_pieces",
@@ -76,15 +77,18 @@ def add_late_reports(
 ) -> DataFrame:
     """Append reports to the store's samples and update its speeds in the same commit.
 
+    The speeds are first built if they are missing or other jobs have changed the tables since.
     Returns each touched row with its speed before and after.
     """
     table = SpeedTable(store, *store.read_all(ROBOTS, TARGET_INTERVALS), slow_below)
-    if not store.has(CURRENT_SPEEDS):
-        table.build(store.read(TRAJECTORIES))
-    before = store.read(CURRENT_SPEEDS).select(*SPEED_KEY, F.col("avg_speed").alias("old_speed"))
+    basis = partial(store.fingerprint, *CORE_TABLES, settings=slow_below)
     with store.transaction():
+        if store.mark(CURRENT_SPEEDS.name) != basis():
+            table.build(store.read(TRAJECTORIES))
+        before = store.read(CURRENT_SPEEDS).selectExpr(*SPEED_KEY, "avg_speed AS old_speed")
         added = append_reports(store, reports)
         after = table.update(store.read(TRAJECTORIES), added)
+        store.set_mark(CURRENT_SPEEDS.name, basis())
     return after.join(before, SPEED_KEY, "left").select(
         *SPEED_KEY, "new_samples", "old_speed", F.col("avg_speed").alias("new_speed"), "is_slower"
     )

@@ -37,7 +37,8 @@ def propose_intervals(
     ``pace_ratio`` the typical factor. Both are null if the stretch instead opens the recording or
     follows a pause. Of changes within ``min_secs`` of each other, the best supported one counts.
     """
-    ticks = _with_change_points(_tick_votes(samples, top_speed), min_agreement, min_secs, max_pause_secs)
+    votes = _tick_votes(samples, top_speed)
+    ticks = _with_change_points(votes, min_agreement, min_secs, max_pause_secs)
 
     # A tick reaches back to the one before it unless it opens a stretch, so stretches are runs.
     tick, is_change = F.col("timestamp"), F.col("is_change")
@@ -94,11 +95,9 @@ def _with_change_points(
     """Add ``is_change``, and as ``prev_ts`` the previous tick if it is within ``look_back``."""
     timeline = block_window()
     support = F.col("agreement") * F.sqrt("steps")
-    is_change = (
-        (F.col("agreement") > min_agreement)
-        & (support > F.coalesce(F.max(support).over(timeline.rangeBetween(-min_secs, -1)), F.lit(0)))
-        & (support >= F.max(support).over(timeline.rangeBetween(0, min_secs)))
-    )
+    earlier = F.coalesce(F.max(support).over(timeline.rangeBetween(-min_secs, -1)), F.lit(0.0))
+    later = F.max(support).over(timeline.rangeBetween(0, min_secs))
+    is_change = (F.col("agreement") > min_agreement) & (support > earlier) & (support >= later)
     padded = with_margin(ticks, before=max(min_secs, look_back), after=min_secs)
     previous = F.lag("timestamp").over(timeline)
     return own_rows(padded.withColumns({"is_change": is_change, "prev_ts": previous}))

@@ -21,6 +21,7 @@ from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY
 HELD_OUT_EVERY_MINUTES = 5
 STEPS = (("dx", "dy"), ("earlier_dx", "earlier_dy"))
 AHEAD = ("ahead_x", "ahead_y")
+ACTUAL = ("actual_x", "actual_y")
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,22 @@ def forecast_positions(
     samples: DataFrame, horizon_secs: int = 5, top_speed: float = TOP_SPEED_CM_PER_SEC
 ) -> Forecast:
     """Learn from four minutes in five, and predict the examples of the fifth."""
-    examples = spool(_examples(samples, horizon_secs))
+    examples = _examples(samples, horizon_secs)
     held_out = F.pmod("timestamp", F.lit(HELD_OUT_EVERY_MINUTES * MINUTE)) < MINUTE
     steady = F.greatest(*map(_length, STEPS)) <= top_speed
-    weights = _fit(examples.where(~held_out & steady & (_length(AHEAD) <= top_speed * horizon_secs)))
+    reachable = _length(AHEAD) <= top_speed * horizon_secs
+    weights = _fit(examples.where(~held_out & steady & reachable))
 
     predicted = [
         _predict(axis, weights, steady, top_speed).alias(f"predicted_{axis}") for axis in "xy"
     ]
-    tested = examples.where(held_out).select("*", *predicted)
+    tested = spool(examples.where(held_out).select(*SAMPLE_COLUMNS, *ACTUAL, *predicted))
     errors = tested.agg(
         F.count("*").alias("examples"),
         _median_miss("predicted_x", "predicted_y").alias("median_error"),
         _median_miss("x_coord", "y_coord").alias("median_error_standing_still"),
     )
-    columns = (*SAMPLE_KEY, "actual_x", "actual_y", "predicted_x", "predicted_y")
+    columns = (*SAMPLE_KEY, *ACTUAL, "predicted_x", "predicted_y")
     return Forecast(weights, tested.select(*columns), errors)
 
 
@@ -63,7 +65,7 @@ def _examples(samples: DataFrame, horizon_secs: int) -> DataFrame:
     return (
         own_rows(with_earlier_step(known))
         .where(F.isnotnull("actual_x"))
-        .select(*SAMPLE_COLUMNS, *STEPS[0], *STEPS[1], "actual_x", "actual_y", *ahead)
+        .select(*SAMPLE_COLUMNS, *STEPS[0], *STEPS[1], *ACTUAL, *ahead)
     )
 
 
@@ -80,7 +82,7 @@ def _fit(examples: DataFrame) -> tuple[float, ...]:
 
 def _predict(axis: str, weights: tuple[float, ...], steady: Column, top_speed: float) -> Column:
     """Extrapolate believable steps. After a wild reading, stay at the last believable position."""
-    here, step, earlier = (F.col(name) for name in (f"{axis}_coord", f"d{axis}", f"earlier_d{axis}"))
+    here, step, earlier = map(F.col, (f"{axis}_coord", f"d{axis}", f"earlier_d{axis}"))
     return (
         F.when(steady, here + weights[0] * step + weights[1] * earlier)
         .when(_length(STEPS[1]) <= top_speed, here - step)
@@ -93,4 +95,4 @@ def _length(offset: tuple[str, str]) -> Column:
 
 
 def _median_miss(x: str, y: str) -> Column:
-    return F.percentile_approx(distance(x, y, "actual_x", "actual_y"), 0.5)
+    return F.percentile_approx(distance(x, y, *ACTUAL), 0.5)

@@ -6,14 +6,16 @@ ratios go into the word, so place and heading do not matter, and counting words
 windows with each other.
 """
 
-from itertools import pairwise
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geometry import length
 from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC
-from wakeline.plans.blocks import block_window, own_rows, with_margin
+from wakeline.plans.batches import group_starts, map_groups
+from wakeline.plans.blocks import own_rows, with_margin
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 # The vocabulary. A word is the pace and the turns as the digits of one number.
@@ -26,6 +28,9 @@ HARD_DEGREES = 70
 PACE_CHANGE = 1.5
 STANDING_CM_PER_SEC = 0.05
 
+BLOCK = ["robot_id", "block"]
+OCCURRENCE_SCHEMA = "robot_id long, block long, timestamp long, word long, speed double"
+
 
 def recurring_manoeuvres(
     samples: DataFrame,
@@ -38,27 +43,25 @@ def recurring_manoeuvres(
     A pattern that holds over successive ticks is one occurrence. Plain standing and plain driving
     straight on are no manoeuvres, and windows with a gap or a wild reading have no pattern.
     """
-    secs, track = LEG_COUNT * leg_secs, block_window("robot_id")
+    secs = LEG_COUNT * leg_secs
     padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=secs + 1)
-    spelled = _with_word(_with_legs(padded, leg_secs), leg_secs, top_speed)
-    is_new = ~F.col("word").eqNullSafe(F.lag("word").over(track))
-    example = F.struct((F.col("timestamp") - secs).alias("tick"), "robot_id")
+    spell = partial(_occurrences, leg_secs, top_speed)
     per_robot = (
-        own_rows(spelled.withColumn("is_new", is_new))
-        .where(F.col("is_new") & F.isnotnull("word"))
+        own_rows(map_groups(padded, BLOCK, ["timestamp"], spell, OCCURRENCE_SCHEMA))
         .groupBy("word", "robot_id")
         .agg(
             F.count("*").alias("occurrences"),
-            F.sum("path").alias("path"),
-            F.min("timestamp").alias("timestamp"),
+            F.sum("speed").alias("speeds"),
+            (F.min("timestamp") - secs).alias("start_time"),
         )
     )
+    example = F.min(F.struct("start_time", "robot_id"))
     patterns = per_robot.groupBy("word").agg(
         F.count("*").alias("robot_count"),
         F.sum("occurrences").alias("occurrences"),
-        (F.sum("path") / F.sum("occurrences") / secs).alias("avg_speed"),
-        F.min(example)["robot_id"].alias("example_robot_id"),
-        F.min(example)["tick"].alias("example_start_time"),
+        (F.sum("speeds") / F.sum("occurrences")).alias("avg_speed"),
+        example["robot_id"].alias("example_robot_id"),
+        example["start_time"].alias("example_start_time"),
     )
     turns = F.concat_ws(", ", *[_read(TURNS, place) for place in range(1, LEG_COUNT)])
     return patterns.where(F.col("robot_count") >= min_robots).select(
@@ -66,53 +69,51 @@ def recurring_manoeuvres(
     )
 
 
-def _with_legs(padded: DataFrame, leg_secs: int) -> DataFrame:
-    """Add the offset of each leg, oldest first, and whether the window is ``unbroken``."""
-    track, secs = block_window("robot_id"), LEG_COUNT * leg_secs
-    legs = {
-        f"{axis}{leg}": F.lag(f"{axis}_coord", back - leg_secs).over(track)
-        - F.lag(f"{axis}_coord", back).over(track)
-        for leg, back in enumerate(range(secs, 0, -leg_secs))
-        for axis in "xy"
+def _occurrences(leg_secs: int, top_speed: float, samples: pd.DataFrame) -> pd.DataFrame:
+    """The samples of sorted blocks at which a window ends with another word than the one before."""
+    secs, tick = LEG_COUNT * leg_secs, samples["timestamp"].to_numpy()
+    run = np.cumsum(group_starts(samples, BLOCK) | (np.diff(tick, prepend=0) != 1))
+    ends = np.flatnonzero(run[secs:] == run[:-secs]) + secs
+
+    position = samples["x_coord"].to_numpy() + 1j * samples["y_coord"].to_numpy()
+    corners = position[np.arange(-secs, 1, leg_secs)[:, None] + ends]
+    velocities = np.diff(corners, axis=0) / leg_secs
+    speeds = np.abs(velocities)
+    driven = (speeds.max(axis=0) >= STANDING_CM_PER_SEC) & (speeds.max(axis=0) <= top_speed)
+    digits = np.vstack([_pace(speeds), _turns(velocities, speeds < STANDING_CM_PER_SEC)])
+
+    word = np.zeros(len(samples), dtype=np.int64)
+    word[ends] = driven * (len(TURNS) ** np.arange(LEG_COUNT) @ digits)
+    begins = (word[ends] != 0) & (word[ends] != word[ends - 1])
+    found = samples.loc[ends[begins], [*BLOCK, "timestamp"]]
+    return found.assign(word=word[ends[begins]], speed=speeds[:, begins].mean(axis=0))
+
+
+def _pace(speeds: np.ndarray) -> np.ndarray:
+    first, last = speeds[0], speeds[-1]
+    cases = {
+        "faster": last > PACE_CHANGE * first + STANDING_CM_PER_SEC,
+        "slower": first > PACE_CHANGE * last + STANDING_CM_PER_SEC,
     }
-    unbroken = F.col("timestamp") - F.lag("timestamp", secs).over(track) == secs
-    return padded.withColumns({**legs, "unbroken": unbroken})
-
-
-def _with_word(legs: DataFrame, leg_secs: int, top_speed: float) -> DataFrame:
-    """Reduce the legs to their ``path`` length and a ``word``, null where there is no manoeuvre."""
-    offsets = [(F.col(f"x{leg}"), F.col(f"y{leg}")) for leg in range(LEG_COUNT)]
-    sizes = [length(*offset) for offset in offsets]
-    standing = STANDING_CM_PER_SEC * leg_secs
-    turns = [_turn(*couple, standing) for couple in pairwise(offsets)]
-    pace = (
-        F.when(sizes[-1] > PACE_CHANGE * sizes[0] + standing, PACES.index("faster"))
-        .when(sizes[0] > PACE_CHANGE * sizes[-1] + standing, PACES.index("slower"))
-        .otherwise(PACES.index("steady"))
-    )
-    word = sum(digit * len(TURNS) ** place for place, digit in enumerate([pace, *turns]))
-    is_driven = F.col("unbroken") & F.greatest(*sizes).between(standing, top_speed * leg_secs)
-    return legs.select(
-        "robot_id",
-        "block",
-        "timestamp",
-        sum(sizes).alias("path"),
-        F.when(is_driven, F.nullifzero(word)).alias("word"),
-    )
+    return _first_case(PACES, cases, "steady")
+
+
+def _turns(velocities: np.ndarray, standing: np.ndarray) -> np.ndarray:
+    angle = np.angle(velocities[1:] * velocities[:-1].conj(), deg=True)
+    cases = {
+        "wait": standing[:-1] & standing[1:],
+        "stop": standing[1:],
+        "start": standing[:-1],
+        "hard left": angle > HARD_DEGREES,
+        "left": angle > STRAIGHT_DEGREES,
+        "hard right": angle < -HARD_DEGREES,
+        "right": angle < -STRAIGHT_DEGREES,
+    }
+    return _first_case(TURNS, cases, "straight")
 
 
-def _turn(before: tuple[Column, Column], after: tuple[Column, Column], standing: float) -> Column:
-    (ax, ay), (bx, by) = before, after
-    stood, stands = length(ax, ay) < standing, length(bx, by) < standing
-    angle = F.degrees(F.atan2(ax * by - ay * bx, ax * bx + ay * by))
-    side = F.when(angle > 0, TURNS.index("left")).otherwise(TURNS.index("right"))
-    return (
-        F.when(stood & stands, TURNS.index("wait"))
-        .when(stands, TURNS.index("stop"))
-        .when(stood, TURNS.index("start"))
-        .when(F.abs(angle) < STRAIGHT_DEGREES, TURNS.index("straight"))
-        .otherwise(side + (F.abs(angle) > HARD_DEGREES).cast("int"))
-    )
+def _first_case(names: tuple[str, ...], cases: dict[str, np.ndarray], otherwise: str) -> np.ndarray:
+    return np.select(list(cases.values()), list(map(names.index, cases)), names.index(otherwise))
 
 
 def _read(names: tuple[str, ...], place: int) -> Column:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geometry import squared_length
+from wakeline.functions.geometry import is_finite, squared_length
 from wakeline.models.minutes import MINUTE_KEY, minute_features
 from wakeline.plans.scratch import checkpoint
 
@@ -43,8 +43,9 @@ def motion_modes(samples: DataFrame, count: int = 4, seed: int = 0) -> MotionMod
     There are fewer modes only if there are fewer different minutes.
     """
     minutes = checkpoint(minute_features(samples).select(*MINUTE_KEY, *FEATURES))
-    point = _standardised(minutes)
-    summary = _condense(minutes, point)
+    finite = minutes.where(is_finite(F.col("avg_speed")))
+    point = _standardised(finite)
+    summary = _condense(finite, point)
     centres = best_centres(summary[:, 1:], summary[:, 0], count, seed) if len(summary) else [[0, 0]]
 
     gaps = F.array(*[squared_length(point[0] - float(x), point[1] - float(y)) for x, y in centres])

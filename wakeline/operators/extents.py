@@ -37,6 +37,11 @@ def extents(samples: DataFrame, robots: DataFrame) -> DataFrame:
     return by_name(extents_by_id(samples), robots).orderBy("robot_name")
 
 
+def on_axis(both_axes: DataFrame, axis: str) -> DataFrame:
+    """The ``x`` or ``y`` part of extents. Spark then leaves the other coordinate unread."""
+    return both_axes.select("robot_name", f"max_{axis}_reached", f"min_{axis}_reached")
+
+
 def core_extents(samples: DataFrame, robots: DataFrame, tail: float = 0.01) -> DataFrame:
     """Each registered robot's range without the outermost ``tail`` of its samples on each side.
 

@@ -67,7 +67,7 @@ def positions_at_start(
 
 
 def area_covered(samples: DataFrame, intervals: DataFrame, cell_cm: float = 1.0) -> DataFrame:
-    """Per interval: its samples, and estimates of the floor cells touched and the robots running."""
+    """Per interval: its samples, and estimates of the cells touched and the robots running."""
 
     def distinct(value: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))

@@ -38,26 +38,27 @@ def path_pieces(
 
 
 def join_pieces(pieces: DataFrame, keys: Sequence[str] = ("interval_id",)) -> DataFrame:
-    """Per range and robot: its ``samples`` and its ``avg_speed``, null for a single sample.
+    """Per range and robot: ``samples``, path totals and ``avg_speed``, null for a single sample.
 
     Speed is path length over the ticks from the first sample to the last. It is neither a mean of
     step speeds nor related to the length of the range.
     """
     in_order = Window.partitionBy(*keys, "robot_id").orderBy("block")
     link = length(*[F.col(f"first_{a}") - F.lag(f"last_{a}").over(in_order) for a in "xy"])
-    elapsed = F.max("last_time") - F.min("first_time")
     return (
         pieces.withColumn("distance", F.col("distance") + F.coalesce(link, F.lit(0.0)))
         .groupBy(*keys, "robot_id")
         .agg(
             F.sum("samples").alias("samples"),
-            F.try_divide(F.sum("distance"), elapsed).alias("avg_speed"),
+            F.sum("distance").alias("total_distance"),
+            (F.max("last_time") - F.min("first_time")).alias("total_secs"),
         )
+        .withColumn("avg_speed", F.try_divide("total_distance", "total_secs"))
     )
 
 
 def range_speeds(
     samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = ("interval_id",)
 ) -> DataFrame:
-    """``samples`` and ``avg_speed`` for each range and each robot that has samples in it."""
+    """The joined pieces for each range and each robot that has samples in it."""
     return join_pieces(path_pieces(samples, ranges, keys), keys)

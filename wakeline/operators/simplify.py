@@ -42,7 +42,8 @@ def simplify_tracks(
 
     tick, start = F.col("timestamp"), F.col("start_time")
     restorable = F.col("straight") & (tick > start) & (tick < F.col("end_time"))
-    piece = F.coalesce(tick - (tick - start) % max_task_ticks, period_start("timestamp", BLOCK_TICKS))
+    own_block = period_start("timestamp", BLOCK_TICKS)
+    piece = F.coalesce(tick - (tick - start) % max_task_ticks, own_block)
     pieces = (
         _in_spans(samples, spans, "left")
         .where(~restorable.eqNullSafe(True))

@@ -8,7 +8,7 @@ from wakeline.functions.ticks import MINUTE, shifted
 from wakeline.operators.intervals import segments_in_intervals
 from wakeline.operators.paths import range_speeds
 from wakeline.operators.register import named
-from wakeline.plans.ranges import salted_join
+from wakeline.plans.joins import salted_join
 
 RANKING_DECIMALS = 9
 QUANTILE_ACCURACY = 1000
@@ -44,6 +44,12 @@ def interval_speeds(
     return grid.orderBy("interval_id", "robot_id").drop("robot_id")
 
 
+def path_totals(samples: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The distance and the seconds behind each speed. Unlike speeds, these can be added up."""
+    measured = range_speeds(samples, intervals).where(F.isnotnull("avg_speed"))
+    return measured.select("interval_id", "robot_id", "total_distance", "total_secs")
+
+
 def speed_report(speeds: DataFrame) -> DataFrame:
     """Interval speeds as text, in the order given."""
     as_text = {

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.watchlist import ORIENTED_COMPARISON, oriented_regions, resolve_requests
+from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
@@ -49,7 +50,7 @@ def _samples_in_regions(samples: DataFrame, regions: DataFrame) -> DataFrame:
         filed = filed.withColumn(slot, F.explode(F.sequence(to_slot(low), to_slot(high))))
         probes = probes.withColumn(slot, to_slot(value))
         inside &= F.col(value).between(F.col(low), F.col(high))
-    return probes.join(filed, SLOT).where(inside)
+    return probes.join(sized(filed, filed.count()), SLOT).where(inside)
 
 
 def _time_bin(tick: str) -> Column:

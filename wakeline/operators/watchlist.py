@@ -14,12 +14,14 @@ from wakeline.functions.geometry import CLOSE_CM, is_close, squared_length
 from wakeline.functions.ticks import block_of
 from wakeline.operators.regions import REGION_COLUMNS, find_regions
 from wakeline.plans.blocks import with_margin
+from wakeline.plans.joins import fits_broadcast, sized
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 PAIR = ["lead_id", "other_id"]
 COMPARISON = [*PAIR, "threshold"]
 ORIENTED_COMPARISON = [*COMPARISON, "swapped"]
+OTHER_BLOCK = ["other_id", "block"]
 OTHER_POSITION = {"x_coord": "other_x", "y_coord": "other_y"}
 
 
@@ -54,9 +56,8 @@ def side_by_side(
 
     The lead's ``values`` keep their names, and the other robot's are renamed as mapped.
     """
-    rows = rows.select("robot_id", "timestamp", *values)
-    others = rows.withColumnsRenamed({"robot_id": "other_id", **values})
-    return _lead_rows(rows, pairs).join(others, ["other_id", "timestamp"])
+    leads, others = _both_sides(rows.select("robot_id", "timestamp", *values), pairs)
+    return leads.join(others.withColumnsRenamed(dict(values)), ["timestamp", *OTHER_BLOCK])
 
 
 def oriented_regions(samples: DataFrame, requests: DataFrame) -> DataFrame:
@@ -127,16 +128,15 @@ def follower_lag(
     """
     requests = resolve_requests(watch_pairs, robots)
     comparisons = requests.where(F.col("threshold") > 0).select(COMPARISON)
-    samples, tick = samples.select(*SAMPLE_COLUMNS), F.col("timestamp")
-    bin_bits = (2 * max_lag).bit_length()
+    leads, others = _both_sides(samples.select(*SAMPLE_COLUMNS), comparisons, max_lag)
+    tick, bin_bits = F.col("timestamp"), (2 * max_lag).bit_length()
     reach = F.sequence(*[F.shiftright(tick + lag, bin_bits) for lag in (-max_lag, max_lag)])
-    others = samples.withColumn("bin", F.explode(reach)).withColumnsRenamed(
-        {"robot_id": "other_id", "timestamp": "other_ts", **OTHER_POSITION}
+    others = others.withColumn("bin", F.explode(reach)).withColumnsRenamed(
+        {"timestamp": "other_ts", **OTHER_POSITION}
     )
     matches = (
-        _lead_rows(samples, comparisons, max_lag)
-        .withColumn("bin", F.shiftright(tick, bin_bits))
-        .join(others, ["other_id", "bin"])
+        leads.withColumn("bin", F.shiftright(tick, bin_bits))
+        .join(others, ["bin", *OTHER_BLOCK])
         .withColumn("lag", F.col("other_ts") - tick)
         .where((F.abs("lag") <= max_lag) & is_close(F.col("threshold")))
         .groupBy(*COMPARISON, "lag")
@@ -154,13 +154,22 @@ def follower_lag(
     )
 
 
-def _lead_rows(rows: DataFrame, pairs: DataFrame, reach: int = 0) -> DataFrame:
-    """The lead's rows for each distinct pair, in blocks within ``reach`` ticks of the other."""
-    present = with_margin(rows, reach, reach).select("robot_id", "block").distinct()
-    shared_blocks = (
+def _both_sides(rows: DataFrame, pairs: DataFrame, reach: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The lead's rows for each distinct pair, and the rows in which to look up the other robot.
+
+    Only blocks within ``reach`` ticks of both robots matter. If there are few, as with a short
+    watch list over a large fleet, the rest of the table is not even shuffled.
+    """
+    padded = with_margin(rows, reach, reach)
+    present = padded.select("robot_id", "block").distinct()
+    shared = checkpoint(
         pairs.distinct()
         .join(present.toDF("lead_id", "block"), "lead_id")
-        .join(present.toDF("other_id", "block"), ["other_id", "block"])
+        .join(present.toDF(*OTHER_BLOCK), OTHER_BLOCK)
     )
+    count = shared.count()
     leads = rows.withColumnRenamed("robot_id", "lead_id").withColumn("block", block_of())
-    return leads.join(shared_blocks, ["lead_id", "block"])
+    others = padded.withColumnRenamed("robot_id", "other_id")
+    if fits_broadcast(count):
+        others = others.join(F.broadcast(shared), OTHER_BLOCK, "left_semi")
+    return leads.join(sized(shared, count), ["lead_id", "block"]), others.hint("merge")

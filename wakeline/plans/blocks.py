@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.ticks import BLOCK_TICKS, block_of
+from wakeline.plans.joins import sized
 
 
 def block_window(*keys: str) -> WindowSpec:
@@ -67,9 +68,9 @@ def rows_in_blocks(rows: DataFrame, blocks: DataFrame, tick: str = "timestamp")
 
     The span of the list becomes a literal filter, so Parquet skips the rest of the history.
     """
-    first, last = blocks.agg(F.min("block"), F.max("block")).first()
-    if first is None:
+    first, last, count = blocks.agg(F.min("block"), F.max("block"), F.count("*")).first()
+    if not count:
         return rows.where(F.lit(False))
     in_span = F.col(tick).between(first * BLOCK_TICKS, (last + 1) * BLOCK_TICKS - 1)
     blocked = rows.where(in_span).withColumn("block", block_of(tick))
-    return blocked.join(blocks, blocks.columns, "left_semi").select(*rows.columns)
+    return blocked.join(sized(blocks, count), blocks.columns, "left_semi").select(*rows.columns)

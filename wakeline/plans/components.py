@@ -11,6 +11,7 @@ from wakeline.plans.batches import map_groups
 from wakeline.plans.scratch import spool
 
 MAX_TASK_EDGES = 500_000
+ENDS = ("node_a", "node_b")
 
 
 def connected_components(
@@ -26,7 +27,7 @@ def connected_components(
     within the limit are labelled inside tasks.
     """
     graph_id = F.col(graph) if graph else F.lit(0).cast("long")
-    labels = _components(edges.select(graph_id.alias("graph"), "node_a", "node_b"), max_task_edges)
+    labels = _components(edges.select(graph_id.alias("graph"), *ENDS), max_task_edges)
     return labels.withColumnRenamed("graph", graph) if graph else labels.drop("graph")
 
 
@@ -59,7 +60,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     own, other = F.xxhash64("node_a", F.lit(seed)), F.xxhash64("node_b", F.lit(seed))
     best = F.when(own < other, F.col("node_a")).otherwise(F.col("node_b"))
     return (
-        both_directions(edges, ("node_a", "node_b"))
+        both_directions(edges, ENDS)
         .groupBy("graph", F.col("node_a").alias("node"))
         .agg(F.min_by(best, F.least(own, other)).alias("leader"))
     )
@@ -67,10 +68,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain when each node is replaced by its leader."""
-    for end in ("node_a", "node_b"):
+    for end in ENDS:
         led = edges.join(leaders.withColumnRenamed("node", end), ["graph", end])
         edges = led.drop(end).withColumnRenamed("leader", end)
-    ends = F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")
+    ends = F.least(*ENDS).alias("node_a"), F.greatest(*ENDS).alias("node_b")
     return edges.where(F.col("node_a") != F.col("node_b")).select("graph", *ends).distinct()
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint
 
 # monotonically_increasing_id() keeps a row's place within its partition in the lowest 33 bits.
@@ -21,27 +22,33 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     """Number the rows 1, 2, 3, ... by columns that identify them."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ranged.withColumn(name, F.monotonically_increasing_id().bitwiseAND(PLACE_MASK))
-    number = F.col("range_start") + F.col(name) + 1
-    return _with_range_start(placed, F.lit(1)).select(number.alias(name), *rows.columns)
+    fixed, _ = _with_range_start(placed, F.lit(1))
+    return fixed.select((F.col("range_start") + F.col(name) + 1).alias(name), *rows.columns)
 
 
-def with_offset(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
-    """Add the sum of ``size`` over all earlier rows, by columns that identify them."""
-    ranged = _with_range_start(rows.repartitionByRange(*order), F.col(size))
-    in_range = F.sum(size).over(Window.partitionBy("range_id").orderBy(*order))
-    offset = F.col("range_start") + in_range - F.col(size)
-    return ranged.select(*rows.columns, offset.alias(name))
+def with_group_offset(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that sort strictly earlier. Only the groups' sizes are sorted."""
+    sizes = rows.groupBy(*order).count().repartitionByRange(*order)
+    fixed, group_count = _with_range_start(sizes, F.col("count"))
+    through = F.sum("count").over(Window.partitionBy("range_id").orderBy(*order))
+    offsets = fixed.select(*order, (F.col("range_start") + through - F.col("count")).alias(name))
+    return rows.join(sized(offsets, group_count), list(order))
 
 
-def _with_range_start(ranged: DataFrame, size: Column) -> DataFrame:
-    """Tag rows with their range and its start. One number per partition is gathered and sent."""
+def _with_range_start(ranged: DataFrame, size: Column) -> tuple[DataFrame, int]:
+    """The rows with their range and its start, and their count.
+
+    What is collected and broadcast here is one row per partition, whatever the data.
+    """
     fixed = checkpoint(ranged.withColumn("range_id", F.spark_partition_id()))
-    totals = sorted(fixed.groupBy("range_id").agg(F.sum(size)).collect())
-    starts = list(accumulate((total for _, total in totals), initial=0))[:-1]
+    totals = fixed.groupBy("range_id").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    ranges = sorted(totals.collect())
+    starts = list(accumulate((row.size for row in ranges), initial=0))[:-1]
     lookup = pa.table(
         {
-            "range_id": pa.array([range_id for range_id, _ in totals], pa.int32()),
+            "range_id": pa.array([row.range_id for row in ranges], pa.int32()),
             "range_start": pa.array(starts, pa.int64()),
         }
     )
-    return fixed.join(F.broadcast(ranged.sparkSession.createDataFrame(lookup)), "range_id")
+    started = fixed.join(F.broadcast(ranged.sparkSession.createDataFrame(lookup)), "range_id")
+    return started, sum(row.rows for row in ranges)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.plans.joins import salted_join
+
 MAX_BROADCAST_BYTES = 64 << 20
 
 # Each level's bins are 256 times as wide as those of the level below.
@@ -16,7 +18,7 @@ def join_ranges(
 ) -> DataFrame:
     """One row per input row and range with ``start_time <= timestamp <= end_time``.
 
-    Each range is filed under at most 256 time bins, at the finest level that allows it, so a range
+    Each range is filed under at most 257 time bins, at the finest level that allows it, so a range
     of a billion ticks costs no more than a short one. A row looks up one bin per level in use.
     The bins are broadcast if they measure under the limit. Otherwise both sides are shuffled on a
     salted key, because one wide bin may contain every row.
@@ -41,15 +43,6 @@ def join_ranges(
     return joined.where(tick.between(start, end)).drop("slot")
 
 
-def salted_join(rows: DataFrame, repeated: DataFrame, keys: list[str]) -> DataFrame:
-    """Join through one lane per shuffle partition, each with a share of ``rows`` and all of
-    ``repeated``, so that no key value decides how much work a task gets."""
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
-    copies = repeated.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copies.hint("merge"), [*keys, "lane"]).drop("lane")
-
-
 def _bin(tick: Column, level: Column) -> Column:
     return F.call_function("shiftright", tick, level * LEVEL_BITS)
 

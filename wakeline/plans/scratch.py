@@ -3,10 +3,18 @@
 import atexit
 import shutil
 import tempfile
-import uuid
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources.folder import Folder, NewFolder
+
+_choosing_folder = threading.Lock()
+_temporary: ContextVar[list[NewFolder]] = ContextVar("temporary_spools")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -15,20 +23,20 @@ def shared_folder(spark: SparkSession) -> str:
     process. A cluster gets an error, because its executors could not read such a folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="wakeline-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors reach.")
+            folder = _process_folder()
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _new_folder(spark, label).uri
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -43,6 +51,30 @@ def spool(rows: DataFrame) -> DataFrame:
     This starts more slowly than a checkpoint, but readers can skip columns and the planner sees
     the true size. A checkpoint inherits its plan's size estimate, which compounds in a loop.
     """
-    path = scratch_path(rows.sparkSession, "spool")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    target = _new_folder(rows.sparkSession, "spools")
+    _temporary.get([]).append(target)
+    rows.write.parquet(target.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.uri)
+
+
+@contextmanager
+def temporary_spools() -> Iterator[None]:
+    """Afterwards remove what was spooled inside. For work that returns no DataFrame."""
+    made: list[NewFolder] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+    return NewFolder(Folder(spark, shared_folder(spark)), label)
+
+
+def _process_folder() -> str:
+    made = tempfile.mkdtemp(prefix="wakeline-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -29,6 +29,12 @@ def speed_report(
     return publish_speed_report(Inputs(spark, data_dir).store, folder, slow_below)
 
 
+def interval_path_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and for how long each robot was seen to travel within each interval."""
+    data = Inputs(spark, data_dir)
+    return speeds.path_totals(data.samples, data.intervals)
+
+
 def slowest_robots_per_interval(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The slowest robots of each interval."""
     data = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 WITH thresholds AS (SELECT unnest([0.25, 0.5, 1, 2, 4]::DOUBLE[]) AS threshold),
 runs AS (
     SELECT threshold, count(*) AS secs
-    FROM (SELECT threshold, timestamp - rank() OVER (PARTITION BY threshold ORDER BY timestamp) AS run
+    FROM (SELECT *, timestamp - rank() OVER (PARTITION BY threshold ORDER BY timestamp) AS run
           FROM thresholds JOIN pair_ticks ON gap < threshold)
     GROUP BY threshold, run
 )

@@ -12,5 +12,5 @@ speeds AS (
     GROUP BY ALL
 )
 SELECT interval_id, event_type, name AS robot_name, avg_speed,
-       CASE WHEN avg_speed < 0.2 THEN 'Yes' WHEN avg_speed >= 0.2 THEN 'No' ELSE 'N/A' END AS is_slower
+       if(avg_speed IS NULL, 'N/A', if(avg_speed < 0.2, 'Yes', 'No')) AS is_slower
 FROM (SELECT * FROM load_intervals, load_robots) LEFT JOIN speeds USING (interval_id, robot_id)

@@ -15,7 +15,7 @@ numbered AS (
 cleaned AS (
     SELECT file_name, kind, line_no,
            regexp_replace(
-               CASE WHEN line_no = 1 AND raw_line[1] = chr(65279) THEN raw_line[2:] ELSE raw_line END,
+               if(line_no = 1 AND raw_line[1] = chr(65279), raw_line[2:], raw_line),
                '\r$', '') AS raw
     FROM numbered
 ),

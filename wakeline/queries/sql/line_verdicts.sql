@@ -1,7 +1,8 @@
 -- The judged lines after reading the robot list in order to find its duplicates.
 -- uses: judged_lines
 WITH RECURSIVE claims AS MATERIALIZED (
-    SELECT row_number() OVER (ORDER BY line_no) AS turn, line_no, integers[1] AS id, fields[2] AS name
+    SELECT row_number() OVER (ORDER BY line_no) AS turn, line_no,
+           integers[1] AS id, fields[2] AS name
     FROM judged_lines
     WHERE kind = 'robots' AND reason IS NULL
 ),

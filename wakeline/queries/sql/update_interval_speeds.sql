@@ -14,6 +14,6 @@ afresh AS (
     GROUP BY ALL
 )
 SELECT interval_id, robot_id, new_samples, avg_speed AS old_speed, new_speed,
-       CASE WHEN new_speed < 0.2 THEN 'Yes' WHEN new_speed >= 0.2 THEN 'No' ELSE 'N/A' END AS is_slower
+       if(new_speed IS NULL, 'N/A', if(new_speed < 0.2, 'Yes', 'No')) AS is_slower
 FROM afresh JOIN robots USING (robot_id) LEFT JOIN interval_paths USING (interval_id, robot_id)
 WHERE new_samples > 0

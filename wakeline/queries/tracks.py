@@ -6,7 +6,7 @@ from wakeline.functions.speed import SLOW_CM_PER_SEC, TOP_SPEED_CM_PER_SEC
 from wakeline.jobs.adhoc import run_sql
 from wakeline.jobs.analysis import report_extents
 from wakeline.jobs.results import deliver, output_store
-from wakeline.operators import extents, hulls, motion, register, simplify, tracks
+from wakeline.operators import constraints, extents, hulls, motion, register, simplify, tracks
 from wakeline.queries import FIRST_ROBOT
 from wakeline.queries.inputs import Inputs
 
@@ -36,6 +36,18 @@ FROM steps
 """
 
 
+def x_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest and least x of each registered robot, sorted by name."""
+    data = Inputs(spark, data_dir)
+    return extents.on_axis(extents.extents(data.samples, data.robots), "x")
+
+
+def y_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest and least y of each registered robot, sorted by name."""
+    data = Inputs(spark, data_dir)
+    return extents.on_axis(extents.extents(data.samples, data.robots), "y")
+
+
 def extent_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The greatest and least x and y of each registered robot, also stored as a report per axis."""
     return report_extents(Inputs(spark, data_dir).store, output_store(spark, output))
@@ -58,15 +70,22 @@ def orphan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.orphan_tracks(data.samples, data.robots)
 
 
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each required, unique or foreign key rule of the core tables."""
+    data = Inputs(spark, data_dir)
+    return constraints.audit_constraints(data.samples, data.robots, data.intervals)
+
+
 def time_slice(
     spark: SparkSession,
     data_dir: str,
-    robot: str | int = FIRST_ROBOT,
+    name: str = FIRST_ROBOT,
     start: int = 200,
     end: int = 4200,
+    robot_id: int | None = None,
 ) -> DataFrame:
     """The samples of one robot, by name or id, within a closed range of ticks."""
-    data = Inputs(spark, data_dir)
+    data, robot = Inputs(spark, data_dir), name if robot_id is None else robot_id
     return register.time_slice(data.samples, data.robots, robot, start, end)
 
 

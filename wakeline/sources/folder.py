@@ -12,8 +12,7 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: Location):
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(given)
@@ -53,10 +52,6 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self.path(name))
 
-    def new_subfolder(self, parent: str) -> "NewFolder":
-        """Reserve a random name below ``parent``."""
-        return NewFolder(self, parent)
-
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -5,6 +5,7 @@ each table, so a job that stops midway leaves the tables as they were, and nothi
 Plain ``<table>.parquet`` datasets in the folder can be read as tables too.
 """
 
+import hashlib
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -93,9 +94,17 @@ class Store:
         """A number that was committed along with the tables, such as a stream's progress."""
         return self._marks.get(name, default)
 
+    def fingerprint(self, *tables: Table, settings: object = None) -> int:
+        """A number that changes with these tables or settings, to tell stale derived tables."""
+        folders = [[*layout.base, *layout.patches] for layout in map(self._layout, tables)]
+        return int(hashlib.sha256(json.dumps([folders, settings]).encode()).hexdigest()[:15], 16)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Commit the enclosed changes as one. Reads inside it already see them."""
+        """Commit the enclosed changes as one. Reads inside it already see them.
+
+        Threads started inside may each write a table of their own.
+        """
         if self._written is not None:
             yield
             return
@@ -207,7 +216,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        target = self.folder.new_subfolder(f"tables/{table.name}")
+        target = NewFolder(self.folder, f"tables/{table.name}")
         self._written.append(target)
         rows.write.parquet(target.uri)
         return target.name

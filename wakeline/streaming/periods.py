@@ -86,7 +86,8 @@ def follow_radio_sessions(reports: DataFrame, sink: StoreSink) -> StreamingQuery
     def apply(batch: DataFrame) -> None:
         blocks = touched_blocks(store.append(REPORTED_TICKS, batch.distinct()), "robot_id")
         ticks = rows_in_blocks(store.read(REPORTED_TICKS), blocks).distinct()
-        RADIO_SESSIONS.update(store, blocks, tick_spans(ticks).withColumn("reported_secs", F.lit(1)))
+        spans = tick_spans(ticks).withColumn("reported_secs", F.lit(1))
+        RADIO_SESSIONS.update(store, blocks, spans)
 
     return sink.start("radio_sessions", valid_reports(reports).select(*SAMPLE_KEY), apply)
 

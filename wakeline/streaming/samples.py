@@ -23,7 +23,9 @@ def follow_track_files(lines: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Append each arriving track file to ``trajectories`` and its bad lines to the quarantine."""
 
     def apply(batch: DataFrame) -> None:
-        store_new_lines(sink.store, batch if "position" in batch.columns else in_reading_order(batch))
+        # Spark can number the lines of a text scan within a batch, but not on a stream.
+        ordered = batch if "position" in batch.columns else in_reading_order(batch)
+        store_new_lines(sink.store, ordered)
 
     return sink.start("track_files", lines, apply)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.plans.scratch import temporary_spools
 from wakeline.sources.store import Store
 
 
@@ -37,7 +38,7 @@ class StoreSink:
             if batch_id == last_done:
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.transaction():
+            with temporary_spools(), self.store.transaction():
                 apply(batch)
                 self.store.set_mark(progress, batch_id)
 
