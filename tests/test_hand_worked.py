@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support.frames import SAMPLES, frame, rows_of
-from wakeline.operators import extents, pair, register, speeds
-from wakeline.sources.tables import ROBOTS, TARGET_INTERVALS
+from wakeline.operators import constraints, extents, pair, register, speeds
+from wakeline.sources.tables import ROBOTS, TARGET_INTERVALS, TRAJECTORIES
 
 NAMES = {1: "Ada", 2: "Bolt", 3: "Crawler", 4: "Dozer", 5: "Echo"}
 TRACKS = {
@@ -94,3 +94,21 @@ def test_speed_report(spark, tables):
 )
 def test_time_slice(tables, robot, start, end, ticks):
     assert [row[1] for row in rows_of(register.time_slice(*tables, robot, start, end))] == ticks
+
+
+def test_the_audit_counts_each_broken_rule(spark):
+    samples = [(1, 1, 1, 0, 0), (1, 1, 1, None, 0), (2, 1, 1, 0, float("nan")), (3, 8, 1, 0, 0)]
+    findings = constraints.audit_constraints(
+        frame(spark, TRAJECTORIES, samples),
+        frame(spark, ROBOTS, [(1, "Ada"), (2, "Ada")]),
+        frame(spark, TARGET_INTERVALS, [(1, 5, None, None)]),
+    )
+    assert sorted(rows_of(findings.where("violations > 0"))) == [
+        ("robots", "unique name", 1),
+        ("target_intervals", "required columns", 1),
+        ("trajectories", "finite coordinates", 1),
+        ("trajectories", "registered robot", 1),
+        ("trajectories", "required columns", 1),
+        ("trajectories", "unique robot_id, timestamp", 2),
+        ("trajectories", "unique trajectory_id", 1),
+    ]

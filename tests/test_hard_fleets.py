@@ -53,6 +53,22 @@ def test_a_pile_of_robots_is_linked_without_listing_its_pairs(spark):
     assert [row[:3] for row in rows_of(groups.tick_clusters(pile))] == [(1, 0, count)]
 
 
+def test_many_positions_for_one_robot_and_tick_are_reduced_without_losing_a_contact(spark):
+    chance = random.Random(9)
+    positions = [
+        (robot, tick, x + chance.randint(-5, 5) / 10, y + chance.randint(-5, 5) / 10)
+        for robot, tick, x, y in scattered(9, robots=4) * 20
+    ]
+    expected = {
+        (tick, a, b)
+        for tick, pairs in brute_force.contacts(positions).items()
+        for a, b in pairs
+        if a != b
+    }
+    rows = frame(spark, SAMPLES, positions)
+    assert_same_rows(proximity.close_robots(rows, rows, shard_rows=8), expected)
+
+
 def test_neighbours_are_the_same_when_shared_positions_are_merged(spark):
     samples = frame(spark, SAMPLES, scattered(3))
     merged = neighbours.nearest_neighbours(samples, shard_rows=8)

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.frames import assert_same_rows, rows_of, run_plain_sql
+from wakeline.plans import joins
 from wakeline.queries.catalog import all_queries
 from wakeline.queries.plain_sql import plain_statements
 
@@ -33,3 +34,12 @@ def test_query_agrees_with_plain_sql(spark, data_dir, name):
     if name in SORTED:
         leading = range(SORTED[name])
         assert rows_of(actual.select(leading)) == rows_of(expected.select(leading))
+
+
+@pytest.mark.parametrize(
+    "name", ["load_trajectories", "append_positions", "follower_lag", "region_visitors"]
+)
+def test_query_agrees_when_nothing_fits_a_broadcast(many_partitions, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    expected = run_plain_sql(awkward, STATEMENTS[name])
+    assert_same_rows(QUERIES[name](many_partitions, awkward), expected)

@@ -14,8 +14,10 @@ from wakeline.functions.ticks import BLOCK_TICKS, MAX_TICK, MIN_TICK
 from wakeline.plans import blocks, buckets, numbering, scratch
 from wakeline.plans.batches import whole_groups
 from wakeline.plans.components import connected_components
+from wakeline.plans.concurrency import concurrently
 from wakeline.plans.ranges import join_ranges
 from wakeline.plans.runs import Runs, tick_spans
+from wakeline.sources.folder import Folder
 
 TICKS = "robot_id bigint, timestamp bigint"
 
@@ -127,6 +129,17 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in spooled.inputFiles())
 
 
+def test_temporary_spools_are_removed_and_earlier_ones_are_not(spark):
+    def exists(rows):
+        return Folder(spark, scratch.shared_folder(spark)).exists(rows.inputFiles()[0])
+
+    earlier = scratch.spool(spark.range(1))
+    with scratch.temporary_spools():
+        inside = concurrently(spark, lambda size: scratch.spool(spark.range(size)), [2, 3])
+        assert all(map(exists, inside.values()))
+    assert exists(earlier) and not any(map(exists, inside.values()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

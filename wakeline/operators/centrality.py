@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CLOSE_CM
-from wakeline.operators.contacts import ROBOT_PAIR, contact_totals
+from wakeline.operators.contacts import contact_totals
+from wakeline.operators.proximity import ROBOT_PAIR
 from wakeline.plans.components import both_directions
 from wakeline.plans.scratch import checkpoint
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.bitsets import bit_of, word_of
 from wakeline.functions.geometry import CLOSE_CM, cell
 from wakeline.operators.intervals import in_intervals
-from wakeline.operators.proximity import close_pairs, contact_links
+from wakeline.operators.proximity import ROBOT_PAIR, close_pairs, contact_links
 from wakeline.operators.regions import find_regions
 from wakeline.operators.register import named
 from wakeline.operators.steps import segments
@@ -14,8 +14,6 @@ from wakeline.plans.blocks import block_window, own_rows, with_margin
 from wakeline.plans.components import both_directions
 from wakeline.plans.scratch import checkpoint
 
-ROBOT_PAIR = ["robot_a", "robot_b"]
-
 
 def contact_regions(samples: DataFrame, threshold: float = CLOSE_CM) -> DataFrame:
     """Every encounter of two robots, with the box of the one whose id is lower."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import length, squared_length
-from wakeline.operators.proximity import TILE, candidates, tiled
 from wakeline.operators.steps import tick_steps
+from wakeline.operators.tiling import TILE, Tiling
 from wakeline.plans.buckets import SHARD_ROWS, crowded_buckets
 from wakeline.plans.scratch import spool
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY
@@ -21,12 +21,12 @@ def nearest_neighbours(
 
     Distance is Euclidean, and ties go to the lowest id.
     """
-    samples = samples.select(*SAMPLE_COLUMNS)
-    tiles = tiled(samples.withColumn("robots", F.lit(1)), reach)
+    samples, tiling = samples.select(*SAMPLE_COLUMNS), Tiling(reach, reaches_across=4)
+    tiles = tiling.place(samples.withColumn("robots", F.lit(1)))
     if crowded_buckets(tiles, TILE, shard_rows) is None:
-        found = _surroundings(tiles, reach, None)
+        found = _surroundings(tiles, tiling, None)
     else:
-        found = _surroundings_in_crowds(samples, reach, shard_rows)
+        found = _surroundings_in_crowds(samples, tiling, shard_rows)
     return found.select(
         *SAMPLE_KEY,
         "neighbours",
@@ -54,14 +54,14 @@ def fleet_shape(samples: DataFrame) -> DataFrame:
     )
 
 
-def _surroundings(tiles: DataFrame, reach: float, crowded: DataFrame | None) -> DataFrame:
+def _surroundings(tiles: DataFrame, tiling: Tiling, crowded: DataFrame | None) -> DataFrame:
     """Sum up the other spots in range. Each spot also meets itself, so lone ones keep their row."""
     squared = squared_length(*[F.col(f"{axis}_coord") - F.col(f"other_{axis}") for axis in "xy"])
     is_other = F.col("robot_a") != F.col("robot_b")
     neighbour = F.struct(squared.alias("squared"), F.col("robot_b").alias("id"))
     return (
-        candidates(tiles, tiles, reach, crowded)
-        .where(squared < reach * reach)
+        tiling.match(tiles, tiles, crowded)
+        .where(squared < tiling.reach**2)
         .groupBy(F.col("robot_a").alias("robot_id"), "timestamp")
         .agg(
             F.sum(F.when(is_other, F.col("robots")).otherwise(0)).alias("neighbours"),
@@ -70,12 +70,12 @@ def _surroundings(tiles: DataFrame, reach: float, crowded: DataFrame | None) ->
     )
 
 
-def _surroundings_in_crowds(samples: DataFrame, reach: float, shard_rows: int) -> DataFrame:
+def _surroundings_in_crowds(samples: DataFrame, tiling: Tiling, shard_rows: int) -> DataFrame:
     """The same, after merging robots that report one position, such as a tracker's default."""
     spots = samples.groupBy(SPOT).agg(F.min("robot_id"), F.count("*"))
     spots = spool(spots.toDF(*SPOT, "first_id", "robots"))
-    tiles = tiled(spots.withColumnRenamed("first_id", "robot_id"), reach)
-    around = _surroundings(tiles, reach, crowded_buckets(tiles, TILE, shard_rows))
+    tiles = tiling.place(spots.withColumnRenamed("first_id", "robot_id"))
+    around = _surroundings(tiles, tiling, crowded_buckets(tiles, TILE, shard_rows))
 
     spot_key, is_first = ["first_id", "timestamp"], F.col("robot_id") == F.col("first_id")
     placed = samples.join(spots, SPOT)

@@ -1,69 +1,25 @@
-"""Finding robots that are near each other, anywhere in the fleet.
+"""Which robots are close to each other at which tick, across the whole fleet."""
 
-Samples meet in square tiles of the floor at one tick. A sample within reach of its tile's upper or
-right edge is also copied across that edge. Any two samples within reach then share the tile of
-their greater x and greater y, and only that tile reports them, so nothing is deduplicated.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geometry import CLOSE_CM, cell, is_close
-from wakeline.plans.buckets import SHARD_ROWS, crowded_buckets, match_in_buckets
-from wakeline.plans.scratch import spool
+from wakeline.functions.geometry import CLOSE_CM
+from wakeline.operators.crowds import crowd_links, outermost_positions
+from wakeline.operators.tiling import TILE, Tiling
+from wakeline.plans.buckets import SHARD_ROWS, crowded_buckets
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
-TILE = ["timestamp", "tile_x", "tile_y"]
-PAIR_COLUMNS = ["timestamp", "robot_a", "robot_b", "x_coord", "y_coord", "other_x", "other_y"]
-AS_SECOND_ROBOT = {"robot_id": "robot_b", "x_coord": "other_x", "y_coord": "other_y"}
-
-# With tiles eight reaches wide, the copies add about a quarter to the rows.
-TILE_REACHES = 8
-# Robots in one cell of this many thresholds are all close; those three cells apart never are.
-CLIQUE_THRESHOLDS = 0.75
-RIM_SHARDS = 1024
-
-
-def tiled(samples: DataFrame, reach: float) -> DataFrame:
-    """Each sample once for every tile in which it can meet another."""
-    if not reach > 0:
-        raise ValueError(f"The distance limit must be positive, not {reach}.")
-    for axis in "xy":
-        position = F.col(f"{axis}_coord")
-        ends = [F.floor(end / (reach * TILE_REACHES)) for end in (position, position + reach)]
-        samples = samples.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
-    return samples
-
-
-def candidates(
-    left: DataFrame, right: DataFrame, reach: float, crowded: DataFrame | None
-) -> DataFrame:
-    """Each left and right tiled sample whose x and y differ by less than ``reach``, exactly once.
-
-    Further columns of the right side are passed on.
-    """
-    further = [name for name in right.columns if name not in (*SAMPLE_COLUMNS, *TILE)]
-    matched = match_in_buckets(left, right, TILE, crowded).select(
-        *TILE,
-        F.col("a.robot_id").alias("robot_a"),
-        "a.x_coord",
-        "a.y_coord",
-        *[F.col(f"b.{name}").alias(alias) for name, alias in AS_SECOND_ROBOT.items()],
-        *[f"b.{name}" for name in further],
-    )
-    wanted = is_close(reach)
-    for axis in "xy":
-        greater = F.greatest(f"{axis}_coord", f"other_{axis}")
-        wanted &= F.floor(greater / (reach * TILE_REACHES)) == F.col(f"tile_{axis}")
-    return matched.where(wanted).select(*PAIR_COLUMNS, *further)
+ROBOT_PAIR = ["robot_a", "robot_b"]
+IN_ID_ORDER = "robot_a < robot_b"
 
 
 def close_pairs(
     samples: DataFrame, threshold: float = CLOSE_CM, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """One row per tick and two robots that are close then, with ``robot_a < robot_b``."""
-    tiles = tiled(samples.select(*SAMPLE_COLUMNS), threshold)
-    return _ordered_pairs(tiles, threshold, crowded_buckets(tiles, TILE, shard_rows))
+    tiling = Tiling(threshold)
+    tiles = tiling.place(samples.select(*SAMPLE_COLUMNS))
+    return tiling.match(tiles, tiles, crowded_buckets(tiles, TILE, shard_rows)).where(IN_ID_ORDER)
 
 
 def contact_links(
@@ -74,71 +30,33 @@ def contact_links(
     A crowd of n robots has about n * n close pairs but only about n links, so questions of who is
     connected to whom should start here. A link may come twice and in either direction.
     """
-    tiles = tiled(samples.select(*SAMPLE_COLUMNS), threshold)
+    tiling = Tiling(threshold)
+    tiles = tiling.place(samples.select(*SAMPLE_COLUMNS))
     crowded = crowded_buckets(tiles, TILE, shard_rows)
+    roomy = tiles if crowded is None else tiles.join(crowded, TILE, "left_anti")
+    links = tiling.match(roomy, roomy, None).where(IN_ID_ORDER)
     if crowded is None:
-        return _ordered_pairs(tiles, threshold, None)
+        return links
     crowd = tiles.join(crowded, TILE, "left_semi").select(*SAMPLE_COLUMNS).distinct()
-    crowd = spool(crowd.select("*", *cell(threshold * CLIQUE_THRESHOLDS)))
-    return (
-        _ordered_pairs(tiles.join(crowded, TILE, "left_anti"), threshold, None)
-        .unionByName(_links_within_cells(crowd, threshold))
-        .unionByName(_links_between_cells(crowd, threshold))
-    )
+    return links.unionByName(crowd_links(crowd, threshold))
 
 
-def _ordered_pairs(tiles: DataFrame, threshold: float, crowded: DataFrame | None) -> DataFrame:
-    return candidates(tiles, tiles, threshold, crowded).where("robot_a < robot_b")
-
-
-def _links_within_cells(crowd: DataFrame, threshold: float) -> DataFrame:
-    """Link every robot to the lowest-numbered one of its cell."""
-    place = ["timestamp", "cell_x", "cell_y"]
-    lowest = [F.min_by(name, "robot_id").alias(alias) for name, alias in AS_SECOND_ROBOT.items()]
-    return (
-        crowd.withColumnRenamed("robot_id", "robot_a")
-        .join(crowd.groupBy(place).agg(*lowest), place)
-        .where((F.col("robot_a") != F.col("robot_b")) & is_close(threshold))
-        .select(PAIR_COLUMNS)
-    )
-
+def close_robots(
+    new: DataFrame, known: DataFrame, threshold: float = CLOSE_CM, shard_rows: int = SHARD_ROWS
+) -> DataFrame:
+    """Each tick and two robots for which some new position is close to some known one.
 
-def _links_between_cells(crowd: DataFrame, threshold: float) -> DataFrame:
-    """One link per two cells that hold a close pair. It suffices to compare their facing rims."""
-    rims = _rims(crowd)
-    outward = rims.where("2 * toward_x + toward_y > 0").withColumnRenamed("robot_id", "robot_a")
-    inward = rims.withColumnsRenamed({**AS_SECOND_ROBOT, "cell_x": "far_x", "cell_y": "far_y"})
-    for axis in "xy":
-        here, toward = F.col(f"cell_{axis}"), F.col(f"toward_{axis}")
-        in_range = F.explode(F.sequence(F.try_add(here, toward), F.try_add(here, 2 * toward)))
-        outward = outward.withColumn(f"far_{axis}", in_range)
-        inward = inward.withColumn(f"toward_{axis}", -toward)
+    Unlike samples, these may give any number of positions for one robot and tick.
+    """
+    tiling = Tiling(threshold)
+    crowded = crowded_buckets(tiling.place(known), TILE, shard_rows)
+    if crowded is not None:
+        new, known = (outermost_positions(side, threshold) for side in (new, known))
+        crowded = crowded_buckets(tiling.place(known), TILE, shard_rows)
     return (
-        outward.join(inward, ["timestamp", "far_x", "far_y", "toward_x", "toward_y"])
-        .where(is_close(threshold))
-        .groupBy("timestamp", "cell_x", "cell_y", "far_x", "far_y")
-        .agg(F.min(F.struct(PAIR_COLUMNS)).alias("link"))
-        .select("link.*")
+        tiling.match(tiling.place(new), tiling.place(known), crowded)
+        .where("robot_a != robot_b")
+        .select("timestamp", F.least(*ROBOT_PAIR), F.greatest(*ROBOT_PAIR))
+        .toDF("timestamp", *ROBOT_PAIR)
+        .distinct()
     )
-
-
-def _rims(crowd: DataFrame) -> DataFrame:
-    """Per cell and compass direction, the robots that no other beats on both axes that way.
-
-    Rims are taken within shards of a cell first, so that no task sorts a whole crowd.
-    """
-    facing = crowd
-    for axis in "xy":
-        facing = facing.withColumn(f"toward_{axis}", F.explode(F.lit([-1, 0, 1])))
-    facing = facing.where("toward_x != 0 OR toward_y != 0")
-    along_x, along_y = (F.col(f"toward_{a}") * F.col(f"{a}_coord") + 0.0 for a in "xy")
-    for shards in (RIM_SHARDS, 1):
-        shard = F.pmod(F.xxhash64("robot_id"), F.lit(shards))
-        ahead = (
-            Window.partitionBy("timestamp", "cell_x", "cell_y", "toward_x", "toward_y", shard)
-            .orderBy(along_x.desc(), along_y.desc(), "robot_id")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        unbeaten = F.coalesce(along_y > F.max(along_y).over(ahead), F.lit(True))
-        facing = facing.withColumn("unbeaten", unbeaten).where("unbeaten").drop("unbeaten")
-    return spool(facing)

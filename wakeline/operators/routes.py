@@ -15,6 +15,7 @@ from wakeline.plans.buckets import crowded_buckets, match_in_buckets
 from wakeline.plans.scratch import checkpoint
 
 HASHES_PER_BAND = 4
+DISTRICT_BITS = 8
 PATCH = ["patch_x", "patch_y"]
 
 
@@ -35,7 +36,7 @@ def similar_routes(
     cells = checkpoint(samples.select("robot_id", *cell(cell_cm)).distinct())
     owners = checkpoint(_route_owners(cells, min_cells))
     routes = owners.where("robot_id = route").select("route", "size")
-    cells = cells.withColumnRenamed("robot_id", "route")
+    cells = cells.withColumnRenamed("robot_id", "route").join(routes, "route", "left_semi")
 
     band_count = math.ceil(math.log(miss_rate) / math.log1p(-(min_similarity**HASHES_PER_BAND)))
     bands = checkpoint(_bands(cells, band_count).join(routes, "route"))
@@ -52,7 +53,7 @@ def similar_routes(
 
 
 def _route_owners(cells: DataFrame, min_cells: int) -> DataFrame:
-    """Each robot's route: its ``size``, and as its name the lowest id with a 128-bit equal sum."""
+    """Each robot's route: its ``size``, and as its name the lowest id with the same checksums."""
     checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "cell_x", "cell_y")) for seed in (-1, -2)]
     identity = ["size", "low_sum", "high_sum"]
     robots = cells.groupBy("robot_id").agg(F.count("*"), *checksums).toDF("robot_id", *identity)
@@ -62,11 +63,17 @@ def _route_owners(cells: DataFrame, min_cells: int) -> DataFrame:
 
 
 def _bands(cells: DataFrame, band_count: int) -> DataFrame:
-    """One ``bucket`` per route and band. Routes share it if all the band's minima agree."""
+    """One ``bucket`` per route and band. Routes share it if all the band's minima agree.
+
+    A route's cells are first gathered by district, which spreads a vast route over many tasks and
+    lets an ordinary one be reduced to its minima before the bands are shuffled.
+    """
+    district = [F.shiftright(name, DISTRICT_BITS) for name in ("cell_x", "cell_y")]
     band = F.explode(F.sequence(F.lit(1), F.lit(band_count))).alias("band")
     seeds = [F.col("band") * HASHES_PER_BAND + row for row in range(HASHES_PER_BAND)]
     return (
-        cells.withColumn("cell", F.xxhash64("cell_x", "cell_y"))
+        cells.repartition("route", *district)
+        .withColumn("cell", F.xxhash64("cell_x", "cell_y"))
         .select("route", "cell", band)
         .groupBy("route", "band")
         .agg(F.xxhash64(*[F.min(F.xxhash64("cell", seed)) for seed in seeds]).alias("bucket"))

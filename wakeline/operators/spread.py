@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CLOSE_CM
 from wakeline.functions.ticks import MIN_TICK
-from wakeline.operators.contacts import ROBOT_PAIR
-from wakeline.operators.proximity import close_pairs
+from wakeline.operators.proximity import ROBOT_PAIR, close_pairs
 from wakeline.plans.numbering import with_row_number
 from wakeline.plans.runs import Runs, tick_spans
 from wakeline.plans.scratch import checkpoint

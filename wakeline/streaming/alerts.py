@@ -9,9 +9,8 @@ from wakeline.functions.geometry import CLOSE_CM
 from wakeline.functions.ticks import period_start
 from wakeline.ingest.reports import valid_reports
 from wakeline.operators.extents import bounding_box
-from wakeline.operators.proximity import TILE, candidates, tiled
+from wakeline.operators.proximity import close_robots
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
-from wakeline.plans.buckets import crowded_buckets
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_SCHEMA, Table
 from wakeline.streaming.sink import StoreSink
@@ -48,14 +47,8 @@ def follow_proximity(
     def apply(batch: DataFrame) -> None:
         arrived = store.append(REPORTED_POSITIONS, batch.distinct())
         ticks = touched_blocks(arrived, "timestamp")
-        known = tiled(rows_in_blocks(store.read(REPORTED_POSITIONS), ticks), threshold)
-        alerts = (
-            candidates(tiled(arrived, threshold), known, threshold, crowded_buckets(known, TILE))
-            .where(F.col("robot_a") != F.col("robot_b"))
-            .select("timestamp", F.least("robot_a", "robot_b"), F.greatest("robot_a", "robot_b"))
-            .toDF(*PROXIMITY_ALERTS.columns)
-            .distinct()
-        )
+        known = rows_in_blocks(store.read(REPORTED_POSITIONS), ticks)
+        alerts = close_robots(arrived, known, threshold)
         if store.has(PROXIMITY_ALERTS):
             raised = rows_in_blocks(store.read(PROXIMITY_ALERTS), ticks)
             alerts = alerts.join(raised, PROXIMITY_ALERTS.columns, "left_anti")
