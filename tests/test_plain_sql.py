@@ -1,5 +1,7 @@
 """Every query whose result plain SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.frames import assert_same_rows, rows_of, run_plain_sql
@@ -23,9 +25,26 @@ SORTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark):
+    """The selected cases, run a few at a time because planning leaves most cores idle."""
+
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data_dir"]))
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_agrees_with_plain_sql(spark, data_dir, name):
-    actual = QUERIES[name](spark, data_dir).toArrow()
+def test_query_agrees_with_plain_sql(answers, data_dir, name):
+    actual = answers[name, data_dir].result()
     expected = run_plain_sql(data_dir, STATEMENTS[name])
 
     assert actual.column_names == expected.column_names

@@ -9,8 +9,11 @@ CLOSE_CM = 1.0
 
 
 def squared_length(dx: Column, dy: Column) -> Column:
-    """The squared Euclidean length of an offset."""
-    return dx * dx + dy * dy
+    """The squared Euclidean length of an offset.
+
+    Each part is mentioned once, because Spark evaluates a window function once per mention.
+    """
+    return dx**2 + dy**2
 
 
 def length(dx: Column, dy: Column) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
 from wakeline.ingest.samples import append_samples
-from wakeline.ingest.tracks import judge_track_lines, robot_of_file, trajectory_rows
-from wakeline.plans.scratch import temporary_spools
+from wakeline.ingest.tracks import judge_track_lines, robot_of_file, track_chunks, trajectory_rows
+from wakeline.plans.joins import sized
+from wakeline.plans.scratch import checkpoint, temporary_spools
 from wakeline.sources import recording
 from wakeline.sources.folder import Location
 from wakeline.sources.store import Store
@@ -30,7 +31,7 @@ def load_new_files(store: Store, input_folder: Location, waves: int = 16) -> int
     commits = 0
     for (wave,) in sorted(pending.collect()):
         lines = recording.track_lines(store.spark, input_folder, only=wave_of_file == wave)
-        commits += store_new_lines(store, lines.join(finished, "file_name", "left_anti"))
+        commits += store_new_lines(store, lines, new_files_only=True)
     return commits
 
 
@@ -40,12 +41,22 @@ def load_new_lines(store: Store, input_folder: Location) -> bool:
 
 
 @temporary_spools()
-def store_new_lines(store: Store, lines: DataFrame) -> bool:
-    """Store the lines of whole track files beyond those on record. False if there are none."""
+def store_new_lines(store: Store, lines: DataFrame, new_files_only: bool = False) -> bool:
+    """Store the lines of whole track files beyond those on record. False if there are none.
+
+    Chunks that were dealt with before are only counted, not shuffled or parsed again.
+    """
     progress = store.read_or_empty(LOAD_REPORT).drop("status")
-    judged = judge_track_lines(lines, progress)
-    if judged.isEmpty():
+    chunks, done = track_chunks(lines), F.col("lines_done")
+    unread = checkpoint(
+        chunks.join(progress, "file_name", "left")
+        .withColumn("lines_done", F.zeroifnull("line_count"))
+        .where(done == 0 if new_files_only else done < F.col("lines_through"))
+        .select(chunks.columns)
+    )
+    if not (count := unread.count()):
         return False
+    judged = judge_track_lines(lines, sized(unread, count))
     counts = line_counts(judged)
     earlier_counts = progress.join(counts, "file_name", "left_semi")
     with store.transaction():

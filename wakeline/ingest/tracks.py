@@ -23,26 +23,26 @@ def expected_track_files(robots: DataFrame) -> DataFrame:
     return robots.where(F.col("robot_id") > 0).select(name.alias("file_name"))
 
 
-def judge_track_lines(lines: DataFrame, progress: DataFrame | None = None) -> DataFrame:
+def track_chunks(lines: DataFrame) -> DataFrame:
+    """The chunks of the true track files, each with its ``robot_id`` and no ``lines_done`` yet."""
+    chunks = chunks_of(lines).withColumns({"robot_id": robot_of_file(), "lines_done": F.lit(0)})
+    # Mentioning the counts keeps Spark from pushing the name test down to every single line.
+    return chunks.where(F.when(F.isnotnull("robot_id"), F.col("lines_through")) > 0)
+
+
+def judge_track_lines(lines: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
     """Every line of a track file with its verdict, computed once.
 
-    Lines are numbered before they are judged, so a bad line leaves a gap and shifts nothing.
-    ``progress`` tells how many lines of each file an earlier load has dealt with.
+    Lines are numbered before they are judged, so a bad line leaves a gap and shifts nothing. Given
+    a selection of ``track_chunks``, only their lines beyond ``lines_done`` are judged.
     """
-    chunks = chunks_of(lines).withColumn("robot_id", robot_of_file())
-    done = F.lit(0)
-    if progress is not None:
-        chunks = chunks.join(progress.select("file_name", "line_count"), "file_name", "left")
-        done = F.zeroifnull("line_count")
-    unread = F.when(F.isnotnull("robot_id"), F.col("lines_through") - done)
-    numbered = number_in_file(lines, "line_no", chunks.where(unread > 0))
-
-    judged = judge(numbered.where(F.col("line_no") > done), FIELDS)
+    numbered = number_in_file(lines, "line_no", track_chunks(lines) if chunks is None else chunks)
+    judged = judge(numbered.where("line_no > lines_done"), FIELDS)
     derived = {
         "raw": F.when(F.isnotnull("reason"), F.col("raw")),
         "place_in_chunk": F.count_if(F.isnull("reason")).over(chunk_window()),
     }
-    return spool(judged.withColumns(derived).drop("position", "line_count"))
+    return spool(judged.withColumns(derived).drop("position", "lines_done"))
 
 
 def trajectory_rows(judged: DataFrame) -> DataFrame:
