@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
 from wakeline.ingest.samples import append_samples
-from wakeline.ingest.tracks import judge_track_lines, robot_of_file, track_chunks, trajectory_rows
+from wakeline.ingest.tracks import check_track_lines, robot_of_file, track_chunks, trajectory_rows
 from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint, temporary_spools
 from wakeline.sources import recording
@@ -56,11 +56,11 @@ def store_new_lines(store: Store, lines: DataFrame, new_files_only: bool = False
     )
     if not (count := unread.count()):
         return False
-    judged = judge_track_lines(lines, sized(unread, count))
-    counts = line_counts(judged)
+    checked = check_track_lines(lines, sized(unread, count))
+    counts = line_counts(checked)
     earlier_counts = progress.join(counts, "file_name", "left_semi")
     with store.transaction():
-        append_samples(store, trajectory_rows(judged))
-        store.append(REJECTED_LINES, refused(judged))
+        append_samples(store, trajectory_rows(checked))
+        store.append(REJECTED_LINES, refused(checked))
         store.upsert(LOAD_REPORT, file_outcomes(counts.unionByName(earlier_counts)))
     return True

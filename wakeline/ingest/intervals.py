@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_integer, to_text
-from wakeline.ingest.lines import HEADER, accepted, judge, number_in_file
+from wakeline.ingest.lines import HEADER, accepted, check_lines, number_in_file
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import TARGET_INTERVALS
 
 
-def judge_interval_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict, computed once. The first is the header whatever it holds."""
+def check_interval_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its outcome, computed once. The first is the header whatever it holds."""
     fields = {"start_time": to_integer, "end_time": to_integer, "event_type": to_text}
-    judged = judge(number_in_file(lines, "line_no"), fields)
+    checked = check_lines(number_in_file(lines, "line_no"), fields)
     reason = F.when(F.col("line_no") == 1, HEADER).otherwise(F.col("reason"))
-    return checkpoint(judged.withColumn("reason", reason))
+    return checkpoint(checked.withColumn("reason", reason))
 
 
-def interval_rows(judged: DataFrame) -> DataFrame:
+def interval_rows(checked: DataFrame) -> DataFrame:
     """The accepted intervals, numbered in file order. Repeated and reversed ones are kept."""
-    return number_in_file(accepted(judged), "interval_id").select(*TARGET_INTERVALS.columns)
+    return number_in_file(accepted(checked), "interval_id").select(*TARGET_INTERVALS.columns)

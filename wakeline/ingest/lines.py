@@ -1,6 +1,6 @@
-"""What all three kinds of CSV file share: numbering lines, judging them and accounting for them.
+"""What all three kinds of CSV file share: numbering lines, checking them and accounting for them.
 
-A judged line has ``file_name``, ``line_no``, its ``raw`` text, its typed fields and a ``reason``,
+A checked line has ``file_name``, ``line_no``, its ``raw`` text, its typed fields and a ``reason``,
 which is null if the line is accepted.
 """
 
@@ -50,7 +50,7 @@ def number_in_file(lines: DataFrame, name: str, chunks: DataFrame | None = None)
     return placed.withColumn(name, place).drop("lines_before", "lines_through")
 
 
-def judge(numbered: DataFrame, fields: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def check_lines(numbered: DataFrame, fields: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Bind each line's fields by position, convert them and give the first reason to refuse it."""
     line = F.col("raw_line")
     marks = ((F.col("line_no") == 1) & line.startswith(BYTE_ORDER_MARK)).cast("int")
@@ -73,19 +73,19 @@ def judge(numbered: DataFrame, fields: Mapping[str, Callable[[Column], Column]])
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The lines that become rows."""
-    return judged.where(F.isnull("reason"))
+    return checked.where(F.isnull("reason"))
 
 
-def refused(judged: DataFrame) -> DataFrame:
+def refused(checked: DataFrame) -> DataFrame:
     """The lines to quarantine."""
-    return judged.where(F.col("reason") != HEADER).select(*REJECTED_LINES.columns)
+    return checked.where(F.col("reason") != HEADER).select(*REJECTED_LINES.columns)
 
 
-def line_counts(judged: DataFrame) -> DataFrame:
+def line_counts(checked: DataFrame) -> DataFrame:
     """How many lines of each file were seen, accepted and refused."""
-    return judged.groupBy("file_name").agg(
+    return checked.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("reason")).alias("accepted"),
         F.count_if(F.col("reason") != HEADER).alias("rejected"),

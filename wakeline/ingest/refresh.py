@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.ingest.intervals import interval_rows, judge_interval_lines
+from wakeline.ingest.intervals import interval_rows, check_interval_lines
 from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
-from wakeline.ingest.robots import judge_robot_lines, robot_rows
-from wakeline.ingest.tracks import expected_track_files, judge_track_lines, trajectory_rows
+from wakeline.ingest.robots import check_robot_lines, robot_rows
+from wakeline.ingest.tracks import expected_track_files, check_track_lines, trajectory_rows
 from wakeline.plans.concurrency import concurrently
 from wakeline.plans.scratch import temporary_spools
 from wakeline.sources import recording
@@ -20,17 +20,17 @@ from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJE
 
 
 class FileKind(NamedTuple):
-    """How a table's lines are read, how they are judged, and how its rows follow from them."""
+    """How a table's lines are read, how they are checked, and how its rows follow from them."""
 
     read: Callable[[SparkSession, Location], DataFrame]
-    judge: Callable[[DataFrame], DataFrame]
+    check: Callable[[DataFrame], DataFrame]
     rows: Callable[[DataFrame], DataFrame]
 
 
 FILE_KINDS = {
-    ROBOTS: FileKind(recording.robot_lines, judge_robot_lines, robot_rows),
-    TRAJECTORIES: FileKind(recording.track_lines, judge_track_lines, trajectory_rows),
-    TARGET_INTERVALS: FileKind(recording.interval_lines, judge_interval_lines, interval_rows),
+    ROBOTS: FileKind(recording.robot_lines, check_robot_lines, robot_rows),
+    TRAJECTORIES: FileKind(recording.track_lines, check_track_lines, trajectory_rows),
+    TARGET_INTERVALS: FileKind(recording.interval_lines, check_interval_lines, interval_rows),
 }
 SINGLE_FILES = {ROBOTS: recording.ROBOT_FILE, TARGET_INTERVALS: recording.INTERVAL_FILE}
 
@@ -42,10 +42,10 @@ def refresh(store: Store, input_folder: Location, tables: Sequence[Table] = CORE
     Everything is replaced in one commit, so readers see the old load or the new one, and a run that
     stopped can simply be repeated. A missing or unreadable file does not stop the load.
     """
-    judged = judge_recording(store.spark, input_folder, tables)
-    builders = {table: partial(FILE_KINDS[table].rows, lines) for table, lines in judged.items()}
-    builders[REJECTED_LINES] = partial(rejected_lines, judged)
-    builders[LOAD_REPORT] = partial(load_report, store.spark, judged)
+    checked = check_recording(store.spark, input_folder, tables)
+    builders = {table: partial(FILE_KINDS[table].rows, lines) for table, lines in checked.items()}
+    builders[REJECTED_LINES] = partial(rejected_lines, checked)
+    builders[LOAD_REPORT] = partial(load_report, store.spark, checked)
 
     def rebuild(table: Table) -> None:
         store.replace(table, builders[table]())
@@ -54,30 +54,30 @@ def refresh(store: Store, input_folder: Location, tables: Sequence[Table] = CORE
         concurrently(store.spark, rebuild, list(builders))
 
 
-def judge_recording(
+def check_recording(
     spark: SparkSession, input_folder: Location, tables: Sequence[Table] = CORE_TABLES
 ) -> dict[Table, DataFrame]:
-    """The judged lines behind each of the tables."""
+    """The checked lines behind each of the tables."""
 
-    def judged_lines(table: Table) -> DataFrame:
+    def checked_lines(table: Table) -> DataFrame:
         kind = FILE_KINDS[table]
-        return kind.judge(kind.read(spark, input_folder))
+        return kind.check(kind.read(spark, input_folder))
 
-    return concurrently(spark, judged_lines, tables)
+    return concurrently(spark, checked_lines, tables)
 
 
-def rejected_lines(judged: Mapping[Table, DataFrame]) -> DataFrame:
+def rejected_lines(checked: Mapping[Table, DataFrame]) -> DataFrame:
     """Every refused line with its file, line number and reason."""
-    return _stack(map(refused, judged.values()))
+    return _stack(map(refused, checked.values()))
 
 
-def load_report(spark: SparkSession, judged: Mapping[Table, DataFrame]) -> DataFrame:
+def load_report(spark: SparkSession, checked: Mapping[Table, DataFrame]) -> DataFrame:
     """The outcome of each file that was read or should have been there."""
-    counts = [line_counts(lines) for lines in judged.values()]
-    for table in judged.keys() & SINGLE_FILES.keys():
+    counts = [line_counts(lines) for lines in checked.values()]
+    for table in checked.keys() & SINGLE_FILES.keys():
         counts.append(spark.sql("SELECT ? AS file_name", args=[SINGLE_FILES[table]]))
-    if ROBOTS in judged and TRAJECTORIES in judged:
-        counts.append(expected_track_files(robot_rows(judged[ROBOTS])))
+    if ROBOTS in checked and TRAJECTORIES in checked:
+        counts.append(expected_track_files(robot_rows(checked[ROBOTS])))
     return file_outcomes(_stack(counts))
 
 

@@ -1,7 +1,7 @@
 """The robot list: headerless lines of id and name, both of which must be unique.
 
 A line is accepted unless an earlier *accepted* line has its id or its name. A refused line reserves
-nothing, so one verdict can hang on a chain of earlier ones, and deduplicating by one key after the
+nothing, so one outcome can hang on a chain of earlier ones, and deduplicating by one key after the
 other is wrong: of ``1,A``, ``2,A`` and ``2,B`` the first and the third stay.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_integer, to_text
-from wakeline.ingest.lines import accepted, judge, number_in_file
+from wakeline.ingest.lines import accepted, check_lines, number_in_file
 from wakeline.plans.batches import map_groups
 from wakeline.plans.components import connected_components
 from wakeline.plans.scratch import checkpoint, spool
@@ -19,18 +19,18 @@ UNIQUE_COLUMNS = ("robot_id", "name")
 MAX_TASK_LINES = 200_000
 
 
-def judge_robot_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict, computed once."""
-    parsed = judge(number_in_file(lines, "line_no"), {"robot_id": to_integer, "name": to_text})
+def check_robot_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its outcome, computed once."""
+    parsed = check_lines(number_in_file(lines, "line_no"), {"robot_id": to_integer, "name": to_text})
     parsed = checkpoint(parsed)
     winners = first_claims(accepted(parsed)).select("line_no", F.lit(True).alias("won"))
     reason = F.coalesce("reason", F.when(F.isnull("won"), "duplicate"))
     return checkpoint(parsed.join(winners, "line_no", "left").withColumn("reason", reason))
 
 
-def robot_rows(judged: DataFrame) -> DataFrame:
+def robot_rows(checked: DataFrame) -> DataFrame:
     """The rows of the robots table."""
-    return accepted(judged).select("robot_id", "name")
+    return accepted(checked).select("robot_id", "name")
 
 
 def first_claims(lines: DataFrame, max_task_lines: int = MAX_TASK_LINES) -> DataFrame:
@@ -63,7 +63,7 @@ def _without_rivals(claims: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _with_chain(claims: DataFrame) -> DataFrame:
-    """Add a ``component`` shared by lines whose verdicts may depend on each other.
+    """Add a ``component`` shared by lines whose outcomes may depend on each other.
 
     A hash collision only puts two independent chains into one task.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_real
-from wakeline.ingest.lines import accepted, chunk_window, chunks_of, judge, number_in_file
+from wakeline.ingest.lines import accepted, check_lines, chunk_window, chunks_of, number_in_file
 from wakeline.plans.numbering import with_group_offset
 from wakeline.plans.scratch import spool
 
@@ -30,24 +30,24 @@ def track_chunks(lines: DataFrame) -> DataFrame:
     return chunks.where(F.when(F.isnotnull("robot_id"), F.col("lines_through")) > 0)
 
 
-def judge_track_lines(lines: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
-    """Every line of a track file with its verdict, computed once.
+def check_track_lines(lines: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
+    """Every line of a track file with its outcome, computed once.
 
-    Lines are numbered before they are judged, so a bad line leaves a gap and shifts nothing. Given
-    a selection of ``track_chunks``, only their lines beyond ``lines_done`` are judged.
+    Lines are numbered before they are checked, so a bad line leaves a gap and shifts nothing. Given
+    a selection of ``track_chunks``, only their lines beyond ``lines_done`` are checked.
     """
     numbered = number_in_file(lines, "line_no", track_chunks(lines) if chunks is None else chunks)
-    judged = judge(numbered.where("line_no > lines_done"), FIELDS)
+    checked = check_lines(numbered.where("line_no > lines_done"), FIELDS)
     derived = {
         "raw": F.when(F.isnotnull("reason"), F.col("raw")),
         "place_in_chunk": F.count_if(F.isnull("reason")).over(chunk_window()),
     }
-    return spool(judged.withColumns(derived).drop("position", "lines_done"))
+    return spool(checked.withColumns(derived).drop("position", "lines_done"))
 
 
-def trajectory_rows(judged: DataFrame) -> DataFrame:
+def trajectory_rows(checked: DataFrame) -> DataFrame:
     """The accepted samples, numbered from 1 by robot and tick without sorting them again."""
-    return with_group_offset(accepted(judged), ["robot_id", "chunk"], "earlier_samples").select(
+    return with_group_offset(accepted(checked), ["robot_id", "chunk"], "earlier_samples").select(
         (F.col("earlier_samples") + F.col("place_in_chunk")).alias("trajectory_id"),
         "robot_id",
         F.col("line_no").alias("timestamp"),

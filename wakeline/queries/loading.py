@@ -35,13 +35,13 @@ def load_intervals(spark: SparkSession, data_dir: str, output: str | None = None
 
 def load_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every line that a load refuses, with its file, line number and reason."""
-    rejects = refresh.rejected_lines(refresh.judge_recording(spark, data_dir))
+    rejects = refresh.rejected_lines(refresh.check_recording(spark, data_dir))
     return output_store(spark, output).replace(REJECTED_LINES, rejects)
 
 
 def load_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each file's outcome, including files that should be there and are not."""
-    outcomes = refresh.load_report(spark, refresh.judge_recording(spark, data_dir))
+    outcomes = refresh.load_report(spark, refresh.check_recording(spark, data_dir))
     return output_store(spark, output).replace(LOAD_REPORT, outcomes)
 
 

@@ -1,4 +1,4 @@
--- uses: line_verdicts, load_robots, load_trajectories, load_intervals
+-- uses: line_outcomes, load_robots, load_trajectories, load_intervals
 WITH stored(table_name, row_count, min_id, max_id) AS (
     SELECT 'robots', count(*), min(robot_id), max(robot_id) FROM load_robots
     UNION ALL
@@ -6,6 +6,6 @@ WITH stored(table_name, row_count, min_id, max_id) AS (
     UNION ALL
     SELECT 'target_intervals', count(*), min(interval_id), max(interval_id) FROM load_intervals
 )
-SELECT *, (SELECT count(*) FROM line_verdicts
+SELECT *, (SELECT count(*) FROM line_outcomes
            WHERE kind = table_name AND reason != 'header') AS rejected_lines
 FROM stored

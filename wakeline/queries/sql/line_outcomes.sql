@@ -1,9 +1,9 @@
--- The judged lines after reading the robot list in order to find its duplicates.
--- uses: judged_lines
+-- The checked lines after reading the robot list in order to find its duplicates.
+-- uses: checked_lines
 WITH RECURSIVE claims AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY line_no) AS turn, line_no,
            integers[1] AS id, fields[2] AS name
-    FROM judged_lines
+    FROM checked_lines
     WHERE kind = 'robots' AND reason IS NULL
 ),
 reading(turn, line_no, clashes, ids, names) AS (
@@ -18,4 +18,4 @@ reading(turn, line_no, clashes, ids, names) AS (
 SELECT * REPLACE (
     if(kind = 'robots' AND line_no IN (SELECT line_no FROM reading WHERE clashes),
        'duplicate', reason) AS reason)
-FROM judged_lines
+FROM checked_lines

@@ -1,2 +1,2 @@
--- uses: line_verdicts
-SELECT file_name, line_no, raw, reason FROM line_verdicts WHERE reason != 'header'
+-- uses: line_outcomes
+SELECT file_name, line_no, raw, reason FROM line_outcomes WHERE reason != 'header'

@@ -1,4 +1,4 @@
--- uses: line_verdicts
+-- uses: line_outcomes
 SELECT integers[1] AS robot_id, fields[2] AS name
-FROM line_verdicts
+FROM line_outcomes
 WHERE kind = 'robots' AND reason IS NULL
