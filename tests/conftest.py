@@ -8,6 +8,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.frames import write_tables
 from wakeline.session import build_session
+from wakeline.sources.tables import TARGET_INTERVALS
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,14 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def short_intervals(tmp_path_factory) -> str:
+    """The awkward fleet with only a few short intervals, so that most samples lie in none."""
+    intervals = [(1, -30, -10, "a"), (2, -8, 20, "a"), (3, 4090, 4100, "b")]
+    tables = awkward_tables() | {TARGET_INTERVALS: intervals}
+    return write_tables(tmp_path_factory.mktemp("short_intervals"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """All tables, without any rows."""

@@ -62,3 +62,9 @@ def test_query_agrees_when_nothing_fits_a_broadcast(many_partitions, awkward, mo
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     expected = run_plain_sql(awkward, STATEMENTS[name])
     assert_same_rows(QUERIES[name](many_partitions, awkward), expected)
+
+
+@pytest.mark.parametrize("name", ["interval_speeds", "event_type_speeds", "contacts_per_interval"])
+def test_query_agrees_when_samples_outside_all_intervals_are_skipped(spark, short_intervals, name):
+    expected = run_plain_sql(short_intervals, STATEMENTS[name])
+    assert_same_rows(QUERIES[name](spark, short_intervals), expected)

@@ -15,7 +15,7 @@ from wakeline.plans import blocks, buckets, numbering, scratch
 from wakeline.plans.batches import whole_groups
 from wakeline.plans.components import connected_components
 from wakeline.plans.concurrency import concurrently
-from wakeline.plans.ranges import join_ranges
+from wakeline.plans.ranges import MAX_FILTER_SPANS, RangeIndex, covering_spans
 from wakeline.plans.runs import Runs, tick_spans
 from wakeline.sources.folder import Folder
 
@@ -63,14 +63,19 @@ def test_ranges_of_every_size_with_and_without_broadcast(spark, max_broadcast_by
     ticks = [MIN_TICK, MAX_TICK] + [chance.randint(-(2**n), 2**n) for n in range(62) for _ in "abc"]
     bounds = [(chance.choice(ticks), chance.choice(ticks)) for _ in range(150)]
     bounds += [(MIN_TICK, MAX_TICK), (MAX_TICK, MAX_TICK), (-1, -1), (-200, 55), (-200, 56)]
-    joined = join_ranges(
-        frame(spark, "timestamp bigint", [(tick,) for tick in ticks]),
-        frame(spark, "start_time bigint, end_time bigint", bounds),
-        max_broadcast_bytes,
-    )
+    ranges = frame(spark, "start_time bigint, end_time bigint", bounds)
+    rows = frame(spark, "timestamp bigint", [(tick,) for tick in ticks])
+    joined = RangeIndex(ranges, max_broadcast_bytes).join(rows)
     assert_same_rows(joined, [(t, a, b) for t in ticks for a, b in bounds if a <= t <= b])
 
 
+def test_few_spans_cover_many_ranges_and_skip_the_widest_gaps():
+    assert covering_spans([[9, 9], [1, 5], [2, 3], [5, 6]]) == [(1, 6), (9, 9)]
+    spans = covering_spans([[n * n, n * n] for n in range(100)])
+    apart = range(101 - MAX_FILTER_SPANS, 100)
+    assert spans == [(0, (apart[0] - 1) ** 2), *[(n * n, n * n) for n in apart]]
+
+
 def test_numbering_continues_from_one_partition_to_the_next(many_partitions):
     keys = random.Random(3).sample(range(-(10**15), 10**15), 3000)
     rows = frame(many_partitions, "key bigint, size bigint", [(key, key % 5) for key in keys])

@@ -8,9 +8,9 @@ from wakeline.queries import fleet, intervals, pairs, tracks
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys):
+def plan_of(spark, short_intervals, capsys):
     def explain(query):
-        query(spark, awkward).explain("formatted")
+        query(spark, short_intervals).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -42,6 +42,11 @@ def test_a_named_robot_and_a_time_range_reach_the_parquet_scan(plan_of):
     assert "LessThanOrEqual(timestamp,4200)" in pushed
 
 
+def test_the_intervals_reach_the_parquet_scan_below_the_window(plan_of):
+    pushed = "".join(re.findall("PushedFilters: .*", plan_of(intervals.interval_speeds)))
+    assert "And(GreaterThanOrEqual(timestamp,4090),LessThanOrEqual(timestamp,4100))" in pushed
+
+
 def test_one_axis_leaves_the_other_columns_unread(plan_of):
     assert "ReadSchema: struct<robot_id:bigint,x_coord:double>" in plan_of(tracks.x_extent)
 

@@ -15,14 +15,14 @@ from wakeline.plans.batches import map_groups
 from wakeline.plans.components import connected_components
 from wakeline.plans.scratch import checkpoint, spool
 
+FIELDS = {"robot_id": to_integer, "name": to_text}
 UNIQUE_COLUMNS = ("robot_id", "name")
 MAX_TASK_LINES = 200_000
 
 
 def check_robot_lines(lines: DataFrame) -> DataFrame:
     """Every line with its outcome, computed once."""
-    parsed = check_lines(number_in_file(lines, "line_no"), {"robot_id": to_integer, "name": to_text})
-    parsed = checkpoint(parsed)
+    parsed = checkpoint(check_lines(number_in_file(lines, "line_no"), FIELDS))
     winners = first_claims(accepted(parsed)).select("line_no", F.lit(True).alias("won"))
     reason = F.coalesce("reason", F.when(F.isnull("won"), "duplicate"))
     return checkpoint(parsed.join(winners, "line_no", "left").withColumn("reason", reason))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.speed import SLOW_CM_PER_SEC, slow_flag
 from wakeline.ingest.samples import append_reports
-from wakeline.operators.intervals import in_intervals
+from wakeline.operators.intervals import interval_index
 from wakeline.operators.paths import join_pieces, path_pieces
 from wakeline.operators.register import named
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
@@ -59,7 +59,7 @@ class SpeedTable:
 
         Returns the touched rows, each with its number of ``new_samples``.
         """
-        counts = in_intervals(changed, self.intervals).groupBy(SPEED_KEY).count()
+        counts = interval_index(self.intervals).join(changed).groupBy(SPEED_KEY).count()
         touched = checkpoint(counts.withColumnRenamed("count", "new_samples"))
         nearby = rows_in_blocks(samples, touched_blocks(changed, "robot_id"))
         with self.store.transaction():

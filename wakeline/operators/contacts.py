@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.bitsets import bit_of, word_of
 from wakeline.functions.geometry import CLOSE_CM, cell
-from wakeline.operators.intervals import in_intervals
+from wakeline.operators.intervals import interval_index
 from wakeline.operators.proximity import ROBOT_PAIR, close_pairs, contact_links
 from wakeline.operators.regions import find_regions
 from wakeline.operators.register import named
@@ -93,11 +93,12 @@ def contacts_per_interval(
 
     An encounter is counted at its first tick inside: its own start, or else the interval's.
     """
-    tick = F.col("timestamp")
-    padded = with_margin(close_pairs(samples, threshold).select(*ROBOT_PAIR, tick), before=1)
+    tick, index = F.col("timestamp"), interval_index(intervals)
+    pairs = close_pairs(index.narrow(samples, before=1), threshold)
+    padded = with_margin(pairs.select(*ROBOT_PAIR, tick), before=1)
     continues = F.lag(tick).over(block_window(*ROBOT_PAIR)).eqNullSafe(tick - 1)
     totals = (
-        in_intervals(own_rows(padded.withColumn("begins", ~continues)), intervals)
+        index.join(own_rows(padded.withColumn("begins", ~continues)))
         .groupBy("interval_id")
         .agg(
             F.count_if(F.col("begins") | (tick == F.col("start_time"))).alias("encounters"),

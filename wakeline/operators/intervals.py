@@ -9,38 +9,38 @@ from wakeline.functions.geometry import cell, length
 from wakeline.functions.ticks import MINUTE, shifted
 from wakeline.operators.extents import bounding_box, by_name
 from wakeline.operators.steps import segments
-from wakeline.plans.ranges import join_ranges
+from wakeline.plans.ranges import RangeIndex
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def in_intervals(
-    rows: DataFrame, intervals: DataFrame, keep: Sequence[str] = ("interval_id",)
-) -> DataFrame:
-    """Each row once per interval that contains its tick, with the bounds and ``keep`` added."""
-    return join_ranges(rows, intervals.select(*keep, "start_time", "end_time"))
+def interval_index(intervals: DataFrame, keep: Sequence[str] = ("interval_id",)) -> RangeIndex:
+    """The intervals ready to be joined to ticks, adding their bounds and the ``keep`` columns."""
+    return RangeIndex(intervals.select(*keep, "start_time", "end_time"))
 
 
 def samples_in_intervals(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each sample once for every interval that contains it."""
     tags = ["interval_id", "event_type"]
-    return in_intervals(samples, intervals, tags).select(*tags, *SAMPLE_COLUMNS)
+    return interval_index(intervals, tags).join(samples).select(*tags, *SAMPLE_COLUMNS)
 
 
 def segments_in_intervals(
     samples: DataFrame, intervals: DataFrame, keep: Sequence[str] = ("interval_id",)
 ) -> DataFrame:
     """Each segment once for every interval that contains both its ends."""
-    return in_intervals(segments(samples), intervals, keep).where("prev_ts >= start_time")
+    index = interval_index(intervals, keep)
+    return index.join(segments(index.narrow(samples))).where("prev_ts >= start_time")
 
 
 def interval_extents(samples: DataFrame, robots: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each registered robot's bounding box and net displacement within each interval."""
     net = [F.max_by(c, "timestamp") - F.min_by(c, "timestamp") for c in ("x_coord", "y_coord")]
     boxes = (
-        in_intervals(samples, intervals)
+        interval_index(intervals)
+        .join(samples)
         .groupBy("interval_id", "robot_id")
         .agg(F.count("*").alias("samples"), *bounding_box(), length(*net).alias("displacement"))
     )
@@ -57,7 +57,8 @@ def positions_at_start(
         F.col("start_time").alias("end_time"),
     )
     return (
-        in_intervals(samples, lookback)
+        interval_index(lookback)
+        .join(samples)
         .groupBy("interval_id", "robot_id")
         .agg(
             *[F.max_by(c, "timestamp").alias(c) for c in ("timestamp", "x_coord", "y_coord")],
@@ -74,7 +75,8 @@ def area_covered(samples: DataFrame, intervals: DataFrame, cell_cm: float = 1.0)
 
     placed = samples.select("robot_id", "timestamp", *cell(cell_cm))
     totals = (
-        in_intervals(placed, intervals)
+        interval_index(intervals)
+        .join(placed)
         .groupBy("interval_id")
         .agg(
             F.count("*").alias("samples"),

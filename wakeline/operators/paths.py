@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geometry import length
 from wakeline.functions.ticks import block_of
 from wakeline.operators.steps import with_step
-from wakeline.plans.ranges import join_ranges
+from wakeline.plans.ranges import RangeIndex
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 
@@ -21,10 +21,11 @@ def path_pieces(
     samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = ("interval_id",)
 ) -> DataFrame:
     """One piece per range, robot and block with samples. ``keys`` identify a range."""
-    stepped = with_step(samples.select(*SAMPLE_COLUMNS, block_of().alias("block")))
+    index = RangeIndex(ranges.select(*keys, "start_time", "end_time"))
+    stepped = with_step(index.narrow(samples).select(*SAMPLE_COLUMNS, block_of().alias("block")))
     inner_step = F.when(F.col("prev_ts") >= F.col("start_time"), F.col("step_length"))
     return (
-        join_ranges(stepped, ranges.select(*keys, "start_time", "end_time"))
+        index.join(stepped)
         .groupBy(*keys, "robot_id", "block")
         .agg(
             F.count("*").alias("samples"),

@@ -1,46 +1,93 @@
 """A join of ticks to the closed time ranges that contain them, without comparing all with all."""
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.ticks import MIN_TICK
 from wakeline.plans.joins import salted_join
 
 MAX_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 64
 
 # Each level's bins are 256 times as wide as those of the level below.
 LEVEL_BITS = 8
 LEVEL_COUNT = 8
-ROW_OVERHEAD_BYTES = 64
 
+# However many ranges there are, so many rows sum them up and so many spans filter the scan.
+SUMMARY_ROWS = 1024
+MAX_FILTER_SPANS = 16
 
-def join_ranges(
-    rows: DataFrame, ranges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """One row per input row and range with ``start_time <= timestamp <= end_time``.
+
+class RangeIndex:
+    """Rows with a ``start_time`` and an ``end_time``, prepared for lookups by ``timestamp``.
 
     Each range is filed under at most 257 time bins, at the finest level that allows it, so a range
-    of a billion ticks costs no more than a short one. A row looks up one bin per level in use.
-    The bins are broadcast if they measure under the limit. Otherwise both sides are shuffled on a
-    salted key, because one wide bin may contain every row.
+    of a billion ticks costs no more than a short one. A tick looks up one bin per level in use.
     """
-    start, end, tick = F.col("start_time"), F.col("end_time"), F.col("timestamp")
-    levelled = ranges.where(start <= end).withColumn("level", _finest_level(start, end))
-    level = F.col("level")
-    bins = levelled.withColumn("bin", F.explode(F.sequence(_bin(start, level), _bin(end, level))))
-
-    row_bytes = F.octet_length(F.struct(*ranges.columns).cast("string")) + ROW_OVERHEAD_BYTES
-    levels, first, last, total_bytes = bins.agg(
-        F.collect_set("level"), F.min(start), F.max(end), F.sum(row_bytes)
-    ).first()
-    filed = bins.select(*ranges.columns, _slot(F.col("bin"), level).alias("slot"))
-    slots = [_slot(_bin(tick, F.lit(used)), F.lit(used)) for used in sorted(levels) or [0]]
-    probes = rows.where(tick.between(first, last)).withColumn("slot", F.explode(F.array(*slots)))
-
-    if (total_bytes or 0) <= max_broadcast_bytes:
-        joined = probes.join(F.broadcast(filed), "slot")
-    else:
-        joined = salted_join(probes, filed, ["slot"])
-    return joined.where(tick.between(start, end)).drop("slot")
+
+    def __init__(self, ranges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        start, end, level = F.col("start_time"), F.col("end_time"), F.col("level")
+        bins = (
+            ranges.where(start <= end)
+            .withColumn("level", _finest_level(start, end))
+            .withColumn("bin", F.explode(F.sequence(_bin(start, level), _bin(end, level))))
+        )
+        row_bytes = F.octet_length(F.struct(*ranges.columns).cast("string")) + ROW_OVERHEAD_BYTES
+        summary = (
+            bins.groupBy(F.pmod(F.hash(start, end), F.lit(SUMMARY_ROWS)))
+            .agg(
+                F.array(F.min(start), F.max(end)).alias("span"),
+                F.collect_set(level).alias("levels"),
+                F.sum(row_bytes).alias("bytes"),
+            )
+            .collect()
+        )
+        self._filed = bins.select(*ranges.columns, _slot(F.col("bin"), level).alias("slot"))
+        self._levels = sorted({used for part in summary for used in part.levels}) or [0]
+        self._spans = covering_spans(part.span for part in summary)
+        self._fits_broadcast = sum(part.bytes for part in summary) <= max_broadcast_bytes
+
+    def narrow(self, rows: DataFrame, before: int = 0) -> DataFrame:
+        """Drop rows that are far from every range, by a literal filter that Parquet can apply.
+
+        Rows up to ``before`` ticks ahead of a range stay. Narrow the input of any costly step that
+        precedes the join, since Spark cannot move the filter below a window by itself.
+        """
+        tick = F.col("timestamp")
+        tests = [tick.between(max(first - before, MIN_TICK), last) for first, last in self._spans]
+        return rows.where(reduce(or_, tests, F.lit(False)))
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """One row per input row and range that contains its tick.
+
+        The bins are broadcast if they measure under the limit. Otherwise both sides are shuffled
+        on a salted key, because one wide bin may contain every row.
+        """
+        tick = F.col("timestamp")
+        slots = [_slot(_bin(tick, F.lit(level)), F.lit(level)) for level in self._levels]
+        probes = self.narrow(rows).withColumn("slot", F.explode(F.array(*slots)))
+        if self._fits_broadcast:
+            joined = probes.join(F.broadcast(self._filed), "slot")
+        else:
+            joined = salted_join(probes, self._filed, ["slot"])
+        return joined.where("timestamp BETWEEN start_time AND end_time").drop("slot")
+
+
+def covering_spans(spans: Iterable[list[int]]) -> list[tuple[int, int]]:
+    """A few spans that cover all the given ones, leaving out only the widest gaps between them."""
+    ordered = sorted(spans)
+    if not ordered:
+        return []
+    starts, reaches = [span[0] for span in ordered], list(accumulate((s[1] for s in ordered), max))
+    gaps = [(reach, start) for reach, start in zip(reaches, starts[1:]) if reach < start]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_FILTER_SPANS - 1]
+    edges = sorted([starts[0], *(edge for gap in widest for edge in gap), reaches[-1]])
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def _bin(tick: Column, level: Column) -> Column:

@@ -40,6 +40,11 @@ class Layout:
     appends: int = 0
     upserts: int = 0
 
+    @property
+    def folders(self) -> list[str]:
+        """All its folders; none if the table does not exist."""
+        return [*self.base, *self.patches]
+
 
 class Store:
     """The tables as they were when the store was opened, plus the changes made through it.
@@ -67,13 +72,11 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
-        layout = self._layout(table)
-        return bool(layout.base or layout.patches)
+        return bool(self._layout(table).folders)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Filters on its key reach the Parquet files."""
-        self._require(table)
-        return self.read_or_empty(table)
+        return self._rows(table, self._require(table))
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         """Several tables, in the order asked for."""
@@ -81,14 +84,7 @@ class Store:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's current rows; none if it does not exist yet."""
-        layout = self._layout(table)
-        if not layout.patches:
-            return self._scan(layout.base, table.schema)
-        patched = _live_rows(self._newest_patches(table, layout.patches), table)
-        if not layout.base:
-            return patched
-        base, keys = (self._scan(names, table.schema) for names in (layout.base, layout.patches))
-        return patched.unionByName(base.join(keys, list(table.key), "left_anti"))
+        return self._rows(table, self._layout(table))
 
     def mark(self, name: str, default: int | None = None) -> int | None:
         """A number that was committed along with the tables, such as a stream's progress."""
@@ -96,7 +92,7 @@ class Store:
 
     def fingerprint(self, *tables: Table, settings: object = None) -> int:
         """A number that changes with these tables or settings, to tell stale derived tables."""
-        folders = [[*layout.base, *layout.patches] for layout in map(self._layout, tables)]
+        folders = [self._layout(table).folders for table in tables]
         return int(hashlib.sha256(json.dumps([folders, settings]).encode()).hexdigest()[:15], 16)
 
     @contextmanager
@@ -158,7 +154,7 @@ class Store:
             raise ValueError(f"Table '{table.name}' has no key to replace rows by.")
         layout = self._layout(table)
         patch = _conform(rows, table).withColumn("cleared", F.lit(False))
-        if clear is not None and self.has(table):
+        if clear is not None and layout.folders:
             cleared = clear.select(*table.key, F.lit(True).alias("cleared"))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
         with self.transaction():
@@ -196,11 +192,21 @@ class Store:
         return Layout(table.schema, table.key, [plain] if self.folder.exists(plain) else [])
 
     def _require(self, table: Table) -> Layout:
-        if not self.has(table):
+        layout = self._layout(table)
+        if not layout.folders:
             raise MissingTableError(
                 f"No table '{table.name}' in {self.folder.uri}. Load a recording into it first."
             )
-        return self._layout(table)
+        return layout
+
+    def _rows(self, table: Table, layout: Layout) -> DataFrame:
+        if not layout.patches:
+            return self._scan(layout.base, table.schema)
+        patched = _live_rows(self._newest_patches(table, layout.patches), table)
+        if not layout.base:
+            return patched
+        base, keys = (self._scan(names, table.schema) for names in (layout.base, layout.patches))
+        return patched.unionByName(base.join(keys, list(table.key), "left_anti"))
 
     def _newest_patches(self, table: Table, names: Sequence[str]) -> DataFrame:
         """For each key, the rows of the last patch that mentions it."""

@@ -67,8 +67,8 @@ def follow_stalls(
     store = sink.store
 
     def apply(batch: DataFrame) -> None:
-        windows = _window_summaries(batch)
-        if store.has(STALL_WINDOWS):
+        windows, has_history = _window_summaries(batch), store.has(STALL_WINDOWS)
+        if has_history:
             windows = _merged_with(store.read(STALL_WINDOWS), checkpoint(windows))
         windows = store.upsert(STALL_WINDOWS, windows)
         measured = windows.select(
@@ -78,7 +78,8 @@ def follow_stalls(
         )
         in_place = F.greatest("x_range", "y_range") < within_cm
         stalled = measured.where(in_place & (F.col("reported_secs") >= min_secs))
-        store.upsert(STALL_ALERTS, stalled, clear=measured.where(~in_place))
+        raised = _same_windows(store.read(STALL_ALERTS), windows) if has_history else None
+        store.upsert(STALL_ALERTS, stalled, clear=raised)
 
     return sink.start("stalls", valid_reports(reports), apply)
 
@@ -93,10 +94,14 @@ def _window_summaries(reports: DataFrame) -> DataFrame:
     )
 
 
-def _merged_with(stored: DataFrame, windows: DataFrame) -> DataFrame:
+def _same_windows(stored: DataFrame, windows: DataFrame) -> DataFrame:
     wanted = touched_blocks(windows, *WINDOW_KEY, tick="window_start")
+    return rows_in_blocks(stored, wanted, tick="window_start")
+
+
+def _merged_with(stored: DataFrame, windows: DataFrame) -> DataFrame:
     return (
-        rows_in_blocks(stored, wanted, tick="window_start")
+        _same_windows(stored, windows)
         .unionByName(windows)
         .groupBy(*WINDOW_KEY)
         .agg(
