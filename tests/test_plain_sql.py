@@ -68,3 +68,10 @@ def test_query_agrees_when_nothing_fits_a_broadcast(many_partitions, awkward, mo
 def test_query_agrees_when_samples_outside_all_intervals_are_skipped(spark, short_intervals, name):
     expected = run_plain_sql(short_intervals, STATEMENTS[name])
     assert_same_rows(QUERIES[name](spark, short_intervals), expected)
+
+
+def test_a_checkpoint_can_be_joined_to_its_input_without_adaptive_execution(spark, awkward):
+    session, name = spark.newSession(), "watched_pair_durations"
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(QUERIES[name](session, awkward), run_plain_sql(awkward, STATEMENTS[name]))

@@ -42,7 +42,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined to its own inputs.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def spool(rows: DataFrame) -> DataFrame:
