@@ -56,5 +56,12 @@ def test_a_fixed_look_back_needs_one_shuffle(plan_of, query):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(query))) == 1
 
 
+def test_both_sides_of_the_proximity_join_share_one_shuffle(spark, awkward, capsys):
+    regions = fleet.all_pairs_close_regions(spark, awkward)
+    regions.collect()
+    regions.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_the_slowest_robots_are_picked_before_their_interval_is_gathered(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(intervals.slowest_robots_per_interval))

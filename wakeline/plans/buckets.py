@@ -33,7 +33,7 @@ def crowded_buckets(
 def match_in_buckets(
     left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame | None
 ) -> DataFrame:
-    """Join two sets of robots on their bucket, as the aliases ``a`` and ``b``.
+    """Join two sets of rows on integer bucket keys, as the aliases ``a`` and ``b``.
 
     In a crowded bucket each combination of a left and a right shard becomes a join key of its own.
     """
@@ -41,7 +41,14 @@ def match_in_buckets(
         left = _sharded(left, keys, crowded, "left_shard", "right_shard")
         right = _sharded(right, keys, crowded, "right_shard", "left_shard")
         keys = [*keys, "left_shard", "right_shard"]
-    return left.alias("a").join(right.hint("merge").alias("b"), list(keys))
+    ours, theirs = ([F.col(f"{side}.{key}") for key in keys] for side in "ab")
+
+    # One 64-bit join key lets Spark use its much faster radix sort. The columns are still compared
+    # exactly, in a form that the planner does not turn into further join keys.
+    same_bucket = F.xxhash64(*ours) == F.xxhash64(*theirs)
+    for key, other in zip(ours, theirs):
+        same_bucket &= key.bitwiseXOR(other) == 0
+    return left.alias("a").join(right.hint("merge").alias("b"), same_bucket).drop(*theirs)
 
 
 def _sharded(
