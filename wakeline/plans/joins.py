@@ -1,10 +1,14 @@
 """Choosing how to join when the planner cannot know a side's size or its skew."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # For rows of a few numbers each, which makes some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# A frequent key is dealt over so many lanes: one for each bit of a long.
+KEY_LANES = 64
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -26,3 +30,56 @@ def salted_join(rows: DataFrame, repeated: DataFrame, keys: list[str]) -> DataFr
     dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     copies = repeated.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copies.hint("merge"), [*keys, "lane"]).drop("lane")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """An inner or left join to a table with one row per key, safe however often a key is asked for.
+
+    A table counted to fit is broadcast. Otherwise each key's rows are dealt into lanes by the
+    column ``spread``, and its table row is copied only to the lanes in use, so that rare keys cost
+    no copies. ``rows`` is then read twice.
+    """
+    if table_rows is not None and fits_broadcast(table_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    dealt = _in_lanes(rows, spread)
+    asked = dealt.groupBy(*keys).agg(_lanes_in_use()).join(table, list(keys))
+    return _join_by_lane(dealt, asked, keys, how)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    *totals: Column,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window but without a task per group.
+
+    Groups that fail ``having`` are left out. ``rows`` is read twice.
+    """
+    dealt = _in_lanes(rows, spread)
+    groups = dealt.groupBy(*keys).agg(*totals, _lanes_in_use())
+    return _join_by_lane(dealt, groups if having is None else groups.where(having), keys, "inner")
+
+
+def _in_lanes(rows: DataFrame, spread: str) -> DataFrame:
+    return rows.withColumn("key_lane", F.pmod(F.hash(spread), F.lit(KEY_LANES)))
+
+
+def _lanes_in_use() -> Column:
+    return F.expr("bit_or(shiftleft(1L, key_lane))").alias("key_lanes")
+
+
+def _join_by_lane(dealt: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    lanes = F.when(F.bit_count("key_lanes") == 1, F.array(F.length(F.bin("key_lanes")) - 1))
+    every = F.sequence(F.lit(0), F.lit(KEY_LANES - 1))
+    lanes = lanes.otherwise(F.filter(every, lambda lane: F.bit_get("key_lanes", lane) == 1))
+    copies = groups.withColumn("key_lane", F.explode(lanes)).drop("key_lanes")
+    return dealt.join(copies, [*keys, "key_lane"], how).drop("key_lane")

@@ -39,6 +39,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).uri
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until ``temporary_spools`` is left, or else until the program ends."""
+    folder = _new_folder(spark, label)
+    if (made := _temporary.get(None)) is None:
+        folder.discard_on_exit()
+    else:
+        made.append(folder)
+    return folder.uri
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
@@ -52,15 +62,14 @@ def spool(rows: DataFrame) -> DataFrame:
     This starts more slowly than a checkpoint, but readers can skip columns and the planner sees
     the true size. A checkpoint inherits its plan's size estimate, which compounds in a loop.
     """
-    target = _new_folder(rows.sparkSession, "spools")
-    _temporary.get([]).append(target)
-    rows.write.parquet(target.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.uri)
+    target = temporary_path(rows.sparkSession, "spools")
+    rows.write.mode("append").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 @contextmanager
 def temporary_spools() -> Iterator[None]:
-    """Afterwards remove what was spooled inside. For work that returns no DataFrame."""
+    """Afterwards remove what was spooled inside. A result must leave as a checkpoint."""
     made: list[NewFolder] = []
     outer = _temporary.set(made)
     try:

@@ -67,3 +67,9 @@ class NewFolder:
     def discard(self) -> None:
         """Remove whatever was written to it."""
         self._owner._files.delete(self._owner._child(self.name), True)
+
+    def discard_on_exit(self) -> None:
+        """Create the folder and have it removed when the program ends."""
+        path = self._owner._child(self.name)
+        self._owner._files.mkdirs(path)
+        self._owner._files.deleteOnExit(path)
