@@ -23,13 +23,16 @@ BLANKS = " \t\r"
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str | Column = "source", min_sites: int = MIN_SITES
+    documents: DataFrame,
+    site: str | Column = "source",
+    min_sites: int = MIN_SITES,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Take every line that appears on ``min_sites`` or more sites out of all documents.
 
     Lines end at line feeds and are compared without their outer spaces, tabs and carriage returns.
-    Blank lines always stay. Every row comes back with all its columns: ``text`` cleaned, ``n_chars``
-    brought up to date if present, and ``removed_lines`` added or replaced.
+    Blank lines always stay. Every row comes back with all its columns: ``text`` cleaned, and
+    ``n_chars`` brought up to date if present. ``count_as`` names a column for the lines removed.
 
     A null text stays null, and one that was all boilerplate becomes empty. Rows with a null site
     are cleaned but add to no line's spread. Null ids and repeated rows are cleaned like any others.
@@ -49,8 +52,9 @@ def remove_boilerplate(
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     cleaned = F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n")
     rows = rows.withColumn("cleaned", F.when(touched, cleaned).otherwise(F.col("row.text")))
-    removed = F.coalesce(F.array_size("places"), F.lit(0)).cast("long")
-    row = with_new_text(documents, F.col("cleaned")).withField("removed_lines", removed)
+    row = with_new_text(documents, F.col("cleaned"))
+    if count_as:
+        row = row.withField(count_as, F.zeroifnull(F.array_size("places")).cast("long"))
     return rows.select(F.inline(F.array(row)))
 
 

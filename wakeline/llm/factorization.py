@@ -1,4 +1,4 @@
-"""A second-order factorization machine over sets of hashed terms (Rendle, 2010).
+"""A second-order factorization machine over bags of hashed terms (Rendle, 2010).
 
     log-odds = bias + sum of w[i] x[i] + sum over i < j of <v[i], v[j]> x[i] x[j]
 
@@ -46,7 +46,10 @@ class FactorizationMachine:
     def fit(
         cls, terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training
     ) -> "FactorizationMachine":
-        """Minimise the logistic loss. Without both labels, only their smoothed odds are learned."""
+        """Minimise the logistic loss over lists in which equal terms stand together.
+
+        Without examples of both labels, only their smoothed odds are learned.
+        """
         positives = int(labels.sum())
         learnable = 0 < positives < len(labels)
         vocabulary, telling = _choose_terms(terms, bounds, labels) if learnable else ([], [])
@@ -64,7 +67,7 @@ class FactorizationMachine:
         return machine
 
     def predict(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each list of distinct terms."""
+        """The probability of label 1 for each list of terms."""
         return probability(self._forward(*self._encode(terms, bounds))[0])
 
     def _encode(self, terms: np.ndarray, bounds: np.ndarray):
@@ -114,8 +117,11 @@ class FactorizationMachine:
 
 def _choose_terms(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray):
     """The terms that get parameters, and which of them are tied to the label beyond chance."""
-    vocabulary, counts = np.unique(terms, return_counts=True)
-    in_positives = np.searchsorted(vocabulary, terms[np.repeat(labels == 1, np.diff(bounds))])
+    first = np.append(True, terms[1:] != terms[:-1])[: len(terms)]
+    first[bounds[bounds < len(terms)]] = True
+    vocabulary, counts = np.unique(terms[first], return_counts=True)
+    first &= np.repeat(labels == 1, np.diff(bounds))
+    in_positives = np.searchsorted(vocabulary, terms[first])
     positive = np.bincount(in_positives, minlength=len(vocabulary))
     vocabulary, positive, counts = (column[counts > 1] for column in (vocabulary, positive, counts))
 

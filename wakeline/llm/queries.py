@@ -9,17 +9,33 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import boilerplate, decontamination, packing, quality, toxicity
+from wakeline.llm import (
+    archive,
+    boilerplate,
+    decontamination,
+    embeddings,
+    near_duplicates,
+    packing,
+    quality,
+    sanitisation,
+    sharding,
+    toxicity,
+    warc,
+)
+from wakeline.llm.identifiers import KINDS
 from wakeline.llm.labels import HoldOut
+from wakeline.llm.minhash import Similarity
+from wakeline.plans.scratch import checkpoint, temporary_path, temporary_spools
 
 QUALITY_SPLIT = HoldOut(folds=4, remainder=2)
 TOXICITY_SPLIT = HoldOut(folds=5, remainder=0)
 GOOD_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SHARDS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,4 +90,61 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that five or more sources share."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return boilerplate.remove_boilerplate(documents).drop("source")
+    return boilerplate.remove_boilerplate(documents, count_as="removed_lines").drop("source")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose word pairs have a Jaccard index of 0.8 or more."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, Similarity(shingle_words=2, percent=80))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group and number of links, linking those with a cosine of 0.95 or more."""
+    return embeddings.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers counted by kind, a digest of their spans, and all spans to hide."""
+
+    def of_kind(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span.kind == kind)
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    identifiers = F.concat(*map(of_kind, KINDS))
+    return sanitisation.personal_data_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(F.array_join(identifiers, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(identifiers, of_kind(sanitisation.TERM)), ",").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, rebuild WARC files from the archive, and describe what those files hold."""
+    with temporary_spools():
+        folder = temporary_path(spark, "archives")
+        archive.archive_pages(read_table(spark, data_dir, "pages"), folder)
+        warc.write_warc_files(archive.restore_records(spark, folder), f"{folder}/warc")
+        return archive.describe_pages(warc.read_warc_files(spark, f"{folder}/warc"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts side by side."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    columns = F.col("text_hash"), F.col("doc_id"), F.col("size")
+    return sharding.assign_shards(checkpoint(described), *columns, SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -1,8 +1,8 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Its pairwise factors can learn that an insult and the mention of a group are toxic together though
-harmless apart, which a sum of term weights cannot. Terms are a text's distinct words and their
-stems, so that unseen inflections of a known word still count.
+harmless apart, which a sum of term weights cannot. Terms are a text's words and their stems, so
+that unseen inflections of a known word still count.
 """
 
 import math
@@ -22,6 +22,7 @@ from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint
 
 STEM_BYTES = 5
+MAX_TERM_COUNT = 3
 TOXIC_FROM = 0.5
 DRAWS = 1 << 53
 
@@ -103,4 +104,5 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = words.owners()
     inflected = np.flatnonzero(words.lengths > STEM_BYTES)
     hashes = np.concatenate([words.hashes(), scramble(words.beginnings(STEM_BYTES)[inflected])])
-    return distinct_per_text(hashes, np.concatenate([owners, owners[inflected]]), len(texts))
+    owners = np.concatenate([owners, owners[inflected]])
+    return distinct_per_text(hashes, owners, len(texts), MAX_TERM_COUNT)

@@ -108,18 +108,18 @@ def pattern_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
 
 
 def distinct_per_text(
-    hashes: np.ndarray, owners: np.ndarray, texts: int
+    hashes: np.ndarray, owners: np.ndarray, texts: int, times: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct hashes, cut to 32 bits, and their bounds."""
+    """Each text's hashes, cut to 32 bits, grouped and at most so many times each; and bounds."""
     half = np.uint64(32)
     keys = np.sort(owners.view(np.uint64) << half | hashes >> half)
-    keys = without_repeats(keys)
+    keys = without_repeats(keys, times)
     firsts = np.arange(texts + 1, dtype=np.uint64) << half
     return keys.astype(np.uint32).view(np.int32), np.searchsorted(keys, firsts)
 
 
-def without_repeats(ordered: np.ndarray) -> np.ndarray:
-    """The distinct values of a sorted array."""
+def without_repeats(ordered: np.ndarray, times: int = 1) -> np.ndarray:
+    """A sorted array with each value at most so many times."""
     new = np.ones(len(ordered), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
+    new[times:] = ordered[times:] != ordered[:-times]
     return ordered[new]
