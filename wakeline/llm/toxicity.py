@@ -29,16 +29,16 @@ DRAWS = 1 << 53
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine, broadcast once. Its vocabulary is bounded, and with it its size."""
+    """The fields of a fitted machine, broadcast once. Their size is bounded by its vocabulary."""
 
-    machine: Broadcast
+    fields: Broadcast
 
     def score(self, text: str | Column) -> Column:
         """The probability that a whole text is toxic. A null text scores as an empty one."""
-        machine = self.machine
+        fields = self.fields
 
         def predict(texts: pa.Array) -> pa.Array:
-            return pa.array(machine.value.predict(*_terms(texts)))
+            return pa.array(FactorizationMachine(**fields.value).predict(*_terms(texts)))
 
         return map_texts(predict, "double", text)
 
@@ -69,7 +69,7 @@ def fit_toxicity(
     examples = examples.select("turn", "label", F.xxhash64("text").alias("copy"), terms.alias("terms"))
     machine = FactorizationMachine.fit(*_collect(examples, max_examples, max_terms), training)
     machine.bias += math.log(rates[0] / rates[1])
-    return ToxicityModel(documents.sparkSession.sparkContext.broadcast(machine))
+    return ToxicityModel(documents.sparkSession.sparkContext.broadcast(vars(machine)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
