@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,6 +159,7 @@ def _tokenized(
                     filled[queue] += count
                 yield (
                     rows.drop_columns("text")
+                    .append_column("block", pa.repeat(TaskContext.get().partitionId(), len(rows)))
                     .append_column("doc_tokens", pa.array(counts))
                     .append_column("position", pa.array(positions))
                     .append_column("ids", pa.array(encoded))
@@ -168,11 +170,11 @@ def _tokenized(
         "doc_id",
         _source(),
         F.coalesce(queue, F.lit(0)).alias("queue"),
-        F.spark_partition_id().alias("block"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
     carried = rows.drop("text").schema.toNullable().toDDL()
-    return rows.mapInArrow(tokenize, f"{carried}, doc_tokens long, position long, ids binary")
+    added = "block long, doc_tokens long, position long, ids binary"
+    return rows.mapInArrow(tokenize, f"{carried}, {added}")
 
 
 def _pieces(documents: pa.RecordBatch, schedule: RoundRobin) -> pa.RecordBatch:
