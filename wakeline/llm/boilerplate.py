@@ -51,11 +51,8 @@ def remove_boilerplate(
     rows = rows.withColumn("lines", F.when(touched, F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     cleaned = F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n")
-    rows = rows.withColumn("cleaned", F.when(touched, cleaned).otherwise(F.col("row.text")))
-    row = with_new_text(documents, F.col("cleaned"))
-    if count_as:
-        row = row.withField(count_as, F.zeroifnull(F.array_size("places")).cast("long"))
-    return rows.select(F.inline(F.array(row)))
+    counts = {count_as: F.zeroifnull(F.array_size("places")).cast("long")} if count_as else {}
+    return with_new_text(rows, F.when(touched, cleaned).otherwise(F.col("row.text")), **counts)
 
 
 def _hashed_lines(documents: DataFrame, site: str | Column) -> DataFrame:

@@ -27,9 +27,14 @@ def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed_rows(documents).join(listed, "key", "left_anti").select("row.*")
 
 
-def with_new_text(documents: DataFrame, text: Column) -> Column:
-    """The struct ``row`` with another text, and with its length if there is an ``n_chars``."""
-    row = F.col("row").withField("text", text)
-    if "n_chars" in documents.columns:
-        row = row.withField("n_chars", F.length(text).cast("long"))
-    return row
+def unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The fields of the struct ``row`` as columns again, with some replaced or added."""
+    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names} | changes
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def with_new_text(rows: DataFrame, text: Column, **changes: Column) -> DataFrame:
+    """The ``unpacked`` rows with another text, and with its length if they have an ``n_chars``."""
+    if "n_chars" in rows.schema["row"].dataType.names:
+        changes["n_chars"] = F.length("new_text").cast("long")
+    return unpacked(rows.withColumn("new_text", text), text=F.col("new_text"), **changes)

@@ -35,11 +35,12 @@ class Policy:
     """When a word counts as revealing an entity.
 
     It must stand within ``context`` characters of the entity in at least ``min_texts`` different
-    texts, since one coincidence shows nothing, and disclose ``max_disclosure`` of it or more.
+    texts, and disclose ``max_disclosure`` of it or more. One text is enough by default, because a
+    word that occurs nowhere else singles its entity out. Ask for more to spare rare words.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     context: int = 120
 
 
@@ -75,8 +76,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     visible = F.filter("spans", lambda span: span.end > span.covered)
     rest = _between(F.array_max("spans.end"), F.size("chunks").cast("long") * CHUNK)
     cleaned = F.concat(F.array_join(F.transform(visible, up_to_and_with), ""), rest)
-    rows = rows.withColumn("cleaned", F.when(touched, cleaned).otherwise(F.col("row.text")))
-    return rows.select(F.inline(F.array(with_new_text(documents, F.col("cleaned")))))
+    return with_new_text(rows, F.when(touched, cleaned).otherwise(F.col("row.text")))
 
 
 def _between(start: Column, end: Column) -> Column:
@@ -113,18 +113,18 @@ def _with_spans(documents: DataFrame, policy: Policy, carried: str | Column) ->
 
 def _revealing_words(mentions: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     entities = spool(_document_counts(mentions, ["entity"], "with_entity", policy))
-    recurring = lookup(mentions, entities, ["entity"], "digest", table_rows=entities.count())
-    nearby = spool(_nearby_terms(recurring, policy.context))
+    counted = lookup(mentions, entities, ["entity"], "digest", table_rows=entities.count())
+    nearby = spool(_nearby_terms(counted, policy.context))
     pairs = spool(_document_counts(nearby, ["entity", "with_entity", "term"], "together", policy))
-    pair_count, total = pairs.count(), texts.count()
+    frequencies = spool(_term_counts(texts, spool(pairs.select("term").distinct())))
 
-    frequencies = spool(_term_counts(texts, pairs.select("term").distinct(), pair_count))
-    information = F.log(total / F.col("with_entity"))
+    information = F.log(texts.count() / F.col("with_entity"))
     mutual = information + F.log(F.col("together") / F.col("with_term"))
-    pairs = lookup(pairs, frequencies, ["term"], "entity", table_rows=pair_count)
+    pairs = lookup(pairs, frequencies, ["term"], "entity", table_rows=frequencies.count())
     risky = pairs.where(F.try_divide(mutual, information) >= policy.max_disclosure)
+    risky = spool(risky.select("entity", "term"))
 
-    found = lookup(nearby, risky.select("entity", "term"), ["entity", "term"], "digest", table_rows=pair_count)
+    found = lookup(nearby, risky, ["entity", "term"], "digest", table_rows=risky.count())
     replacement = F.when(F.bool_or("is_general"), REMOVED).otherwise(F.col("general"))
     return (
         found.groupBy("digest", "start", "end", "general")
@@ -173,7 +173,7 @@ def _general(word: Column) -> Column:
     return F.concat(F.substring(word, 1, GENERAL_LETTERS), F.lit("*"))
 
 
-def _term_counts(texts: DataFrame, wanted: DataFrame, most_wanted: int) -> DataFrame:
+def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """In how many of all documents each wanted ``term`` occurs."""
     written = F.array_distinct(F.regexp_extract_all("text", F.lit(f"{LETTER}++"), 0))
     words = texts.select(F.transform(written, lambda word: F.lower(word)).alias("words"))
@@ -183,6 +183,6 @@ def _term_counts(texts: DataFrame, wanted: DataFrame, most_wanted: int) -> DataF
     )
     occurrences = words.select(F.explode(terms).alias("term"))
     count = F.count("*").alias("with_term")
-    if fits_broadcast(most_wanted):
+    if fits_broadcast(wanted.count()):
         return occurrences.join(F.broadcast(wanted), "term").groupBy("term").agg(count)
     return occurrences.groupBy("term").agg(count).join(wanted.hint("merge"), "term")

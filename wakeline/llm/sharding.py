@@ -8,11 +8,12 @@ exact offset among all the bytes, from which its shard follows.
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from wakeline.llm.documents import unpacked
 from wakeline.plans.scratch import checkpoint
 
 RANGES_PER_SHARD = 50
@@ -49,8 +50,8 @@ def assign_shards(
     ranges, target = _balanced_ranges(keys, max(shards * RANGES_PER_SHARD, partitions))
     counts = dict(_placed(keys, ranges, target, shards).groupBy("shard").count().collect())
     first_rank = _running_totals([counts.get(shard, 0) for shard in range(shards)])[F.col("shard")]
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rank") - first_rank)
-    return _placed(rows, ranges, target, shards).select(F.inline(F.array(row)))
+    placed = _placed(rows, ranges, target, shards)
+    return unpacked(placed, shard=F.col("shard"), slot=F.col("rank") - first_rank)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -129,7 +130,9 @@ def _placed(rows: DataFrame, ranges: list[Row], target: float, shards: int) -> D
             "key_size": F.sum("size").over(by_key.rangeBetween(*peers)),
         }
     )
-    key_middle = F.when(F.col("key_size") <= target, F.col("key_end") - F.col("key_size") / 2)
+    divided = {_key_of(b.low) for a, b in pairwise(ranges) if _key_of(a.high) == _key_of(b.low)}
+    stays_whole = (F.col("key_size") <= target) & ~F.col("key").isin(divided)
+    key_middle = F.when(stays_whole, F.col("key_end") - F.col("key_size") / 2)
     middle = key_middle.otherwise(F.col("row_end") - F.col("size") / 2)
     offset = _running_totals([part.size for part in ranges])[F.col("range")] + middle
     rank = _running_totals([part.rows for part in ranges])[F.col("range")] + F.col("rank")
