@@ -1,17 +1,21 @@
 """Loading real CSV files, and adding to what was loaded. All file contents are made up."""
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, frame, rows_of, run_plain_sql
+from tests.support.frames import assert_same_rows, frame, rows_of, run_plain_sql, write_tables
+from tests.support.reading import scans
+from wakeline.ingest.dump import DUMPS, REJECTED_ROWS
 from wakeline.ingest.incremental import load_new_files, load_new_lines
-from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES
+from wakeline.ingest.lines import FILE_ERRORS, LOAD_REPORT, REJECTED_LINES
 from wakeline.ingest.refresh import refresh
 from wakeline.ingest.robots import first_claims
 from wakeline.ingest.samples import append_reports, upsert_reports
+from wakeline.queries import loading, tracks
 from wakeline.queries.plain_sql import plain_statements
 from wakeline.sources.store import Store
 from wakeline.sources.tables import (
@@ -39,6 +43,11 @@ def write_files(folder, files):
         (folder / name).write_bytes(text.encode())
 
 
+def spoil(folder, name):
+    """A checksum file that does not match makes every read of a file fail."""
+    (folder / f".{name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"oops")
+
+
 def stored_samples(store):
     return Store(store.spark, store.folder.uri).read(TRAJECTORIES).select(*SAMPLE_COLUMNS)
 
@@ -101,8 +110,7 @@ def test_bad_lines_use_up_ticks_but_reserve_no_keys_or_ids(folder, store):
 def test_an_unreadable_file_is_left_out_whole_and_the_old_load_is_replaced(spark, folder, store):
     store.replace(TRAJECTORIES, frame(spark, TRAJECTORIES, [(50, 9, 9, 9.0, 9.0)]))
     write_files(folder, {"robot.csv": "1,A\n2,B\n", "t1.csv": "1,1\n", "t2.csv": "2,2\n2,3\n"})
-    # A checksum file that does not match makes every read of the second track fail.
-    (folder / ".t2.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"oops")
+    spoil(folder, "t2.csv")
 
     refresh(store, folder)
     assert rows_of(store.read(TRAJECTORIES)) == [(1, 1, 1, 1, 1)]
@@ -180,3 +188,114 @@ def test_merging_reports_keeps_ids_and_keys_and_can_be_repeated(spark, awkward,
 
     added = append_reports(store, frame(spark, POSITION_REPORTS, [(1, 777, 1, 0.0, 0.0, 1)]))
     assert rows_of(added) == [(max(merged)[0] + 1, 777, 1, 0, 0)]
+
+
+def test_every_failed_file_is_listed_until_it_has_been_loaded(folder, store):
+    write_files(folder, {f"t{robot}.csv": "1,1" for robot in range(1, 41)})
+    write_files(folder, {"robot.csv": "1,A\n50,B\n51,C\n", "t51.csv": "\ufeff"})
+    for robot in range(2, 41):
+        spoil(folder, f"t{robot}.csv")
+    errors = [(f"t{robot}.csv", robot, "unreadable") for robot in range(2, 41)]
+    errors += [(f"t{robot}.csv", robot, "missing") for robot in (50, 51)]
+    errors += [("target_interval.csv", None, "missing")]
+
+    refresh(store, folder)
+    assert_same_rows(store.read(FILE_ERRORS).drop("message"), errors)
+    (folder / ".t2.csv.crc").unlink()
+    assert load_new_files(store, folder, waves=1) == 1
+    assert load_new_files(store, folder, waves=1) == 0
+    assert_same_rows(store.read(FILE_ERRORS).drop("message"), errors[1:])
+    assert_same_rows(stored_samples(store), [(1, 1, 1, 1), (2, 1, 1, 1)])
+
+
+def test_partial_loads_and_reports_disturb_neither_progress_nor_quarantine(spark, folder, store):
+    write_files(folder, {"robot.csv": "1,A\nbad\n", "t1.csv": "1,1\nbad\n"})
+    places = spark, str(folder), store.folder.uri
+    loading.full_refresh(*places)
+    write_files(folder, {"robot.csv": "worse\n1,A\n", "t2.csv": "2,1\nbad\n"})
+    for command in (loading.load_robots, loading.load_report, loading.load_rejects):
+        command(*places)
+
+    store = Store(spark, store.folder.uri)
+    assert load_new_files(store, folder) == 1
+    assert_same_rows(stored_samples(store), [(1, 1, 1, 1), (2, 1, 2, 1)])
+    quarantined = store.read(REJECTED_LINES).select("file_name", "raw")
+    assert_same_rows(quarantined, [("robot.csv", "worse"), ("t1.csv", "bad"), ("t2.csv", "bad")])
+
+
+def test_a_line_is_refused_if_a_report_took_its_tick(spark, folder, store):
+    append_reports(store, frame(spark, POSITION_REPORTS, [(1, 2, 2, 9.0, 9.0, 1)]))
+    write_files(folder, {"t2.csv": "2,1\n2,2\n2,3\n"})
+    load_new_lines(store, folder)
+    assert_same_rows(store.read(TRAJECTORIES), [(1, 2, 2, 9, 9), (2, 2, 1, 2, 1), (3, 2, 3, 2, 3)])
+    assert rows_of(store.read(REJECTED_LINES)) == [("t2.csv", 2, "2,2", "duplicate")]
+    assert rows_of(store.read(LOAD_REPORT)) == [("t2.csv", "loaded", 3, 2, 1)]
+
+
+def test_lines_that_were_cut_short_end_as_if_loaded_whole(spark, folder, store, tmp_path):
+    whole = {"t1.csv": "3,125\n4,4", "t2.csv": "3,-1\n", "t3.csv": "3,1,2\n", "t4.csv": "3,1\r\n5,5\n"}
+    whole |= {"t5.csv": "bad\n"}
+    write_files(folder, {name: text[:3] for name, text in whole.items()})
+    refresh(store, folder, [TRAJECTORIES])
+    write_files(folder, whole)
+    assert load_new_lines(store, folder)
+
+    at_once = Store(spark, tmp_path / "at once")
+    refresh(at_once, folder, [TRAJECTORIES])
+    assert (1, 1, 3, 125) in rows_of(stored_samples(store))
+    assert_same_rows(stored_samples(store), stored_samples(at_once))
+    for table in (REJECTED_LINES, LOAD_REPORT):
+        assert_same_rows(store.read(table), at_once.read(table))
+
+
+@pytest.mark.parametrize(
+    "load", [refresh, lambda *places: load_new_files(*places, waves=3)], ids=["whole", "in waves"]
+)
+def test_files_are_read_twice_and_then_not_again_until_they_grow(spark, folder, store, load):
+    write_files(folder, {f"t{robot}.csv": "1,1\n" * 100 for robot in range(1, 13)})
+    with scans(spark) as first:
+        load(store, folder)
+    with scans(spark) as again:
+        assert not load_new_lines(store, folder)
+    assert (first["text"], again["text"]) == (2 * 1200, 0)
+
+
+def dump_outcomes(table, rows):
+    """Judge the rows of one dump table in order, and return the outcomes and the stored rows."""
+    taken, outcomes, stored = set(), [], []
+    for row_id, *values in sorted(rows, key=lambda row: row[0]):
+        required = {ROBOTS: values, TRAJECTORIES: values[1:], TARGET_INTERVALS: values[1:3]}[table]
+        keys = {values[0], None if table == TARGET_INTERVALS else tuple(values[1:3])} - {None}
+        if None in required:
+            outcome = "missing"
+        elif table == TRAJECTORIES and not all(map(math.isfinite, values[3:])):
+            outcome = "not_finite"
+        elif keys & taken:
+            outcome = "duplicate"
+        else:
+            outcome = "stored"
+            taken |= keys
+            stored.append(tuple(values))
+        outcomes.append((table.name, row_id, outcome))
+    return outcomes, stored
+
+
+@pytest.mark.parametrize("kind", ["recorded", "extreme"])
+def test_a_dump_is_restored_as_if_row_by_row(spark, recorded, store, tmp_path, kind):
+    extreme = dict.fromkeys(DUMPS.values(), [])
+    extreme[DUMPS[TARGET_INTERVALS]] = [(1, 2**63 - 1, 2, 1, None), (2, None, 1, 2, ""), (3, 1, 1, 1, "")]
+    dump = recorded if kind == "recorded" else write_tables(tmp_path / "dump", extreme)
+    outcomes = loading.restore_dump(spark, dump, store.folder.uri)
+
+    store, expected = Store(spark, store.folder.uri), []
+    for table, source in DUMPS.items():
+        judged, stored = dump_outcomes(table, brute_force.table_rows(dump, source.name))
+        restored = rows_of(store.read(table))
+        assert_same_rows([row[1:] for row in restored], [row[1:] for row in stored])
+        assert {row for row in stored if row[0] is not None} <= set(restored)
+        expected += judged
+    assert_same_rows(outcomes, expected)
+    refused = [row for row in expected if row[2] != "stored"]
+    assert_same_rows(store.read(REJECTED_ROWS).drop("content"), refused)
+    audit = rows_of(tracks.constraint_audit(spark, store.folder.uri))
+    assert {rule for _, rule, violations in audit if violations} <= {"registered robot"}

@@ -1,66 +1,148 @@
 """Loading track files bit by bit: resuming a stopped load, and following files that grow.
 
-``load_report`` doubles as the record of progress. It is committed together with the samples that
-it describes, so no stop can make the two disagree.
+``track_progress`` records how far each file was read. It is written only in the commit that writes
+the file's samples, so no stop and no other command can make the two disagree.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
+from wakeline.ingest.lines import (
+    FILE_ERRORS,
+    LINE_KEY,
+    LOAD_REPORT,
+    REJECTED_LINES,
+    accepted,
+    file_outcomes,
+    refused,
+)
 from wakeline.ingest.samples import append_samples
-from wakeline.ingest.tracks import check_track_lines, robot_of_file, track_chunks, trajectory_rows
+from wakeline.ingest.tracks import (
+    TRACK_PROGRESS,
+    check_track_lines,
+    file_errors,
+    file_progress,
+    robot_of_file,
+    track_chunks,
+)
+from wakeline.plans.concurrency import concurrently
 from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint, temporary_spools
-from wakeline.sources import recording
 from wakeline.sources.folder import Location
+from wakeline.sources.recording import BUCKET_OF_FILE, Files, Lines
 from wakeline.sources.store import Store
+from wakeline.sources.tables import SAMPLE_KEY, TRACK_LINES, TRAJECTORIES
+
+DUPLICATE = "duplicate"
 
 
 def load_new_files(store: Store, input_folder: Location, waves: int = 16) -> int:
     """Load the track files that the store has not seen, and return the number of commits made.
 
     The files are dealt into ``waves`` that commit one by one, so a stop loses at most one wave of
-    work. Waves without unfinished files are not read at all.
+    work. A wave opens only its own unfinished files.
     """
-    finished = store.read_or_empty(LOAD_REPORT).where(F.col("line_count") > 0)
-    names = recording.track_file_names(store.spark, input_folder).where(robot_of_file().isNotNull())
-    wave_of_file = F.pmod(F.xxhash64("file_name"), F.lit(waves))
-    pending = names.join(finished, "file_name", "left_anti").select(wave_of_file).distinct()
+    files = Files(store.spark, input_folder, TRACK_LINES)
+    pending = _track_files(files).join(store.read_or_empty(TRACK_PROGRESS), "file_name", "left_anti")
+    pending = checkpoint(pending.withColumn("wave", F.expr(BUCKET_OF_FILE) % waves))
 
     commits = 0
-    for (wave,) in sorted(pending.collect()):
-        lines = recording.track_lines(store.spark, input_folder, only=wave_of_file == wave)
+    for (wave,) in sorted(pending.select("wave").distinct().collect()):
+        lines = files.read(pending.where(F.col("wave") == wave))
         commits += store_new_lines(store, lines, new_files_only=True)
     return commits
 
 
 def load_new_lines(store: Store, input_folder: Location) -> bool:
-    """Load what was added to the track files since the last run. Writers must add whole lines."""
-    return store_new_lines(store, recording.track_lines(store.spark, input_folder))
+    """Load what was added to the track files since the last run. False if that was nothing.
+
+    A file whose length has not changed is not opened. A last line without a line feed is loaded,
+    since finished files may end that way, and is corrected if it turns out to have been cut short.
+    """
+    files = Files(store.spark, input_folder, TRACK_LINES)
+    progress = store.read_or_empty(TRACK_PROGRESS)
+    changed = _track_files(files).join(progress, ["file_name", "file_bytes"], "left_anti")
+    return store_new_lines(store, files.read(changed))
 
 
 @temporary_spools()
-def store_new_lines(store: Store, lines: DataFrame, new_files_only: bool = False) -> bool:
-    """Store the lines of whole track files beyond those on record. False if there are none.
+def store_new_lines(store: Store, lines: Lines, new_files_only: bool = False) -> bool:
+    """Store the lines of track files beyond those on record. False if that changes nothing.
 
+    A line whose robot and tick are already stored is refused, however that sample got there.
     Chunks that were dealt with before are only counted, not shuffled or parsed again.
     """
-    progress = store.read_or_empty(LOAD_REPORT).drop("status")
-    chunks, done = track_chunks(lines), F.col("lines_done")
-    unread = checkpoint(
-        chunks.join(progress, "file_name", "left")
-        .withColumn("lines_done", F.zeroifnull("line_count"))
-        .where(done == 0 if new_files_only else done < F.col("lines_through"))
-        .select(chunks.columns)
-    )
-    if not (count := unread.count()):
-        return False
-    checked = check_track_lines(lines, sized(unread, count))
-    counts = line_counts(checked)
-    earlier_counts = progress.join(counts, "file_name", "left_semi")
+    progress, chunks = store.read_or_empty(TRACK_PROGRESS), track_chunks(lines)
+    settled = F.zeroifnull(F.col("line_count") - F.isnotnull("open_line").cast("long"))
+    is_due = F.isnull("line_count") if new_files_only else settled < F.col("lines_through")
+    unread = chunks.join(progress.drop("file_bytes"), "file_name", "left").where(is_due)
+    unread = checkpoint(unread.withColumn("lines_done", settled).select(chunks.columns))
+
+    version = store.version
     with store.transaction():
-        append_samples(store, trajectory_rows(checked))
-        store.append(REJECTED_LINES, refused(checked))
-        store.upsert(LOAD_REPORT, file_outcomes(counts.unionByName(earlier_counts)))
-    return True
+        if count := unread.count():
+            earlier = checkpoint(progress.join(unread, "file_name", "left_semi"))
+            _store_chunks(store, lines.rows, unread, count, earlier)
+        _record_errors(store, lines.unreadable, unread)
+    return bool(count) or store.version != version
+
+
+def _track_files(files: Files) -> DataFrame:
+    return files.listing().where(robot_of_file().isNotNull())
+
+
+def _store_chunks(
+    store: Store, rows: DataFrame, chunks: DataFrame, count: int, earlier: DataFrame
+) -> None:
+    checked = check_track_lines(rows, sized(chunks, count), keep_text=True)
+    open_lines = earlier.where(F.isnotnull("open_line")).withColumnRenamed("line_count", "line_no")
+    open_lines = sized(open_lines.select(*LINE_KEY, "open_line", "open_reason"), count)
+    checked = checked.join(open_lines, LINE_KEY, "left").withColumn("timestamp", F.col("line_no"))
+    as_before = F.col("raw").eqNullSafe(F.col("open_line"))
+    if open_lines.count():
+        _withdraw(store, checked.where(F.col("raw") != F.col("open_line")))
+
+    taken = append_samples(store, accepted(checked).where(~as_before), SAMPLE_KEY).refused_keys
+    checked = checked.join(taken.withColumn("clash", F.lit(DUPLICATE)), list(SAMPLE_KEY), "left")
+    reason = F.when(as_before, F.col("open_reason")).otherwise(F.coalesce("reason", "clash"))
+    checked = checked.withColumn("reason", reason)
+
+    def quarantine() -> None:
+        store.append(REJECTED_LINES, refused(checked.where(~as_before)))
+
+    def report() -> None:
+        progress = store.upsert(TRACK_PROGRESS, _continued(file_progress(checked, chunks), earlier))
+        store.upsert(LOAD_REPORT, file_outcomes(progress))
+
+    concurrently(store.spark, lambda write: write(), [quarantine, report])
+
+
+def _withdraw(store: Store, revised: DataFrame) -> None:
+    """Take back the sample or the quarantine row that a line left while it was cut short."""
+    if revised.isEmpty():
+        return
+    for table, owned in ((TRAJECTORIES, F.isnull), (REJECTED_LINES, F.isnotnull)):
+        store.upsert(table, store.read(table).limit(0), clear=revised.where(owned("open_reason")))
+
+
+def _continued(progress: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the counts of earlier runs, but for an open line, which has just been counted again."""
+    was_refused = F.isnotnull("open_reason").cast("long")
+    was_accepted = F.isnotnull("open_line").cast("long") - was_refused
+    before = earlier.select(
+        "file_name",
+        (F.col("accepted") - was_accepted).alias("accepted_before"),
+        (F.col("rejected") - was_refused).alias("rejected_before"),
+    )
+    totals = {name: F.col(name) + F.zeroifnull(f"{name}_before") for name in ("accepted", "rejected")}
+    return progress.join(before, "file_name", "left").withColumns(totals)
+
+
+def _record_errors(store: Store, unreadable: DataFrame, loaded: DataFrame) -> None:
+    """List the track files that failed anew, and strike those that have now been read."""
+    listed = store.read_or_empty(FILE_ERRORS)
+    failed = file_errors(unreadable.where(robot_of_file().isNotNull()), unreadable)
+    new = failed.join(listed, ["file_name", "error_kind"], "left_anti")
+    mended = listed.join(loaded, "file_name", "left_semi")
+    if not new.unionByName(mended).isEmpty():
+        store.upsert(FILE_ERRORS, new, clear=mended)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_integer, to_text
-from wakeline.ingest.lines import HEADER, accepted, check_lines, number_in_file
+from wakeline.ingest.lines import HEADER, accepted, check_lines, number_in_file, numbered_lines
 from wakeline.plans.scratch import checkpoint
+from wakeline.sources.recording import Lines
 from wakeline.sources.tables import TARGET_INTERVALS
 
 
-def check_interval_lines(lines: DataFrame) -> DataFrame:
+def check_interval_lines(lines: Lines) -> DataFrame:
     """Every line with its outcome, computed once. The first is the header whatever it holds."""
     fields = {"start_time": to_integer, "end_time": to_integer, "event_type": to_text}
-    checked = check_lines(number_in_file(lines, "line_no"), fields)
+    checked = check_lines(numbered_lines(lines), fields)
     reason = F.when(F.col("line_no") == 1, HEADER).otherwise(F.col("reason"))
     return checkpoint(checked.withColumn("reason", reason))
 

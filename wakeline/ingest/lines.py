@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import split_fields, unquote
 from wakeline.functions.nulls import any_null
-from wakeline.sources.recording import BYTE_ORDER_MARK
+from wakeline.sources.recording import BYTE_ORDER_MARK, CHUNK_KEY, Lines
 from wakeline.sources.tables import Table
 
+LINE_KEY = ["file_name", "line_no"]
 REJECTED_LINES = Table(
-    "rejected_lines", "file_name string, line_no bigint, raw string, reason string"
+    "rejected_lines", "file_name string, line_no bigint, raw string, reason string", tuple(LINE_KEY)
 )
 LOAD_REPORT = Table(
     "load_report",
     "file_name string, status string, line_count bigint, accepted bigint, rejected bigint",
     key=("file_name",),
 )
+FILE_ERRORS = Table(
+    "file_errors",
+    "file_name string, robot_id bigint, error_kind string, message string",
+    key=("file_name",),
+)
 
-CHUNK_KEY = ["file_name", "chunk"]
 HEADER = "header"
 
 
@@ -32,20 +37,25 @@ def chunk_window() -> WindowSpec:
     return Window.partitionBy(*CHUNK_KEY).orderBy("position")
 
 
-def chunks_of(lines: DataFrame) -> DataFrame:
-    """Each chunk with the number of its file's ``lines_before`` it and ``lines_through`` it."""
+def line_ranges(chunks: DataFrame) -> DataFrame:
+    """Turn each chunk's ``count`` into its file's ``lines_before`` it and ``lines_through`` it."""
     through = F.sum("count").over(Window.partitionBy("file_name").orderBy("chunk"))
-    before = through - F.col("count")
-    counts = lines.groupBy(*CHUNK_KEY).count()
-    return counts.select(*CHUNK_KEY, before.alias("lines_before"), through.alias("lines_through"))
+    ranges = {"lines_before": through - F.col("count"), "lines_through": through}
+    return chunks.withColumns(ranges).drop("count")
+
+
+def numbered_lines(lines: Lines) -> DataFrame:
+    """The lines of the readable files, each with its ``line_no``."""
+    return number_in_file(lines.rows, "line_no", line_ranges(lines.chunks.select(*CHUNK_KEY, "count")))
 
 
 def number_in_file(lines: DataFrame, name: str, chunks: DataFrame | None = None) -> DataFrame:
     """Add each line's place in its file, from 1. A long file is numbered chunk by chunk.
 
-    Passing a selection of ``chunks_of(lines)`` keeps only their lines, with any added columns.
+    Passing the ``line_ranges`` of some chunks keeps only their lines, with any added columns.
     """
-    placed = lines.join(chunks_of(lines) if chunks is None else chunks, CHUNK_KEY)
+    chunks = line_ranges(lines.groupBy(CHUNK_KEY).count()) if chunks is None else chunks
+    placed = lines.join(chunks, CHUNK_KEY)
     place = F.col("lines_before") + F.row_number().over(chunk_window())
     return placed.withColumn(name, place).drop("lines_before", "lines_through")
 

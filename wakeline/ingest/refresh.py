@@ -1,92 +1,129 @@
 """Loading a whole recording into a store, in place of what it held."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.ingest.intervals import interval_rows, check_interval_lines
-from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES, file_outcomes, line_counts, refused
+from wakeline.ingest import tracks
+from wakeline.ingest.intervals import check_interval_lines, interval_rows
+from wakeline.ingest.lines import (
+    FILE_ERRORS,
+    LOAD_REPORT,
+    REJECTED_LINES,
+    file_outcomes,
+    line_counts,
+    refused,
+)
 from wakeline.ingest.robots import check_robot_lines, robot_rows
-from wakeline.ingest.tracks import expected_track_files, check_track_lines, trajectory_rows
 from wakeline.plans.concurrency import concurrently
-from wakeline.plans.scratch import temporary_spools
-from wakeline.sources import recording
+from wakeline.plans.joins import sized
+from wakeline.plans.scratch import checkpoint, temporary_spools
 from wakeline.sources.folder import Location
+from wakeline.sources.recording import INTERVAL_FILE, ROBOT_FILE, Files
 from wakeline.sources.store import Store
-from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
+from wakeline.sources.tables import (
+    CORE_TABLES,
+    INTERVAL_LINES,
+    ROBOT_LINES,
+    ROBOTS,
+    TARGET_INTERVALS,
+    TRACK_LINES,
+    TRAJECTORIES,
+    Table,
+)
 
+ARCHIVES = {ROBOTS: ROBOT_LINES, TRAJECTORIES: TRACK_LINES, TARGET_INTERVALS: INTERVAL_LINES}
+ROWS = {ROBOTS: robot_rows, TRAJECTORIES: tracks.trajectory_rows, TARGET_INTERVALS: interval_rows}
+SINGLE_FILES = {ROBOTS: ROBOT_FILE, TARGET_INTERVALS: INTERVAL_FILE}
 
-class FileKind(NamedTuple):
-    """How a table's lines are read, how they are checked, and how its rows follow from them."""
 
-    read: Callable[[SparkSession, Location], DataFrame]
-    check: Callable[[DataFrame], DataFrame]
-    rows: Callable[[DataFrame], DataFrame]
+class CheckedFiles(NamedTuple):
+    """The files behind one table: their checked lines, counts per file, and the unreadable ones."""
 
-
-FILE_KINDS = {
-    ROBOTS: FileKind(recording.robot_lines, check_robot_lines, robot_rows),
-    TRAJECTORIES: FileKind(recording.track_lines, check_track_lines, trajectory_rows),
-    TARGET_INTERVALS: FileKind(recording.interval_lines, check_interval_lines, interval_rows),
-}
-SINGLE_FILES = {ROBOTS: recording.ROBOT_FILE, TARGET_INTERVALS: recording.INTERVAL_FILE}
+    lines: DataFrame
+    counts: DataFrame
+    unreadable: DataFrame
 
 
 @temporary_spools()
 def refresh(store: Store, input_folder: Location, tables: Sequence[Table] = CORE_TABLES) -> None:
-    """Rebuild tables from a recording, along with ``rejected_lines`` and ``load_report``.
+    """Rebuild tables from a recording, and their files' rows in the tables that account for loads.
 
-    Everything is replaced in one commit, so readers see the old load or the new one, and a run that
-    stopped can simply be repeated. A missing or unreadable file does not stop the load.
+    Those are ``rejected_lines``, ``load_report`` and ``file_errors``; what they say of other kinds
+    of file stays. Everything changes in one commit, so readers see the old load or the new one, and
+    a run that stopped can simply be repeated. No number of missing or unreadable files stops it.
     """
     checked = check_recording(store.spark, input_folder, tables)
-    builders = {table: partial(FILE_KINDS[table].rows, lines) for table, lines in checked.items()}
-    builders[REJECTED_LINES] = partial(rejected_lines, checked)
-    builders[LOAD_REPORT] = partial(load_report, store.spark, checked)
+    is_reloaded = _table_of_file().isin([table.name for table in tables])
+    stored_robots = store.read(ROBOTS) if store.has(ROBOTS) else None
 
     def rebuild(table: Table) -> None:
-        store.replace(table, builders[table]())
-
+        store.replace(table, ROWS[table](checked[table].lines))
+
+    def renew(table: Table, rows: DataFrame) -> DataFrame:
+        others = store.read_or_empty(table).where(~is_reloaded)
+        return store.replace(table, rows.unionByName(others)).where(is_reloaded)
+
+    def report() -> None:
+        files = dict(checked)
+        if TRAJECTORIES in files:
+            progress = store.replace(tracks.TRACK_PROGRESS, files[TRAJECTORIES].counts)
+            files[TRAJECTORIES] = files[TRAJECTORIES]._replace(counts=progress)
+        outcomes = renew(LOAD_REPORT, load_report(store.spark, files, stored_robots))
+        unreadable = _stack(kind.unreadable for kind in files.values())
+        renew(FILE_ERRORS, tracks.file_errors(outcomes.where("status = 'missing'"), unreadable))
+
+    quarantine = partial(renew, REJECTED_LINES, rejected_lines(checked))
+    writes = [*(partial(rebuild, table) for table in tables), quarantine, report]
     with store.transaction():
-        concurrently(store.spark, rebuild, list(builders))
+        concurrently(store.spark, lambda write: write(), writes)
 
 
 def check_recording(
     spark: SparkSession, input_folder: Location, tables: Sequence[Table] = CORE_TABLES
-) -> dict[Table, DataFrame]:
-    """The checked lines behind each of the tables."""
+) -> dict[Table, CheckedFiles]:
+    """The checked files behind each of the tables."""
 
-    def checked_lines(table: Table) -> DataFrame:
-        kind = FILE_KINDS[table]
-        return kind.check(kind.read(spark, input_folder))
+    def check(table: Table) -> CheckedFiles:
+        lines = Files(spark, input_folder, ARCHIVES[table]).read()
+        if table == TRAJECTORIES:
+            chunks = checkpoint(tracks.track_chunks(lines))
+            checked = tracks.check_track_lines(lines.rows, sized(chunks, chunks.count()))
+            unreadable = lines.unreadable.where(tracks.robot_of_file().isNotNull())
+            return CheckedFiles(checked, tracks.file_progress(checked, chunks), unreadable)
+        checked = check_robot_lines(lines) if table == ROBOTS else check_interval_lines(lines)
+        return CheckedFiles(checked, line_counts(checked), lines.unreadable)
 
-    return concurrently(spark, checked_lines, tables)
+    return concurrently(spark, check, tables)
 
 
-def rejected_lines(checked: Mapping[Table, DataFrame]) -> DataFrame:
+def rejected_lines(checked: Mapping[Table, CheckedFiles]) -> DataFrame:
     """Every refused line with its file, line number and reason."""
-    return _stack(map(refused, checked.values()))
+    return _stack(refused(kind.lines) for kind in checked.values())
+
 
+def load_report(
+    spark: SparkSession, checked: Mapping[Table, CheckedFiles], robots: DataFrame | None = None
+) -> DataFrame:
+    """The outcome of each file that was read or should have been there.
 
-def load_report(spark: SparkSession, checked: Mapping[Table, DataFrame]) -> DataFrame:
-    """The outcome of each file that was read or should have been there."""
-    counts = [line_counts(lines) for lines in checked.values()]
+    Every robot should have a track file: those of the checked robot list, or else the given ones.
+    """
+    counts = [files for kind in checked.values() for files in (kind.counts, kind.unreadable)]
     for table in checked.keys() & SINGLE_FILES.keys():
         counts.append(spark.sql("SELECT ? AS file_name", args=[SINGLE_FILES[table]]))
-    if ROBOTS in checked and TRAJECTORIES in checked:
-        counts.append(expected_track_files(robot_rows(checked[ROBOTS])))
+    robots = robot_rows(checked[ROBOTS].lines) if ROBOTS in checked else robots
+    if robots is not None and TRAJECTORIES in checked:
+        counts.append(tracks.expected_track_files(robots))
     return file_outcomes(_stack(counts))
 
 
 def store_summary(store: Store) -> DataFrame:
     """For each core table: its row count, the range of its ids and its number of refused lines."""
-    owner = F.lit(TRAJECTORIES.name)
-    for table, file_name in SINGLE_FILES.items():
-        owner = F.when(F.col("file_name") == file_name, table.name).otherwise(owner)
-    rejects = store.read(REJECTED_LINES)
+    owner, rejects = _table_of_file(), store.read(REJECTED_LINES)
 
     def summary(table: Table) -> DataFrame:
         ids = store.read(table).select(F.col(table.columns[0]).alias("id"))
@@ -101,5 +138,12 @@ def store_summary(store: Store) -> DataFrame:
     return _stack(map(summary, CORE_TABLES))
 
 
+def _table_of_file() -> Column:
+    owner = F.lit(TRAJECTORIES.name)
+    for table, file_name in SINGLE_FILES.items():
+        owner = F.when(F.col("file_name") == file_name, table.name).otherwise(owner)
+    return owner
+
+
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_integer, to_text
-from wakeline.ingest.lines import accepted, check_lines, number_in_file
+from wakeline.ingest.lines import accepted, check_lines, numbered_lines
 from wakeline.plans.batches import map_groups
 from wakeline.plans.components import connected_components
 from wakeline.plans.scratch import checkpoint, spool
+from wakeline.sources.recording import Lines
 
 FIELDS = {"robot_id": to_integer, "name": to_text}
 UNIQUE_COLUMNS = ("robot_id", "name")
 MAX_TASK_LINES = 200_000
 
 
-def check_robot_lines(lines: DataFrame) -> DataFrame:
+def check_robot_lines(lines: Lines) -> DataFrame:
     """Every line with its outcome, computed once."""
-    parsed = checkpoint(check_lines(number_in_file(lines, "line_no"), FIELDS))
+    parsed = checkpoint(check_lines(numbered_lines(lines), FIELDS))
     winners = first_claims(accepted(parsed)).select("line_no", F.lit(True).alias("won"))
     reason = F.coalesce("reason", F.when(F.isnull("won"), "duplicate"))
     return checkpoint(parsed.join(winners, "line_no", "left").withColumn("reason", reason))

@@ -1,12 +1,16 @@
 """Adding to the trajectories table while its ids and keys stay unique."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.ingest.reports import first_reports, latest_reports
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
+from wakeline.plans.joins import sized
 from wakeline.plans.numbering import with_row_number
-from wakeline.plans.scratch import spool, temporary_spools
+from wakeline.plans.scratch import checkpoint, spool, temporary_spools
 from wakeline.sources.store import Store
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, TRAJECTORIES
 
@@ -20,13 +24,29 @@ def last_trajectory_id(store: Store) -> int:
     return _greatest_id(store.read_or_empty(TRAJECTORIES), 0) if remembered is None else remembered
 
 
-def append_samples(store: Store, samples: DataFrame) -> DataFrame:
-    """Store samples with new keys. They come numbered from 1 and continue the table's ids."""
-    last_id = last_trajectory_id(store)
+class Appended(NamedTuple):
+    """The samples that were stored, and the robots and ticks that were taken already."""
+
+    added: DataFrame
+    refused_keys: DataFrame
+
+
+def append_samples(store: Store, candidates: DataFrame, order: Sequence[str]) -> Appended:
+    """Store the candidates whose robot and tick are free; their ids continue in the given order.
+
+    No two candidates may share a key. They are read several times, so pass them spooled.
+    """
+    key, last_id = list(SAMPLE_KEY), last_trajectory_id(store)
+    taken = candidates.select(key).limit(0)
+    if store.has(TRAJECTORIES):
+        taken = checkpoint(candidates.select(key).join(_stored_near(store, candidates), key, "semi"))
+        taken = sized(taken, taken.count())
+    fresh = candidates.select(*dict.fromkeys([*order, *SAMPLE_COLUMNS])).join(taken, key, "left_anti")
+    numbered = _continuing(with_row_number(fresh, order, "trajectory_id"), last_id)
     with store.transaction():
-        stored = store.append(TRAJECTORIES, _continuing(samples, last_id))
+        stored = store.append(TRAJECTORIES, numbered)
         store.set_mark(LAST_ID, _greatest_id(stored, last_id))
-    return stored
+    return Appended(stored, taken)
 
 
 @temporary_spools()
@@ -35,11 +55,10 @@ def append_reports(store: Store, reports: DataFrame) -> DataFrame:
 
     Stored rows always win, so repeating a run adds nothing. Returns the added rows.
     """
-    candidates = spool(first_reports(reports))
-    fresh = candidates.join(_stored_near(store, candidates), list(SAMPLE_KEY), "left_anti")
-    return append_samples(store, with_row_number(fresh, ["report_id"], "trajectory_id"))
+    return append_samples(store, spool(first_reports(reports)), ["report_id"]).added
 
 
+@temporary_spools()
 def upsert_reports(store: Store, reports: DataFrame) -> DataFrame:
     """Let the latest valid report of each robot and tick set its position.
 
@@ -52,7 +71,7 @@ def upsert_reports(store: Store, reports: DataFrame) -> DataFrame:
     )
     moved = (F.col("x_coord") != F.col("stored_x")) | (F.col("y_coord") != F.col("stored_y"))
     outcome = F.when(F.isnull("trajectory_id"), "inserted").when(moved, "updated")
-    changes = spool(
+    changes = checkpoint(
         candidates.join(stored, list(SAMPLE_KEY), "left")
         .select("trajectory_id", "report_id", *SAMPLE_COLUMNS, outcome.alias("outcome"))
         .where(F.isnotnull("outcome"))

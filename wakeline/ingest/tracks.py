@@ -1,16 +1,30 @@
 """Track files: the name ``t<N>.csv`` gives the robot, and line n holds its x and y at tick n."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.csv_fields import to_real
-from wakeline.ingest.lines import accepted, check_lines, chunk_window, chunks_of, number_in_file
+from wakeline.ingest.lines import accepted, check_lines, chunk_window, line_ranges, number_in_file
 from wakeline.plans.numbering import with_group_offset
 from wakeline.plans.scratch import spool
+from wakeline.sources.recording import Lines
+from wakeline.sources.tables import Table
 
 TRACK_FILE_NAME = r"\At([1-9][0-9]*)\.csv\z"
 FIELDS = {"x_coord": to_real, "y_coord": to_real}
 
+# An open line is a last line without a line feed. Its reason is null if it gave a sample.
+TRACK_PROGRESS = Table(
+    "track_progress",
+    "file_name string, file_bytes bigint, line_count bigint, accepted bigint, rejected bigint,"
+    " open_line string, open_reason string",
+    key=("file_name",),
+)
+ERROR_MESSAGES = {
+    "missing": "The file is absent or has no lines.",
+    "unreadable": "The file is there but could not be read to its end.",
+}
+
 
 def robot_of_file() -> Column:
     """The robot that ``file_name`` belongs to; null for strays like t05.csv or t5.csv.bak."""
@@ -23,26 +37,60 @@ def expected_track_files(robots: DataFrame) -> DataFrame:
     return robots.where(F.col("robot_id") > 0).select(name.alias("file_name"))
 
 
-def track_chunks(lines: DataFrame) -> DataFrame:
+def file_errors(failed: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Say of each failed ``file_name`` whether it is among the unreadable ones, or else missing."""
+    kinds = unreadable.select("file_name", F.lit("unreadable").alias("error_kind"))
+    messages = F.create_map(*[F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry])
+    errors = failed.select("file_name").join(kinds, "file_name", "left").fillna("missing")
+    return errors.withColumns({"robot_id": robot_of_file(), "message": messages[F.col("error_kind")]})
+
+
+def track_chunks(lines: Lines) -> DataFrame:
     """The chunks of the true track files, each with its ``robot_id`` and no ``lines_done`` yet."""
-    chunks = chunks_of(lines).withColumns({"robot_id": robot_of_file(), "lines_done": F.lit(0)})
+    last_line = F.max("lines_through").over(Window.partitionBy("file_name"))
+    added = {
+        "robot_id": robot_of_file(),
+        "lines_done": F.lit(0).cast("long"),
+        "open_line_no": F.when(F.col("unterminated"), last_line),
+    }
+    chunks = line_ranges(lines.chunks).withColumns(added).drop("unterminated")
     # Mentioning the counts keeps Spark from pushing the name test down to every single line.
     return chunks.where(F.when(F.isnotnull("robot_id"), F.col("lines_through")) > 0)
 
 
-def check_track_lines(lines: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
-    """Every line of a track file with its outcome, computed once.
+def check_track_lines(lines: DataFrame, chunks: DataFrame, keep_text: bool = False) -> DataFrame:
+    """The lines of some ``track_chunks`` beyond ``lines_done`` with their outcomes, computed once.
 
-    Lines are numbered before they are checked, so a bad line leaves a gap and shifts nothing. Given
-    a selection of ``track_chunks``, only their lines beyond ``lines_done`` are checked.
+    Lines are numbered before they are checked, so a bad line leaves a gap and shifts nothing. Only
+    refused and open lines keep their text, unless all are asked to.
     """
-    numbered = number_in_file(lines, "line_no", track_chunks(lines) if chunks is None else chunks)
+    numbered = number_in_file(lines, "line_no", chunks.drop("file_bytes"))
     checked = check_lines(numbered.where("line_no > lines_done"), FIELDS)
+    is_open = F.col("line_no").eqNullSafe(F.col("open_line_no"))
     derived = {
-        "raw": F.when(F.isnotnull("reason"), F.col("raw")),
+        "raw": F.when(F.isnotnull("reason") | is_open | F.lit(keep_text), F.col("raw")),
+        "is_open": is_open,
         "place_in_chunk": F.count_if(F.isnull("reason")).over(chunk_window()),
     }
-    return spool(checked.withColumns(derived).drop("position", "lines_done"))
+    return spool(checked.withColumns(derived).drop("position", "lines_done", "open_line_no"))
+
+
+def file_progress(checked: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Rows for ``track_progress``, counting the checked lines. Fails if any went missing."""
+    found = checked.groupBy("file_name").agg(
+        F.count_if(F.isnull("reason")).alias("accepted"),
+        F.count("reason").alias("rejected"),
+    )
+    expected = chunks.groupBy("file_name").agg(
+        F.max("file_bytes").alias("file_bytes"),
+        F.max("lines_through").alias("line_count"),
+        F.max("lines_done").alias("lines_done"),
+    )
+    open_lines = checked.where("is_open").selectExpr("file_name", "raw AS open_line", "reason AS open_reason")
+    changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being loaded.")))
+    verified = F.when(F.expr("lines_done + accepted + rejected = line_count"), F.col("line_count"))
+    progress = expected.join(found, "file_name", "left").join(open_lines, "file_name", "left")
+    return progress.withColumn("line_count", verified.otherwise(changed)).drop("lines_done")
 
 
 def trajectory_rows(checked: DataFrame) -> DataFrame:

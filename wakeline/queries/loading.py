@@ -1,16 +1,29 @@
 """Queries that start from a recording's raw files and answer from the tables they write."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CLOSE_CM
-from wakeline.ingest import refresh
-from wakeline.ingest.lines import LOAD_REPORT, REJECTED_LINES
+from wakeline.ingest import dump, refresh
+from wakeline.ingest.incremental import DUPLICATE, load_new_lines
+from wakeline.ingest.lines import FILE_ERRORS, REJECTED_LINES
+from wakeline.ingest.samples import last_trajectory_id
+from wakeline.ingest.tracks import TRACK_PROGRESS, robot_of_file
 from wakeline.jobs.analysis import report_pair
-from wakeline.jobs.results import output_store
+from wakeline.jobs.results import output_store, table_for
 from wakeline.operators import extents, speeds
+from wakeline.plans.joins import lookup
+from wakeline.plans.scratch import temporary_spools
 from wakeline.queries import FIRST_ROBOT, SECOND_ROBOT
 from wakeline.sources.store import Store
-from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
+from wakeline.sources.tables import (
+    CORE_TABLES,
+    ROBOTS,
+    SAMPLE_KEY,
+    TARGET_INTERVALS,
+    TRAJECTORIES,
+    Table,
+)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,15 +47,58 @@ def load_intervals(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def load_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine every line that a load refuses, with its file, line number and reason."""
-    rejects = refresh.rejected_lines(refresh.check_recording(spark, data_dir))
-    return output_store(spark, output).replace(REJECTED_LINES, rejects)
+    """Quarantine every line that a load would refuse, with its file, line number and reason.
+
+    Nothing is loaded, so the rows go to ``checked_rejects`` and leave a store's own account alone.
+    """
+    with temporary_spools():
+        rejects = refresh.rejected_lines(refresh.check_recording(spark, data_dir))
+        return output_store(spark, output).replace(table_for("checked_rejects", rejects), rejects)
 
 
 def load_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report each file's outcome, including files that should be there and are not."""
-    outcomes = refresh.load_report(spark, refresh.check_recording(spark, data_dir))
-    return output_store(spark, output).replace(LOAD_REPORT, outcomes)
+    """Report each file's outcome, including files that should be there and are not.
+
+    Nothing is loaded, so the rows go to ``checked_files`` and leave a store's own account alone.
+    """
+    with temporary_spools():
+        outcomes = refresh.load_report(spark, refresh.check_recording(spark, data_dir))
+        return output_store(spark, output).replace(table_for("checked_files", outcomes), outcomes)
+
+
+def load_file_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a recording to its end, and list the files that were missing or could not be read."""
+    return _load(spark, data_dir, output, *CORE_TABLES).read(FILE_ERRORS)
+
+
+def load_tracks_into_store(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Add the folder's track files to a copy of its samples, refusing keys that are taken.
+
+    Lists each valid line as ``added`` or ``duplicate``, with what the table holds for its key.
+    """
+    source, store = Store(spark, data_dir), output_store(spark, output)
+    store.branch_from(source, TRAJECTORIES)
+    last_id = last_trajectory_id(store)
+    load_new_lines(store, data_dir)
+
+    # A line is valid if it was read and not refused for what it says.
+    read = store.read_or_empty(TRACK_PROGRESS).select(robot_of_file().alias("robot_id"), "line_count")
+    faulty = store.read_or_empty(REJECTED_LINES).where(F.col("reason") != DUPLICATE)
+    faulty = faulty.select(robot_of_file(), "line_no").toDF(*SAMPLE_KEY)
+    outcome = F.when(F.col("trajectory_id") > last_id, "added").otherwise(DUPLICATE)
+    return (
+        lookup(store.read(TRAJECTORIES), read, ["robot_id"], "timestamp", table_rows=read.count())
+        .where(F.col("timestamp").between(1, F.col("line_count")))
+        .join(faulty, list(SAMPLE_KEY), "left_anti")
+        .select(*SAMPLE_KEY, outcome.alias("outcome"), "trajectory_id", "x_coord", "y_coord")
+    )
+
+
+def restore_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the three tables from a dump without constraints, and give each row's outcome."""
+    return dump.restore_dump(output_store(spark, output), Store(spark, data_dir))
 
 
 def files_to_extents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

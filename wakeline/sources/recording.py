@@ -10,11 +10,13 @@ Parquet table with one row per line. Both forms are read to the same columns:
     raw_line    the text up to the line feed
 """
 
-import logging
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.plans.scratch import checkpoint
 from wakeline.sources.folder import Location
 from wakeline.sources.store import Store
 from wakeline.sources.tables import INTERVAL_LINES, ROBOT_LINES, TRACK_LINES, Table
@@ -22,35 +24,89 @@ from wakeline.sources.tables import INTERVAL_LINES, ROBOT_LINES, TRACK_LINES, Ta
 ROBOT_FILE = "robot.csv"
 INTERVAL_FILE = "target_interval.csv"
 TRACK_FILES = "t*.csv"
+FILE_PATTERNS = {ROBOT_LINES: ROBOT_FILE, INTERVAL_LINES: INTERVAL_FILE, TRACK_LINES: TRACK_FILES}
 
+CHUNK_KEY = ["file_name", "chunk"]
 CHUNK_BITS = 20
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-MAX_UNREADABLE_FILES = 10_000
+MARK_BYTES = BYTE_ORDER_MARK.encode()
+# Spark leaves a file unopened only for a constant test of its name. Any number of wanted files can
+# be stated as such a test through their hash buckets.
+FILE_BUCKETS = 1 << 16
+BUCKET_OF_FILE = f"pmod(xxhash64(file_name), {FILE_BUCKETS})"
 
-log = logging.getLogger(__name__)
 
+@dataclass(frozen=True)
+class Lines:
+    """The lines of some files, and what one pass over them has shown.
 
-def robot_lines(spark: SparkSession, folder: Location) -> DataFrame:
-    """The lines of the robot list."""
-    return _lines(spark, folder, ROBOT_LINES, ROBOT_FILE)
-
-
-def interval_lines(spark: SparkSession, folder: Location) -> DataFrame:
-    """The lines of the interval list, header included."""
-    return _lines(spark, folder, INTERVAL_LINES, INTERVAL_FILE)
-
-
-def track_lines(spark: SparkSession, folder: Location, only: Column | None = None) -> DataFrame:
-    """The lines of possible track files. Files whose ``file_name`` fails ``only`` stay unopened."""
-    return _lines(spark, folder, TRACK_LINES, TRACK_FILES, only)
-
+    ``chunks`` has the ``count`` of lines in each chunk of the readable files; only those chunks may
+    be used. It also has the ``file_bytes``, if known, and whether the file is ``unterminated``.
+    ``unreadable`` has the ``file_name`` of the others.
+    """
 
-def track_file_names(spark: SparkSession, folder: Location) -> DataFrame:
-    """The ``file_name`` of each possible track file, found without reading any lines."""
-    source = _open(spark, folder)
-    if source.has(TRACK_LINES):
-        return source.read(TRACK_LINES).select("file_name").distinct()
-    return _file_sizes(spark, source.folder.uri, TRACK_FILES).where("length > 0").drop("length")
+    rows: DataFrame
+    chunks: DataFrame
+    unreadable: DataFrame
+
+    @classmethod
+    def whole(cls, rows: DataFrame) -> "Lines":
+        """Lines that are known to be readable and complete, such as those of an archive."""
+        unknown = {"file_bytes": F.lit(None).cast("long"), "unterminated": F.lit(False)}
+        chunks = rows.groupBy(CHUNK_KEY).count().withColumns(unknown)
+        return cls(rows, chunks, rows.select("file_name").limit(0))
+
+
+class Files:
+    """One kind of file in a recording, named by its archive table. The folder is listed once."""
+
+    def __init__(self, spark: SparkSession, folder: Location, archive: Table):
+        source = Store(spark, folder)
+        if not source.folder.exists("."):
+            raise FileNotFoundError(f"No recording at {source.folder.uri}.")
+        self._spark, self._folder, self._pattern = spark, source.folder.uri, FILE_PATTERNS[archive]
+        self._archive = source.read(archive) if source.has(archive) else None
+        if self._archive is not None and "file_name" not in archive.columns:
+            self._archive = self._archive.withColumn("file_name", F.lit(self._pattern))
+
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and, outside archives, the ``file_bytes`` of each non-empty file."""
+        if self._archive is not None:
+            names = self._archive.select("file_name").distinct()
+            return names.withColumn("file_bytes", F.lit(None).cast("long"))
+        files = self._binary_files.where("length > 0")
+        return files.select("_metadata.file_name", F.col("length").alias("file_bytes"))
+
+    def read(self, wanted: DataFrame | None = None) -> Lines:
+        """The lines of all files, or of at least those whose ``file_name`` is wanted."""
+        chosen = F.lit(True) if wanted is None else _in_buckets_of(wanted)
+        if self._archive is not None:
+            return Lines.whole(archived_lines(self._archive.where(chosen)))
+
+        chunks = checkpoint(_readable_chunks(self._lenient_text, chosen))
+        only_a_mark = self._binary_files.where(
+            (F.col("length") == len(MARK_BYTES)) & (F.col("content") == F.lit(MARK_BYTES))
+        )
+        readable = chunks.select("file_name").union(only_a_mark.select("_metadata.file_name"))
+        listed = self.listing().select("file_name").where(chosen)
+        unreadable = checkpoint(listed.join(readable.where(chosen), "file_name", "left_anti"))
+        text = self._lenient_text if unreadable.count() else self._text
+        return Lines(in_reading_order(text_splits(text).where(chosen)), chunks, unreadable)
+
+    @cached_property
+    def _text(self) -> DataFrame:
+        return self._spark.read.text(self._folder, lineSep="\n", pathGlobFilter=self._pattern)
+
+    @cached_property
+    def _lenient_text(self) -> DataFrame:
+        return self._lenient().text(self._folder, lineSep="\n", pathGlobFilter=self._pattern)
+
+    @cached_property
+    def _binary_files(self) -> DataFrame:
+        return self._lenient().load(self._folder, "binaryFile", pathGlobFilter=self._pattern)
+
+    def _lenient(self):
+        return self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
 
 
 def archived_lines(rows: DataFrame) -> DataFrame:
@@ -59,12 +115,13 @@ def archived_lines(rows: DataFrame) -> DataFrame:
     return rows.select("file_name", chunk, F.col("byte_offset").alias("position"), "raw_line")
 
 
-def text_splits(text: DataFrame) -> DataFrame:
+def text_splits(text: DataFrame, *more: Column) -> DataFrame:
     """A text scan with each line's file and, as its chunk, the split that it was read from."""
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("chunk"),
         F.col("value").alias("raw_line"),
+        *more,
     )
 
 
@@ -73,50 +130,26 @@ def in_reading_order(splits: DataFrame) -> DataFrame:
     return splits.withColumn("position", F.monotonically_increasing_id())
 
 
-def _open(spark: SparkSession, folder: Location) -> Store:
-    source = Store(spark, folder)
-    if not source.folder.exists("."):
-        raise FileNotFoundError(f"No recording at {source.folder.uri}.")
-    return source
-
+def _in_buckets_of(wanted: DataFrame) -> Column:
+    buckets = [str(bucket) for (bucket,) in wanted.selectExpr(BUCKET_OF_FILE).distinct().collect()]
+    return F.expr(f"{BUCKET_OF_FILE} IN ({', '.join(buckets)})") if buckets else F.lit(False)
 
-def _lines(
-    spark: SparkSession, folder: Location, archive: Table, files: str, only: Column | None = None
-) -> DataFrame:
-    source = _open(spark, folder)
-    wanted = F.lit(True) if only is None else only
-    if source.has(archive):
-        rows = source.read(archive)
-        named = rows if "file_name" in rows.columns else rows.withColumn("file_name", F.lit(files))
-        return archived_lines(named.where(wanted))
 
-    text = spark.read.text(source.folder.uri, lineSep="\n", pathGlobFilter=files)
-    unreadable = _unreadable_files(spark, source.folder.uri, files)
-    if unreadable:
-        log.warning("Leaving out files that cannot be read to the end: %s", ", ".join(unreadable))
-        wanted &= ~F.col("file_name").isin(unreadable)
-    return in_reading_order(text_splits(text).where(wanted))
+def _readable_chunks(text: DataFrame, chosen: Column) -> DataFrame:
+    """The chunks of the files whose lines add up to their size.
 
-
-def _file_sizes(spark: SparkSession, folder: str, files: str) -> DataFrame:
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=files)
-    return listing.select(F.col("_metadata.file_name").alias("file_name"), "length")
-
-
-def _unreadable_files(spark: SparkSession, folder: str, files: str) -> list[str]:
-    """The files whose lines do not add up to their size.
-
-    Such a file has to be left out whole. Skipping only its damaged part, as Spark can, would move
-    every later sample to the wrong tick.
+    Any other file has to be left out whole. Skipping only its damaged part, as Spark can, would
+    move every later sample to the wrong tick. Lines are counted with a line feed each, and Spark
+    drops a byte-order mark, so the shortfall also shows whether the last line has ended.
     """
-    name = F.col("_metadata.file_name").alias("file_name")
-    sizes = _file_sizes(spark, folder, files)
-    lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    text = lenient.text(folder, lineSep="\n", pathGlobFilter=files)
-    read = text.groupBy(name).agg(F.sum(F.octet_length("value") + 1).alias("bytes_read"))
-    shortfall = F.col("length") - F.coalesce("bytes_read", F.lit(0))
-    short = sizes.join(read, "file_name", "left").where(shortfall > len(BYTE_ORDER_MARK.encode()))
-    names = sorted(row.file_name for row in short.take(MAX_UNREADABLE_FILES + 1))
-    if len(names) > MAX_UNREADABLE_FILES:
-        raise OSError(f"More than {MAX_UNREADABLE_FILES} files in {folder} cannot be read.")
-    return names
+    splits = text_splits(text, F.col("_metadata.file_size").alias("file_bytes")).where(chosen)
+    chunks = splits.groupBy(*CHUNK_KEY, "file_bytes").agg(
+        F.count("*").alias("count"), F.sum(F.octet_length("raw_line") + 1).alias("bytes")
+    )
+    shortfall = F.col("file_bytes") - F.sum("bytes").over(Window.partitionBy("file_name"))
+    return (
+        chunks.withColumn("shortfall", shortfall)
+        .where(F.col("shortfall") <= len(MARK_BYTES))
+        .withColumn("unterminated", ~F.col("shortfall").isin(0, len(MARK_BYTES)))
+        .drop("bytes", "shortfall")
+    )

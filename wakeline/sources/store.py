@@ -5,6 +5,7 @@ each table, so a job that stops midway leaves the tables as they were, and nothi
 Plain ``<table>.parquet`` datasets in the folder can be read as tables too.
 """
 
+import copy
 import hashlib
 import json
 from collections.abc import Iterator, Sequence
@@ -70,6 +71,12 @@ class Store:
         """The tables that were written through a store, by name."""
         return {name: Table(name, t.schema, tuple(t.key)) for name, t in self._layouts.items()}
 
+    def in_session(self, spark: SparkSession) -> "Store":
+        """The same state of the tables, for reading through another session."""
+        view = copy.copy(self)
+        view.spark = spark
+        return view
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
         return bool(self._layout(table).folders)

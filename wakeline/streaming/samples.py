@@ -8,7 +8,7 @@ from wakeline.ingest.incremental import store_new_lines
 from wakeline.ingest.reports import first_reports, report_fault
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
 from wakeline.plans.scratch import checkpoint
-from wakeline.sources.recording import in_reading_order
+from wakeline.sources.recording import Lines, in_reading_order
 from wakeline.sources.store import Store
 from wakeline.sources.tables import POSITION_REPORTS, SAMPLE_KEY, SAMPLE_SCHEMA, Table
 from wakeline.streaming.sink import StoreSink
@@ -25,7 +25,7 @@ def follow_track_files(lines: DataFrame, sink: StoreSink) -> StreamingQuery:
     def apply(batch: DataFrame) -> None:
         # Spark can number the lines of a text scan within a batch, but not on a stream.
         ordered = batch if "position" in batch.columns else in_reading_order(batch)
-        store_new_lines(sink.store, ordered)
+        store_new_lines(sink.store, Lines.whole(ordered))
 
     return sink.start("track_files", lines, apply)
 
