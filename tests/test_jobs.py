@@ -4,7 +4,7 @@ import csv
 
 import pytest
 
-from tests.support.frames import assert_same_rows, rows_of, run_plain_sql
+from tests.support.frames import assert_same_rows, rows_of, run_plain_sql, write_tables
 from wakeline.cli import main
 from wakeline.ingest.samples import upsert_reports
 from wakeline.jobs.adhoc import StatementError, run_sql
@@ -104,3 +104,24 @@ def test_the_command_line_from_files_to_answers(spark, tmp_path, capsys):
 def test_the_command_line_explains_a_missing_store(spark, tmp_path, capsys):
     assert main(["extent_report", str(tmp_path / "nowhere")]) == 1
     assert "No table 'trajectories'" in capsys.readouterr().err
+
+
+def test_sql_does_not_see_the_tables_of_an_earlier_store(source, results):
+    assert run_sql(source, "SELECT * FROM target_intervals").count()
+    results.branch_from(source, ROBOTS)
+    with pytest.raises(StatementError, match="target_intervals"):
+        run_sql(results, "SELECT * FROM target_intervals")
+
+
+def test_a_script_binds_types_saves_results_and_carries_on(spark, awkward, tmp_path):
+    statements = ["SELECT least(?, ?), least(?, ?), ? / 2", "integer:100", "integer:9"]
+    statements += ["text:100", "text:9", "real:1.5", "SELECT 1 / 0", "SELECT ?", "integer:one"]
+    statements += ["DROP VIEW robots", "SELECT name, name, NULL FROM robots WHERE false"]
+    output, saved = str(tmp_path / "results"), str(tmp_path / "outcomes")
+    assert main(["sql_script", awkward, output, "--save", saved, "--statements", *statements]) == 0
+
+    outcomes = sorted(rows_of(spark.read.parquet(saved)))
+    assert [row[1] for row in outcomes] == ["rows", "error", "error", "error", "empty"]
+    assert "DIVIDE_BY_ZERO" in outcomes[1][3]
+    assert rows_of(spark.read.parquet(f"{output}/statement_1")) == [(9, "100", 0.75)]
+    assert main(["sql_script", str(tmp_path / "nowhere"), str(tmp_path / "more")]) == 1

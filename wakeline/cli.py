@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.ingest import incremental
 from wakeline.ingest.lines import LOAD_REPORT
-from wakeline.jobs.adhoc import StatementError, run_sql
+from wakeline.jobs.adhoc import StatementError, parse_script, run_script, run_sql, typed_value
 from wakeline.queries.catalog import all_queries
 from wakeline.session import build_session
 from wakeline.sources.store import MissingTableError, Store
 
-USER_ERRORS = (MissingTableError, StatementError, AnalysisException, FileNotFoundError)
+USER_ERRORS = (MissingTableError, StatementError, AnalysisException, OSError)
 
 
 def load_new_files(spark: SparkSession, recording: str, store: str, waves: int = 16) -> DataFrame:
@@ -34,15 +34,28 @@ def load_new_lines(spark: SparkSession, recording: str, store: str) -> DataFrame
 
 
 def sql(spark: SparkSession, store: str, statement: str, values: Sequence[str] = ()) -> DataFrame:
-    """Run your own SQL over a store. Each question mark takes the next of the values."""
-    return run_sql(Store(spark, store), statement, values)
+    """Run your own SQL over a store. Each question mark takes the next of the values.
+
+    Write a value as integer:7, real:0.5 or text:anything. Without a type it is text.
+    """
+    return run_sql(Store(spark, store), statement, [typed_value(value) for value in values])
+
+
+def sql_script(
+    spark: SparkSession, store: str, output: str, statements: Sequence[str] = ()
+) -> DataFrame:
+    """Run several statements, save each result in a new folder, and carry on past faulty ones.
+
+    Follow each statement with its parameters, written as integer:7, real:0.5 or text:anything.
+    """
+    return run_script(Store(spark, store), parse_script(statements), output)
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite each keyed table of a store in key order, which makes reading it faster."""
+    """Rewrite each keyed or ordered table of a store in its order, which makes reading it faster."""
     target = Store(spark, store)
     for table in target.tables.values():
-        if table.key:
+        if table.key or table.order:
             target.compact(table)
 
 
@@ -65,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description="Analyse robot tracks on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (load_new_files, load_new_lines, sql, compact, *all_queries().values()):
+    for command in (load_new_files, load_new_lines, sql, sql_script, compact, *all_queries().values()):
         summary = inspect.getdoc(command)
         subparser = subcommands.add_parser(
             command.__name__, help=summary.splitlines()[0], description=summary

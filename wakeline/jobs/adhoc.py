@@ -1,30 +1,123 @@
-"""A caller's own SQL over the stored tables."""
+"""A caller's own SQL over the stored tables: one statement, or a script of several."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.sources.folder import Folder, Location
 from wakeline.sources.store import MissingTableError, Store
-from wakeline.sources.tables import CORE_TABLES
+from wakeline.sources.tables import CORE_TABLES, Table
+
+PARAMETER_TYPES = {"integer": int, "real": float, "text": str}
+OUTCOME_SCHEMA = "statement_no bigint, status string, row_count bigint, message string"
 
 
 class StatementError(ValueError):
     """A statement cannot be parsed, or does not fit the tables or its parameters."""
 
 
+class Statement(NamedTuple):
+    """SQL text, and for each of its question marks a value as ``typed_value`` reads it."""
+
+    text: str
+    parameters: list[str]
+
+
+def typed_value(argument: str) -> int | float | str:
+    """The value of ``integer:7``, ``real:0.5`` or ``text:anything``. Without a type it is text."""
+    if not _is_typed(argument):
+        return argument
+    kind, _, text = argument.partition(":")
+    try:
+        value = PARAMETER_TYPES[kind](text)
+    except ValueError:
+        raise StatementError(f"'{text}' is no {kind}.") from None
+    if kind == "integer" and not -(1 << 63) <= value < 1 << 63:
+        raise StatementError(f"{text} does not fit into 64 bits.")
+    return value
+
+
+def parse_script(arguments: Iterable[str]) -> list[Statement]:
+    """Statements from command-line arguments, each followed by its typed parameters."""
+    script: list[Statement] = []
+    for argument in arguments:
+        if script and _is_typed(argument):
+            script[-1].parameters.append(argument)
+        else:
+            script.append(Statement(argument, []))
+    return script
+
+
 def run_sql(store: Store, statement: str, parameters: Sequence[object] = ()) -> DataFrame:
     """Run Spark SQL over the tables of a store, under their names.
 
-    The tables become temporary views of the session. Each ``?`` takes the next parameter as a
-    value, so quotes or SQL inside one are only text.
+    The statement gets a session of its own, so it sees no other store's tables and leaves nothing
+    behind. Each ``?`` takes the next parameter as a value; quotes or SQL inside one are only text.
     """
-    present = {*filter(store.has, CORE_TABLES), *store.tables.values()}
-    if not present:
-        raise MissingTableError(f"No tables in {store.folder.uri}. Load a recording into it first.")
-    for table in present:
-        store.read(table).createOrReplaceTempView(table.name)
+    session = _session_like(store.spark)
+    tables = store.in_session(session)
+    for table in _tables_of(store):
+        tables.read(table).createTempView(table.name)
     try:
-        return store.spark.sql(statement, args=list(parameters))
+        return session.sql(statement, args=list(parameters))
     except AnalysisException as error:
         raise StatementError(error.getMessage()) from error
+
+
+def run_script(store: Store, script: Sequence[Statement], output: Location) -> DataFrame:
+    """Save each statement's result as ``statement_<n>`` in a new folder, and tell how each went.
+
+    The status is ``rows``, ``empty`` or ``error``. A faulty statement does not stop the others.
+    """
+    _tables_of(store)
+    results = Folder(store.spark, output)
+    if results.names_in("."):
+        raise FileExistsError(f"{results.uri} is not empty.")
+
+    def outcome(number: int, statement: Statement) -> tuple:
+        path = results.path(f"statement_{number}")
+        try:
+            rows = _storable(run_sql(store, statement.text, [*map(typed_value, statement.parameters)]))
+            rows.write.parquet(path)
+        except (StatementError, PySparkException, Py4JJavaError) as error:
+            return number, "error", None, str(getattr(error, "java_exception", error)).strip()
+        count = store.spark.read.schema(rows.schema).parquet(path).count()
+        return number, "rows" if count else "empty", count, None
+
+    outcomes = [outcome(number, statement) for number, statement in enumerate(script, start=1)]
+    return store.spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+
+
+def _is_typed(argument: str) -> bool:
+    return argument.startswith(tuple(f"{kind}:" for kind in PARAMETER_TYPES))
+
+
+def _tables_of(store: Store) -> list[Table]:
+    present = {table.name: table for table in CORE_TABLES if store.has(table)} | store.tables
+    if not present:
+        raise MissingTableError(f"No tables in {store.folder.uri}. Load a recording into it first.")
+    return list(present.values())
+
+
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but without views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def _storable(rows: DataFrame) -> DataFrame:
+    """Parquet takes no name twice and no column of nulls without a type."""
+    names: list[str] = []
+    for name in rows.columns:
+        while name.lower() in map(str.lower, names):
+            name += "_"
+        names.append(name)
+    rows = rows.toDF(*names)
+    return rows.withColumns({n: F.lit(None).cast("string") for n, kind in rows.dtypes if kind == "void"})
