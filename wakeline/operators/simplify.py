@@ -1,8 +1,12 @@
 """Thinning tracks so that interpolating in time restores every position within a tolerance.
 
 The method is top-down splitting of each run of consecutive ticks. Runs that fit a task are split
-there. Longer ones are split by Spark, one level per pass, until simply cutting what is still too
-long adds next to nothing. A busy robot can be cut at once; one parked for a month must not be.
+there. Longer ones are split by Spark until simply cutting what is still too long adds next to
+nothing. A busy robot can be cut at once; one parked for a month must not be.
+
+Splitting is slow only where it peels a few samples at a time off the ends of a span. Each pass
+therefore guesses a whole chain of splits from the samples near the ends, checks the chain against
+all samples, and takes it as far as it was right.
 """
 
 from functools import partial
@@ -17,17 +21,23 @@ from wakeline.functions.ticks import BLOCK_TICKS, block_of, period_start
 from wakeline.operators.splitting import split_top_down
 from wakeline.plans.batches import group_starts, map_groups
 from wakeline.plans.runs import Runs, tick_spans
-from wakeline.plans.scratch import spool
+from wakeline.plans.scratch import checkpoint, spool, temporary_spools
 from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_SCHEMA
 
 MAX_TASK_TICKS = 16_384
-MAX_PASSES = 24
+SPLITS_PER_PASS = 64
 # Cutting is allowed once it makes at most one cut per this many samples that must stay anyway.
 KEPT_PER_CUT = 20
 BEND_TICKS = 33
+ROUNDING_CM = 1e-10
 
 SPAN = ["robot_id", "start_time", "end_time"]
+ENDS = ["start_time", "start_x", "start_y", "end_time", "end_x", "end_y"]
 PIECE = ["robot_id", "piece"]
+LINK_SCHEMA = (
+    "robot_id long, chain long, level long, error double,"
+    " start_time long, start_x double, start_y double, end_time long, end_x double, end_y double"
+)
 
 
 def simplify_tracks(
@@ -54,23 +64,30 @@ def simplify_tracks(
     return kept if spans is whole_runs else kept.distinct()
 
 
+@temporary_spools()
 def _split_long_spans(
     samples: DataFrame, spans: DataFrame, tolerance: float, max_task_ticks: int
 ) -> DataFrame:
     """Split spans at their worst sample, or mark them ``straight``, while cuts would cost much."""
     cuts = F.floor((F.col("end_time") - F.col("start_time")) / max_task_ticks)
     is_long = ~F.col("straight") & (cuts > 0)
-    bends = None
-    for _ in range(MAX_PASSES):
-        span_count, cut_count = spans.agg(F.count("*"), F.sum(F.when(is_long, cuts))).first()
-        if not cut_count:
-            break
-        bends = _count_bends(samples, tolerance) if bends is None else bends
-        if cut_count * KEPT_PER_CUT <= max(bends, span_count):
-            break
-        halves = _split_once(samples, spans.where(is_long), tolerance)
-        spans = spool(spans.where(~is_long).unionByName(halves))
-    return spans
+
+    def cheap_to_cut(parts: DataFrame, least_kept: int) -> bool:
+        count, cut_count = parts.agg(F.count("*"), F.sum(F.when(is_long, cuts))).first()
+        return (cut_count or 0) * KEPT_PER_CUT <= max(least_kept, count)
+
+    if cheap_to_cut(spans, 0) or cheap_to_cut(spans, bends := _count_bends(samples, tolerance)):
+        return spans
+    parts = spans.where(is_long)
+    samples = spool(_in_spans(samples, parts, "left_semi"))
+    for end in ("start", "end"):
+        position = samples.toDF("robot_id", f"{end}_time", f"{end}_x", f"{end}_y")
+        parts = parts.join(position, ["robot_id", f"{end}_time"])
+    parts = spool(parts)
+    while not cheap_to_cut(parts, bends):
+        further = _split_further(samples, parts.where(is_long), tolerance, max_task_ticks)
+        parts = spool(parts.where(~is_long).unionByName(further))
+    return checkpoint(spans.where(~is_long).unionByName(parts.select(*spans.columns)))
 
 
 def _count_bends(samples: DataFrame, tolerance: float) -> int:
@@ -87,33 +104,66 @@ def _count_bends(samples: DataFrame, tolerance: float) -> int:
     return samples.groupBy("robot_id", stretch).agg(bent.alias("bent")).where("bent").count()
 
 
-def _split_once(samples: DataFrame, spans: DataFrame, tolerance: float) -> DataFrame:
-    for end in ("start", "end"):
-        position = samples.toDF("robot_id", f"{end}_time", f"{end}_x", f"{end}_y")
-        spans = spans.join(position, ["robot_id", f"{end}_time"])
-    tick, start, end = F.col("timestamp"), F.col("start_time"), F.col("end_time")
+def _split_further(samples: DataFrame, spans: DataFrame, tolerance: float, reach: int) -> DataFrame:
+    """The parts of each span after its first split, and after those guessed rightly beyond it."""
+    tick, error, level = F.col("timestamp"), _error_from_chord(), F.col("level")
+    near_an_end = F.least(tick - F.col("start_time"), F.col("end_time") - tick) <= reach
+    suspects = (
+        _in_spans(samples, spans, "inner")
+        .groupBy("robot_id", *ENDS, F.when(near_an_end, tick).alias("own_group"))
+        .agg(*[F.max_by(name, error).alias(name) for name in SAMPLE_COLUMNS[1:]])
+        .drop("own_group")
+    )
+    guess = partial(_guess_chains, tolerance)
+    links = spool(map_groups(suspects, SPAN, ["timestamp"], guess, LINK_SCHEMA))
+
+    guessed = _in_spans(samples, links.where((level > 0) & F.isnotnull("error")), "inner")
+    refuted = guessed.where(error > F.col("error") + ROUNDING_CM)
+    wrong = refuted.groupBy("robot_id", "chain").agg(F.min(level).alias("wrong_level"))
+    is_right = F.isnull("wrong_level") | (level < F.col("wrong_level"))
+    is_split = (is_right & (F.col("error") > tolerance)).eqNullSafe(True)
+    return (
+        links.join(wrong, ["robot_id", "chain"], "left")
+        .where((is_right | (level == F.col("wrong_level"))) & ~is_split)
+        .select("robot_id", *ENDS, (is_right & F.isnotnull("error")).alias("straight"))
+    )
+
+
+def _error_from_chord() -> Column:
+    share = (F.col("timestamp") - F.col("start_time")) / (F.col("end_time") - F.col("start_time"))
 
     def miss(axis: str) -> Column:
         first, last = F.col(f"start_{axis}"), F.col(f"end_{axis}")
-        return F.col(f"{axis}_coord") - (first + (last - first) * (tick - start) / (end - start))
+        return F.col(f"{axis}_coord") - (first + (last - first) * share)
 
-    error = length(miss("x"), miss("y"))
-    straight = F.max(error) <= tolerance
-    bounds = F.when(straight, F.array(start, end)).otherwise(
-        F.array(start, F.max_by(tick, error), end)
-    )
-    return (
-        _in_spans(samples, spans, "inner")
-        .groupBy(SPAN)
-        .agg(straight.alias("straight"), bounds.alias("bounds"))
-        .select("*", F.explode(F.sequence(F.lit(1), F.size("bounds") - 1)).alias("part"))
-        .select(
-            "robot_id",
-            F.get("bounds", F.col("part") - 1).alias("start_time"),
-            F.get("bounds", "part").alias("end_time"),
-            "straight",
-        )
-    )
+    return length(miss("x"), miss("y"))
+
+
+def _guess_chains(tolerance: float, suspects: pd.DataFrame) -> pd.DataFrame:
+    """Split each span at its worst suspect, then the longer half, and so on.
+
+    Every span on the way is returned with the worst ``error`` seen in it, a shorter half with none.
+    """
+    links = []
+    for (robot, chain, _), span in suspects.groupby(SPAN):
+        tick, x, y = (span[name].to_numpy() for name in SAMPLE_COLUMNS[1:])
+        ends = [span[name].iloc[0] for name in ENDS]
+        start, end = ends[:3], ends[3:]
+        for level in range(SPLITS_PER_PASS):
+            share = (tick - start[0]) / (end[0] - start[0])
+            misses = [v - (a + (b - a) * share) for v, a, b in zip((x, y), start[1:], end[1:])]
+            errors = np.nan_to_num(np.hypot(*misses)) * ((share > 0) & (share < 1))
+            worst = errors.argmax()
+            links.append((robot, chain, level, errors[worst], *start, *end))
+            if errors[worst] <= tolerance:
+                break
+            pivot = [tick[worst], x[worst], y[worst]]
+            halves = sorted([(start, pivot), (pivot, end)], key=lambda half: half[1][0] - half[0][0])
+            links.append((robot, chain, level + 1, None, *halves[0][0], *halves[0][1]))
+            start, end = halves[1]
+        else:
+            links.append((robot, chain, SPLITS_PER_PASS, None, *start, *end))
+    return pd.DataFrame(links, columns=["robot_id", "chain", "level", "error", *ENDS])
 
 
 def _in_spans(samples: DataFrame, spans: DataFrame, how: str) -> DataFrame:
