@@ -1,29 +1,32 @@
 """How soon a message could reach each robot, passing on at most one link per tick.
 
-Encounters are cut into eras of bounded size, in time order. In each pass all eras, side by side,
-carry the best arrivals known so far through their own encounters, as far as these lead. A chain
-thus needs one pass per era that it crosses rather than one per link.
+Encounters are cut into eras of bounded size, in time order. In each pass the eras, side by side,
+carry the arrivals that have just improved through their own encounters, as far as these lead. A
+chain thus needs one pass per era that it crosses rather than one per link, and an era runs again
+only for an arrival that can change something in it. Senders and hops follow from the final times.
 """
 
-import heapq
-from collections import defaultdict
+import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CLOSE_CM
-from wakeline.functions.ticks import MIN_TICK
+from wakeline.functions.ticks import MAX_TICK, MIN_TICK
 from wakeline.operators.proximity import ROBOT_PAIR, close_pairs
+from wakeline.plans.components import both_directions
+from wakeline.plans.joins import lookup
 from wakeline.plans.numbering import with_row_number
 from wakeline.plans.runs import Runs, tick_spans
-from wakeline.plans.scratch import checkpoint
+from wakeline.plans.scratch import checkpoint, spool, temporary_spools
 
 ERA_ENCOUNTERS = 200_000
-ARRIVAL = ["informed_at", "informed_by", "hops"]
-ARRIVAL_SCHEMA = "robot_id long, informed_at long, informed_by long, hops long"
+MIN_ERAS = 4
 
 
+@temporary_spools()
 def message_spread(
     samples: DataFrame,
     robots: DataFrame,
@@ -35,59 +38,73 @@ def message_spread(
 
     Of several robots that could pass the message on at the same tick, the lowest id does.
     """
-    meetings = Runs(ROBOT_PAIR).find(tick_spans(close_pairs(samples, threshold)))
+    meetings = spool(Runs(ROBOT_PAIR).find(tick_spans(close_pairs(samples, threshold))))
+    era_size = min(era_encounters, math.ceil((meetings.count() + 1) / MIN_ERAS))
     encounters = with_row_number(meetings, ["start_time", *ROBOT_PAIR], "place").select(
-        F.ceil(F.col("place") / era_encounters).alias("era"), *meetings.columns
-    )
-    present = encounters.select("era", F.explode(F.array(ROBOT_PAIR)).alias("robot_id")).distinct()
-    origin = robots.where(F.col("name") == source).select(
-        "robot_id",
-        F.lit(MIN_TICK).alias("informed_at"),
-        F.col("robot_id").alias("informed_by"),
-        F.lit(0).cast("long").alias("hops"),
+        F.ceil(F.col("place") / era_size).alias("era"), *meetings.columns
     )
+    ends = {"robot_a": "sender", "robot_b": "receiver"}
+    links = spool(both_directions(encounters, ROBOT_PAIR).withColumnsRenamed(ends))
+    origin = robots.where(F.col("name") == source).select(F.col("robot_id").alias("sender"))
+    arrivals = _earliest_arrivals(links, origin.withColumn("informed_at", F.lit(MIN_TICK)))
+
+    passing = lookup(links, arrivals, ["sender"], "receiver", table_rows=arrivals.count())
+    first = F.min(F.struct(F.greatest("start_time", F.col("informed_at") + 1).alias("at"), "sender"))
+    deliveries = passing.where(F.col("informed_at") < F.col("end_time")).groupBy("receiver")
+    deliveries = deliveries.agg(first["at"], first["sender"]).toDF("robot_id", "informed_at", "informed_by")
+    return checkpoint(_with_hops(deliveries.join(origin.toDF("robot_id"), "robot_id", "left_anti")))
 
-    def advance(arrivals: DataFrame) -> DataFrame:
-        known = present.join(arrivals, "robot_id").withColumnRenamed("era", "known_in")
-        eras = encounters.groupBy("era").cogroup(known.groupBy("known_in"))
-        offers = eras.applyInPandas(_pass_on, ARRIVAL_SCHEMA)
-        earliest = offers.groupBy("robot_id").agg(F.min(F.struct(ARRIVAL)).alias("best"))
-        return earliest.select("robot_id", "best.*")
-
-    arrivals = advance(origin)
-    if encounters.count() <= era_encounters:
-        return arrivals
-    arrivals = checkpoint(arrivals)
+
+def _earliest_arrivals(links: DataFrame, origin: DataFrame) -> DataFrame:
+    """When each ``sender`` gets the message. ``was`` is the time that the last pass improved on."""
+    presence = links.groupBy("era", "sender").agg(F.min("start_time"), F.max("end_time"))
+    presence = spool(presence.toDF("era", "sender", "start_time", "end_time"))
+    informed_at, was = F.col("informed_at"), F.col("was")
+    state = origin.withColumns({"was": F.lit(MAX_TICK), "found_in": F.lit(0).cast("long")})
     while True:
-        earlier, arrivals = arrivals, checkpoint(advance(arrivals.unionByName(origin)))
-        if arrivals.subtract(earlier).isEmpty():
-            return arrivals
+        matters = (informed_at < F.col("end_time")) & (was >= F.col("start_time"))
+        seeds = presence.join(state.where(informed_at < was), "sender")
+        seeds = checkpoint(seeds.where(matters & (F.col("era") != F.col("found_in"))))
+        if not (eras := [era for (era,) in seeds.select("era").distinct().collect()]):
+            return state.select("sender", "informed_at")
 
+        active = links.where(F.col("era").isin(eras)).groupBy("era").cogroup(seeds.groupBy("era"))
+        offers = active.applyInPandas(_pass_on, "sender long, informed_at long, found_in long")
+        known = state.withColumn("was", informed_at)
+        state = known.unionByName(offers.withColumn("was", F.lit(MAX_TICK))).groupBy("sender")
+        state = state.agg(F.min(informed_at), F.min(was), F.min_by("found_in", informed_at))
+        state = spool(state.toDF(*known.columns))
 
-def _pass_on(encounters: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Earliest arrivals within one era, by Dijkstra's method.
 
-    Only arrivals through this era's encounters are returned. They win ties with known ones, which
-    keeps ``hops`` up to date when the chain leading to the sender has changed.
-    """
-    meets = defaultdict(list)
-    for a, b, start, end in encounters[[*ROBOT_PAIR, "start_time", "end_time"]].values.tolist():
-        meets[a].append((b, start, end))
-        meets[b].append((a, start, end))
-    queue = [
-        (tick, sender, True, robot, hops)
-        for robot, tick, sender, hops in known[["robot_id", *ARRIVAL]].values.tolist()
-    ]
-    heapq.heapify(queue)
-
-    reached = []
-    while queue:
-        tick, sender, was_known, robot, hops = heapq.heappop(queue)
-        if robot not in meets:
-            continue
-        if not was_known:
-            reached.append((robot, tick, sender, hops))
-        for other, start, end in meets.pop(robot):
-            if tick < end and other in meets:
-                heapq.heappush(queue, (max(start, tick + 1), robot, False, other, hops + 1))
-    return pd.DataFrame(reached, columns=["robot_id", *ARRIVAL], dtype="int64")
+def _pass_on(links: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    """The arrivals that the seeds lead to within one era, relaxing a whole frontier at a time."""
+    links = links.sort_values("sender")
+    robots, first, degree = np.unique(links["sender"], return_index=True, return_counts=True)
+    receiver = np.searchsorted(robots, links["receiver"])
+    start, end = links["start_time"].to_numpy(), links["end_time"].to_numpy()
+    frontier = np.searchsorted(robots, seeds["sender"])
+    given = np.full(len(robots), MAX_TICK)
+    given[frontier] = seeds["informed_at"]
+
+    arrival = given.copy()
+    while len(frontier):
+        counts = degree[frontier]
+        link = np.arange(counts.sum()) + np.repeat(first[frontier] - counts.cumsum() + counts, counts)
+        tick = np.maximum(start[link], np.repeat(arrival[frontier], counts) + 1)
+        sooner = (tick <= end[link]) & (tick < arrival[receiver[link]])
+        np.minimum.at(arrival, receiver[link[sooner]], tick[sooner])
+        frontier = np.unique(receiver[link[sooner]])
+    found = pd.DataFrame({"sender": robots, "informed_at": arrival, "found_in": links["era"].iloc[0]})
+    return found[arrival < given]
+
+
+def _with_hops(deliveries: DataFrame) -> DataFrame:
+    """Count the links back to the source, doubling the stride in every pass."""
+    rows = spool(deliveries.withColumns({"hops": F.lit(1).cast("long"), "above": F.col("informed_by")}))
+    count = rows.count()
+    while not rows.where(F.isnotnull("above")).isEmpty():
+        strides = rows.selectExpr("robot_id AS above", "hops AS further_hops", "above AS further")
+        rows = lookup(rows, strides, ["above"], "robot_id", "left", count)
+        hops = (F.col("hops") + F.zeroifnull("further_hops")).alias("hops")
+        rows = spool(rows.select(*deliveries.columns, hops, F.col("further").alias("above")))
+    return rows.drop("above")
