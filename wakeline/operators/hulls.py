@@ -1,33 +1,91 @@
 """The convex hull of each track.
 
-The hull of hulls is the hull, so corners are picked in three stages: where the samples are read,
-then per robot and stretch of about twelve days, then per robot. Only corners are ever shuffled.
+The hull of hulls is the hull, so corners are picked where the samples are read, and then per robot
+and stretch of about twelve days. Only corners are ever shuffled. What is left of a robot makes an
+upper and a lower arc. An arc with too many points for a task, as when a robot drives in circles, is
+halved at its outermost point, which is a true corner, so its halves can be measured apart.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.splitting import split_top_down
-from wakeline.plans.batches import group_starts, map_groups
+from wakeline.plans.batches import group_bounds, group_starts, map_groups
+from wakeline.plans.joins import lookup, sized, with_group_totals
+from wakeline.plans.scratch import checkpoint, spool, temporary_spools
 
 STRETCH_BITS = 20
+MAX_ARC_POINTS = 1_000_000
 POSITION = ["x_coord", "y_coord"]
 STRETCH = ["robot_id", "stretch"]
+ARC = ["robot_id", "side", "arc"]
 CORNER_SCHEMA = "robot_id long, stretch long, x_coord double, y_coord double"
-HULL_SCHEMA = "robot_id long, hull_area double, hull_perimeter double, box_area double"
+ARC_SCHEMA = (
+    "robot_id long, bulge double, length double, y_min double, y_max double,"
+    " from_x double, from_y double, to_x double, to_y double"
+)
 
 
-def track_hulls(samples: DataFrame) -> DataFrame:
+@temporary_spools()
+def track_hulls(samples: DataFrame, max_arc_points: int = MAX_ARC_POINTS) -> DataFrame:
     """The area and perimeter of each robot's hull, and the area of its bounding box."""
     stretch = F.shiftright("timestamp", STRETCH_BITS).alias("stretch")
     points = samples.select("robot_id", stretch, *POSITION)
     corners = points.mapInPandas(_corners_as_read, CORNER_SCHEMA)
-    corners = map_groups(corners, STRETCH, POSITION, _corners, CORNER_SCHEMA)
-    return map_groups(corners, ["robot_id"], POSITION, _measure, HULL_SCHEMA)
+    corners = spool(map_groups(corners, STRETCH, POSITION, _corners, CORNER_SCHEMA).drop("stretch"))
+    sides = corners.withColumns({"side": F.explode(F.lit([1, -1])), "arc": F.lit(0).cast("long")})
+    arcs = map_groups(_in_short_arcs(sides, max_arc_points), ARC, POSITION, _measure, ARC_SCHEMA)
+    return checkpoint(_add_up(arcs))
+
+
+def _in_short_arcs(points: DataFrame, max_points: int) -> DataFrame:
+    here = F.struct(*POSITION)
+    ends = F.min(here).alias("left"), F.max(here).alias("right")
+    arcs = points.groupBy(ARC).agg(F.count("*").alias("points"), *ends)
+    long_arcs = checkpoint(arcs.where(F.col("points") > max_points))
+    if not (count := long_arcs.count()):
+        return points
+
+    left, right, pivot = F.col("left"), F.col("right"), F.col("pivot")
+    crowded = lookup(points, long_arcs, ARC, "x_coord", table_rows=count)
+    outermost = F.max_by(here, _beyond(left, right)).alias("pivot")
+    chords = [F.struct(a.alias("a"), b.alias("b")) for a, b in ((left, pivot), (pivot, right))]
+    a, b = F.col("a"), F.col("b")
+    halves = (
+        with_group_totals(crowded, ARC, "x_coord", outermost)
+        .select(*points.columns, F.inline(F.array(*chords)))
+        .where((here == a) | (here == b) | here.between(a, b) & (_beyond(a, b) > 0))
+        .withColumn("arc", F.xxhash64(a, b))
+    )
+    shorter = _in_short_arcs(spool(halves.select(*points.columns).distinct()), max_points)
+    return points.join(sized(long_arcs, count), ARC, "left_anti").unionByName(shorter)
+
+
+def _beyond(a: Column, b: Column) -> Column:
+    """How far a position lies outside the chord from a to b, times the chord's length."""
+    (dx, dy), (x, y) = ([to[axis] - a[axis] for axis in POSITION] for to in (b, F.struct(*POSITION)))
+    return F.col("side") * (dx * y - dy * x)
+
+
+def _add_up(arcs: DataFrame) -> DataFrame:
+    """Triangles fan out from each robot's first corner to its chords, which keeps products small."""
+    origin = F.min(F.struct("from_x", "from_y")).over(Window.partitionBy("robot_id"))
+    (ax, ay), (bx, by) = (
+        [F.col(f"{end}_{axis}") - F.col(f"origin.from_{axis}") for axis in "xy"]
+        for end in ("from", "to")
+    )
+    area = F.sum(F.col("bulge") + F.abs(ax * by - bx * ay) / 2)
+    box = (F.max("to_x") - F.min("from_x")) * (F.max("y_max") - F.min("y_min"))
+    return (
+        arcs.withColumn("origin", origin)
+        .groupBy("robot_id")
+        .agg(F.least(area, box), F.sum("length"), box)
+        .toDF("robot_id", "hull_area", "hull_perimeter", "box_area")
+    )
 
 
 def _corners_as_read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -41,36 +99,33 @@ def _corners(points: pd.DataFrame) -> pd.DataFrame:
     return points[_chain(points, starts, side=1) | _chain(points, starts, side=-1)]
 
 
-def _chain(points: pd.DataFrame, starts: np.ndarray, side: int) -> np.ndarray:
+def _chain(points: pd.DataFrame, starts: np.ndarray, side: int | np.ndarray) -> np.ndarray:
     """Quickhull: the upper (1) or lower (-1) hull of each group of points sorted by x and y."""
-    x, y = (points[name].to_numpy() for name in POSITION)
+    x, y = points["x_coord"].to_numpy(), side * points["y_coord"].to_numpy()
 
     def beyond_chord(row: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return side * ((x[b] - x[a]) * (y[row] - y[a]) - (y[b] - y[a]) * (x[row] - x[a]))
+        return (x[b] - x[a]) * (y[row] - y[a]) - (y[b] - y[a]) * (x[row] - x[a])
 
     return split_top_down(starts, beyond_chord, 0.0)
 
 
 def _measure(points: pd.DataFrame) -> pd.DataFrame:
-    """Add up triangles fanning out from each robot's first corner, which keeps products small."""
-    starts = group_starts(points, ["robot_id"])
-    first, robot = np.flatnonzero(starts), np.cumsum(starts) - 1
-    x, y = (values - values[first][robot] for values in points[POSITION].to_numpy().T)
-
-    area, perimeter = np.zeros(len(first)), np.zeros(len(first))
-    for side in (1, -1):
-        chain = np.flatnonzero(_chain(points, starts, side))
-        is_edge = ~starts[chain[1:]]
-        a, b = chain[:-1][is_edge], chain[1:][is_edge]
-        np.add.at(area, robot[a], np.abs(x[a] * y[b] - x[b] * y[a]) / 2)
-        np.add.at(perimeter, robot[a], np.hypot(x[b] - x[a], y[b] - y[a]))
-
-    width, height = (np.maximum.reduceat(v, first) - np.minimum.reduceat(v, first) for v in (x, y))
+    """Each arc's ends, length and range in y, and the ``bulge``: its area beyond its chord."""
+    starts = group_starts(points, ARC)
+    (first, last), arc = group_bounds(starts), np.cumsum(starts) - 1
+    xs, ys = points[POSITION].to_numpy().T
+    x, y = xs - xs[first][arc], ys - ys[first][arc]
+
+    chain = np.flatnonzero(_chain(points, starts, points["side"].to_numpy()))
+    is_edge = ~starts[chain[1:]]
+    a, b = chain[:-1][is_edge], chain[1:][is_edge]
     return pd.DataFrame(
         {
             "robot_id": points["robot_id"].to_numpy()[first],
-            "hull_area": np.minimum(area, width * height),
-            "hull_perimeter": perimeter,
-            "box_area": width * height,
+            "bulge": np.bincount(arc[a], np.abs(x[a] * y[b] - x[b] * y[a]) / 2, len(first)),
+            "length": np.bincount(arc[a], np.hypot(x[b] - x[a], y[b] - y[a]), len(first)),
+            "y_min": np.minimum.reduceat(ys, first),
+            "y_max": np.maximum.reduceat(ys, first),
+            **{"from_x": xs[first], "from_y": ys[first], "to_x": xs[last], "to_y": ys[last]},
         }
     )
