@@ -11,41 +11,59 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import is_finite
 from wakeline.functions.nulls import any_null
-from wakeline.operators.register import orphan_tracks
 from wakeline.sources.tables import ROBOTS, SAMPLE_KEY, TARGET_INTERVALS, TRAJECTORIES, Table
 
+REQUIRED = "required columns"
+
 
 def audit_constraints(samples: DataFrame, robots: DataFrame, intervals: DataFrame) -> DataFrame:
-    """One row per table and rule, with the number of rows that would have to go for it to hold."""
-    finite = is_finite(F.col("x_coord")) & is_finite(F.col("y_coord"))
-    orphans = orphan_tracks(samples, robots)
+    """One row per table and rule, with the number of rows that would have to go for it to hold.
+
+    As in SQL, a null breaks only the rule on required columns.
+    """
     findings = [
         _required(ROBOTS, robots, *ROBOTS.columns),
         _unique(ROBOTS, robots, "robot_id"),
         _unique(ROBOTS, robots, "name"),
-        _required(TRAJECTORIES, samples, *TRAJECTORIES.columns),
+        _row_rules(samples, robots),
         _unique(TRAJECTORIES, samples, "trajectory_id"),
         _unique(TRAJECTORIES, samples, *SAMPLE_KEY),
-        _finding(TRAJECTORIES, "finite coordinates", samples, F.count_if(~finite)),
-        _finding(TRAJECTORIES, "registered robot", orphans, F.sum("samples")),
         _required(TARGET_INTERVALS, intervals, "interval_id", "start_time", "end_time"),
         _unique(TARGET_INTERVALS, intervals, "interval_id"),
     ]
     return reduce(DataFrame.unionByName, findings)
 
 
+def _row_rules(samples: DataFrame, robots: DataFrame) -> DataFrame:
+    """The three rules that judge each sample on its own, from one scan."""
+    finite = is_finite(F.col("x_coord")) & is_finite(F.col("y_coord"))
+    tracks = samples.groupBy("robot_id").agg(
+        F.count_if(any_null(*TRAJECTORIES.columns)).alias("incomplete"),
+        F.count_if(~finite).alias("not_finite"),
+        F.count("robot_id").alias("owned"),
+    )
+    register = robots.select("robot_id", F.lit(True).alias("registered")).distinct()
+    rules = {
+        REQUIRED: F.sum("incomplete"),
+        "finite coordinates": F.sum("not_finite"),
+        "registered robot": F.sum(F.when(F.isnull("registered"), F.col("owned"))),
+    }
+    return _findings(TRAJECTORIES, tracks.join(register, "robot_id", "left"), rules)
+
+
 def _required(table: Table, rows: DataFrame, *columns: str) -> DataFrame:
-    return _finding(table, "required columns", rows, F.count_if(any_null(*columns)))
+    return _findings(table, rows, {REQUIRED: F.count_if(any_null(*columns))})
 
 
 def _unique(table: Table, rows: DataFrame, *key: str) -> DataFrame:
-    surplus = F.sum(F.col("count") - 1)
-    return _finding(table, f"unique {', '.join(key)}", rows.groupBy(*key).count(), surplus)
+    uses = rows.where(~any_null(*key)).groupBy(*key).count()
+    return _findings(table, uses, {f"unique {', '.join(key)}": F.sum(F.col("count") - 1)})
 
 
-def _finding(table: Table, rule: str, rows: DataFrame, violations: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(table.name).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.zeroifnull(violations).alias("violations"),
-    )
+def _findings(table: Table, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    found = [
+        F.struct(F.lit(rule).alias("rule"), F.zeroifnull(violations).alias("violations"))
+        for rule, violations in rules.items()
+    ]
+    totals = rows.agg(F.array(*found).alias("found"))
+    return totals.select(F.lit(table.name).alias("table_name"), F.inline("found"))
