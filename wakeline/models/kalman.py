@@ -1,8 +1,9 @@
 """A forward constant-velocity Kalman filter over each track.
 
 The filter is sequential, but it forgets: the weight of old samples shrinks geometrically. Each time
-block is therefore filtered on its own, after a warm-up long enough that what lies before it is
-beyond the precision of a double. One endless track spreads over as many tasks as it has blocks.
+block is therefore filtered on its own, after a warm-up. Its length follows from the largest reading
+in the table, so that nothing before it can move a result by more than ``FORGOTTEN_CM``. One endless
+track spreads over as many tasks as it has blocks.
 """
 
 import math
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.plans.batches import group_bounds, group_starts, map_groups
 from wakeline.plans.blocks import own_rows, with_margin
@@ -21,7 +23,7 @@ STATE_SCHEMA = (
     "robot_id long, block long, timestamp long,"
     " x_filtered double, y_filtered double, x_velocity double, y_velocity double"
 )
-FORGOTTEN_WEIGHT = 1e-40
+FORGOTTEN_CM = 1e-24
 STEPS_TO_STEADY_STATE = 1000
 
 
@@ -34,15 +36,16 @@ class KalmanModel:
     initial_velocity_variance: float = 1.0
     max_gap_secs: int = 10
 
-    def warm_up_ticks(self) -> int:
-        """How long the filter needs to forget its start, at the least favourable sample spacing."""
+    def warm_up_ticks(self, largest_cm: float) -> int:
+        """How long it takes to forget readings of this size, at the least favourable spacing."""
         secs = np.arange(1.0, self.max_gap_secs + 1)
         covariance = self._initial_covariance(len(secs))
         for _ in range(STEPS_TO_STEADY_STATE):
             covariance, gain, velocity_gain = self._advance(covariance, secs)
         carry = [[1 - gain, (1 - gain) * secs], [-velocity_gain, 1 - velocity_gain * secs]]
         decay = np.abs(np.linalg.eigvals(np.moveaxis(carry, 2, 0))).max(axis=1)
-        return math.ceil((secs * math.log(FORGOTTEN_WEIGHT) / np.log(decay)).max())
+        log_weight = math.log(FORGOTTEN_CM) - math.log1p(largest_cm)
+        return math.ceil((secs * log_weight / np.log(decay)).max())
 
     def filter_blocks(self, samples: pd.DataFrame) -> pd.DataFrame:
         """Filter sorted blocks. All their stretches advance together, with x and y as complex."""
@@ -88,6 +91,7 @@ class KalmanModel:
 
 def filter_tracks(samples: DataFrame, model: KalmanModel = KalmanModel()) -> DataFrame:
     """The estimated position and velocity at every sample, from that and earlier samples only."""
-    padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=model.warm_up_ticks())
+    largest = samples.agg(F.max(F.greatest(F.abs("x_coord"), F.abs("y_coord")))).first()[0]
+    padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=model.warm_up_ticks(largest or 0))
     states = map_groups(padded, BLOCK, ["timestamp"], model.filter_blocks, STATE_SCHEMA)
     return own_rows(states).drop("block")

@@ -1,8 +1,9 @@
 """Typical ways of moving, found by k-means over the fleet's minutes.
 
 Wild readings give the features long tails, on which one run of k-means often ends far from the best
-split. Spark therefore condenses the minutes to a bounded grid of weighted points, many starts are
-tried on that summary, and Spark then assigns every minute to the best centres.
+split. To choose a good start, Spark condenses the minutes to a grid of weighted points, refined
+until it hides only a small share of the cost, and many starts are tried on that summary. Spark then
+moves the best centres over all minutes until they settle.
 """
 
 from dataclasses import dataclass
@@ -18,15 +19,16 @@ from wakeline.plans.scratch import checkpoint
 FEATURES = ["avg_speed", "straightness"]
 
 # Cells are even in asinh of a standardised feature, which stays within ±16 for any table that can
-# be stored. The first grid thus has at most 512 x 512 cells, and one is refined only while it has
-# fewer than MIN_CELLS occupied, into at most 256 times as many.
-CELLS_PER_UNIT = 16
-REFINEMENT = 16
-MIN_CELLS = 128
-FINEST_CELLS_PER_UNIT = 2**56
+# be stored, so the first grid has at most 128 x 128 cells. It is refined only while cells are still
+# wide beside the modes, and quickly while few are occupied.
+CELLS_PER_UNIT = 4
+FEW_CELLS = 128
+FINEST_CELLS_PER_UNIT = 2**54
+HIDDEN_COST_SHARE = 0.005
 
 STARTS = 24
-MAX_ITERATIONS = 100
+# Centres have settled once a pass lowers the cost by less than this share of it.
+SETTLED_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,9 @@ def motion_modes(samples: DataFrame, count: int = 4, seed: int = 0) -> MotionMod
     minutes = checkpoint(minute_features(samples).select(*MINUTE_KEY, *FEATURES))
     finite = minutes.where(is_finite(F.col("avg_speed")))
     point = _standardised(finite)
-    summary = _condense(finite, point)
-    centres = best_centres(summary[:, 1:], summary[:, 0], count, seed) if len(summary) else [[0, 0]]
+    centres = _converge(finite, point, _starting_centres(finite, point, count, seed))
 
-    gaps = F.array(*[squared_length(point[0] - float(x), point[1] - float(y)) for x, y in centres])
-    assigned = minutes.withColumn("cluster", F.array_position(gaps, F.array_min(gaps)))
+    assigned = minutes.withColumn("cluster", _nearest(point, centres))
     by_speed = sorted(assigned.groupBy("cluster").avg("avg_speed").collect(), key=lambda r: r[::-1])
     order = F.lit([row.cluster for row in by_speed]).cast("array<long>")
     numbered = assigned.select(
@@ -67,7 +67,7 @@ def best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int)
     outcomes = [
         _settle(points, weights, _spread_out(points, weights, count, random)) for _ in range(STARTS)
     ]
-    return min(outcomes, key=lambda centres: weights @ _gaps(points, centres).min(axis=1))
+    return min(outcomes, key=lambda centres: _cost(points, weights, centres))
 
 
 def _standardised(minutes: DataFrame) -> list[Column]:
@@ -78,19 +78,50 @@ def _standardised(minutes: DataFrame) -> list[Column]:
     ]
 
 
-def _condense(minutes: DataFrame, point: list[Column]) -> np.ndarray:
-    """Rows of weight and mean point, one per occupied cell of a grid fine enough to cluster."""
+def _starting_centres(minutes: DataFrame, point: list[Column], count: int, seed: int) -> np.ndarray:
     scale = CELLS_PER_UNIT
-    is_single = (F.min(point[0]) == F.max(point[0])) & (F.min(point[1]) == F.max(point[1]))
     while True:
-        cells = (
-            minutes.groupBy(*[F.floor(F.asinh(axis) * scale) for axis in point])
-            .agg(F.array(F.count("*"), *map(F.avg, point)).alias("summary"), is_single.alias("one"))
-            .collect()
-        )
-        if len(cells) >= MIN_CELLS or all(c.one for c in cells) or scale >= FINEST_CELLS_PER_UNIT:
-            return np.array(sorted(c.summary for c in cells))
-        scale *= REFINEMENT
+        cell = [F.floor(F.asinh(axis) * scale) for axis in point]
+        means, weights, hidden_cost = _summarise(minutes, point, cell)
+        if not len(means):
+            return np.zeros((1, len(point)))
+        centres = best_centres(means, weights, count, seed)
+        is_fine = hidden_cost <= HIDDEN_COST_SHARE * _cost(means, weights, centres)
+        if is_fine or scale >= FINEST_CELLS_PER_UNIT:
+            return centres
+        scale *= 8 if len(means) < FEW_CELLS else 2
+
+
+def _converge(minutes: DataFrame, point: list[Column], centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration over all minutes. It stops short of a step that would empty a mode."""
+    means, _, cost = _summarise(minutes, point, [_nearest(point, centres)])
+    while cost > 0:
+        further, _, lower = _summarise(minutes, point, [_nearest(point, means)])
+        if len(further) < len(means):
+            break
+        if lower >= (1 - SETTLED_GAIN) * cost:
+            return means
+        centres, means, cost = means, further, lower
+    return centres
+
+
+def _nearest(point: list[Column], centres: np.ndarray) -> Column:
+    gaps = F.array(*[squared_length(point[0] - x, point[1] - y) for x, y in centres.tolist()])
+    return F.array_position(gaps, F.array_min(gaps))
+
+
+def _summarise(
+    minutes: DataFrame, point: list[Column], group: list[Column]
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The mean and the size of each group, and the summed squared distance to those means."""
+    scatter = F.count("*") * (F.var_pop(point[0]) + F.var_pop(point[1]))
+    groups = minutes.groupBy(*group).agg(*map(F.avg, point), F.count("*"), scatter).collect()
+    summary = np.array(sorted(row[len(group) :] for row in groups)).reshape(-1, 4)
+    return summary[:, :2], summary[:, 2], summary[:, 3].sum()
+
+
+def _cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
+    return weights @ _gaps(points, centres).min(axis=1)
 
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -108,11 +139,9 @@ def _spread_out(
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    owner = None
-    for _ in range(MAX_ITERATIONS):
-        earlier, owner = owner, _gaps(points, centres).argmin(axis=1)
-        if np.array_equal(earlier, owner):
-            break
+    cost = np.inf
+    while (lower := _cost(points, weights, centres)) < cost:
+        cost, owner = lower, _gaps(points, centres).argmin(axis=1)
         for cluster in np.unique(owner):
             centres[cluster] = np.average(points, axis=0, weights=weights * (owner == cluster))
     return centres
