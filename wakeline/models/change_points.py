@@ -1,19 +1,22 @@
 """Proposing target intervals: the stretches between ticks at which the fleet changes pace.
 
 Each robot votes at ticks where its own speed jumps, and the fleet changes where enough of them vote
-the same way. The fleet's mean speed would be a poor guide, because it also moves whenever one robot
-joins, leaves or brakes.
+the same way: a good share of those running, several in number, and more than jumps that fall
+together by chance would explain. The fleet's mean speed would be a poor guide, because it also moves
+whenever one robot joins, leaves or brakes.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.chance import surprise
 from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC, slow_flag
 from wakeline.operators.steps import with_step
 from wakeline.plans.blocks import block_window, own_rows, with_margin
 from wakeline.plans.runs import Runs
+from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 # A jump changes the speed by this factor, and by several times the usual change of nearby ticks.
@@ -22,11 +25,14 @@ TIMES_USUAL = 3
 NEARBY_SECS = 3
 # Added to speeds before comparing them, so that the jitter of a parked robot is no jump.
 JITTER_CM_PER_SEC = 0.05
+# How often a tick may pass for a change when robots jump independently of each other.
+FALSE_ALARM_RATE = 1e-4
 
 
 def propose_intervals(
     samples: DataFrame,
     min_agreement: float = 0.3,
+    min_robots: int = 3,
     min_secs: int = 5,
     max_pause_secs: int = 15,
     top_speed: float = TOP_SPEED_CM_PER_SEC,
@@ -37,8 +43,11 @@ def propose_intervals(
     ``pace_ratio`` the typical factor. Both are null if the stretch instead opens the recording or
     follows a pause. Of changes within ``min_secs`` of each other, the best supported one counts.
     """
-    votes = _tick_votes(samples, top_speed)
-    ticks = _with_change_points(votes, min_agreement, min_secs, max_pause_secs)
+    votes = checkpoint(_tick_votes(samples, top_speed))
+    jump_rate = votes.agg(F.sum("jumps") / F.sum("steps")).first()[0] or 0.0
+    unlikely = surprise(F.col("votes"), F.col("steps") * jump_rate / 2) >= -math.log(FALSE_ALARM_RATE)
+    supported = (F.col("agreement") > min_agreement) & (F.col("votes") >= min_robots) & unlikely
+    ticks = _with_change_points(votes, supported, min_secs, max_pause_secs)
 
     # A tick reaches back to the one before it unless it opens a stretch, so stretches are runs.
     tick, is_change = F.col("timestamp"), F.col("is_change")
@@ -83,6 +92,8 @@ def _tick_votes(samples: DataFrame, top_speed: float) -> DataFrame:
         .agg(
             F.count("*").alias("steps"),
             F.sum(step).alias("distance"),
+            F.count_if(F.col("vote") != 0).alias("jumps"),
+            F.abs(F.zeroifnull(F.sum("vote"))).alias("votes"),
             F.abs(F.zeroifnull(F.avg("vote"))).alias("agreement"),
             F.exp(F.avg("jump")).alias("pace_ratio"),
         )
@@ -90,14 +101,14 @@ def _tick_votes(samples: DataFrame, top_speed: float) -> DataFrame:
 
 
 def _with_change_points(
-    ticks: DataFrame, min_agreement: float, min_secs: int, look_back: int
+    ticks: DataFrame, supported: Column, min_secs: int, look_back: int
 ) -> DataFrame:
     """Add ``is_change``, and as ``prev_ts`` the previous tick if it is within ``look_back``."""
     timeline = block_window()
-    support = F.col("agreement") * F.sqrt("steps")
+    support = F.when(supported, F.col("agreement") * F.sqrt("steps")).otherwise(0.0)
     earlier = F.coalesce(F.max(support).over(timeline.rangeBetween(-min_secs, -1)), F.lit(0.0))
     later = F.max(support).over(timeline.rangeBetween(0, min_secs))
-    is_change = (F.col("agreement") > min_agreement) & (support > earlier) & (support >= later)
+    is_change = (support > earlier) & (support >= later)
     padded = with_margin(ticks, before=max(min_secs, look_back), after=min_secs)
     previous = F.lag("timestamp").over(timeline)
     return own_rows(padded.withColumns({"is_change": is_change, "prev_ts": previous}))

@@ -3,24 +3,32 @@
 The last few seconds before each sample are cut into legs and spelled as a word: how the robot
 turned from each leg to the next, and whether it gained or lost speed overall. Only angles and
 ratios go into the word, so place and heading do not matter, and counting words replaces comparing
-windows with each other.
+windows with each other. Of overlapping windows only the liveliest is an occurrence, and the calm
+legs at its ends are trimmed, so one manoeuvre is not reported again as its shifted fragments.
 """
 
+import math
+from collections import Counter
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.chance import surprise
 from wakeline.functions.speed import TOP_SPEED_CM_PER_SEC
 from wakeline.plans.batches import group_starts, map_groups
 from wakeline.plans.blocks import own_rows, with_margin
+from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 # The vocabulary. A word is the pace and the turns as the digits of one number.
 TURNS = ("straight", "left", "hard left", "right", "hard right", "wait", "stop", "start")
 PACES = ("steady", "faster", "slower")
+CALM = ("straight", "wait")
 
 LEG_COUNT = 5
 STRAIGHT_DEGREES = 20
@@ -29,7 +37,9 @@ PACE_CHANGE = 1.5
 STANDING_CM_PER_SEC = 0.05
 
 BLOCK = ["robot_id", "block"]
-OCCURRENCE_SCHEMA = "robot_id long, block long, timestamp long, word long, speed double"
+WINDOW_SCHEMA = "robot_id long, block long, timestamp long, word long, speed double, is_peak boolean"
+# Chance alone lifts any of all possible words above this score in one recording of a hundred.
+SIGNIFICANT_SCORE = math.log(100 * len(PACES) * len(TURNS) ** (LEG_COUNT - 1))
 
 
 def recurring_manoeuvres(
@@ -38,39 +48,70 @@ def recurring_manoeuvres(
     min_robots: int = 3,
     top_speed: float = TOP_SPEED_CM_PER_SEC,
 ) -> DataFrame:
-    """The patterns driven by at least ``min_robots`` robots, with counts and a place to look.
+    """The patterns driven by at least ``min_robots`` robots, the most surprising first.
 
-    A pattern that holds over successive ticks is one occurrence. Plain standing and plain driving
-    straight on are no manoeuvres, and windows with a gap or a wild reading have no pattern.
+    ``expected`` is how often a pattern would occur if the fleet's turns followed each other at
+    random, and ``score`` tells how unlikely that makes its ``occurrences``. Plain standing and plain
+    driving straight on are no manoeuvres, and windows with a gap or a wild reading have no pattern.
     """
     secs = LEG_COUNT * leg_secs
-    padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=secs + 1)
-    spell = partial(_occurrences, leg_secs, top_speed)
-    per_robot = (
-        own_rows(map_groups(padded, BLOCK, ["timestamp"], spell, OCCURRENCE_SCHEMA))
-        .groupBy("word", "robot_id")
+    padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=2 * secs, after=secs)
+    spell = partial(_windows, leg_secs, top_speed)
+    counts = checkpoint(
+        own_rows(map_groups(padded, BLOCK, ["timestamp"], spell, WINDOW_SCHEMA))
+        .groupBy("word", F.when(F.col("is_peak"), F.col("robot_id")).alias("robot_id"))
         .agg(
-            F.count("*").alias("occurrences"),
+            F.count("*").alias("windows"),
             F.sum("speed").alias("speeds"),
             (F.min("timestamp") - secs).alias("start_time"),
         )
     )
+    # Both what is collected and what is broadcast have at most one row per possible word.
+    dictionary = _dictionary(dict(counts.groupBy("word").sum("windows").collect()))
+    dictionary = F.broadcast(samples.sparkSession.createDataFrame(dictionary))
+
     example = F.min(F.struct("start_time", "robot_id"))
-    patterns = per_robot.groupBy("word").agg(
-        F.count("*").alias("robot_count"),
-        F.sum("occurrences").alias("occurrences"),
-        (F.sum("speeds") / F.sum("occurrences")).alias("avg_speed"),
-        example["robot_id"].alias("example_robot_id"),
-        example["start_time"].alias("example_start_time"),
-    )
-    turns = F.concat_ws(", ", *[_read(TURNS, place) for place in range(1, LEG_COUNT)])
-    return patterns.where(F.col("robot_count") >= min_robots).select(
-        turns.alias("turns"), _read(PACES, 0).alias("pace"), *patterns.columns[1:]
+    score = surprise(F.col("occurrences"), F.col("expected"))
+    return (
+        counts.where(F.isnotnull("robot_id"))
+        .join(dictionary, "word")
+        .groupBy("turns", "pace")
+        .agg(
+            F.count_distinct("robot_id").alias("robot_count"),
+            F.sum("windows").alias("occurrences"),
+            F.max("expected").alias("expected"),
+            (F.sum("speeds") / F.sum("windows")).alias("avg_speed"),
+            example["robot_id"].alias("example_robot_id"),
+            example["start_time"].alias("example_start_time"),
+        )
+        .where(F.col("robot_count") >= min_robots)
+        .withColumns({"score": score, "is_significant": score >= SIGNIFICANT_SCORE})
+        .orderBy(F.desc("score"), "turns", "pace")
     )
 
 
-def _occurrences(leg_secs: int, top_speed: float, samples: pd.DataFrame) -> pd.DataFrame:
-    """The samples of sorted blocks at which a window ends with another word than the one before."""
+def _dictionary(windows: dict[int, int]) -> pa.Table:
+    """The pattern that each word stands for, and how many windows chance would give that pattern."""
+    places = len(TURNS) ** np.arange(LEG_COUNT)
+    seen = [Counter() for _ in places]
+    for word, count in windows.items():
+        for tally, digit in zip(seen, word // places % len(TURNS)):
+            tally[digit] += count
+
+    total, entries = max(sum(windows.values()), 1), []
+    for digits in product(range(len(PACES)), *[range(len(TURNS))] * (LEG_COUNT - 1)):
+        turns = [TURNS[digit] for digit in digits[1:]]
+        if lively := [place for place, turn in enumerate(turns) if turn not in CALM]:
+            by_chance = total * math.prod(tally[d] / total for tally, d in zip(seen, digits))
+            trimmed = ", ".join(turns[lively[0] : lively[-1] + 1])
+            entries.append((int(places @ digits), trimmed, PACES[digits[0]], by_chance))
+    words = pd.DataFrame(entries, columns=["word", "turns", "pace", "expected"])
+    words["expected"] = words.groupby(["turns", "pace"])["expected"].transform("sum")
+    return pa.Table.from_pandas(words)
+
+
+def _windows(leg_secs: int, top_speed: float, samples: pd.DataFrame) -> pd.DataFrame:
+    """The word of each window in sorted blocks, and whether it is livelier than all it overlaps."""
     secs, tick = LEG_COUNT * leg_secs, samples["timestamp"].to_numpy()
     run = np.cumsum(group_starts(samples, BLOCK) | (np.diff(tick, prepend=0) != 1))
     ends = np.flatnonzero(run[secs:] == run[:-secs]) + secs
@@ -78,15 +119,21 @@ def _occurrences(leg_secs: int, top_speed: float, samples: pd.DataFrame) -> pd.D
     position = samples["x_coord"].to_numpy() + 1j * samples["y_coord"].to_numpy()
     corners = position[np.arange(-secs, 1, leg_secs)[:, None] + ends]
     velocities = np.diff(corners, axis=0) / leg_secs
+    fastest = np.abs(velocities).max(axis=0)
+    driven = (fastest >= STANDING_CM_PER_SEC) & (fastest <= top_speed)
+    ends, velocities = ends[driven], velocities[:, driven]
     speeds = np.abs(velocities)
-    driven = (speeds.max(axis=0) >= STANDING_CM_PER_SEC) & (speeds.max(axis=0) <= top_speed)
-    digits = np.vstack([_pace(speeds), _turns(velocities, speeds < STANDING_CM_PER_SEC)])
-
-    word = np.zeros(len(samples), dtype=np.int64)
-    word[ends] = driven * (len(TURNS) ** np.arange(LEG_COUNT) @ digits)
-    begins = (word[ends] != 0) & (word[ends] != word[ends - 1])
-    found = samples.loc[ends[begins], [*BLOCK, "timestamp"]]
-    return found.assign(word=word[ends[begins]], speed=speeds[:, begins].mean(axis=0))
+    turns, degrees = _turns(velocities, speeds < STANDING_CM_PER_SEC)
+
+    liveliness = pd.Series(0.0, range(len(samples)))
+    liveliness[ends] = degrees.sum(axis=0).round(6)
+    earlier = liveliness.rolling(secs, min_periods=1).max().shift(fill_value=0)
+    later = liveliness[::-1].rolling(secs, min_periods=1).max()[::-1]
+    return samples.loc[ends, [*BLOCK, "timestamp"]].assign(
+        word=len(TURNS) ** np.arange(LEG_COUNT) @ np.vstack([_pace(speeds), turns]),
+        speed=speeds.mean(axis=0),
+        is_peak=((liveliness > earlier) & (liveliness >= later)).to_numpy()[ends],
+    )
 
 
 def _pace(speeds: np.ndarray) -> np.ndarray:
@@ -98,7 +145,8 @@ def _pace(speeds: np.ndarray) -> np.ndarray:
     return _first_case(PACES, cases, "steady")
 
 
-def _turns(velocities: np.ndarray, standing: np.ndarray) -> np.ndarray:
+def _turns(velocities: np.ndarray, standing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The turn between each two legs, and its size in degrees; stopping or starting is a hard one."""
     angle = np.angle(velocities[1:] * velocities[:-1].conj(), deg=True)
     cases = {
         "wait": standing[:-1] & standing[1:],
@@ -109,14 +157,9 @@ def _turns(velocities: np.ndarray, standing: np.ndarray) -> np.ndarray:
         "hard right": angle < -HARD_DEGREES,
         "right": angle < -STRAIGHT_DEGREES,
     }
-    return _first_case(TURNS, cases, "straight")
+    halts = [cases["wait"], cases["stop"] | cases["start"]]
+    return _first_case(TURNS, cases, "straight"), np.select(halts, [0, HARD_DEGREES], np.abs(angle))
 
 
 def _first_case(names: tuple[str, ...], cases: dict[str, np.ndarray], otherwise: str) -> np.ndarray:
     return np.select(list(cases.values()), list(map(names.index, cases)), names.index(otherwise))
-
-
-def _read(names: tuple[str, ...], place: int) -> Column:
-    """The name of one digit of ``word``."""
-    digit = F.floor(F.col("word") / len(TURNS) ** place) % len(TURNS)
-    return F.get(F.lit(list(names)), digit.cast("int"))
