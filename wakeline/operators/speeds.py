@@ -12,6 +12,7 @@ from wakeline.plans.joins import salted_join
 
 RANKING_DECIMALS = 9
 QUANTILE_ACCURACY = 1000
+NARROW_ROW_BYTES = 64
 
 
 def speed_grid(
@@ -19,10 +20,12 @@ def speed_grid(
 ) -> DataFrame:
     """Lay measured speeds out as exactly one flagged row per interval and registered robot.
 
-    The report is defined to have all those rows. Robots are dealt into lanes to produce them
-    evenly, so neither table has to fit in memory.
+    The report is defined to have all those rows. The intervals are broadcast if they measure small
+    enough; otherwise robots are dealt into lanes, so that neither table has to fit in memory.
     """
-    grid = salted_join(named(robots), intervals.select("interval_id", "event_type"), keys=[])
+    labelled = intervals.select("interval_id", "event_type")
+    narrow_rows = F.sum(1 + F.floor(F.zeroifnull(F.octet_length("event_type")) / NARROW_ROW_BYTES))
+    grid = salted_join(named(robots), labelled, [], labelled.agg(narrow_rows).first()[0] or 0)
     return grid.join(speeds, ["interval_id", "robot_id"], "left").select(
         "interval_id",
         "event_type",

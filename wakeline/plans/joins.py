@@ -21,15 +21,20 @@ def sized(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(row_count) else rows.hint("merge")
 
 
-def salted_join(rows: DataFrame, repeated: DataFrame, keys: list[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, repeated: DataFrame, keys: list[str], repeated_rows: int | None = None
+) -> DataFrame:
     """Join so that no key value decides how much work a task gets.
 
     There is one lane per shuffle partition, each with a share of ``rows`` and all of ``repeated``.
+    If that is counted to fit, it is broadcast instead and the rows stay where they are.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = repeated_rows is not None and fits_broadcast(repeated_rows)
+    lanes = 1 if fits else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     copies = repeated.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copies.hint("merge"), [*keys, "lane"]).drop("lane")
+    copies = F.broadcast(copies) if fits else copies.hint("merge")
+    return dealt.join(copies, [*keys, "lane"]).drop("lane")
 
 
 def lookup(
