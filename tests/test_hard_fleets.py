@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -12,8 +13,11 @@ from wakeline.functions.ticks import BLOCK_TICKS
 from wakeline.models.kalman import KalmanModel, filter_tracks
 from wakeline.operators import groups, hulls, neighbours, proximity, routes, simplify, spread
 from wakeline.operators.centrality import contact_rank
+from wakeline.operators.constraints import audit_constraints
 from wakeline.operators.convoys import find_convoys
-from wakeline.sources.tables import ROBOTS
+from wakeline.plans.boxes import overlapping_boxes
+from wakeline.plans.scratch import spool
+from wakeline.sources.tables import ROBOTS, TARGET_INTERVALS, TRAJECTORIES
 
 
 def scattered(seed, robots=70, ticks=25):
@@ -177,3 +181,68 @@ def test_identical_routes_are_listed_with_each_other_and_with_their_lookalikes(s
     found = routes.similar_routes(frame(spark, SAMPLES, samples))
     assert found.count() == 45
     assert_same_rows(found, brute_force.similar_routes(samples))
+
+
+def test_a_zigzag_before_a_long_stay_keeps_no_more_than_top_down_splitting(spark):
+    xs = [(-1) ** tick * (3 - 0.05 * tick) / 2 if tick < 40 else 0.0 for tick in range(300_000)]
+    samples = [(1, tick, x, 0.0) for tick, x in enumerate(xs)]
+    kept = rows_of(simplify.simplify_tracks(spool(frame(spark, SAMPLES, samples))))
+    assert len(kept) == brute_force.check_restorable(samples, kept) == 42
+
+
+def test_a_huge_reading_is_remembered_as_long_as_an_unbroken_filter_would(spark):
+    ticks = range(0, BLOCK_TICKS + 1500, 10)
+    track = [(tick, 1e100 * (tick == 2900), 0.0) for tick in ticks]
+    states = filter_tracks(frame(spark, SAMPLES, [(1, *sample) for sample in track]))
+    assert_same_rows(states, [(1, *state) for state in brute_force.kalman_states(track)], 1e-7)
+
+
+def test_a_circular_track_is_measured_in_many_short_arcs(spark, monkeypatch):
+    measure = hulls._measure
+
+    def bounded_measure(points):
+        if points.groupby(["robot_id", "side", "arc"]).size().max() > 300:
+            raise MemoryError
+        return measure(points)
+
+    monkeypatch.setattr(hulls, "_measure", bounded_measure)
+    shapes = {1: [(9 * math.cos(n), 4 * math.sin(n)) for n in range(2000)]}
+    shapes[2] = [(n % 2 * 3, n % 5) for n in range(2000)]
+    samples = [(robot, n << 19, *at) for robot in shapes for n, at in enumerate(shapes[robot])]
+    found = hulls.track_hulls(frame(spark, SAMPLES, samples), max_arc_points=300)
+    assert_same_rows(found, [(robot, *brute_force.hull_measures(shapes[robot])) for robot in shapes])
+
+
+def test_boxes_of_all_sizes_meet_exactly_once(spark):
+    chance, boxes = random.Random(10), []
+    for box_id in range(300):
+        x, y, tick = (chance.randint(-30, 30) for _ in range(3))
+        width, height = (chance.choice([0, 1, 3, 3, 8, 50, 1e9, math.inf]) for _ in "xy")
+        boxes.append((box_id, box_id % 50, x, x + width, y, y + height, tick, tick + 10))
+    bounds = "x_min double, x_max double, y_min double, y_max double, t_min bigint, t_max bigint"
+    rows = frame(spark, f"box_id bigint, robot_id bigint, {bounds}", boxes)
+    expected = [
+        (a[0], b[0])
+        for a, b in combinations(sorted(boxes, key=lambda box: box[1]), 2)
+        if a[1] != b[1] and all(max(a[n], b[n]) <= min(a[n + 1], b[n + 1]) for n in (2, 4, 6))
+    ]
+    found = overlapping_boxes(rows, cell_cm=4.0, slot_bits=4, shard_rows=16)
+    assert_same_rows(found.select("a.box_id", "b.box_id").toDF("a", "b"), expected)
+
+
+def test_a_null_key_breaks_only_the_rule_on_required_columns(spark):
+    samples = [(None, None, 1, 0.0, 0.0)] * 3 + [(1, 9, 1, math.nan, 0.0)] * 2
+    audit = audit_constraints(
+        frame(spark, TRAJECTORIES, samples),
+        frame(spark, ROBOTS, [(robot, None) for robot in range(3)]),
+        frame(spark, TARGET_INTERVALS, [(None, 1, 2, None)] * 2),
+    )
+    assert {row for row in rows_of(audit) if row[2]} == {
+        ("robots", "required columns", 3),
+        ("target_intervals", "required columns", 2),
+        ("trajectories", "required columns", 3),
+        ("trajectories", "finite coordinates", 2),
+        ("trajectories", "registered robot", 2),
+        ("trajectories", "unique trajectory_id", 1),
+        ("trajectories", "unique robot_id, timestamp", 1),
+    }

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.geometry import CLOSE_CM
-from wakeline.operators import centrality, contacts, floor, groups, neighbours, routes, spread
+from wakeline.operators import (
+    centrality,
+    contacts,
+    courses,
+    floor,
+    groups,
+    neighbours,
+    routes,
+    spread,
+)
 from wakeline.operators.convoys import find_convoys
 from wakeline.queries import FIRST_ROBOT
 from wakeline.queries.inputs import Inputs
@@ -93,6 +102,23 @@ def nearest_neighbours(
     return neighbours.nearest_neighbours(Inputs(spark, data_dir).samples, reach)
 
 
+def path_crossings(spark: SparkSession, data_dir: str, within_secs: int = 10) -> DataFrame:
+    """Where one robot drove across another's path, and by how much time they missed each other."""
+    return courses.path_crossings(Inputs(spark, data_dir).samples, within_secs)
+
+
+def collision_courses(
+    spark: SparkSession, data_dir: str, horizon_secs: int = 5, threshold: float = CLOSE_CM
+) -> DataFrame:
+    """Robots heading for each other, and whether an encounter followed."""
+    return courses.collision_courses(Inputs(spark, data_dir).samples, horizon_secs, threshold)
+
+
+def alignment_by_distance(spark: SparkSession, data_dir: str, rings: int = 20) -> DataFrame:
+    """How alike robots head, and whether they draw together, at each distance."""
+    return courses.alignment_by_distance(Inputs(spark, data_dir).samples, rings)
+
+
 def fleet_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's centre, spread and alignment of headings, tick by tick."""
     return neighbours.fleet_shape(Inputs(spark, data_dir).samples)
