@@ -14,6 +14,7 @@ from tests.support.frames import (
     run_plain_sql,
     write_tables,
 )
+from tests.support.reading import scans
 from wakeline.functions.ticks import BLOCK_TICKS
 from wakeline.ingest.lines import REJECTED_LINES
 from wakeline.queries import live
@@ -23,7 +24,7 @@ from wakeline.sources.tables import POSITION_REPORTS, ROBOTS, TARGET_INTERVALS
 from wakeline.streaming.feeds import report_feed
 from wakeline.streaming.robots import LATEST_POSITIONS, follow_latest_positions
 from wakeline.streaming.samples import INVALID_REPORTS
-from wakeline.streaming.sink import StoreSink
+from wakeline.streaming.sink import RestartError, StoreSink
 
 REPORT_JOBS = [
     live.stream_reports_to_table,
@@ -156,3 +157,29 @@ def test_csv_track_files_are_loaded_as_they_land(many_partitions, feed):
     assert_same_rows(feed.catch_up(live.stream_track_files), expected)
     rejects = Store(many_partitions, feed.output).read(REJECTED_LINES)
     assert rows_of(rejects) == [("t2.csv", 1, "", "empty")]
+
+
+@pytest.mark.parametrize(
+    "job", [live.stream_radio_sessions, live.stream_interval_speeds, live.stream_stall_alerts]
+)
+def test_an_old_and_a_new_report_read_no_more_of_a_long_history(spark, tmp_path, job):
+    def rows_read(ticks):
+        feed = Feed(spark, tmp_path / str(ticks))
+        feed.deliver([(tick, 7, tick, 0.0, 0.0, tick) for tick in range(0, ticks, 10)])
+        feed.catch_up(job)
+        feed.deliver([(tick, 7, tick, 0.0, 0.0, ticks) for tick in (1, ticks - 1)])
+        with scans(spark) as read:
+            feed.catch_up(job)
+        return read["parquet"]
+
+    assert 0 < rows_read(3_000_000) < 1.5 * rows_read(300_000)
+
+
+def test_other_settings_or_a_lost_checkpoint_cannot_continue_the_tables(spark, feed):
+    feed.deliver([(1, 7, 1, 0.0, 0.0, 1)])
+    feed.catch_up(live.stream_proximity_alerts)
+    with pytest.raises(RestartError):
+        live.stream_proximity_alerts(spark, feed.data_dir, threshold=2, output=str(feed.output))
+    (feed.output / "streams").rename(feed.output / "mislaid")
+    with pytest.raises(RestartError):
+        feed.catch_up(live.stream_proximity_alerts)

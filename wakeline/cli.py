@@ -15,8 +15,9 @@ from wakeline.jobs.adhoc import StatementError, parse_script, run_script, run_sq
 from wakeline.queries.catalog import all_queries
 from wakeline.session import build_session
 from wakeline.sources.store import MissingTableError, Store
+from wakeline.streaming.sink import RestartError
 
-USER_ERRORS = (MissingTableError, StatementError, AnalysisException, OSError)
+USER_ERRORS = (MissingTableError, RestartError, StatementError, AnalysisException, OSError)
 
 
 def load_new_files(spark: SparkSession, recording: str, store: str, waves: int = 16) -> DataFrame:
@@ -52,7 +53,7 @@ def sql_script(
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite each keyed or ordered table of a store in its order, which makes reading it faster."""
+    """Rewrite each keyed or ordered table of a store in order, which makes reading it faster."""
     target = Store(spark, store)
     for table in target.tables.values():
         if table.key or table.order:
@@ -78,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description="Analyse robot tracks on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (load_new_files, load_new_lines, sql, sql_script, compact, *all_queries().values()):
+    on_stores = (load_new_files, load_new_lines, sql, sql_script, compact)
+    for command in (*on_stores, *all_queries().values()):
         summary = inspect.getdoc(command)
         subparser = subcommands.add_parser(
             command.__name__, help=summary.splitlines()[0], description=summary

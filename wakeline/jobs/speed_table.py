@@ -1,10 +1,11 @@
 """A stored table of interval speeds that follows late and corrected samples.
 
-Path pieces are stored beside the speeds. An update measures only the touched blocks again and joins
-the pieces of the touched rows, so its cost does not depend on how many samples a track has.
+Path pieces are stored beside the speeds, per block and per leg of 64 blocks, about three days. An
+update measures only the touched blocks again, joins their legs, and joins the legs of the touched
+rows, so its cost does not depend on how many samples a track has.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.speed import SLOW_CM_PER_SEC, slow_flag
 from wakeline.ingest.samples import append_reports
 from wakeline.operators.intervals import interval_index
-from wakeline.operators.paths import join_pieces, path_pieces
+from wakeline.operators.paths import coarser_pieces, join_pieces, path_pieces
 from wakeline.operators.register import named
-from wakeline.plans.blocks import rows_in_blocks, touched_blocks
+from wakeline.plans.blocks import rows_in_blocks, rows_of_robots, touched_blocks
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.store import Store
 from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
@@ -26,7 +27,10 @@ PATH_PIECES = Table(
     " first_time bigint, last_time bigint,"
     " first_x double, first_y double, last_x double, last_y double",
     key=("robot_id", "block"),
+    order=("robot_id", "block"),
 )
+PATH_LEGS = replace(PATH_PIECES, name="path_legs")
+LEG_BITS = 6
 CURRENT_SPEEDS = Table(
     "current_speeds",
     "interval_id bigint, robot_id bigint, robot_name string, samples bigint, avg_speed double,"
@@ -52,7 +56,8 @@ class SpeedTable:
         """Compute the whole table."""
         with self.store.transaction():
             pieces = self.store.replace(PATH_PIECES, path_pieces(samples, self.intervals))
-            self.store.replace(CURRENT_SPEEDS, self._speeds(pieces))
+            legs = self.store.replace(PATH_LEGS, coarser_pieces(pieces, LEG_BITS))
+            self.store.replace(CURRENT_SPEEDS, self._speeds(legs))
 
     def update(self, samples: DataFrame, changed: DataFrame) -> DataFrame:
         """Catch up with ``samples``, among which ``changed`` are new or have moved.
@@ -61,11 +66,16 @@ class SpeedTable:
         """
         counts = interval_index(self.intervals).join(changed).groupBy(SPEED_KEY).count()
         touched = checkpoint(counts.withColumnRenamed("count", "new_samples"))
-        nearby = rows_in_blocks(samples, touched_blocks(changed, "robot_id"))
-        with self.store.transaction():
-            self.store.upsert(PATH_PIECES, path_pieces(nearby, self.intervals))
-            pieces = self.store.read(PATH_PIECES).join(touched, SPEED_KEY, "left_semi")
-            return self.store.upsert(CURRENT_SPEEDS, self._speeds(pieces)).join(touched, SPEED_KEY)
+        blocks = checkpoint(touched_blocks(changed, "robot_id"))
+        store, measured = self.store, path_pieces(rows_in_blocks(samples, blocks), self.intervals)
+        with store.transaction():
+            store.upsert(PATH_PIECES, measured)
+            pieces = store.read(PATH_PIECES)
+            if store.has(PATH_LEGS):
+                pieces = rows_of_robots(pieces, _whole_legs(blocks))
+            store.upsert(PATH_LEGS, coarser_pieces(pieces, LEG_BITS))
+            legs = rows_of_robots(store.read(PATH_LEGS), touched.select(SPEED_KEY))
+            return store.upsert(CURRENT_SPEEDS, self._speeds(legs)).join(touched, SPEED_KEY)
 
     def _speeds(self, pieces: DataFrame) -> DataFrame:
         speeds = join_pieces(pieces).join(named(self.robots), "robot_id")
@@ -92,3 +102,11 @@ def add_late_reports(
     return after.join(before, SPEED_KEY, "left").select(
         *SPEED_KEY, "new_samples", "old_speed", F.col("avg_speed").alias("new_speed"), "is_slower"
     )
+
+
+def _whole_legs(blocks: DataFrame) -> DataFrame:
+    first = F.shiftleft(F.shiftright("block", LEG_BITS), LEG_BITS)
+    legs = blocks.withColumn("block", first).distinct()
+    return legs.withColumn(
+        "block", F.explode(F.sequence("block", F.col("block") + 2**LEG_BITS - 1))
+    )

@@ -16,6 +16,8 @@ from wakeline.operators.steps import with_step
 from wakeline.plans.ranges import RangeIndex
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
+END_PARTS = ("time", "x", "y")
+
 
 def path_pieces(
     samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = ("interval_id",)
@@ -38,16 +40,28 @@ def path_pieces(
     )
 
 
+def coarser_pieces(pieces: DataFrame, bits: int) -> DataFrame:
+    """Join each interval's pieces of every ``2**bits`` blocks into one piece."""
+    key = ["interval_id", "robot_id", "block"]
+    return (
+        _with_links(pieces.withColumn("block", F.shiftright("block", bits)), *key)
+        .groupBy(key)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("samples", "distance")],
+            *[F.min_by(f"first_{part}", "first_time").alias(f"first_{part}") for part in END_PARTS],
+            *[F.max_by(f"last_{part}", "last_time").alias(f"last_{part}") for part in END_PARTS],
+        )
+    )
+
+
 def join_pieces(pieces: DataFrame, keys: Sequence[str] = ("interval_id",)) -> DataFrame:
     """Per range and robot: ``samples``, path totals and ``avg_speed``, null for a single sample.
 
     Speed is path length over the ticks from the first sample to the last. It is neither a mean of
     step speeds nor related to the length of the range.
     """
-    in_order = Window.partitionBy(*keys, "robot_id").orderBy("block")
-    link = length(*[F.col(f"first_{a}") - F.lag(f"last_{a}").over(in_order) for a in "xy"])
     return (
-        pieces.withColumn("distance", F.col("distance") + F.coalesce(link, F.lit(0.0)))
+        _with_links(pieces, *keys, "robot_id")
         .groupBy(*keys, "robot_id")
         .agg(
             F.sum("samples").alias("samples"),
@@ -63,3 +77,10 @@ def range_speeds(
 ) -> DataFrame:
     """The joined pieces for each range and each robot that has samples in it."""
     return join_pieces(path_pieces(samples, ranges, keys), keys)
+
+
+def _with_links(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Add to each piece's distance the step from the piece before it."""
+    in_order = Window.partitionBy(*keys).orderBy("block", "first_time")
+    link = length(*[F.col(f"first_{a}") - F.lag(f"last_{a}").over(in_order) for a in "xy"])
+    return pieces.withColumn("distance", F.col("distance") + F.coalesce(link, F.lit(0.0)))

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.ticks import BLOCK_TICKS, block_of
 from wakeline.plans.joins import sized
+from wakeline.plans.ranges import in_spans, spans_of
+
+SKIPPED_BY = ("robot_id", "block")
 
 
 def block_window(*keys: str) -> WindowSpec:
@@ -66,11 +69,23 @@ def touched_blocks(rows: DataFrame, *keys: str, tick: str = "timestamp") -> Data
 def rows_in_blocks(rows: DataFrame, blocks: DataFrame, tick: str = "timestamp") -> DataFrame:
     """The rows that match a list of ``block`` numbers and whatever key columns the list has.
 
-    The span of the list becomes a literal filter, so Parquet skips the rest of the history.
+    A few spans of ticks and of robots become a literal filter. Parquet thus skips the rest of the
+    history, also between an old block and a new one.
     """
-    first, last, count = blocks.agg(F.min("block"), F.max("block"), F.count("*")).first()
-    if not count:
-        return rows.where(F.lit(False))
-    in_span = F.col(tick).between(first * BLOCK_TICKS, (last + 1) * BLOCK_TICKS - 1)
-    blocked = rows.where(in_span).withColumn("block", block_of(tick))
+    spans, count = spans_of(blocks, *[name for name in blocks.columns if name in SKIPPED_BY])
+    spans[tick] = [(a * BLOCK_TICKS, (b + 1) * BLOCK_TICKS - 1) for a, b in spans.pop("block")]
+    blocked = _narrowed(rows, spans).withColumn("block", block_of(tick))
     return blocked.join(sized(blocks, count), blocks.columns, "left_semi").select(*rows.columns)
+
+
+def rows_of_robots(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a list of keys. Parquet skips by their ``robot_id`` and any ``block``."""
+    spans, count = spans_of(keys, *[name for name in keys.columns if name in SKIPPED_BY])
+    matching = _narrowed(rows, spans).join(sized(keys, count), keys.columns, "left_semi")
+    return matching.select(*rows.columns)
+
+
+def _narrowed(rows: DataFrame, spans: dict[str, list[tuple[int, int]]]) -> DataFrame:
+    for name, wanted in spans.items():
+        rows = rows.where(in_spans(name, wanted))
+    return rows

@@ -21,6 +21,7 @@ LEVEL_COUNT = 8
 # However many ranges there are, so many rows sum them up and so many spans filter the scan.
 SUMMARY_ROWS = 1024
 MAX_FILTER_SPANS = 16
+BUCKETS_PER_E_FOLD = 64
 
 
 class RangeIndex:
@@ -58,9 +59,8 @@ class RangeIndex:
         Rows up to ``before`` ticks ahead of a range stay. Narrow the input of any costly step that
         precedes the join, since Spark cannot move the filter below a window by itself.
         """
-        tick = F.col("timestamp")
-        tests = [tick.between(max(first - before, MIN_TICK), last) for first, last in self._spans]
-        return rows.where(reduce(or_, tests, F.lit(False)))
+        spans = [(max(first - before, MIN_TICK), last) for first, last in self._spans]
+        return rows.where(in_spans("timestamp", spans))
 
     def join(self, rows: DataFrame) -> DataFrame:
         """One row per input row and range that contains its tick.
@@ -78,6 +78,30 @@ class RangeIndex:
         return joined.where("timestamp BETWEEN start_time AND end_time").drop("slot")
 
 
+def in_spans(column: str, spans: Iterable[tuple[int, int]]) -> Column:
+    """Whether a column lies in any of a few closed spans, in a form that Parquet can apply."""
+    return reduce(or_, [F.col(column).between(*span) for span in spans], F.lit(False))
+
+
+def spans_of(rows: DataFrame, *columns: str) -> tuple[dict[str, list[tuple[int, int]]], int]:
+    """A few spans that cover the values of each integer column, and the number of rows.
+
+    Values are summed up in buckets that widen with their distance from the greatest one. That
+    bounds the summary, yet keeps a few stragglers apart from a bulk of recent ticks.
+    """
+    *greatest, count = rows.agg(*map(F.max, columns), F.count("*")).first()
+    if not count:
+        return dict.fromkeys(columns, []), 0
+    values = rows.select(F.posexplode(F.array(*columns)).alias("place", "value")).dropna()
+    distance = F.lit(greatest).cast("array<double>")[F.col("place")] - F.col("value")
+    bucket = F.floor(F.log1p(distance) * BUCKETS_PER_E_FOLD)
+    summary = values.groupBy("place", bucket).agg(F.min("value"), F.max("value")).collect()
+    return {
+        name: covering_spans(row[2:] for row in summary if row.place == place)
+        for place, name in enumerate(columns)
+    }, count
+
+
 def covering_spans(spans: Iterable[list[int]]) -> list[tuple[int, int]]:
     """A few spans that cover all the given ones, leaving out only the widest gaps between them."""
     ordered = sorted(spans)

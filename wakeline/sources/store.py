@@ -8,6 +8,7 @@ Plain ``<table>.parquet`` datasets in the folder can be read as tables too.
 import copy
 import hashlib
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -24,6 +25,7 @@ PATCH_COLUMNS = "cleared boolean, patch_no int"
 # Folders are merged like the digits of a counter in this base. A stream that has made a million
 # commits thus reads fewer than a hundred folders, and has rewritten each row at most four times.
 MERGE_EVERY = 16
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class MissingTableError(LookupError):
@@ -40,6 +42,12 @@ class Layout:
     patches: Sequence[str] = ()
     appends: int = 0
     upserts: int = 0
+    order: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, table: Table, base: Sequence[str]) -> "Layout":
+        """A table that consists of these folders."""
+        return cls(table.schema, table.key, base, order=table.order)
 
     @property
     def folders(self) -> list[str]:
@@ -56,9 +64,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         self.folder = Folder(spark, path)
-        names = self.folder.names_in(MANIFESTS)
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = _newest_version(self.folder)
         manifest = {"tables": {}, "marks": {}}
         if self.version:
             manifest = json.loads(self.folder.read_text(_manifest_name(self.version)))
@@ -69,7 +75,10 @@ class Store:
     @property
     def tables(self) -> dict[str, Table]:
         """The tables that were written through a store, by name."""
-        return {name: Table(name, t.schema, tuple(t.key)) for name, t in self._layouts.items()}
+        return {
+            name: Table(name, layout.schema, tuple(layout.key), tuple(layout.order))
+            for name, layout in self._layouts.items()
+        }
 
     def in_session(self, spark: SparkSession) -> "Store":
         """The same state of the tables, for reading through another session."""
@@ -134,7 +143,7 @@ class Store:
         """Make these rows the whole table, and return them as stored."""
         with self.transaction():
             written = self._write(table, _conform(rows, table))
-            self._layouts[table.name] = Layout(table.schema, table.key, [written])
+            self._layouts[table.name] = Layout.of(table, [written])
             self._marks.pop(table.name, None)
         return self._scan([written], table.schema)
 
@@ -173,9 +182,9 @@ class Store:
         return _live_rows(self._newest_patches(table, [written]), table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder, sorted by key so that reads skip more."""
-        rows = self.read(table)
-        self.replace(table, rows.orderBy(*table.key) if table.key else rows)
+        """Rewrite a table as one folder, sorted by its order or key so that reads skip more."""
+        rows, order = self.read(table), table.order or table.key
+        self.replace(table, rows.orderBy(*order) if order else rows)
 
     def branch_from(self, source: "Store", *tables: Table) -> None:
         """Copy tables from another store by sharing their files. Later changes stay apart.
@@ -196,7 +205,7 @@ class Store:
         if table.name in self._layouts:
             return self._layouts[table.name]
         plain = f"{table.name}.parquet"
-        return Layout(table.schema, table.key, [plain] if self.folder.exists(plain) else [])
+        return Layout.of(table, [plain] if self.folder.exists(plain) else [])
 
     def _require(self, table: Table) -> Layout:
         layout = self._layout(table)
@@ -231,7 +240,10 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> str:
         target = NewFolder(self.folder, f"tables/{table.name}")
         self._written.append(target)
-        rows.write.parquet(target.uri)
+        if table.order:
+            rows.orderBy(*table.order).write.options(**SMALL_PAGES).parquet(target.uri)
+        else:
+            rows.write.parquet(target.uri)
         return target.name
 
     def _publish(self) -> None:
@@ -245,6 +257,18 @@ def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:010d}.json"
 
 
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them all."""
+
+    def is_absent(version: int) -> bool:
+        return not folder.exists(_manifest_name(version))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_absent)
+
+
 def _due_for_merging(writes: int) -> int:
     """How many of the newest folders to merge after this many writes; mostly none."""
     carries = 0

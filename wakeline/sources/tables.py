@@ -5,11 +5,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its flat schema, and the columns by which an upsert replaces rows."""
+    """A table's name, its flat schema, and the columns by which an upsert replaces rows.
+
+    A table with an ``order`` is stored sorted by it in small pages, so that a reader of a few
+    values of its first column skips all others.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -23,6 +28,7 @@ class Table:
 
 
 SAMPLE_KEY = ("robot_id", "timestamp")
+BY_TICK = ("timestamp",)
 SAMPLE_COLUMNS = (*SAMPLE_KEY, "x_coord", "y_coord")
 SAMPLE_SCHEMA = "robot_id bigint, timestamp bigint, x_coord double, y_coord double"
 

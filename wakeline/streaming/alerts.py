@@ -12,11 +12,13 @@ from wakeline.operators.extents import bounding_box
 from wakeline.operators.proximity import close_robots
 from wakeline.plans.blocks import rows_in_blocks, touched_blocks
 from wakeline.plans.scratch import checkpoint
-from wakeline.sources.tables import SAMPLE_COLUMNS, SAMPLE_SCHEMA, Table
+from wakeline.sources.tables import BY_TICK, SAMPLE_COLUMNS, SAMPLE_SCHEMA, Table
 from wakeline.streaming.sink import StoreSink
 
-REPORTED_POSITIONS = Table("reported_positions", SAMPLE_SCHEMA)
-PROXIMITY_ALERTS = Table("proximity_alerts", "timestamp bigint, robot_a bigint, robot_b bigint")
+REPORTED_POSITIONS = Table("reported_positions", SAMPLE_SCHEMA, order=BY_TICK)
+PROXIMITY_ALERTS = Table(
+    "proximity_alerts", "timestamp bigint, robot_a bigint, robot_b bigint", order=BY_TICK
+)
 
 WINDOW_KEY = ("robot_id", "window_start")
 STALL_WINDOWS = Table(
@@ -24,11 +26,13 @@ STALL_WINDOWS = Table(
     "robot_id bigint, window_start bigint, ticks bigint,"
     " x_min double, x_max double, y_min double, y_max double",
     WINDOW_KEY,
+    order=("window_start",),
 )
 STALL_ALERTS = Table(
     "stall_alerts",
     "robot_id bigint, window_start bigint, reported_secs bigint, x_range double, y_range double",
     WINDOW_KEY,
+    order=("window_start",),
 )
 
 # A stall window starts every so many ticks and lasts twice as long, so its ticks fit in one word.
@@ -54,7 +58,8 @@ def follow_proximity(
             alerts = alerts.join(raised, PROXIMITY_ALERTS.columns, "left_anti")
         store.append(PROXIMITY_ALERTS, alerts)
 
-    return sink.start("proximity", valid_reports(reports).select(*SAMPLE_COLUMNS), apply)
+    positions = valid_reports(reports).select(*SAMPLE_COLUMNS)
+    return sink.start("proximity", positions, apply, [float(threshold)])
 
 
 def follow_stalls(
@@ -81,7 +86,7 @@ def follow_stalls(
         raised = _same_windows(store.read(STALL_ALERTS), windows) if has_history else None
         store.upsert(STALL_ALERTS, stalled, clear=raised)
 
-    return sink.start("stalls", valid_reports(reports), apply)
+    return sink.start("stalls", valid_reports(reports), apply, [float(within_cm), min_secs])
 
 
 def _window_summaries(reports: DataFrame) -> DataFrame:

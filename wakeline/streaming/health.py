@@ -11,7 +11,11 @@ from wakeline.sources.tables import Table
 from wakeline.streaming.sink import StoreSink
 
 # Robot and delay are null for an invalid report.
-RECEIPTS = Table("receipts", "minute_start bigint, report_id bigint, robot_id bigint, delay bigint")
+RECEIPTS = Table(
+    "receipts",
+    "minute_start bigint, report_id bigint, robot_id bigint, delay bigint",
+    order=("minute_start",),
+)
 FEED_HEALTH = Table(
     "feed_health",
     "minute_start bigint, reports bigint, invalid_reports bigint, robot_count bigint,"
@@ -49,4 +53,4 @@ def follow_feed_health(
         )
         store.upsert(FEED_HEALTH, health)
 
-    return sink.start("feed_health", receipts, apply)
+    return sink.start("feed_health", receipts, apply, [late_after_secs])

@@ -1,6 +1,6 @@
 """Live tables of periods, which a late report can lengthen, join or split at any time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from wakeline.ingest.reports import valid_reports
 from wakeline.operators.pair import shared_ticks
 from wakeline.operators.regions import BOX, point_regions
 from wakeline.operators.register import robot_ids
-from wakeline.plans.blocks import rows_in_blocks, touched_blocks
+from wakeline.plans.blocks import rows_in_blocks, rows_of_robots, touched_blocks
 from wakeline.plans.runs import Runs, tick_spans
+from wakeline.plans.scratch import checkpoint
 from wakeline.sources.store import Store
-from wakeline.sources.tables import SAMPLE_KEY, Table
+from wakeline.sources.tables import BY_TICK, SAMPLE_KEY, Table
 from wakeline.streaming.samples import COUNTED_REPORTS, count_reports
 from wakeline.streaming.sink import StoreSink
 
@@ -26,7 +27,7 @@ BLOCK_KEY = ("robot_id", "block")
 
 @dataclass(frozen=True)
 class RunTable:
-    """A stored table of each robot's runs, together with the per-block pieces behind it."""
+    """A stored table of each robot's runs, together with the pieces at the edges of blocks."""
 
     name: str
     runs: Runs
@@ -42,10 +43,10 @@ class RunTable:
         Runs inside other blocks stay as they are. Only the edge pieces of the touched robots, at
         most two per block, are stitched again.
         """
-        robots = blocks.select("robot_id").distinct()
+        robots, fresh = blocks.select("robot_id").distinct(), checkpoint(self.runs.pieces(spans))
         with store.transaction():
-            fresh = store.upsert(self.pieces, self.runs.pieces(spans), clear=blocks)
-            edges = store.read(self.pieces).where("at_edge").join(robots, "robot_id", "left_semi")
+            store.upsert(self.edges, fresh.where("at_edge"), clear=blocks)
+            edges = rows_of_robots(store.read(self.edges).where("at_edge"), robots)
             stitched = self.runs.stitch(edges).withColumn("block", F.lit(STITCHED))
             store.upsert(
                 self.table,
@@ -60,9 +61,10 @@ class RunTable:
         return Table(self.name, f"{spans}, {self.measure_schema}", BLOCK_KEY)
 
     @property
-    def pieces(self) -> Table:
-        """The table of pieces."""
-        return Table(f"{self.name}_pieces", f"{self.table.schema}, at_edge boolean", BLOCK_KEY)
+    def edges(self) -> Table:
+        """The table of each block's first and last piece."""
+        schema = f"{self.table.schema}, at_edge boolean"
+        return Table(f"{self.name}_pieces", schema, key=BLOCK_KEY, order=BLOCK_KEY)
 
 
 SESSION_PAUSE_SECS = 10
@@ -71,12 +73,12 @@ RADIO_SESSIONS = RunTable(
     Runs(["robot_id"], {"reported_secs": F.sum}, max_step=SESSION_PAUSE_SECS),
     "reported_secs bigint",
 )
-REPORTED_TICKS = Table("reported_ticks", "robot_id bigint, timestamp bigint")
+REPORTED_TICKS = Table("reported_ticks", "robot_id bigint, timestamp bigint", order=BY_TICK)
 
 LIVE_REGIONS = RunTable(
     "live_regions", Runs(["robot_id"], BOX), ", ".join(f"{bound} double" for bound in BOX)
 )
-PAIR_REPORTS = Table("pair_reports", COUNTED_REPORTS.schema, COUNTED_REPORTS.key)
+PAIR_REPORTS = replace(COUNTED_REPORTS, name="pair_reports")
 
 
 def follow_radio_sessions(reports: DataFrame, sink: StoreSink) -> StreamingQuery:
@@ -114,4 +116,4 @@ def follow_close_regions(
         LIVE_REGIONS.update(store, of_first(blocks), of_first(point_regions(close)))
 
     of_pair = reports.where(F.col("robot_id").isin(first_id, second_id))
-    return sink.start("close_regions", of_pair, apply)
+    return sink.start("close_regions", of_pair, apply, [first_id, second_id, float(threshold)])

@@ -10,10 +10,12 @@ from wakeline.plans.blocks import rows_in_blocks, touched_blocks
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.recording import Lines, in_reading_order
 from wakeline.sources.store import Store
-from wakeline.sources.tables import POSITION_REPORTS, SAMPLE_KEY, SAMPLE_SCHEMA, Table
+from wakeline.sources.tables import BY_TICK, POSITION_REPORTS, SAMPLE_KEY, SAMPLE_SCHEMA, Table
 from wakeline.streaming.sink import StoreSink
 
-COUNTED_REPORTS = Table("counted_reports", f"report_id bigint, {SAMPLE_SCHEMA}", SAMPLE_KEY)
+COUNTED_REPORTS = Table(
+    "counted_reports", f"report_id bigint, {SAMPLE_SCHEMA}", SAMPLE_KEY, BY_TICK
+)
 INVALID_REPORTS = Table(
     "invalid_reports", f"{POSITION_REPORTS.schema}, reason string", key=("report_id",)
 )

@@ -1,6 +1,7 @@
 """Applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,10 @@ from wakeline.plans.scratch import temporary_spools
 from wakeline.sources.store import Store
 
 
+class RestartError(ValueError):
+    """A live job cannot continue the tables that it finds."""
+
+
 @dataclass(frozen=True)
 class StoreSink:
     """Where a live job writes, and how often. Jobs that run at the same time need a store each.
@@ -22,31 +27,50 @@ class StoreSink:
     every: str | None = None
 
     def start(
-        self, name: str, stream: DataFrame, apply: Callable[[DataFrame], object]
+        self,
+        name: str,
+        stream: DataFrame,
+        apply: Callable[[DataFrame], object],
+        settings: Sequence[object] = (),
     ) -> StreamingQuery:
         """Call ``apply`` on each micro-batch, inside a transaction that also records its number.
 
         After a stop Spark repeats the last batch. If that had been committed, it is only consumed,
-        which lets stateful operators complete it.
+        which lets stateful operators complete it. Batch numbers mean something only to the same
+        checkpoint, and stored rows only under the same ``settings``, so both are recorded too.
         """
-        progress = f"stream:{name}"
+        progress, origin, checkpoint = f"stream:{name}", f"origin:{name}", f"streams/{name}"
+        folder = self.store.folder
+
+        def current_origin() -> int | None:
+            if not folder.exists(f"{checkpoint}/metadata"):
+                return None
+            query_id = json.loads(folder.read_text(f"{checkpoint}/metadata"))["id"]
+            return self.store.fingerprint(settings=[query_id, *settings])
+
+        if self.store.mark(origin) not in (None, current_origin()):
+            raise RestartError(
+                f"The tables of '{name}' come from other settings or a lost checkpoint."
+                " Start it with a new output."
+            )
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             last_done = self.store.mark(progress, -1)
             if batch_id < last_done:
-                raise RuntimeError(f"The checkpoint of '{name}' is older than its tables.")
+                raise RestartError(f"The checkpoint of '{name}' is older than its tables.")
             if batch_id == last_done:
                 batch.write.format("noop").mode("append").save()
                 return
             with temporary_spools(), self.store.transaction():
                 apply(batch)
                 self.store.set_mark(progress, batch_id)
+                self.store.set_mark(origin, current_origin())
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit)
-            .option("checkpointLocation", self.store.folder.path(f"streams/{name}"))
+            .option("checkpointLocation", folder.path(checkpoint))
             .trigger(**trigger)
             .start()
         )

@@ -1,15 +1,16 @@
 """Interval speeds from the live feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.speed import SLOW_CM_PER_SEC
 from wakeline.jobs.speed_table import SpeedTable
-from wakeline.sources.tables import Table
 from wakeline.streaming.samples import COUNTED_REPORTS, count_reports
 from wakeline.streaming.sink import StoreSink
 
-SPEED_REPORTS = Table("speed_reports", COUNTED_REPORTS.schema, COUNTED_REPORTS.key)
+SPEED_REPORTS = replace(COUNTED_REPORTS, name="speed_reports")
 
 
 def follow_interval_speeds(
@@ -26,4 +27,4 @@ def follow_interval_speeds(
         changed = count_reports(sink.store, SPEED_REPORTS, batch)
         speeds.update(sink.store.read(SPEED_REPORTS), changed)
 
-    return sink.start("interval_speeds", reports, apply)
+    return sink.start("interval_speeds", reports, apply, [float(slow_below)])
