@@ -210,7 +210,9 @@ def test_a_circular_track_is_measured_in_many_short_arcs(spark, monkeypatch):
     shapes[2] = [(n % 2 * 3, n % 5) for n in range(2000)]
     samples = [(robot, n << 19, *at) for robot in shapes for n, at in enumerate(shapes[robot])]
     found = hulls.track_hulls(frame(spark, SAMPLES, samples), max_arc_points=300)
-    assert_same_rows(found, [(robot, *brute_force.hull_measures(shapes[robot])) for robot in shapes])
+    assert_same_rows(
+        found, [(robot, *brute_force.hull_measures(shapes[robot])) for robot in shapes]
+    )
 
 
 def test_boxes_of_all_sizes_meet_exactly_once(spark):

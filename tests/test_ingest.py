@@ -233,7 +233,9 @@ def test_a_line_is_refused_if_a_report_took_its_tick(spark, folder, store):
 
 
 def test_lines_that_were_cut_short_end_as_if_loaded_whole(spark, folder, store, tmp_path):
-    whole = {"t1.csv": "3,125\n4,4", "t2.csv": "3,-1\n", "t3.csv": "3,1,2\n", "t4.csv": "3,1\r\n5,5\n"}
+    whole = {
+        "t1.csv": "3,125\n4,4", "t2.csv": "3,-1\n", "t3.csv": "3,1,2\n", "t4.csv": "3,1\r\n5,5\n"
+    }
     whole |= {"t5.csv": "bad\n"}
     write_files(folder, {name: text[:3] for name, text in whole.items()})
     refresh(store, folder, [TRAJECTORIES])
@@ -283,7 +285,9 @@ def dump_outcomes(table, rows):
 @pytest.mark.parametrize("kind", ["recorded", "extreme"])
 def test_a_dump_is_restored_as_if_row_by_row(spark, recorded, store, tmp_path, kind):
     extreme = dict.fromkeys(DUMPS.values(), [])
-    extreme[DUMPS[TARGET_INTERVALS]] = [(1, 2**63 - 1, 2, 1, None), (2, None, 1, 2, ""), (3, 1, 1, 1, "")]
+    extreme[DUMPS[TARGET_INTERVALS]] = [
+        (1, 2**63 - 1, 2, 1, None), (2, None, 1, 2, ""), (3, 1, 1, 1, "")
+    ]
     dump = recorded if kind == "recorded" else write_tables(tmp_path / "dump", extreme)
     outcomes = loading.restore_dump(spark, dump, store.folder.uri)
 

@@ -152,7 +152,8 @@ def test_planted_changes_of_pace_are_found_despite_wild_readings(spark):
     assert [row.pace_ratio for row in proposed] == pytest.approx([None, 1 / 11, 31, None])
 
 
-def test_change_points_fall_between_differently_labelled_intervals(spark, recorded):
+def test_change_points_fall_between_differently_labelled_intervals(spark, test_data):
+    recorded = str(test_data / "sf0.1")
     kinds = {"halt", "creep", "cruise", "sprint"}
     known = sorted({row[1:] for row in table_rows(recorded, "target_intervals") if row[3] in kinds})
     borders = [
@@ -160,10 +161,12 @@ def test_change_points_fall_between_differently_labelled_intervals(spark, record
         for a, b in zip(known, known[1:])
         if a[2] != b[2] and a[0] < a[1] <= b[0] < min(a[1] + 20, 4000)
     ]
-    found = [row[0] for row in rows_of(learning.behaviour_change_points(spark, recorded))]
+    changes = learning.behaviour_change_points(spark, recorded).dropna(subset="agreement").collect()
+    found = [row.start_time for row in changes]
     hits = [any(low - 3 <= tick <= high + 3 for tick in found) for low, high in borders]
     assert len(hits) > 10 and np.mean(hits) > 0.8
     assert sum(tick < 4000 for tick in found) < 4 * len(hits)
+    assert min(row.peak_robots for row in changes) >= 3
 
 
 def test_a_planted_manoeuvre_is_found_in_any_place_and_direction(spark):
@@ -178,8 +181,42 @@ def test_a_planted_manoeuvre_is_found_in_any_place_and_direction(spark):
     samples += drive(9, [np.exp(0.3j * n) for n in range(60)])
     patterns = manoeuvres.recurring_manoeuvres(frame(spark, SAMPLES, samples)).collect()
 
-    assert {row.robot_count for row in patterns} == {4}
-    turns = "hard left, hard right, hard right, hard left"
-    (whole,) = [row for row in patterns if row.turns == turns]
+    (whole,) = patterns
+    assert whole.turns == "hard left, hard right, hard right, hard left"
+    assert whole.robot_count == 4 and whole.is_significant
     assert (whole.pace, whole.occurrences, whole.avg_speed) == ("steady", 4, pytest.approx(1))
     assert (whole.example_robot_id, whole.example_start_time) == (3, BLOCK_TICKS - 30 + 18)
+
+
+def test_a_manoeuvre_ranks_first_among_random_walks_of_which_none_is_significant(spark):
+    chance, dodge = np.random.default_rng(11), [1] * 21 + [1j] * 3 + [1] * 3 + [-1j] * 3 + [1] * 21
+    walks = [np.exp(1j * np.cumsum(chance.normal(0, 0.35, 600))) for _ in range(60)]
+    samples = [
+        row for robot, steps in enumerate(walks + [dodge] * 20) for row in drive(robot, steps)
+    ]
+    first, *others = manoeuvres.recurring_manoeuvres(frame(spark, SAMPLES, samples)).collect()
+    assert first.turns == "hard left, hard right, hard right, hard left" and first.is_significant
+    assert len(others) > 20 and not any(row.is_significant for row in others)
+
+
+def test_only_changes_of_the_fleet_are_found_over_all_ticks(spark):
+    chance = np.random.default_rng(12)
+
+    def paces(changes, length):
+        return np.array([0.4, 1.2])[np.searchsorted(changes, np.arange(1, length), "right") % 2]
+
+    def noisy(speeds):
+        return speeds * chance.normal(1, 0.02, len(speeds))
+
+    planted, samples = np.arange(100, 3000, 100) + chance.integers(-30, 30, 29), []
+    for robot in range(20):
+        own = np.sort(chance.choice(3000, 40, replace=False))
+        samples += drive(robot, noisy(paces(planted if robot < 12 else own, 3000)))
+    for robot, start in [(20, 5000), (21, 9000), (22, 9000)]:
+        samples += drive(robot, noisy(paces(np.arange(50, 2000, 50), 2000)), start)
+    proposed = change_points.propose_intervals(frame(spark, SAMPLES, samples)).collect()
+
+    found = {row.start_time for row in proposed if row.agreement is not None}
+    hits = len(found & set(planted.tolist()))
+    assert hits >= 0.95 * len(found) and hits >= 0.95 * len(planted)
+    assert max(found) < 3000

@@ -25,7 +25,9 @@ DUMPS = {
     TRAJECTORIES: Table("dump_trajectories", f"row_id bigint, {TRAJECTORIES.schema}"),
     TARGET_INTERVALS: Table("dump_intervals", f"row_id bigint, {TARGET_INTERVALS.schema}"),
 }
-REJECTED_ROWS = Table("rejected_rows", "table_name string, row_id bigint, reason string, content string")
+REJECTED_ROWS = Table(
+    "rejected_rows", "table_name string, row_id bigint, reason string, content string"
+)
 STORED = "stored"
 # Where the ids run to the end of their type, new ones come from an unused stretch of 2**40.
 STRETCH_BITS = 40
@@ -37,7 +39,9 @@ def restore_dump(store: Store, dump: Store) -> DataFrame:
 
     Stored rows keep their values, but for a null id, which becomes an unused one.
     """
-    judges = {ROBOTS: _judge_robots, TRAJECTORIES: _judge_samples, TARGET_INTERVALS: _judge_intervals}
+    judges = {
+        ROBOTS: _judge_robots, TRAJECTORIES: _judge_samples, TARGET_INTERVALS: _judge_intervals
+    }
 
     def restore(table: Table) -> DataFrame:
         rows = dump.read(DUMPS[table])
@@ -52,7 +56,9 @@ def restore_dump(store: Store, dump: Store) -> DataFrame:
         store.replace(REJECTED_ROWS, outcomes.where(F.isnotnull("reason")))
         if store.has(TRACK_PROGRESS):
             store.replace(TRACK_PROGRESS, store.read(TRACK_PROGRESS).limit(0))
-    return outcomes.select("table_name", "row_id", F.coalesce("reason", F.lit(STORED)).alias("outcome"))
+    return outcomes.select(
+        "table_name", "row_id", F.coalesce("reason", F.lit(STORED)).alias("outcome")
+    )
 
 
 def _judge_robots(rows: DataFrame) -> DataFrame:
@@ -73,7 +79,9 @@ def _judge_intervals(rows: DataFrame) -> DataFrame:
     return _judge(rows, fault, lambda valid: valid.groupBy("given_id").agg(first))
 
 
-def _judge(rows: DataFrame, fault: Column, winners_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _judge(
+    rows: DataFrame, fault: Column, winners_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     winners = winners_of(rows.where(fault.isNull())).select("row_id", F.lit(True).alias("won"))
     reason = F.coalesce(fault, F.when(F.isnull("won"), "duplicate"))
     return rows.join(winners, "row_id", "left").withColumn("reason", reason)

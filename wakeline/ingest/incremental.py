@@ -43,7 +43,8 @@ def load_new_files(store: Store, input_folder: Location, waves: int = 16) -> int
     work. A wave opens only its own unfinished files.
     """
     files = Files(store.spark, input_folder, TRACK_LINES)
-    pending = _track_files(files).join(store.read_or_empty(TRACK_PROGRESS), "file_name", "left_anti")
+    finished = store.read_or_empty(TRACK_PROGRESS)
+    pending = _track_files(files).join(finished, "file_name", "left_anti")
     pending = checkpoint(pending.withColumn("wave", F.expr(BUCKET_OF_FILE) % waves))
 
     commits = 0
@@ -134,7 +135,9 @@ def _continued(progress: DataFrame, earlier: DataFrame) -> DataFrame:
         (F.col("accepted") - was_accepted).alias("accepted_before"),
         (F.col("rejected") - was_refused).alias("rejected_before"),
     )
-    totals = {name: F.col(name) + F.zeroifnull(f"{name}_before") for name in ("accepted", "rejected")}
+    totals = {
+        name: F.col(name) + F.zeroifnull(f"{name}_before") for name in ("accepted", "rejected")
+    }
     return progress.join(before, "file_name", "left").withColumns(totals)
 
 

@@ -46,7 +46,8 @@ def line_ranges(chunks: DataFrame) -> DataFrame:
 
 def numbered_lines(lines: Lines) -> DataFrame:
     """The lines of the readable files, each with its ``line_no``."""
-    return number_in_file(lines.rows, "line_no", line_ranges(lines.chunks.select(*CHUNK_KEY, "count")))
+    chunks = line_ranges(lines.chunks.select(*CHUNK_KEY, "count"))
+    return number_in_file(lines.rows, "line_no", chunks)
 
 
 def number_in_file(lines: DataFrame, name: str, chunks: DataFrame | None = None) -> DataFrame:

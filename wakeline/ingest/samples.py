@@ -39,9 +39,11 @@ def append_samples(store: Store, candidates: DataFrame, order: Sequence[str]) ->
     key, last_id = list(SAMPLE_KEY), last_trajectory_id(store)
     taken = candidates.select(key).limit(0)
     if store.has(TRAJECTORIES):
-        taken = checkpoint(candidates.select(key).join(_stored_near(store, candidates), key, "semi"))
+        stored = _stored_near(store, candidates)
+        taken = checkpoint(candidates.select(key).join(stored, key, "left_semi"))
         taken = sized(taken, taken.count())
-    fresh = candidates.select(*dict.fromkeys([*order, *SAMPLE_COLUMNS])).join(taken, key, "left_anti")
+    needed = dict.fromkeys([*order, *SAMPLE_COLUMNS])
+    fresh = candidates.select(*needed).join(taken, key, "left_anti")
     numbered = _continuing(with_row_number(fresh, order, "trajectory_id"), last_id)
     with store.transaction():
         stored = store.append(TRAJECTORIES, numbered)

@@ -42,7 +42,9 @@ def file_errors(failed: DataFrame, unreadable: DataFrame) -> DataFrame:
     kinds = unreadable.select("file_name", F.lit("unreadable").alias("error_kind"))
     messages = F.create_map(*[F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry])
     errors = failed.select("file_name").join(kinds, "file_name", "left").fillna("missing")
-    return errors.withColumns({"robot_id": robot_of_file(), "message": messages[F.col("error_kind")]})
+    return errors.withColumns(
+        {"robot_id": robot_of_file(), "message": messages[F.col("error_kind")]}
+    )
 
 
 def track_chunks(lines: Lines) -> DataFrame:
@@ -86,7 +88,9 @@ def file_progress(checked: DataFrame, chunks: DataFrame) -> DataFrame:
         F.max("lines_through").alias("line_count"),
         F.max("lines_done").alias("lines_done"),
     )
-    open_lines = checked.where("is_open").selectExpr("file_name", "raw AS open_line", "reason AS open_reason")
+    open_lines = checked.where("is_open").selectExpr(
+        "file_name", "raw AS open_line", "reason AS open_reason"
+    )
     changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being loaded.")))
     verified = F.when(F.expr("lines_done + accepted + rejected = line_count"), F.col("line_count"))
     progress = expected.join(found, "file_name", "left").join(open_lines, "file_name", "left")

@@ -81,7 +81,8 @@ def run_script(store: Store, script: Sequence[Statement], output: Location) -> D
     def outcome(number: int, statement: Statement) -> tuple:
         path = results.path(f"statement_{number}")
         try:
-            rows = _storable(run_sql(store, statement.text, [*map(typed_value, statement.parameters)]))
+            values = [typed_value(parameter) for parameter in statement.parameters]
+            rows = _storable(run_sql(store, statement.text, values))
             rows.write.parquet(path)
         except (StatementError, PySparkException, Py4JJavaError) as error:
             return number, "error", None, str(getattr(error, "java_exception", error)).strip()
@@ -120,4 +121,6 @@ def _storable(rows: DataFrame) -> DataFrame:
             name += "_"
         names.append(name)
     rows = rows.toDF(*names)
-    return rows.withColumns({n: F.lit(None).cast("string") for n, kind in rows.dtypes if kind == "void"})
+    return rows.withColumns(
+        {n: F.lit(None).cast("string") for n, kind in rows.dtypes if kind == "void"}
+    )

@@ -2,8 +2,8 @@
 
 Each robot votes at ticks where its own speed jumps, and the fleet changes where enough of them vote
 the same way: a good share of those running, several in number, and more than jumps that fall
-together by chance would explain. The fleet's mean speed would be a poor guide, because it also moves
-whenever one robot joins, leaves or brakes.
+together by chance would explain. The fleet's mean speed would be a poor guide, because it also
+moves whenever one robot joins, leaves or brakes.
 """
 
 import math
@@ -45,7 +45,8 @@ def propose_intervals(
     """
     votes = checkpoint(_tick_votes(samples, top_speed))
     jump_rate = votes.agg(F.sum("jumps") / F.sum("steps")).first()[0] or 0.0
-    unlikely = surprise(F.col("votes"), F.col("steps") * jump_rate / 2) >= -math.log(FALSE_ALARM_RATE)
+    by_chance = F.col("steps") * jump_rate / 2
+    unlikely = surprise(F.col("votes"), by_chance) >= -math.log(FALSE_ALARM_RATE)
     supported = (F.col("agreement") > min_agreement) & (F.col("votes") >= min_robots) & unlikely
     ticks = _with_change_points(votes, supported, min_secs, max_pause_secs)
 

@@ -37,7 +37,9 @@ PACE_CHANGE = 1.5
 STANDING_CM_PER_SEC = 0.05
 
 BLOCK = ["robot_id", "block"]
-WINDOW_SCHEMA = "robot_id long, block long, timestamp long, word long, speed double, is_peak boolean"
+WINDOW_SCHEMA = (
+    "robot_id long, block long, timestamp long, word long, speed double, is_peak boolean"
+)
 # Chance alone lifts any of all possible words above this score in one recording of a hundred.
 SIGNIFICANT_SCORE = math.log(100 * len(PACES) * len(TURNS) ** (LEG_COUNT - 1))
 
@@ -51,8 +53,8 @@ def recurring_manoeuvres(
     """The patterns driven by at least ``min_robots`` robots, the most surprising first.
 
     ``expected`` is how often a pattern would occur if the fleet's turns followed each other at
-    random, and ``score`` tells how unlikely that makes its ``occurrences``. Plain standing and plain
-    driving straight on are no manoeuvres, and windows with a gap or a wild reading have no pattern.
+    random, and ``score`` tells how unlikely that makes its ``occurrences``. Standing and driving
+    straight on are no manoeuvres, and windows with a gap or a wild reading have no pattern.
     """
     secs = LEG_COUNT * leg_secs
     padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=2 * secs, after=secs)
@@ -91,7 +93,7 @@ def recurring_manoeuvres(
 
 
 def _dictionary(windows: dict[int, int]) -> pa.Table:
-    """The pattern that each word stands for, and how many windows chance would give that pattern."""
+    """The pattern that each word stands for, and how many windows chance would give it."""
     places = len(TURNS) ** np.arange(LEG_COUNT)
     seen = [Counter() for _ in places]
     for word, count in windows.items():
@@ -146,7 +148,7 @@ def _pace(speeds: np.ndarray) -> np.ndarray:
 
 
 def _turns(velocities: np.ndarray, standing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The turn between each two legs, and its size in degrees; stopping or starting is a hard one."""
+    """The turn between each two legs, and its degrees; stopping or starting is a hard turn."""
     angle = np.angle(velocities[1:] * velocities[:-1].conj(), deg=True)
     cases = {
         "wait": standing[:-1] & standing[1:],

@@ -56,8 +56,8 @@ def collision_courses(
 ) -> DataFrame:
     """Each tick at which two robots that are not close would soon be, if both repeated their step.
 
-    ``secs_to_contact`` says how soon. ``contact_time`` is the first tick within the horizon at which
-    they really were close, or null.
+    ``secs_to_contact`` says how soon. ``contact_time`` is the first tick within the horizon at
+    which they really were close, or null.
     """
 
     def ahead(step: Column, axis: str, secs: int) -> Column:
@@ -77,19 +77,20 @@ def collision_courses(
     warning = ["timestamp", "robot_a", "robot_b", "secs_to_contact"]
     warnings = pairs.select(a.timestamp, a.robot_id, b.robot_id, soonest).toDF(*warning)
     later = [F.try_add("timestamp", F.lit(secs + 1)) for secs in range(horizon_secs)]
-    positions = samples.select(*SAMPLE_COLUMNS)
+    of_a = samples.select(*SAMPLE_COLUMNS).toDF("robot_a", "later", "x_coord", "y_coord")
+    of_b = samples.select(*SAMPLE_COLUMNS).toDF("robot_b", "later", "other_x", "other_y")
     return (
         warnings.where(F.col("secs_to_contact") > 0)
         .withColumn("later", F.explode(F.array(*later)))
-        .join(positions.toDF("robot_a", "later", "x_coord", "y_coord"), ["robot_a", "later"], "left")
-        .join(positions.toDF("robot_b", "later", "other_x", "other_y"), ["robot_b", "later"], "left")
+        .join(of_a, ["robot_a", "later"], "left")
+        .join(of_b, ["robot_b", "later"], "left")
         .groupBy(warning)
         .agg(F.min(F.when(is_close(threshold), F.col("later"))).alias("contact_time"))
     )
 
 
 def alignment_by_distance(samples: DataFrame, rings: int = 20) -> DataFrame:
-    """For moving robots so many whole centimetres apart: how alike they head, and how they close in.
+    """For moving robots so many centimetres apart: how alike they head, and how they close in.
 
     ``alignment`` is the mean cosine between their steps, and ``approach_speed`` the mean fall in
     their distance over the tick. Both are null for a ring without couples.
@@ -129,7 +130,9 @@ def _move(step: Column, axis: str) -> Column:
     return step[f"{axis}_coord"] - step[f"prev_{axis}"]
 
 
-def _boxed(steps: DataFrame, corners: dict[str, tuple[Column, ...]], margin: float = 0) -> DataFrame:
+def _boxed(
+    steps: DataFrame, corners: dict[str, tuple[Column, ...]], margin: float = 0
+) -> DataFrame:
     """Add the box from each step's tick on around two corners, widened on its upper sides."""
     bounds = {"t_min": F.col("timestamp")}
     for axis, ends in corners.items():

@@ -67,12 +67,13 @@ def _in_short_arcs(points: DataFrame, max_points: int) -> DataFrame:
 
 def _beyond(a: Column, b: Column) -> Column:
     """How far a position lies outside the chord from a to b, times the chord's length."""
-    (dx, dy), (x, y) = ([to[axis] - a[axis] for axis in POSITION] for to in (b, F.struct(*POSITION)))
+    dx, dy = (b[axis] - a[axis] for axis in POSITION)
+    x, y = (F.col(axis) - a[axis] for axis in POSITION)
     return F.col("side") * (dx * y - dy * x)
 
 
 def _add_up(arcs: DataFrame) -> DataFrame:
-    """Triangles fan out from each robot's first corner to its chords, which keeps products small."""
+    """Triangles fan out from a robot's first corner to its chords, which keeps products small."""
     origin = F.min(F.struct("from_x", "from_y")).over(Window.partitionBy("robot_id"))
     (ax, ay), (bx, by) = (
         [F.col(f"{end}_{axis}") - F.col(f"origin.from_{axis}") for axis in "xy"]

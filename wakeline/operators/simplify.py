@@ -158,9 +158,11 @@ def _guess_chains(tolerance: float, suspects: pd.DataFrame) -> pd.DataFrame:
             if errors[worst] <= tolerance:
                 break
             pivot = [tick[worst], x[worst], y[worst]]
-            halves = sorted([(start, pivot), (pivot, end)], key=lambda half: half[1][0] - half[0][0])
-            links.append((robot, chain, level + 1, None, *halves[0][0], *halves[0][1]))
-            start, end = halves[1]
+            if pivot[0] - start[0] < end[0] - pivot[0]:
+                shorter, start = start + pivot, pivot
+            else:
+                shorter, end = pivot + end, pivot
+            links.append((robot, chain, level + 1, None, *shorter))
         else:
             links.append((robot, chain, SPLITS_PER_PASS, None, *start, *end))
     return pd.DataFrame(links, columns=["robot_id", "chain", "level", "error", *ENDS])

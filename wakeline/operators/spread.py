@@ -49,10 +49,15 @@ def message_spread(
     arrivals = _earliest_arrivals(links, origin.withColumn("informed_at", F.lit(MIN_TICK)))
 
     passing = lookup(links, arrivals, ["sender"], "receiver", table_rows=arrivals.count())
-    first = F.min(F.struct(F.greatest("start_time", F.col("informed_at") + 1).alias("at"), "sender"))
-    deliveries = passing.where(F.col("informed_at") < F.col("end_time")).groupBy("receiver")
-    deliveries = deliveries.agg(first["at"], first["sender"]).toDF("robot_id", "informed_at", "informed_by")
-    return checkpoint(_with_hops(deliveries.join(origin.toDF("robot_id"), "robot_id", "left_anti")))
+    tick = F.greatest("start_time", F.col("informed_at") + 1)
+    first = F.min(F.struct(tick.alias("tick"), "sender"))
+    deliveries = (
+        passing.where(tick <= F.col("end_time"))
+        .groupBy(F.col("receiver").alias("robot_id"))
+        .agg(first["tick"].alias("informed_at"), first["sender"].alias("informed_by"))
+        .join(origin.toDF("robot_id"), "robot_id", "left_anti")
+    )
+    return checkpoint(_with_hops(deliveries))
 
 
 def _earliest_arrivals(links: DataFrame, origin: DataFrame) -> DataFrame:
@@ -89,18 +94,23 @@ def _pass_on(links: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
     arrival = given.copy()
     while len(frontier):
         counts = degree[frontier]
-        link = np.arange(counts.sum()) + np.repeat(first[frontier] - counts.cumsum() + counts, counts)
+        shifts = first[frontier] - (counts.cumsum() - counts)
+        link = np.arange(counts.sum()) + np.repeat(shifts, counts)
         tick = np.maximum(start[link], np.repeat(arrival[frontier], counts) + 1)
         sooner = (tick <= end[link]) & (tick < arrival[receiver[link]])
         np.minimum.at(arrival, receiver[link[sooner]], tick[sooner])
         frontier = np.unique(receiver[link[sooner]])
-    found = pd.DataFrame({"sender": robots, "informed_at": arrival, "found_in": links["era"].iloc[0]})
+    found = pd.DataFrame(
+        {"sender": robots, "informed_at": arrival, "found_in": links["era"].iloc[0]}
+    )
     return found[arrival < given]
 
 
 def _with_hops(deliveries: DataFrame) -> DataFrame:
     """Count the links back to the source, doubling the stride in every pass."""
-    rows = spool(deliveries.withColumns({"hops": F.lit(1).cast("long"), "above": F.col("informed_by")}))
+    rows = spool(
+        deliveries.withColumns({"hops": F.lit(1).cast("long"), "above": F.col("informed_by")})
+    )
     count = rows.count()
     while not rows.where(F.isnotnull("above")).isEmpty():
         strides = rows.selectExpr("robot_id AS above", "hops AS further_hops", "above AS further")

@@ -1,8 +1,8 @@
 """Finding the overlapping boxes of different robots, whatever the boxes' sizes.
 
 Each box belongs to the finest grid whose cells are at least as wide, so it covers at most four of
-them. Two boxes meet on the coarser of their grids, and only in the cell that holds the lowest corner
-of their overlap. The huge box around a wild reading thus costs no more copies than any other.
+them. Two boxes meet on the coarser of their grids, and only in the cell that holds the lowest
+corner of their overlap. The huge box around a wild reading thus costs no more copies than another.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,9 @@ def overlapping_boxes(
     at_home = guests = in_cells(graded, F.col("own_level"))
     coarse = checkpoint(at_home.where(F.col("level") > 0).select(CELL).distinct())
     if levels := dict(coarse.groupBy("level").count().collect()):
-        above = F.filter(F.lit(list(levels)).cast("array<long>"), lambda at: at > F.col("own_level"))
+        above = F.filter(
+            F.lit(list(levels)).cast("array<long>"), lambda at: at > F.col("own_level")
+        )
         visits = in_cells(graded, F.explode(above))
         guests = at_home.unionByName(visits.join(sized(coarse, sum(levels.values())), CELL, "semi"))
 

@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def temporary_path(spark: SparkSession, label: str) -> str:
-    """A new folder that lasts until ``temporary_spools`` is left, or else until the program ends."""
+    """A new folder that lasts until ``temporary_spools`` is left, or else the program ends."""
     folder = _new_folder(spark, label)
     if (made := _temporary.get(None)) is None:
         folder.discard_on_exit()

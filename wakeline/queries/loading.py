@@ -84,7 +84,8 @@ def load_tracks_into_store(
     load_new_lines(store, data_dir)
 
     # A line is valid if it was read and not refused for what it says.
-    read = store.read_or_empty(TRACK_PROGRESS).select(robot_of_file().alias("robot_id"), "line_count")
+    progress = store.read_or_empty(TRACK_PROGRESS)
+    read = progress.select(robot_of_file().alias("robot_id"), "line_count")
     faulty = store.read_or_empty(REJECTED_LINES).where(F.col("reason") != DUPLICATE)
     faulty = faulty.select(robot_of_file(), "line_no").toDF(*SAMPLE_KEY)
     outcome = F.when(F.col("trajectory_id") > last_id, "added").otherwise(DUPLICATE)
