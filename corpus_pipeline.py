@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written as Parquet and read again."""
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
