@@ -54,8 +54,8 @@ def test_odd_pages_round_trip_and_each_payload_is_stored_once(any_scale, tmp_pat
 
 def test_foreign_files_are_rebuilt_exactly(any_scale, tmp_path):
     def record(number, kind, block):
-        head = f"WARC/1.0\r\nx-odd:  {number}\r\ncontent-type: {kind}\r\ncontent-length: {len(block)}"
-        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+        head = f"WARC/1.0\r\nx-odd:  {number}\r\ncontent-type: {kind}\r\n"
+        return f"{head}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
     response = b"HTTP/1.0 200 OK\r\nServer: \xff\r\n\r\n" + bytes(range(256))
     records = [record(n, "application/http", response) for n in range(20)]

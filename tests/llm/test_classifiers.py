@@ -107,7 +107,9 @@ def test_terms_that_are_toxic_only_together_are_learned(spark):
         for n in range(800)
     ]
     labels = [(n, int(n % 2 == n // 2 % 2)) for n in range(800)]
-    scores = dict(rows_of(score_toxicity(documents(spark, rows), frame(spark, LABELS, labels[:600]))))
+    scores = dict(
+        rows_of(score_toxicity(documents(spark, rows), frame(spark, LABELS, labels[:600])))
+    )
     assert np.mean([round(scores[n]) == label for n, label in labels[600:]]) > 0.95
 
 
@@ -122,7 +124,9 @@ def test_a_small_sample_finds_insults_at_the_end_of_a_very_long_text(spark, monk
     labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(2000)])
     with monkeypatch.context() as patch:
         patch.setattr(FactorizationMachine, "fit", recording_fit)
-        model = toxicity.fit_toxicity(documents(spark, rows), labels, max_examples=400, max_terms=12_000)
+        model = toxicity.fit_toxicity(
+            documents(spark, rows), labels, max_examples=400, max_terms=12_000
+        )
     assert 300 < sizes[0][0] <= 400 and sizes[0][1] <= 12_000
 
     long_text = prose("long", 120_000)

@@ -11,12 +11,16 @@ SIZE = 20
 
 
 def vectors(spark, rows, kind="double"):
-    return with_clashing_columns(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+    )
 
 
 def test_clouds_chains_and_copies_link_as_by_all_pairs(any_scale):
     random = np.random.default_rng(4)
-    clouds = np.repeat(random.normal(size=(12, SIZE)), 20, axis=0) + random.normal(0, 0.23, (240, SIZE))
+    clouds = np.repeat(
+        random.normal(size=(12, SIZE)), 20, axis=0
+    ) + random.normal(0, 0.23, (240, SIZE))
     crowd = random.normal(size=SIZE) + random.normal(0, 0.05, (200, SIZE))
     angles = np.arange(0, 4, 0.3)
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), SIZE - 2))])
@@ -26,7 +30,9 @@ def test_clouds_chains_and_copies_link_as_by_all_pairs(any_scale):
     units = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     least = least_reachable(ids, np.argwhere(linked).tolist())
-    expected = [(n, int(row.sum()) - 1, first, n == first) for n, row, first in zip(ids, linked, least)]
+    expected = [
+        (n, int(row.sum()) - 1, first, n == first) for n, row, first in zip(ids, linked, least)
+    ]
     given = vectors(any_scale, list(zip(ids, points.tolist())), "float")
     assert_same_rows(embedding_groups(given), expected)
 
@@ -34,13 +40,19 @@ def test_clouds_chains_and_copies_link_as_by_all_pairs(any_scale):
 def test_odd_vectors_and_odd_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [1.0, 0.0])]
-    rows += [(21, [1e300, -0.0]), (22, [1e-300, 0.0]), (23, [1.0, 0.0, 0.0]), (24, [3.0]), (25, [5.0])]
+    rows += [
+        (21, [1e300, -0.0]), (22, [1e-300, 0.0]), (23, [1.0, 0.0, 0.0]), (24, [3.0]), (25, [5.0])
+    ]
     expected = [(n, 0, n, True) for n in [*range(len(unusable)), None, 23]]
-    expected += [(n, 3, 20, n == 20) for n in (20, 20, 21, 22)] + [(24, 1, 24, True), (25, 1, 24, False)]
+    expected += [(n, 3, 20, n == 20) for n in (20, 20, 21, 22)] + [
+        (24, 1, 24, True), (25, 1, 24, False)
+    ]
     assert_same_rows(embedding_groups(vectors(spark, rows)), expected)
 
 
-@pytest.mark.parametrize(("rows", "links"), [([], []), ([(1, [3.0, 4.0]), (2, [1.0, 0.0])], [1, 1])])
+@pytest.mark.parametrize(
+    ("rows", "links"), [([], []), ([(1, [3.0, 4.0]), (2, [1.0, 0.0])], [1, 1])]
+)
 def test_an_empty_table_and_a_tie_with_the_threshold(spark, rows, links):
     groups = embedding_groups(vectors(spark, rows), min_cosine=0.6)
     assert [row[1] for row in rows_of(groups)] == links

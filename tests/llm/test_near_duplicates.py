@@ -27,7 +27,9 @@ def all_pairs_groups(rows, size):
         if 100 * (shared := len(sets[a] & sets[b])) >= 80 * (len(sets[a]) + len(sets[b]) - shared)
     ]
     least = least_reachable([row[0] for row in rows], pairs)
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, least)]
+    return [
+        (row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, least)
+    ]
 
 
 def test_clouds_chains_ties_and_odd_rows_group_as_by_all_pairs(any_scale):

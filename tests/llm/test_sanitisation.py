@@ -19,7 +19,9 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WORD = r"[^\W\d_]+"
-FRAGMENTS = ["a@b.c", "_d", "@", ".", "-", " ", "+1", "0.0", "255", "256", "4242" * 4, "\n", "é", "🤖"]
+FRAGMENTS = [
+    "a@b.c", "_d", "@", ".", "-", " ", "+1", "0.0", "255", "256", "4242" * 4, "\n", "é", "🤖"
+]
 
 
 def identifiers(text):
@@ -71,7 +73,9 @@ def test_counts_digests_and_spans_equal_a_plain_search(spark, recorded):
         base = [f"{kind}:{start}:{end}" for kind, start, end, _ in identifiers(text)]
         counts = [sum(span.startswith(kind) for span in base) for kind in PLAIN_PATTERNS]
         spans = ",".join(base + [f"term:{start}:{end}" for start, end in terms])
-        expected.append((doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest(), spans))
+        expected.append(
+            (doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest(), spans)
+        )
     assert any("term" in row[-1] for row in expected)
     assert_same_rows(queries.personal_data(spark, folder), expected)
 
@@ -79,7 +83,9 @@ def test_counts_digests_and_spans_equal_a_plain_search(spark, recorded):
 def test_adjoining_overlapping_and_endless_matches_are_those_of_the_plain_patterns(spark):
     chance = random.Random(5)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 25))) for _ in range(1500)]
-    texts += ["1 " * 100_000, "a@b" + ".c" * 50_000, "é x@y.z 1.2.3.4" * 5000, "001.2.3.0255 1.2.3.4.5"]
+    texts += [
+        "1 " * 100_000, "a@b" + ".c" * 50_000, "é x@y.z 1.2.3.4" * 5000, "001.2.3.0255 1.2.3.4.5"
+    ]
     rows = [(n, text, "a") for n, text in enumerate(texts)] + odd_rows()
     found = [
         (doc_id, sorted((s["kind"], s["start"], s["end"]) for s in spans if s["kind"] != "term"))

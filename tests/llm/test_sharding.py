@@ -44,7 +44,9 @@ def test_a_hot_key_is_subdivided_while_small_ones_stay_whole(many_partitions, mo
 
     monkeypatch.setattr(sharding, "_balanced_ranges", recording_balance)
     keys = ["500"] * 4000 + [str(n // 3) for n in range(8000)]
-    given = documents(many_partitions, [(n, "x" * chance.randint(1, 99), k) for n, k in enumerate(keys)])
+    given = documents(
+        many_partitions, [(n, "x" * chance.randint(1, 99), k) for n, k in enumerate(keys)]
+    )
     rows = by_source(given, 7).orderBy("shard", "slot").collect()
 
     assert [row.source for row in rows] == sorted(keys)

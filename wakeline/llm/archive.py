@@ -57,7 +57,9 @@ def archive_records(records: DataFrame, path: str) -> None:
     """Store any WARC records (header, payload) in a new archive, exactly as they are."""
     with temporary_spools():
         has_payload = (F.length("payload") > 0).alias("has_payload")
-        headers = spool(records.select(address_of("payload").alias("address"), "header", has_payload))
+        headers = spool(
+            records.select(address_of("payload").alias("address"), "header", has_payload)
+        )
         _store(headers, headers, records, path)
 
 
@@ -70,14 +72,16 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     uses = full.groupBy("address").agg(F.ceil(F.count("*") / RECORDS_PER_LANE).alias("lanes"))
     busy = uses.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(MAX_SALTED_ADDRESSES)
     busy, lanes = F.broadcast(checkpoint(busy)), F.coalesce("lanes", F.lit(1))
-    full = full.join(busy, "address", "left").withColumn("lane", F.pmod(F.xxhash64("header"), lanes))
+    own_lane = F.pmod(F.xxhash64("header"), lanes)
+    full = full.join(busy, "address", "left").withColumn("lane", own_lane)
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))
     copies = payloads.join(busy, "address", "left").withColumn("lane", every_lane)
     joined = full.join(copies.hint("merge"), ["address", "lane"], "left")
 
     damaged = F.raise_error(F.concat(F.lit("Missing or altered payload "), F.hex("address")))
     payload = F.when(address_of("payload") == F.col("address"), F.col("payload")).otherwise(damaged)
-    return joined.select("header", payload.alias("payload")).union(bare.select("header", F.lit(b"")))
+    restored = joined.select("header", payload.alias("payload"))
+    return restored.union(bare.select("header", F.lit(b"")))
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
@@ -86,11 +90,12 @@ def describe_pages(records: DataFrame) -> DataFrame:
     The columns are ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and the page
     that a revisit ``refers_to``. Sizes and digests are measured on the bytes of the responses.
     """
+    original = F.coalesce(warc.field("WARC-Refers-To"), warc.field("WARC-Record-ID"))
     parsed = checkpoint(
         records.select(
             warc.field("Page-ID").cast("long").alias("page_id"),
             warc.field("WARC-Type").alias("record_type"),
-            F.coalesce(warc.field("WARC-Refers-To"), warc.field("WARC-Record-ID")).alias("original"),
+            original.alias("original"),
             F.length("payload").cast("long").alias("payload_bytes"),
             warc.sha1_base32("payload").alias("payload_digest"),
         )
@@ -118,7 +123,7 @@ def _store(records: DataFrame, addresses: DataFrame, payloads: DataFrame, path:
 
     stored = records.sparkSession.read.schema(PAYLOADS).parquet(f"{path}/payloads")
     if stored.count() != uses.count():
-        raise ValueError("Different payloads share a digest, or the input changed while being read.")
+        raise ValueError("Different payloads share a digest, or the input changed meanwhile.")
     records.write.parquet(f"{path}/records", compression="zstd")
 
 
@@ -134,6 +139,8 @@ def _page_records(captures: DataFrame, captured_at: str) -> DataFrame:
         "HTTP/1.1 200 OK",
         {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("bytes")},
     )
+    block_bytes = F.length(http_head) + F.when(is_response, F.col("bytes")).otherwise(0)
+    response_id = _record_id("first.page_id", "first.serial", captured_at)
     warc_head = warc.header_block(
         "WARC/1.1",
         {
@@ -143,10 +150,10 @@ def _page_records(captures: DataFrame, captured_at: str) -> DataFrame:
             "WARC-Target-URI": url,
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
             "WARC-Profile": F.when(~is_response, REVISIT_PROFILE),
-            "WARC-Refers-To": F.when(~is_response, _record_id("first.page_id", "first.serial", captured_at)),
+            "WARC-Refers-To": F.when(~is_response, response_id),
             "Page-ID": F.col("page_id"),
             "Content-Type": "application/http; msgtype=response",
-            "Content-Length": F.length(http_head) + F.when(is_response, F.col("bytes")).otherwise(0),
+            "Content-Length": block_bytes,
         },
     )
     header = F.concat(warc_head, http_head)
@@ -156,4 +163,6 @@ def _page_records(captures: DataFrame, captured_at: str) -> DataFrame:
 def _record_id(page_id: str, serial: str, captured_at: str) -> Column:
     """A name-based UUID."""
     name = F.md5(F.concat_ws("/", F.lit(captured_at), F.hex("address"), page_id, serial))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )

@@ -32,7 +32,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = spool(_downwards(links))
     roots = tree_roots(links.groupBy("node").agg(F.min("parent").alias("parent")))
     count = roots.count()
-    between = spool(_downwards(to_roots(to_roots(links, "node", roots, count), "parent", roots, count)))
+    for end in ("node", "parent"):
+        links = to_roots(links, end, roots, count)
+    between = spool(_downwards(links))
     if not between.count():
         return roots
     higher = component_roots(between.distinct())

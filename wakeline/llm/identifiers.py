@@ -40,7 +40,9 @@ def find_identifiers(texts: DataFrame, context: int) -> DataFrame:
 
 def _matches(texts: DataFrame, context: int) -> DataFrame:
     """Spark gives no positions, but splitting on a pattern gives the text between its matches."""
-    found = {kind: F.regexp_extract_all("text", F.lit(pattern), 0) for kind, pattern in PATTERNS.items()}
+    found = {
+        kind: F.regexp_extract_all("text", F.lit(pattern), 0) for kind, pattern in PATTERNS.items()
+    }
     by_kind = [
         F.struct(
             F.lit(kind).alias("kind"),

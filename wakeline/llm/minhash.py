@@ -76,7 +76,7 @@ class Similarity:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def signature(self, text: str | Column) -> Column:
-        """A struct of the set's ``n_shingles``, 128-bit ``fingerprint``, ``bands`` and ``sketch``."""
+        """A struct of ``n_shingles``, 128-bit ``fingerprint``, ``bands`` and ``sketch``."""
         bands, rows = self.banding()
 
         def sign(texts: pa.Array) -> pa.Array:
@@ -97,8 +97,10 @@ class Similarity:
         """Whether two texts with words are linked, by their full sets."""
 
         def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
-            pairs = zip(self.shingle_sets(texts), self.shingle_sets(others))
-            sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs]
+            sizes = [
+                (len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours), len(theirs))
+                for ours, theirs in zip(self.shingle_sets(texts), self.shingle_sets(others))
+            ]
             return pa.array(self.reached(*np.transpose(sizes)))
 
         return map_texts(compare, "boolean", text, other_text)
@@ -106,7 +108,9 @@ class Similarity:
 
 def sketch_distance(sketch: str, other: str) -> Column:
     """The population count of the XOR of two sketch columns."""
-    return F.expr(" + ".join(f"bit_count({sketch}[{i}] ^ {other}[{i}])" for i in range(SKETCH_WORDS)))
+    return F.expr(
+        " + ".join(f"bit_count({sketch}[{i}] ^ {other}[{i}])" for i in range(SKETCH_WORDS))
+    )
 
 
 def sketch_distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -130,7 +134,8 @@ def _samples(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _odd_sketches(samples: np.ndarray) -> np.ndarray:
-    places = (samples % SKETCH_BITS).astype(np.int64) + SKETCH_BITS * np.arange(len(samples))[:, None]
+    first_bits = SKETCH_BITS * np.arange(len(samples))
+    places = first_bits[:, None] + (samples % SKETCH_BITS).astype(np.int64)
     flips = np.bincount(places.ravel(), minlength=SKETCH_BITS * len(samples))
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64).reshape(-1, SKETCH_WORDS)
 

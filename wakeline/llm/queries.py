@@ -105,7 +105,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers counted by kind, a digest of their spans, and all spans to hide."""
+    """Each document's identifiers counted by kind, a digest of their spans, and all spans."""
 
     def of_kind(kind: str) -> Column:
         spans = F.filter("spans", lambda span: span.kind == kind)
@@ -121,7 +121,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, rebuild WARC files from the archive, and describe what those files hold."""
+    """Archive the pages, rebuild WARC files from the archive, and describe what they hold."""
     with temporary_spools():
         folder = temporary_path(spark, "archives")
         archive.archive_pages(read_table(spark, data_dir, "pages"), folder)

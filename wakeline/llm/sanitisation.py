@@ -71,7 +71,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = rows.withColumn("chunks", F.when(touched, chunks))
 
     def up_to_and_with(span: Column) -> Column:
-        return F.concat(_between(span.covered, F.greatest(span.covered, span.start)), span.replacement)
+        untouched = _between(span.covered, F.greatest(span.covered, span.start))
+        return F.concat(untouched, span.replacement)
 
     visible = F.filter("spans", lambda span: span.end > span.covered)
     rest = _between(F.array_max("spans.end"), F.size("chunks").cast("long") * CHUNK)
@@ -141,7 +142,7 @@ def _document_counts(rows: DataFrame, keys: list[str], name: str, policy: Policy
 
 
 def _nearby_terms(mentions: DataFrame, context: int) -> DataFrame:
-    """Each whole word near a mention, twice: hashed as a ``term`` itself and in its general form."""
+    """Each whole word near a mention, hashed twice as a ``term``: as it is and generalised."""
 
     def whole_words(side: str, outermost: str) -> Column:
         cut = F.regexp_replace(side, outermost, "")
@@ -164,7 +165,8 @@ def _nearby_terms(mentions: DataFrame, context: int) -> DataFrame:
         .withColumn("steps", F.regexp_extract_all("side", F.lit(rf"\G{NO_LETTER}*+{LETTER}+"), 0))
         .select("*", F.posexplode("steps").alias("place", "step"))
         .select(*carried, word.alias("word"), end.alias("end"))
-        .withColumns({"start": F.col("end") - F.length("word"), "general": _general(F.lower("word"))})
+        .withColumn("start", F.col("end") - F.length("word"))
+        .withColumn("general", _general(F.lower("word")))
         .select(*carried, "start", "end", "general", F.inline(forms))
     )
 

@@ -21,7 +21,7 @@ SAMPLES_PER_RANGE = 24
 OVERFULL = 2
 DRAWS = 1 << 53
 # A record sorts by its key in hexadecimal, a mark and a hash of its id. Both marks sort before all
-# digits, so the key with the first is a splitter just before its records, with the second just after.
+# digits, so a key with the first is a splitter just before its records, with the second just after.
 KEY_START, KEY_END = "-", "."
 
 
@@ -41,7 +41,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    order = F.concat(F.coalesce(F.hex(key), F.lit("")), F.lit(KEY_START), F.hex(F.xxhash64(identity)))
+    order = F.concat_ws(KEY_START, F.coalesce(F.hex(key), F.lit("")), F.hex(F.xxhash64(identity)))
     weight = F.greatest(size.cast("long"), F.lit(1))
     rows = records.select(order.alias("order"), weight.alias("size"), F.struct("*").alias("row"))
     keys = checkpoint(rows.drop("row"))
@@ -116,12 +116,14 @@ def _subdivide(part: Row, sample: list[Row], target: float) -> set[str]:
 
 
 def _placed(rows: DataFrame, ranges: list[Row], target: float, shards: int) -> DataFrame:
-    """Add each row's ``rank`` among all, and the ``shard`` in which its middle, or its key's, lies."""
+    """Add each row's ``rank``, and the ``shard`` in which its middle, or its key's, lies."""
     total = max(sum(part.size for part in ranges), 1)
     in_range = Window.partitionBy("range").orderBy("key", "order", "size")
     by_key = Window.partitionBy("range").orderBy("key")
     so_far, peers = (Window.unboundedPreceding, Window.currentRow), (Window.currentRow,) * 2
-    rows = rows.withColumns({"range": _range_number(ranges), "key": F.substring_index("order", KEY_START, 1)})
+    rows = rows.withColumns(
+        {"range": _range_number(ranges), "key": F.substring_index("order", KEY_START, 1)}
+    )
     rows = rows.withColumns(
         {
             "row_end": F.sum("size").over(in_range.rowsBetween(*so_far)),

@@ -75,7 +75,7 @@ class Subspaces:
 
     @classmethod
     def fit(cls, sample: np.ndarray, cosine: float, block_size: int, cells: float) -> "Subspaces":
-        """Grids of about so many cells, cut at the sample's quantiles. Any sample gives all pairs."""
+        """Grids of about so many cells, cut at a sample's quantiles. No sample loses a pair."""
         size = sample.shape[1]
         rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0]
         points = cls(rotation, []).project(sample)

@@ -66,7 +66,9 @@ def fit_toxicity(
 
     examples = documents.select("doc_id", "text").join(sized(drawn, drawn.count()), "doc_id")
     terms = map_texts(lambda texts: arrow_lists(*_terms(texts)), "array<int>", "text")
-    examples = examples.select("turn", "label", F.xxhash64("text").alias("copy"), terms.alias("terms"))
+    examples = examples.select(
+        "turn", "label", F.xxhash64("text").alias("copy"), terms.alias("terms")
+    )
     machine = FactorizationMachine.fit(*_collect(examples, max_examples, max_terms), training)
     machine.bias += math.log(rates[0] / rates[1])
     return ToxicityModel(documents.sparkSession.sparkContext.broadcast(vars(machine)))
@@ -91,7 +93,8 @@ def _collect(examples: DataFrame, max_examples: int, max_terms: int):
     index = examples.select("turn", "label", "copy", "example", F.size("terms").alias("size"))
     index = index.orderBy("turn", "copy").limit(max_examples).toArrow().to_pandas()
     index = index[index["size"] <= max_terms].drop_duplicates(["label", "copy"])
-    fitting = pa.table({"example": index["example"][index["size"].cumsum() <= max_terms].to_numpy()})
+    index = index[index["size"].cumsum() <= max_terms]
+    fitting = pa.table({"example": index["example"].to_numpy()})
     chosen = examples.join(F.broadcast(examples.sparkSession.createDataFrame(fitting)), "example")
     sample = chosen.toArrow().sort_by([("turn", "ascending"), ("copy", "ascending")])
     lists = sample["terms"].combine_chunks()

@@ -34,7 +34,9 @@ def sha1_base32(payload: str | Column) -> Column:
 
 def header_block(first_line: str, fields: Mapping[str, str | Column]) -> Column:
     """A block of fields with its closing blank line, in UTF-8. Null fields are left out."""
-    lines = [F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()]
+    lines = [
+        F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()
+    ]
     return F.concat_ws(NEWLINE, F.lit(first_line), *lines, F.lit(NEWLINE)).cast("binary")
 
 

@@ -38,7 +38,7 @@ def map_texts(kernel: Callable[..., pa.Array], result_type: str, *texts: str | C
 
 
 class Words:
-    """The words of some texts, end to end. Text i has those from ``bounds[i]`` to ``bounds[i+1]``."""
+    """The words of some texts, end to end, with the ``bounds`` of each text's words."""
 
     def __init__(self, texts: pa.Array, separators: bytes):
         parts = text_bytes(texts)
@@ -83,7 +83,7 @@ class Words:
         return scramble(hashes)
 
     def spaced_hashes(self, gap: int, filler: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes with ``gap`` fillers on both sides of every text, and where each text starts."""
+        """The hashes with ``gap`` fillers on both sides of every text, and the texts' starts."""
         spaced = np.insert(self.hashes(), np.repeat(self.bounds, gap), filler)
         return spaced, self.bounds[:-1] + gap * np.arange(1, len(self.bounds))
 
