@@ -13,13 +13,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounds_of
-from wakeline.llm.tokens import Encoder, narrowest_id_type
-from wakeline.llm.words import text_bytes
+from wakeline.llm.tokens import Encoder
 from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint, spool
 
@@ -144,16 +144,18 @@ def _tokenized(
 ) -> DataFrame:
     """Each document's ids, and its ``position`` in its queue, counted within its input split."""
     definition = Path(tokenizer_file).read_text("utf-8")
-    id_type, queues = narrowest_id_type(definition, end_id), len(sources) + 1
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared, queues = documents.sparkSession.sparkContext.broadcast(definition), len(sources) + 1
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, filled = Encoder(shared.value, end_id, id_type), [0] * queues
-        for batch in batches:
-            for start in range(0, batch.num_rows, ENCODED_AT_ONCE):
-                rows = batch.slice(start, ENCODED_AT_ONCE)
-                encoded = [encoder.encode(text) for text in text_bytes(rows["text"])]
-                counts, positions = [len(ids) // np.dtype(id_type).itemsize for ids in encoded], []
+        encoder, filled = None, [0] * queues
+        for batch in filter(len, batches):
+            encoder = encoder or Encoder(shared.value, end_id)
+            chunks = [
+                batch.slice(at, ENCODED_AT_ONCE) for at in range(0, len(batch), ENCODED_AT_ONCE)
+            ]
+            for rows, ids in zip(chunks, encoder.encode([rows["text"] for rows in chunks])):
+                counts = (pc.binary_length(ids).to_numpy() // encoder.id_bytes).tolist()
+                positions = []
                 for queue, count in zip(rows["queue"].to_pylist(), counts):
                     positions.append(filled[queue])
                     filled[queue] += count
@@ -162,7 +164,7 @@ def _tokenized(
                     .append_column("block", pa.repeat(TaskContext.get().partitionId(), len(rows)))
                     .append_column("doc_tokens", pa.array(counts))
                     .append_column("position", pa.array(positions))
-                    .append_column("ids", pa.array(encoded))
+                    .append_column("ids", ids)
                 )
 
     queue = F.array_position(F.lit(sources).cast("array<string>"), _source())

@@ -1,70 +1,87 @@
-"""Token ids from a ``tokenizers`` file, remembered word by word where that changes nothing.
+"""Token ids from a ``tokenizers`` file, found once per distinct word where that changes nothing.
 
-Tokenizing is by far the dearest step of packing, and nearly every word has been seen before.
+Tokenizing is by far the dearest step of packing, and nearly every word of a batch is a repeat.
 """
 
 import re
 from array import array
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_BYTES = 64
-WORD_AND_STOPS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+STOPS = "!#$%&*,.:;?"
+LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+WORD_AND_STOPS = f"^[{LETTERS}]+[{STOPS}]*$"
+PLAIN_WORD = re.compile(f"[{LETTERS.lower()}]+")
 # Sets apart the tokenizers that keep case or white space, or join punctuation to its word.
 PROBE = (
-    "The  QUICK brown\tfox, it's said,\r\njumped 1024 times!! Über Éléphants; señor? "
-    "a.b é ́x don't ($5) 東京 unbelievablenesses$$$ end."
+    "The  QUICK brown\tfox, it's said,\r\njumped 1024 times!! Über Éléphants; señor? größer "
+    "a.b e\N{COMBINING ACUTE ACCENT} don't ($5) 東京 unbelievablenesses$$$ end."
 )
 
 
-class Encoder(dict):
-    """Maps a word to its packed ids, and asks the tokenizer about those it has not met.
+class Encoder:
+    """Turns texts into packed ids: those of the tokenizer without special tokens, then an end id.
 
-    That is exact for tokenizers that lower the case, drop white space and part letters from
-    punctuation. Any other fails the probe and is given each text whole.
+    Going word by word is exact for tokenizers that lower the case, drop white space and part
+    letters from punctuation. Any other fails the probe and is given each text whole.
     """
 
-    def __init__(self, definition: str, end_id: int, id_type: str):
-        super().__init__()
+    def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = id_type
+        self._model = self._tokenizer.model
+        added = self._tokenizer.get_added_tokens_decoder()
+        greatest = max(end_id, self._tokenizer.get_vocab_size(with_added_tokens=False), *added)
+        self._id_type = "H" if greatest < 1 << 16 else "I"
         self._end = self._packed([end_id])
-        self.by_words = self._from_words(PROBE.encode()) == self._whole(PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text without added special tokens, and then the end id."""
-        return (self._from_words(text) if self.by_words else self._whole(text.decode())) + self._end
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._new_word(word.decode())
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= MAX_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
-    def _new_word(self, word: str) -> bytes:
-        parts = WORD_AND_STOPS.fullmatch(word)
-        if parts and parts[1].lower() != word:
-            return self[parts[1].lower().encode()] + self[parts[2].encode()]
-        if parts and word.isascii():
-            return self._packed([token.id for token in self._tokenizer.model.tokenize(word)])
-        return self._whole(word)
-
-    def _from_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _whole(self, text: str) -> bytes:
+        self.id_bytes = len(self._end)
+        self._spelling = self._model_spelling()
+        probe = [pa.array([PROBE])]
+        self.by_words = list(self._from_words(probe)) == list(self._from_texts(probe))
+
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of some arrays of texts, array by array."""
+        return self._from_words(chunks) if self.by_words else self._from_texts(chunks)
+
+    def _from_texts(self, chunks: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chunks:
+            yield pa.array([self._text(text) + self._end for text in texts.to_pylist()])
+
+    def _from_words(self, chunks: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        split = [pc.ascii_split_whitespace(texts) for texts in chunks]
+        coded = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode()
+        ids = self._written_words(coded.chunk(0).dictionary)
+        for lists, words in zip(split, coded.chunks, strict=True):
+            texts = pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices))
+            yield pc.binary_join_element_wise(pc.binary_join(texts, b""), self._end, b"")
+
+    def _written_words(self, written: pa.Array) -> pa.Array:
+        """Words that differ only in case or in the punctuation after them share their work."""
+        plain = pc.match_substring_regex(written, WORD_AND_STOPS)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(written, STOPS)), written)
+        stops = pc.if_else(plain, pc.utf8_ltrim(written, LETTERS), "")
+        parts = pa.concat_arrays([stems, stops]).dictionary_encode()
+        ids = pa.array(list(map(self._word, parts.dictionary.to_pylist()))).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(written)], ids[len(written) :], b"")
+
+    def _word(self, word: str) -> bytes:
+        if not PLAIN_WORD.fullmatch(word):
+            return self._text(word)
+        spelled = word if word.isascii() else word.translate(self._spelling)
+        return self._packed([token.id for token in self._model.tokenize(spelled)])
+
+    def _text(self, text: str) -> bytes:
         return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _packed(self, ids: list[int]) -> bytes:
         return array(self._id_type, ids).tobytes()
 
-
-def narrowest_id_type(definition: str, end_id: int) -> str:
-    """The type code, for ``array`` and NumPy alike, of the unsigned integers that hold every id."""
-    greatest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return "H" if greatest < 1 << 16 else "I"
+    def _model_spelling(self) -> dict[int, str]:
+        """How the letters of a plain word reach the model, which may see bytes instead."""
+        if not (splitter := self._tokenizer.pre_tokenizer):
+            return {}
+        return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in LETTERS}
