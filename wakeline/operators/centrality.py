@@ -10,9 +10,12 @@ from wakeline.functions.geometry import CLOSE_CM
 from wakeline.operators.contacts import contact_totals
 from wakeline.operators.proximity import ROBOT_PAIR
 from wakeline.plans.components import both_directions
+from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 6
+# A hub sends its score to its partners in lanes of at most about so many.
+PARTNERS_PER_LANE = 100
 
 
 def contact_rank(
@@ -33,14 +36,18 @@ def contact_rank(
     robots = contacts.groupBy("robot_id").agg(
         F.count("*").alias("partners"), F.sum("close_secs").alias("pair_secs")
     )
+    lanes = F.ceil(F.col("partners") / PARTNERS_PER_LANE).alias("lanes")
+    share = (F.col("close_secs") / F.col("pair_secs")).alias("share")
     # A flow of nothing to itself takes each robot's own state through the same shuffle.
     flows = checkpoint(
-        contacts.join(robots, "robot_id")
-        .select("robot_id", "target", (F.col("close_secs") / F.col("pair_secs")).alias("share"))
-        .union(robots.select("robot_id", "robot_id", F.lit(0.0)))
+        lookup(contacts, robots, ["robot_id"], "target")
+        .select("robot_id", "target", share, lanes)
+        .union(robots.select("robot_id", "robot_id", F.lit(0.0), lanes))
+        .withColumn("lane", F.pmod(F.xxhash64("target"), "lanes"))
     )
 
-    state = robots.select("robot_id", F.lit(1.0).alias("guess"), F.lit(1.0).alias("last_guess"))
+    guesses = dict.fromkeys(["guess", "last_guess"], F.lit(1.0))
+    state = robots.select("robot_id", lanes).withColumns(guesses)
     weights, residual = _chebyshev_weights(damping), float("inf")
     while residual > tolerance * (1 - damping):
         for weight in islice(weights, STEPS_PER_CHECKPOINT):
@@ -53,13 +60,16 @@ def contact_rank(
 def _step(state: DataFrame, flows: DataFrame, damping: float, weight: float) -> DataFrame:
     """``score`` is the plain update of the guess; the next guess overshoots it by ``weight``."""
     is_own = F.col("robot_id") == F.col("target")
-    guess, last_guess = (F.max(F.when(is_own, F.col(name))) for name in ("guess", "last_guess"))
+    carried = ("guess", "last_guess", "lanes")
+    guess, last_guess, lanes = (F.max(F.when(is_own, F.col(name))) for name in carried)
     score = 1 - damping + damping * F.sum(F.col("share") * F.col("guess"))
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
+    copies = state.withColumn("lane", every_lane).drop("lanes")
     return (
-        flows.join(state.hint("merge"), "robot_id")
+        flows.join(copies.hint("merge"), ["robot_id", "lane"])
         .groupBy("target")
-        .agg(score, last_guess + weight * (score - last_guess), guess)
-        .toDF("robot_id", "score", "guess", "last_guess")
+        .agg(score, last_guess + weight * (score - last_guess), guess, lanes)
+        .toDF("robot_id", "score", "guess", "last_guess", "lanes")
     )
 
 

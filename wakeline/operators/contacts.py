@@ -12,6 +12,7 @@ from wakeline.operators.register import named
 from wakeline.operators.steps import segments
 from wakeline.plans.blocks import block_window, own_rows, with_margin
 from wakeline.plans.components import both_directions
+from wakeline.plans.joins import lookup, narrow_rows
 from wakeline.plans.scratch import checkpoint
 
 
@@ -35,12 +36,8 @@ def contact_totals(samples: DataFrame, threshold: float = CLOSE_CM) -> DataFrame
 
 def contact_table(samples: DataFrame, robots: DataFrame, threshold: float = CLOSE_CM) -> DataFrame:
     """The contact totals among registered robots, with their names."""
-    return (
-        contact_totals(samples, threshold)
-        .join(named(robots).toDF("robot_a", "name_a"), "robot_a")
-        .join(named(robots).toDF("robot_b", "name_b"), "robot_b")
-        .select(*ROBOT_PAIR, "name_a", "name_b", "close_secs", "first_time", "last_time")
-    )
+    totals = _with_names(contact_totals(samples, threshold), robots)
+    return totals.select(*ROBOT_PAIR, "name_a", "name_b", "close_secs", "first_time", "last_time")
 
 
 def contact_exposure(
@@ -56,8 +53,7 @@ def contact_exposure(
         .groupBy(*ROBOT_PAIR, word_of("timestamp").alias("word"))
         .agg(F.bit_or(bit_of("timestamp")).alias("ticks"))
     )
-    for side in ROBOT_PAIR:
-        words = words.join(robots.select(F.col("robot_id").alias(side)), side, "left_semi")
+    words = _with_names(words, robots).select(*words.columns)
     words = both_directions(checkpoint(words), ROBOT_PAIR).withColumnRenamed("robot_a", "robot_id")
 
     by_partner = (
@@ -146,3 +142,12 @@ def speed_during_contact(samples: DataFrame, threshold: float = CLOSE_CM) -> Dat
             *[F.try_divide(paths[kind], secs[kind]).alias(f"{kind}_speed") for kind in kinds],
         )
     )
+
+
+def _with_names(pairs: DataFrame, robots: DataFrame) -> DataFrame:
+    """The pairs of registered robots with their names. A hub's rows are spread by its partners."""
+    size = narrow_rows(robots, "name")
+    for own, other in ("ab", "ba"):
+        names = named(robots).toDF(f"robot_{own}", f"name_{own}")
+        pairs = lookup(pairs, names, [f"robot_{own}"], f"robot_{other}", table_rows=size)
+    return pairs

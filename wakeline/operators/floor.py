@@ -8,6 +8,7 @@ from wakeline.functions.geometry import cell
 from wakeline.functions.speed import SLOW_CM_PER_SEC
 from wakeline.operators.steps import segments, tick_steps
 from wakeline.plans.components import connected_components
+from wakeline.plans.joins import with_group_totals
 from wakeline.plans.scratch import checkpoint
 
 CELL = ["cell_x", "cell_y"]
@@ -84,10 +85,8 @@ def dwell_sites(
         dense.withColumnRenamed("node", "node_b"), CELL
     )
     cells = checkpoint(dense.join(connected_components(checkpoint(borders)), "node"))
-    sites = cells.groupBy("component").agg(
-        F.min(F.struct(CELL)).alias("first"), F.count("*").alias("site_cells")
-    )
-    return cells.join(sites, "component").select(
+    totals = F.min(F.struct(CELL)).alias("first"), F.count("*").alias("site_cells")
+    return with_group_totals(cells, ["component"], "node", *totals).select(
         *CELL,
         "slow_samples",
         F.col("first.cell_x").alias("site_x"),

@@ -7,6 +7,7 @@ from wakeline.functions.geometry import CLOSE_CM
 from wakeline.operators.extents import bounding_box
 from wakeline.operators.proximity import contact_links
 from wakeline.plans.components import both_directions, connected_components
+from wakeline.plans.joins import with_group_totals
 from wakeline.plans.scratch import checkpoint
 
 AS_EDGE = {"robot_a": "node_a", "robot_b": "node_b"}
@@ -19,14 +20,12 @@ def contact_groups(samples: DataFrame, threshold: float = CLOSE_CM) -> DataFrame
     """
     links = contact_links(samples, threshold).select(*AS_EDGE).distinct()
     members = checkpoint(connected_components(checkpoint(links.withColumnsRenamed(AS_EDGE))))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("lowest_id"), F.count("*").alias("size")
-    )
-    linked = members.join(groups, "component").withColumnRenamed("node", "robot_id")
+    totals = F.min("node").alias("lowest_id"), F.count("*").alias("size")
+    linked = with_group_totals(members, ["component"], "node", *totals)
     return (
         samples.select("robot_id")
         .distinct()
-        .join(linked, "robot_id", "left")
+        .join(linked.withColumnRenamed("node", "robot_id"), "robot_id", "left")
         .select(
             "robot_id",
             F.coalesce("lowest_id", "robot_id").alias("group_id"),

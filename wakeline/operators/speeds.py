@@ -8,11 +8,10 @@ from wakeline.functions.ticks import MINUTE, shifted
 from wakeline.operators.intervals import segments_in_intervals
 from wakeline.operators.paths import range_speeds
 from wakeline.operators.register import named
-from wakeline.plans.joins import salted_join
+from wakeline.plans.joins import narrow_rows, salted_join
 
 RANKING_DECIMALS = 9
 QUANTILE_ACCURACY = 1000
-NARROW_ROW_BYTES = 64
 
 
 def speed_grid(
@@ -24,8 +23,7 @@ def speed_grid(
     enough; otherwise robots are dealt into lanes, so that neither table has to fit in memory.
     """
     labelled = intervals.select("interval_id", "event_type")
-    narrow_rows = F.sum(1 + F.floor(F.zeroifnull(F.octet_length("event_type")) / NARROW_ROW_BYTES))
-    grid = salted_join(named(robots), labelled, [], labelled.agg(narrow_rows).first()[0] or 0)
+    grid = salted_join(named(robots), labelled, [], narrow_rows(labelled, "event_type"))
     return grid.join(speeds, ["interval_id", "robot_id"], "left").select(
         "interval_id",
         "event_type",

@@ -14,7 +14,7 @@ from wakeline.functions.geometry import CLOSE_CM, is_close, squared_length
 from wakeline.functions.ticks import block_of
 from wakeline.operators.regions import REGION_COLUMNS, find_regions
 from wakeline.plans.blocks import with_margin
-from wakeline.plans.joins import fits_broadcast, sized
+from wakeline.plans.joins import lookup, narrow_rows, fits_broadcast, sized
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
@@ -35,11 +35,13 @@ def resolve_requests(watch_pairs: DataFrame, robots: DataFrame) -> DataFrame:
         "name", F.struct("count", "robot_id")
     )
     threshold = F.nanvl(F.coalesce("threshold", F.lit(CLOSE_CM)), F.lit(CLOSE_CM))
+    requests = watch_pairs.where(F.col("name_a") != F.col("name_b"))
+    size = narrow_rows(robots, "name")
+    for side in "ab":
+        name = f"name_{side}"
+        requests = lookup(requests, ranked.toDF(name, side), [name], "pair_id", table_rows=size)
     return checkpoint(
-        watch_pairs.where(F.col("name_a") != F.col("name_b"))
-        .join(ranked.toDF("name_a", "a"), "name_a")
-        .join(ranked.toDF("name_b", "b"), "name_b")
-        .select(
+        requests.select(
             "pair_id",
             F.least("a", "b")["robot_id"].alias("lead_id"),
             F.greatest("a", "b")["robot_id"].alias("other_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # For rows of a few numbers each, which makes some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+NARROW_ROW_BYTES = 64
 # A frequent key is dealt over so many lanes: one for each bit of a long.
 KEY_LANES = 64
 
@@ -16,6 +17,12 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
+def narrow_rows(rows: DataFrame, text: str) -> int:
+    """As how many rows of fixed width a table with a text column counts."""
+    extra = F.floor(F.zeroifnull(F.octet_length(text)) / NARROW_ROW_BYTES)
+    return rows.agg(F.sum(1 + extra)).first()[0] or 0
+
+
 def sized(rows: DataFrame, row_count: int) -> DataFrame:
     """A counted join side: broadcast if it fits, and otherwise shuffled along with the other."""
     return F.broadcast(rows) if fits_broadcast(row_count) else rows.hint("merge")
