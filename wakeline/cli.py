@@ -60,9 +60,12 @@ def compact(spark: SparkSession, store: str) -> None:
             target.compact(table)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+COMMANDS = (load_new_files, load_new_lines, sql, sql_script, compact, *all_queries().values())
+
+
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> int:
     """Run one subcommand, show or save its result, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(commands).parse_args(arguments))
     command, save, rows = (options.pop(name) for name in ("command", "save", "rows"))
     try:
         result = command(build_session(), **options)
@@ -76,11 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wakeline", description="Analyse robot tracks on Spark.")
+def _parser(commands: Sequence[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wakeline", description="Run a job on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    on_stores = (load_new_files, load_new_lines, sql, sql_script, compact)
-    for command in (*on_stores, *all_queries().values()):
+    for command in commands:
         summary = inspect.getdoc(command)
         subparser = subcommands.add_parser(
             command.__name__, help=summary.splitlines()[0], description=summary

@@ -2,5 +2,5 @@
 
 Reports can be hours late and none may be dropped, so no watermark could ever release state. What
 grows only with the fleet is kept in Spark's state store. What grows with time is kept in Parquet
-tables instead, and each micro-batch reads back just the time blocks that it touches.
+tables instead, sorted so that a micro-batch reads only the pages around the blocks that it touches.
 """
