@@ -97,10 +97,10 @@ def test_adjoining_overlapping_and_endless_matches_are_those_of_the_plain_patter
 
 
 def test_revealing_words_are_generalised_or_removed_and_common_ones_stay(any_scale):
-    filler, run = "🤖 " * 1500, "y" * 200_000
+    pad, run = "🤖 " * 1500, "y" * 200_000
     changes = {
         "Write to Marlowe Zyx at mz@example.org": "Write to mar* [REMOVED] at [EMAIL]",
-        f"{filler}MZ@example.org (Zyx, Marlowe) {filler}": f"{filler}[EMAIL] ([REMOVED], mar*) {filler}",
+        f"{pad}MZ@example.org (Zyx, Marlowe) {pad}": f"{pad}[EMAIL] ([REMOVED], mar*) {pad}",
         "Write to Once at once@example.org": "Write to Once at [EMAIL]",
         "+1 10.20.30.40 and 4242 4242 4242 4242.": "[PHONE] and [CARD].",
         f"{run} {'7' * 200_000} @ a@b.c": f"{run} {'7' * 200_000} @ [EMAIL]",
