@@ -38,7 +38,11 @@ def test_tiles_bring_each_host_to_every_other_row_exactly_once(many_partitions):
         return np.sort([tile["node"][ours[wanted]], tile["node"][theirs[wanted]]], axis=0)
 
     rows = many_partitions.range(400).selectExpr(
-        "id AS node", "id % 2 AS bucket", "id < 150 AS is_host", "3 AS host_shards", "2 AS guest_shards"
+        "id AS node",
+        "id % 2 AS bucket",
+        "id < 150 AS is_host",
+        "3 AS host_shards",
+        "2 AS guest_shards",
     )
     expected = [(a, b) for a, b in combinations(range(400), 2) if a < 150 and a % 2 == b % 2]
-    assert_same_rows(map_tiles(rows, ["bucket"], meetings, ["a", "b"]), expected)
+    assert_same_rows(map_tiles(rows, ["bucket"], meetings, "a long, b long"), expected)

@@ -28,7 +28,7 @@ MIN_CELLS = 4
 # The grids are cut at the quantiles of a sample of this size. It steers only how work is divided.
 GRID_SAMPLE = 4096
 HOSTS_AT_ONCE = 32
-FINDINGS = ("node", "links", "parent")
+FINDINGS = "node long, links long, parent long"
 
 
 def embedding_groups(
@@ -74,7 +74,7 @@ def _linkable() -> Column:
 def _findings(points: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """From every tile: the ``links`` that a ``node`` has there, and its ``parent`` in the forest."""
     lengths = points.groupBy(F.size("embedding")).count().where(F.col("count") > 1).collect()
-    found = [points.limit(0).select(*[F.col("node").alias(name) for name in FINDINGS])]
+    found = [points.sparkSession.createDataFrame([], FINDINGS).limit(0)]
     for length, count in lengths:
         alike = points.where(F.size("embedding") == length).select("node", "copies", "embedding")
         drawn = alike.sample(min(1.0, 2 * GRID_SAMPLE / count), seed=0).select("embedding")

@@ -15,10 +15,11 @@ Every link is confirmed on the full sets, and no candidate is dropped for being
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounds_of, list_sums, matrix_of, select_lists
+from wakeline.llm.arrays import arrow_lists, bounds_of, list_sums, matrix_of, select_lists
 from wakeline.llm.documents import document_key, keyed_rows, without_documents
 from wakeline.llm.graphs import Forest, component_roots, to_roots, tree_roots
 from wakeline.llm.minhash import Similarity, sketch_distance, sketch_distances
@@ -174,7 +175,10 @@ def _screen_buckets(members: DataFrame, nodes: DataFrame, count: int, limit: int
         shards_for(F.col("hosts"), SHARD_SKETCHES).alias("host_shards"),
         shards_for(F.col("guests"), SHARD_SKETCHES).alias("guest_shards"),
     )
-    return map_tiles(rows, ["bucket"], partial(_screen, limit), ["node", "other_block"]).distinct()
+    # A node is asked to meet much the same blocks in all its buckets, so the lists merge first.
+    asked = map_tiles(rows, ["bucket"], partial(_screen, limit), "node long, blocks array<long>")
+    merged = asked.groupBy("node").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))
+    return merged.select("node", F.explode(F.array_distinct("blocks")).alias("other_block"))
 
 
 def _confirm_meetings(
@@ -186,7 +190,7 @@ def _confirm_meetings(
     rows = rows.withColumns({"low": low, "high": high, "is_host": F.col("block") == low})
     rows = rows.withColumns({"host_shards": F.lit(1), "guest_shards": F.lit(1)})
     confirm = partial(_confirm, similarity, similarity.sketch_limit())
-    return map_tiles(rows.drop("block", "other_block"), ["low", "high"], confirm, ["node", "parent"])
+    return map_tiles(rows, ["low", "high"], confirm, "node long, parent long")
 
 
 def _near(tile: Tile, partners_from: int, limit: int) -> np.ndarray:
@@ -199,13 +203,14 @@ def _near(tile: Tile, partners_from: int, limit: int) -> np.ndarray:
     return near
 
 
-def _screen(limit: int, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+def _screen(limit: int, tile: Tile) -> tuple[np.ndarray, pa.Array]:
     ours, theirs = np.nonzero(_near(tile, tile.partners_from, limit))
     blocks, block = np.unique(tile["block"], return_inverse=True)
     must_meet = np.zeros((len(block), len(blocks)), bool)
     must_meet[ours, block[theirs]] = must_meet[theirs, block[ours]] = True
     row, other = np.nonzero(must_meet)
-    return tile["node"][row], blocks[other]
+    asked, counts = np.unique(row, return_counts=True)
+    return tile["node"][asked], arrow_lists(blocks[other], bounds_of(counts))
 
 
 def _confirm(similarity: Similarity, limit: int, tile: Tile) -> tuple[np.ndarray, np.ndarray]:

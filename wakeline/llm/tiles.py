@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RESULT_BATCH_ROWS = 10_000
 
@@ -37,35 +38,30 @@ def shards_for(size: Column, shard_size: int) -> Column:
 def map_tiles(
     rows: DataFrame,
     keys: Sequence[str],
-    kernel: Callable[[Tile], Sequence[np.ndarray]],
-    results: Sequence[str],
+    kernel: Callable[[Tile], Sequence[np.ndarray | pa.Array]],
+    schema: str,
 ) -> DataFrame:
-    """Run a kernel on every tile; it returns one array of longs for each of the ``results``.
+    """Run a kernel on every tile; it returns one array for each column of the schema.
 
     Beside integer ``keys``, rows need a ``node``, the flag ``is_host`` and their group's
     ``host_shards`` and ``guest_shards``.
     """
-    tile_keys = [*keys, "first_shard", "second_shard"]
+    tile_keys, names = [*keys, "first_shard", "second_shard"], StructType.fromDDL(schema).names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_rows = [], 0
-        for tile in _whole_tiles(batches, tile_keys):
-            found = np.stack(kernel(tile)).astype(np.int64)
-            if found.size:
-                held.append(found)
-                held_rows += found.shape[1]
+        for found in map(kernel, _whole_tiles(batches, tile_keys)):
+            if len(found[0]):
+                held.append(pa.record_batch(list(found), names=names))
+                held_rows += len(found[0])
             if held_rows >= RESULT_BATCH_ROWS:
-                yield pa.record_batch(list(np.hstack(held)), names=results)
+                yield pa.concat_batches(held)
                 held, held_rows = [], 0
         if held:
-            yield pa.record_batch(list(np.hstack(held)), names=results)
-
-    return (
-        _dealt(rows)
-        .repartition(*tile_keys)
-        .sortWithinPartitions(*tile_keys, F.desc("is_host"))
-        .mapInArrow(run, ", ".join(f"{name} long" for name in results))
-    )
+            yield pa.concat_batches(held)
+
+    tiles = _dealt(rows).repartition(*tile_keys)
+    return tiles.sortWithinPartitions(*tile_keys, F.desc("is_host")).mapInArrow(run, schema)
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
