@@ -72,7 +72,7 @@ def _linkable() -> Column:
 
 
 def _findings(points: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """From every tile: the ``links`` that a ``node`` has there, and its ``parent`` in the forest."""
+    """From every tile: the ``links`` of a ``node`` there, and its ``parent`` in the forest."""
     lengths = points.groupBy(F.size("embedding")).count().where(F.col("count") > 1).collect()
     found = [points.sparkSession.createDataFrame([], FINDINGS).limit(0)]
     for length, count in lengths:
@@ -83,7 +83,8 @@ def _findings(points: DataFrame, min_cosine: float, block_size: int) -> DataFram
         cells = max(count / cell_rows, MIN_CELLS)
         space = Subspaces.fit(matrix_of(sample.combine_chunks()), min_cosine, block_size, cells)
         verify = partial(_verify, space, min_cosine)
-        found.append(map_tiles(_in_cells(alike, space, cell_rows), ["block", "cell"], verify, FINDINGS))
+        placed = _in_cells(alike, space, cell_rows)
+        found.append(map_tiles(placed, ["block", "cell"], verify, FINDINGS))
     return reduce(DataFrame.union, found)
 
 
@@ -130,7 +131,9 @@ def _verify(space: Subspaces, min_cosine: float, tile: Tile) -> tuple[np.ndarray
         for other in earlier:
             if not linked.any():
                 break
-            linked &= ~other.within_budget(other.as_left(points[ours]), other.as_right(points[theirs]))
+            linked &= ~other.within_budget(
+                other.as_left(points[ours]), other.as_right(points[theirs])
+            )
         links[ours] += linked @ copies[theirs]
         links[theirs] += copies[ours] @ linked
         row, column = np.nonzero(linked)

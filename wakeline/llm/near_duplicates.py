@@ -81,7 +81,8 @@ def _with_first_of_group(documents: DataFrame, similarity: Similarity) -> DataFr
         signed = spool(signed.select("key", "bytes", "signature.*"))
         example = F.min(F.struct("key", "bytes", "bands", "sketch")).alias("example")
         sets = signed.where(_linkable()).groupBy("fingerprint").agg(example)
-        sets = spool(sets.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "example.*"))
+        node = F.monotonically_increasing_id().alias("node")
+        sets = spool(sets.select(node, "fingerprint", "example.*"))
 
         roots = _linked_sets(sets, documents, similarity)
         components = sets.select("fingerprint", "key", F.col("node").alias("component"))
@@ -102,10 +103,11 @@ def _linked_sets(sets: DataFrame, documents: DataFrame, similarity: Similarity)
     suspects = sets.join(members.select("node").distinct(), "node")
     suspects = spool(suspects.select("node", "key", "bytes", "sketch"))
     count = suspects.count()
-    texts = documents.select(document_key(), "text").join(sized(suspects.select("key", "node"), count), "key")
+    wanted = sized(suspects.select("key", "node"), count)
+    texts = documents.select(document_key(), "text").join(wanted, "key").select("node", "text")
 
     choices = _leader_choices(members, suspects, count, similarity.sketch_limit())
-    texts, choices = _side_by_side(spool, texts.select("node", "text").dropDuplicates(["node"]), choices)
+    texts, choices = _side_by_side(spool, texts.dropDuplicates(["node"]), choices)
     components, neighbourhoods = _side_by_side(
         tree_roots,
         _confirmed_leaders(choices, texts, similarity),
@@ -122,7 +124,7 @@ def _side_by_side(work, *tables: DataFrame) -> list[DataFrame]:
 
 
 def _leader_choices(members: DataFrame, suspects: DataFrame, count: int, limit: int) -> DataFrame:
-    """Among the leaders of a node's buckets that pass by sketch, the ``nearest`` and the ``least``."""
+    """The ``nearest`` and the ``least`` of the leaders of a node's buckets that pass by sketch."""
     sketches, weight = suspects.select("node", "sketch"), count * SKETCH_ROW_WEIGHT
     pairs = members.where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
     pairs = lookup(pairs, sketches.toDF("leader", "led_by"), ["leader"], "node", table_rows=weight)
@@ -137,14 +139,14 @@ def _leader_choices(members: DataFrame, suspects: DataFrame, count: int, limit:
 
 def _confirmed_leaders(choices: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = choices.select("node", F.col("nearest").alias("parent"))
-    pairs = lookup(pairs, texts.toDF("parent", "parent_text"), ["parent"], "node").join(texts, "node")
-    return pairs.where(similarity.links("text", "parent_text"))
+    pairs = lookup(pairs, texts.toDF("parent", "parent_text"), ["parent"], "node")
+    return pairs.join(texts, "node").where(similarity.links("text", "parent_text"))
 
 
 def _in_blocks(
     suspects: DataFrame, count: int, components: DataFrame, neighbourhoods: DataFrame
 ) -> DataFrame:
-    """Each node's sketch, its ``component`` so far, and a ``block`` of bounded size of texts like it."""
+    """Each node's sketch, its ``component`` so far, and a bounded ``block`` of texts like it."""
     nodes = suspects.withColumns({"component": F.col("node"), "neighbourhood": F.col("node")})
     nodes = to_roots(nodes.drop("key"), "component", components, count)
     nodes = to_roots(nodes, "neighbourhood", neighbourhoods, count)

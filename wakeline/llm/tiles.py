@@ -65,13 +65,14 @@ def map_tiles(
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
-    """Tile (i, i) has host shard i and the first guest shard; later guest shards follow the hosts."""
+    """Tile (i, i) has host shard i and the first guest shard; later ones follow the hosts."""
     is_host, hosts, guests = F.col("is_host"), F.col("host_shards"), F.col("guest_shards")
     own = F.pmod(F.xxhash64("node"), F.when(is_host, hosts).otherwise(guests)).cast("int")
     others = F.sequence(F.lit(0), F.when(is_host, hosts + guests - 2).otherwise(hosts - 1))
     other = F.col("other_shard")
     first = F.when(is_host, F.least(own, other)).otherwise(other)
-    second = F.when(is_host, F.greatest(own, other)).when(own == 0, other).otherwise(hosts + own - 1)
+    as_guest = F.when(own == 0, other).otherwise(hosts + own - 1)
+    second = F.when(is_host, F.greatest(own, other)).otherwise(as_guest)
     placed = {"first_shard": first, "second_shard": second, "is_host": is_host & (own <= other)}
     copies = rows.withColumn("other_shard", F.explode(others)).withColumns(placed)
     return copies.drop("other_shard", "host_shards", "guest_shards")
