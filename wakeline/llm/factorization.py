@@ -4,7 +4,7 @@
 
 The pairwise sum takes linear time, as half of the squared sum less the sum of squares. A term that
 is tied to the label beyond chance has x = 1, so that no amount of harmless text dilutes it. All
-other terms of a document share unit length, so that no amount of them adds up to a verdict.
+other terms of a document share unit length and a bounded sum, so no amount of them makes a verdict.
 """
 
 from dataclasses import dataclass
@@ -18,18 +18,23 @@ from wakeline.llm.labels import probability
 MAX_VOCABULARY = 1 << 18
 # The likelihood-ratio statistic that chance exceeds for about one term in ten thousand.
 TELLING_EVIDENCE = 15.0
+MAX_BACKGROUND_SUM = 8
 BATCH_EXAMPLES = 32
 
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the AdaGrad fit, which ends after ``epochs`` or ``max_steps``."""
+    """Settings of the AdaGrad fit, which ends after ``epochs`` or ``max_steps``.
+
+    Each step hides a share ``dropout`` of the terms, so that no term leans on its usual company.
+    """
 
     factors: int = 8
     epochs: int = 40
-    max_steps: int = 1500
+    max_steps: int = 700
     learning_rate: float = 0.3
     decay: float = 0.002
+    dropout: float = 0.4
     seed: int = 0
 
 
@@ -75,7 +80,8 @@ class FactorizationMachine:
         rows = self.vocabulary.get_indexer(terms)
         counts = list_sums(rows >= 0, bounds)
         rows = rows[rows >= 0]
-        values = np.repeat((np.maximum(counts, 1) ** -0.5).astype(np.float32), counts)
+        sizes = np.maximum(counts, 1).astype(np.float32)
+        values = np.repeat(np.minimum(sizes**-0.5, MAX_BACKGROUND_SUM / sizes), counts)
         values[self.telling[rows]] = 1
         return rows, values, bounds_of(counts)
 
@@ -94,6 +100,8 @@ class FactorizationMachine:
         for start in range(0, len(order), BATCH_EXAMPLES)[: training.max_steps]:
             batch = order[start : start + BATCH_EXAMPLES]
             places, batch_bounds = select_lists(bounds, batch)
+            shown = random.random(len(places)) >= training.dropout
+            places, batch_bounds = places[shown], bounds_of(list_sums(shown, batch_bounds))
             touched, gradient, bias_gradient = self._gradient(
                 rows[places], values[places], batch_bounds, labels[batch]
             )
