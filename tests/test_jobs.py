@@ -75,6 +75,11 @@ def test_bound_values_are_only_text(spark, awkward, source):
     assert rows_of(tracks.sql_with_parameters(spark, awkward, hostile)) == [(None, None)]
 
 
+def test_many_parameters_keep_their_order_and_quoted_marks_are_none(source):
+    statement = r"SELECT ?, '\'?', ? AS `?`, /* ? */ ?, ?, ?, ? -- ?"
+    assert rows_of(run_sql(source, statement, [*range(5), "\\'"])) == [(0, "'?", 1, 2, 3, 4, "\\'")]
+
+
 @pytest.mark.parametrize("statement", ["SELEC 1", "SELECT colour FROM robots", "SELECT ?"])
 def test_a_faulty_statement_is_reported(source, statement):
     with pytest.raises(StatementError):

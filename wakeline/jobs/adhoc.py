@@ -1,6 +1,8 @@
 """A caller's own SQL over the stored tables: one statement, or a script of several."""
 
+import re
 from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +16,10 @@ from wakeline.sources.tables import CORE_TABLES, Table
 
 PARAMETER_TYPES = {"integer": int, "real": float, "text": str}
 OUTCOME_SCHEMA = "statement_no bigint, status string, row_count bigint, message string"
+QUOTED_OR_MARK = re.compile(
+    r"""\br'[^']*'|\br"[^"]*"|(['"])(?:\\.|(?!\1)[^\\])*\1|`[^`]*`|--[^\n]*|/\*.*?\*/|\?""",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 class StatementError(ValueError):
@@ -63,7 +69,8 @@ def run_sql(store: Store, statement: str, parameters: Sequence[object] = ()) ->
     for table in _tables_of(store):
         tables.read(table).createTempView(table.name)
     try:
-        return session.sql(statement, args=list(parameters))
+        values = {f"p{place}": value for place, value in enumerate(parameters, start=1)}
+        return session.sql(_with_named_marks(statement), args=values)
     except AnalysisException as error:
         raise StatementError(error.getMessage()) from error
 
@@ -86,13 +93,19 @@ def run_script(store: Store, script: Sequence[Statement], output: Location) -> D
             rows.write.parquet(path)
         except (StatementError, PySparkException, Py4JJavaError) as error:
             return number, "error", None, str(getattr(error, "java_exception", error)).strip()
-        count = store.spark.read.schema(rows.schema).parquet(path).count()
-        return number, "rows" if count else "empty", count, None
+        saved = store.spark.read.schema(rows.schema).parquet(path).count()
+        return number, "rows" if saved else "empty", saved, None
 
     outcomes = [outcome(number, statement) for number, statement in enumerate(script, start=1)]
     return store.spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
+def _with_named_marks(statement: str) -> str:
+    """Spark 4.1 mixes up more than four positional parameters, so they are given names."""
+    places = count(1)
+    return QUOTED_OR_MARK.sub(lambda m: f" :p{next(places)} " if m[0] == "?" else m[0], statement)
+
+
 def _is_typed(argument: str) -> bool:
     return argument.startswith(tuple(f"{kind}:" for kind in PARAMETER_TYPES))
 
