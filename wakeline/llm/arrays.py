@@ -67,3 +67,9 @@ def matrix_of(column: pa.ListArray) -> np.ndarray:
 def arrow_struct(**fields) -> pa.StructArray:
     """Equally long columns as one Arrow column of structs."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators would keep it until the process ends."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounds_of
+from wakeline.llm.arrays import bounds_of, release_memory
 from wakeline.llm.tokens import Encoder
 from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint, spool
@@ -26,7 +26,7 @@ from wakeline.plans.scratch import checkpoint, spool
 WINDOW = 4096
 MAX_QUEUES = 64
 ID_BYTES = 4
-ENCODED_AT_ONCE = 500
+DOCUMENTS_AT_ONCE = 500
 # Keeps a credit that is a whole number from being rounded down to the one before.
 ROUNDING = 1e-6
 PIECE_COLUMNS = "start long, length long, sequence_id long, offset long, ids binary"
@@ -97,7 +97,7 @@ def pack_documents(
     placed = queued.join(sized(blocks.drop("tokens"), blocks.count()), ["queue", "block"])
     carried = queued.select("doc_id", "source", "doc_tokens").schema.toDDL()
     return placed.withColumn("position", F.col("position") + F.col("block_start")).mapInArrow(
-        lambda batches: (_pieces(batch, schedule) for batch in batches if batch.num_rows),
+        lambda batches: (_pieces(rows, schedule) for batch in batches for rows in _chunks(batch)),
         f"{carried}, {PIECE_COLUMNS}",
     )
 
@@ -150,10 +150,9 @@ def _tokenized(
         encoder, filled = None, [0] * queues
         for batch in filter(len, batches):
             encoder = encoder or Encoder(shared.value, end_id)
-            chunks = [
-                batch.slice(at, ENCODED_AT_ONCE) for at in range(0, len(batch), ENCODED_AT_ONCE)
-            ]
-            for rows, ids in zip(chunks, encoder.encode([rows["text"] for rows in chunks])):
+            chunks = _chunks(batch)
+            texts = [rows["text"] for rows in chunks]
+            for rows, ids in zip(chunks, encoder.encode(texts), strict=True):
                 counts = (pc.binary_length(ids).to_numpy() // encoder.id_bytes).tolist()
                 positions = []
                 for queue, count in zip(rows["queue"].to_pylist(), counts):
@@ -166,6 +165,7 @@ def _tokenized(
                     .append_column("position", pa.array(positions))
                     .append_column("ids", ids)
                 )
+            release_memory()
 
     queue = F.array_position(F.lit(sources).cast("array<string>"), _source())
     rows = documents.select(
@@ -179,6 +179,10 @@ def _tokenized(
     return rows.mapInArrow(tokenize, f"{carried}, {added}")
 
 
+def _chunks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch.slice(at, DOCUMENTS_AT_ONCE) for at in range(0, len(batch), DOCUMENTS_AT_ONCE)]
+
+
 def _pieces(documents: pa.RecordBatch, schedule: RoundRobin) -> pa.RecordBatch:
     """Cut the next piece off every unfinished document until none is left."""
     queue, position, tokens = (documents[c].to_numpy() for c in ("queue", "position", "doc_tokens"))

@@ -11,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wakeline.llm.arrays import release_memory
+
+WORDS_AT_ONCE = 10_000
 STOPS = "!#$%&*,.:;?"
 LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
 WORD_AND_STOPS = f"^[{LETTERS}]+[{STOPS}]*$"
@@ -52,11 +55,16 @@ class Encoder:
             yield pa.array([self._text(text) + self._end for text in texts.to_pylist()])
 
     def _from_words(self, chunks: Sequence[pa.Array]) -> Iterator[pa.Array]:
-        split = [pc.ascii_split_whitespace(texts) for texts in chunks]
-        coded = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode()
-        ids = self._written_words(coded.chunk(0).dictionary)
-        for lists, words in zip(split, coded.chunks, strict=True):
-            texts = pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices))
+        """Words are numbered within each chunk first, so only distinct ones are held as text."""
+        numbered = [
+            (lists.offsets, lists.flatten().dictionary_encode())
+            for lists in map(pc.ascii_split_whitespace, chunks)
+        ]
+        shared = pa.chunked_array([words.dictionary for _, words in numbered]).dictionary_encode()
+        release_memory()
+        ids = self._written_words(shared.chunk(0).dictionary)
+        for (offsets, words), own in zip(numbered, shared.chunks, strict=True):
+            texts = pa.ListArray.from_arrays(offsets, ids.take(own.indices).take(words.indices))
             yield pc.binary_join_element_wise(pc.binary_join(texts, b""), self._end, b"")
 
     def _written_words(self, written: pa.Array) -> pa.Array:
@@ -65,7 +73,10 @@ class Encoder:
         stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(written, STOPS)), written)
         stops = pc.if_else(plain, pc.utf8_ltrim(written, LETTERS), "")
         parts = pa.concat_arrays([stems, stops]).dictionary_encode()
-        ids = pa.array(list(map(self._word, parts.dictionary.to_pylist()))).take(parts.indices)
+        starts = range(0, len(parts.dictionary), WORDS_AT_ONCE)
+        groups = (parts.dictionary.slice(start, WORDS_AT_ONCE).to_pylist() for start in starts)
+        ids = pa.concat_arrays([pa.array(list(map(self._word, group))) for group in groups])
+        ids = ids.take(parts.indices)
         return pc.binary_join_element_wise(ids[: len(written)], ids[len(written) :], b"")
 
     def _word(self, word: str) -> bytes:
