@@ -20,6 +20,7 @@ MAX_VOCABULARY = 1 << 18
 TELLING_EVIDENCE = 15.0
 MAX_BACKGROUND_SUM = 8
 BATCH_EXAMPLES = 32
+COUNTING_PASSES = 8
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class FactorizationMachine:
             float(np.log((positives + 1) / (len(labels) - positives + 1))),
         )
         if learnable:
-            machine._descend(*machine._encode(terms, bounds), labels, training, random)
+            machine._descend(terms, bounds, labels, training, random)
         return machine
 
     def predict(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -94,16 +95,16 @@ class FactorizationMachine:
         pairwise = (np.square(sums[:, 1:]).sum(axis=1) - squares) / 2
         return self.bias + sums[:, 0] + pairwise, scaled, sums
 
-    def _descend(self, rows, values, bounds, labels, training: Training, random) -> None:
+    def _descend(self, terms, bounds, labels, training: Training, random) -> None:
         history, bias_history = np.ones_like(self.parameters), 1.0
         order = np.concatenate([random.permutation(len(labels)) for _ in range(training.epochs)])
         for start in range(0, len(order), BATCH_EXAMPLES)[: training.max_steps]:
             batch = order[start : start + BATCH_EXAMPLES]
             places, batch_bounds = select_lists(bounds, batch)
-            shown = random.random(len(places)) >= training.dropout
-            places, batch_bounds = places[shown], bounds_of(list_sums(shown, batch_bounds))
+            rows, values, batch_bounds = self._encode(terms[places], batch_bounds)
+            shown = random.random(len(rows)) >= training.dropout
             touched, gradient, bias_gradient = self._gradient(
-                rows[places], values[places], batch_bounds, labels[batch]
+                rows[shown], values[shown], bounds_of(list_sums(shown, batch_bounds)), labels[batch]
             )
             gradient += training.decay * self.parameters[touched]
             history[touched] += np.square(gradient)
@@ -125,14 +126,7 @@ class FactorizationMachine:
 
 def _choose_terms(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray):
     """The terms that get parameters, and which of them are tied to the label beyond chance."""
-    first = np.append(True, terms[1:] != terms[:-1])[: len(terms)]
-    first[bounds[bounds < len(terms)]] = True
-    vocabulary, counts = np.unique(terms[first], return_counts=True)
-    first &= np.repeat(labels == 1, np.diff(bounds))
-    in_positives = np.searchsorted(vocabulary, terms[first])
-    positive = np.bincount(in_positives, minlength=len(vocabulary))
-    vocabulary, positive, counts = (column[counts > 1] for column in (vocabulary, positive, counts))
-
+    vocabulary, positive, counts = map(np.concatenate, zip(*_count_terms(terms, bounds, labels)))
     evidence = 2 * (
         _log_likelihood(positive, counts)
         + _log_likelihood(labels.sum() - positive, len(labels) - counts)
@@ -143,6 +137,18 @@ def _choose_terms(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray):
     return vocabulary[best], telling[best]
 
 
+def _count_terms(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray):
+    """Recurring terms with their numbers of positive and of all examples, a part at a time."""
+    first = np.append(True, terms[1:] != terms[:-1])[: len(terms)]
+    first[bounds[bounds < len(terms)]] = True
+    is_positive = np.repeat(labels == 1, np.diff(bounds))
+    for part in range(COUNTING_PASSES):
+        places = np.flatnonzero(first & (terms.astype(np.uint8) % COUNTING_PASSES == part))
+        distinct, term, counts = np.unique(terms[places], return_inverse=True, return_counts=True)
+        positive = np.bincount(term[is_positive[places]], minlength=len(distinct))
+        yield distinct[counts > 1], positive[counts > 1], counts[counts > 1]
+
+
 def _log_likelihood(successes, trials):
     """That of the best single rate for these counts."""
     parts = (successes, trials - successes)

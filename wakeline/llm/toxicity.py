@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import arrow_lists, bounds_of, scramble
+from wakeline.llm.arrays import arrow_lists, bounds_of, release_memory, scramble
 from wakeline.llm.factorization import FactorizationMachine, Training
 from wakeline.llm.labels import usable_labels
 from wakeline.llm.words import Words, distinct_per_text, map_texts
@@ -70,6 +71,7 @@ def fit_toxicity(
         "turn", "label", F.xxhash64("text").alias("copy"), terms.alias("terms")
     )
     machine = FactorizationMachine.fit(*_collect(examples, max_examples, max_terms), training)
+    release_memory()
     machine.bias += math.log(rates[0] / rates[1])
     return ToxicityModel(documents.sparkSession.sparkContext.broadcast(vars(machine)))
 
@@ -96,10 +98,9 @@ def _collect(examples: DataFrame, max_examples: int, max_terms: int):
     index = index[index["size"].cumsum() <= max_terms]
     fitting = pa.table({"example": index["example"].to_numpy()})
     chosen = examples.join(F.broadcast(examples.sparkSession.createDataFrame(fitting)), "example")
-    sample = chosen.toArrow().sort_by([("turn", "ascending"), ("copy", "ascending")])
-    lists = sample["terms"].combine_chunks()
-    bounds = bounds_of(lists.value_lengths().to_numpy())
-    return lists.flatten().to_numpy(), bounds, sample["label"].to_numpy()
+    sample = chosen.orderBy("turn", "copy").select("terms", "label").toArrow()
+    bounds = bounds_of(pc.list_value_length(sample["terms"]).to_numpy())
+    return pc.list_flatten(sample["terms"]).to_numpy(), bounds, sample["label"].to_numpy()
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
