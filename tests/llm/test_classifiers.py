@@ -134,3 +134,15 @@ def test_a_small_sample_finds_insults_at_the_end_of_a_very_long_text(spark, monk
     kept = toxicity.drop_toxic(given, model)
     assert kept.columns == given.columns
     assert rows_of(kept.select("doc_id", F.col("score"))) == [(1, "theirs")]
+
+
+def test_common_terms_that_merely_lean_towards_a_label_do_not_condemn_a_text():
+    chance, labels = np.random.default_rng(3), np.arange(4000) % 2
+    lists = [
+        [*np.flatnonzero(chance.random(200) < 0.5 + 0.1 * label), *[-1, -2][: 2 * label]]
+        for label in labels
+    ]
+    terms, bounds = np.concatenate(lists).astype(np.int32), np.cumsum([0, *map(len, lists)])
+    machine = FactorizationMachine.fit(terms, bounds, labels, Training())
+    assert set(machine.vocabulary[machine.telling]) == {-1, -2}
+    assert machine.predict(np.arange(200, dtype=np.int32), np.array([0, 200]))[0] < 0.5

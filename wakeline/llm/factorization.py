@@ -3,8 +3,8 @@
     log-odds = bias + sum of w[i] x[i] + sum over i < j of <v[i], v[j]> x[i] x[j]
 
 The pairwise sum takes linear time, as half of the squared sum less the sum of squares. A term that
-is tied to the label beyond chance has x = 1, so that no amount of harmless text dilutes it. All
-other terms of a document share unit length and a bounded sum, so no amount of them makes a verdict.
+is strongly tied to the label has x = 1, so that no amount of harmless text dilutes it. All other
+terms of a document share unit length and a bounded sum, so that mere length decides nothing.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,9 @@ from wakeline.llm.labels import probability
 MAX_VOCABULARY = 1 << 18
 # The likelihood-ratio statistic that chance exceeds for about one term in ten thousand.
 TELLING_EVIDENCE = 15.0
+# In a large sample slight leanings pass that test too, so a term must also be this much commoner
+# under one label than under the other.
+TELLING_RATIO = 10
 MAX_BACKGROUND_SUM = 8
 BATCH_EXAMPLES = 32
 COUNTING_PASSES = 8
@@ -35,7 +38,7 @@ class Training:
     max_steps: int = 700
     learning_rate: float = 0.3
     decay: float = 0.002
-    dropout: float = 0.4
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -125,14 +128,15 @@ class FactorizationMachine:
 
 
 def _choose_terms(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray):
-    """The terms that get parameters, and which of them are tied to the label beyond chance."""
+    """The terms that get parameters, and which of them are strongly tied to the label."""
     vocabulary, positive, counts = map(np.concatenate, zip(*_count_terms(terms, bounds, labels)))
     evidence = 2 * (
         _log_likelihood(positive, counts)
         + _log_likelihood(labels.sum() - positive, len(labels) - counts)
         - _log_likelihood(labels.sum(), len(labels))
     )
-    telling = evidence >= TELLING_EVIDENCE
+    ratio = (positive + 0.5) / (counts - positive + 0.5) * (len(labels) / labels.sum() - 1)
+    telling = (evidence >= TELLING_EVIDENCE) & (np.maximum(ratio, 1 / ratio) >= TELLING_RATIO)
     best = np.lexsort((-counts, ~telling))[:MAX_VOCABULARY]
     return vocabulary[best], telling[best]
 
