@@ -22,6 +22,7 @@ TELLING_EVIDENCE = 15.0
 # under one label than under the other.
 TELLING_RATIO = 10
 MAX_BACKGROUND_SUM = 8
+TYPICAL_EXAMPLES = 1000
 BATCH_EXAMPLES = 32
 COUNTING_PASSES = 8
 
@@ -50,6 +51,7 @@ class FactorizationMachine:
     telling: np.ndarray
     parameters: np.ndarray
     bias: float
+    background_sum: float = MAX_BACKGROUND_SUM
 
     @classmethod
     def fit(
@@ -72,6 +74,10 @@ class FactorizationMachine:
             float(np.log((positives + 1) / (len(labels) - positives + 1))),
         )
         if learnable:
+            # The pairwise sum grows with the square of this, so it must not exceed what is usual.
+            some = bounds[: TYPICAL_EXAMPLES + 1]
+            known = np.diff(machine._encode(terms[: some[-1]], some)[2])
+            machine.background_sum = float(np.clip(np.median(known) ** 0.5, 1, MAX_BACKGROUND_SUM))
             machine._descend(terms, bounds, labels, training, random)
         return machine
 
@@ -85,7 +91,7 @@ class FactorizationMachine:
         counts = list_sums(rows >= 0, bounds)
         rows = rows[rows >= 0]
         sizes = np.maximum(counts, 1).astype(np.float32)
-        values = np.repeat(np.minimum(sizes**-0.5, MAX_BACKGROUND_SUM / sizes), counts)
+        values = np.repeat(np.minimum(sizes**-0.5, self.background_sum / sizes), counts)
         values[self.telling[rows]] = 1
         return rows, values, bounds_of(counts)
 
