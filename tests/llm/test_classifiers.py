@@ -90,8 +90,8 @@ def test_the_discriminant_equals_the_textbook_densities(spark):
 
 
 def test_the_machine_adds_up_every_pair_of_terms():
-    terms, bounds = np.array([1, 2, 3, 4, 1, 2, 3, 4], np.int32), np.array([0, 4, 6, 8])
-    machine = FactorizationMachine.fit(terms, bounds, np.array([1, 0, 0]), Training())
+    terms, bounds = np.array([1, 2, 3, 4, 1, 2, 3, 4], np.int32), np.array([0, 4, 8])
+    machine = FactorizationMachine.fit(terms, bounds, np.array([1, 0]), Training())
     scaled = machine.parameters / 2
     pairwise = sum(a[1:] @ b[1:] for a, b in combinations(scaled, 2))
     expected = 1 / (1 + np.exp(-machine.bias - scaled[:, 0].sum() - pairwise))
