@@ -9,6 +9,7 @@ included, at the place of its own documents, and no token is shuffled to find it
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ WINDOW = 4096
 MAX_QUEUES = 64
 ID_BYTES = 4
 DOCUMENTS_AT_ONCE = 500
+# So much text shares one list of distinct words. More saves time and costs memory.
+ENCODED_BYTES = 16 << 20
 # Keeps a credit that is a whole number from being rounded down to the one before.
 ROUNDING = 1e-6
 PIECE_COLUMNS = "start long, length long, sequence_id long, offset long, ids binary"
@@ -148,9 +151,8 @@ def _tokenized(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, filled = None, [0] * queues
-        for batch in filter(len, batches):
+        for chunks in chain.from_iterable(map(_chunk_groups, batches)):
             encoder = encoder or Encoder(shared.value, end_id)
-            chunks = _chunks(batch)
             texts = [rows["text"] for rows in chunks]
             for rows, ids in zip(chunks, encoder.encode(texts), strict=True):
                 counts = (pc.binary_length(ids).to_numpy() // encoder.id_bytes).tolist()
@@ -183,6 +185,11 @@ def _chunks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [batch.slice(at, DOCUMENTS_AT_ONCE) for at in range(0, len(batch), DOCUMENTS_AT_ONCE)]
 
 
+def _chunk_groups(batch: pa.RecordBatch) -> list[list[pa.RecordBatch]]:
+    rows = max(math.ceil(len(batch) / (batch.nbytes // ENCODED_BYTES + 1)), 1)
+    return [_chunks(batch.slice(at, rows)) for at in range(0, len(batch), rows)]
+
+
 def _pieces(documents: pa.RecordBatch, schedule: RoundRobin) -> pa.RecordBatch:
     """Cut the next piece off every unfinished document until none is left."""
     queue, position, tokens = (documents[c].to_numpy() for c in ("queue", "position", "doc_tokens"))
