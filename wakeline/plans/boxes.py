@@ -58,12 +58,17 @@ def overlapping_boxes(
         corner = F.greatest(f"a.{axis}_min", f"b.{axis}_min")
         wanted &= corner <= F.least(f"a.{axis}_max", f"b.{axis}_max")
         wanted &= cell_of(axis, corner, "a.level") == F.col(f"a.{name}")
-    ours, theirs = (F.struct(*[f"{side}.{name}" for name in boxes.columns]) for side in "ab")
+
+    def box(usual: str, other: str) -> Column:
+        # Chosen field by field, so that reading one field does not build the whole struct.
+        fields = [
+            F.when(in_order, F.col(f"{usual}.{name}")).otherwise(F.col(f"{other}.{name}"))
+            for name in boxes.columns
+        ]
+        return F.struct(*[field.alias(name) for field, name in zip(fields, boxes.columns)])
+
     matches = match_in_buckets(at_home, guests, CELL, crowded_buckets(guests, CELL, shard_rows))
-    return matches.where(wanted).select(
-        F.when(in_order, ours).otherwise(theirs).alias("a"),
-        F.when(in_order, theirs).otherwise(ours).alias("b"),
-    )
+    return matches.where(wanted).select(box("a", "b").alias("a"), box("b", "a").alias("b"))
 
 
 def _filed(coordinate: Column | str) -> Column:
