@@ -12,7 +12,7 @@ from wakeline.plans.buckets import SHARD_ROWS, crowded_buckets, match_in_buckets
 from wakeline.plans.joins import sized
 from wakeline.plans.scratch import checkpoint
 
-LEVEL_FACTOR = 8
+LEVEL_FACTOR = 2
 # Coordinates beyond this are filed at it, which keeps cell numbers finite and loses no overlap.
 FLOOR_LIMIT_CM = 1e15
 CELL = ["level", "slot", "cell_x", "cell_y"]
@@ -68,7 +68,9 @@ def overlapping_boxes(
         return F.struct(*[field.alias(name) for field, name in zip(fields, boxes.columns)])
 
     matches = match_in_buckets(at_home, guests, CELL, crowded_buckets(guests, CELL, shard_rows))
-    return matches.where(wanted).select(box("a", "b").alias("a"), box("b", "a").alias("b"))
+    # Inlining keeps a caller's filters out of the join condition, which would grow too long.
+    pair = F.struct(box("a", "b").alias("a"), box("b", "a").alias("b"))
+    return matches.where(wanted).select(F.inline(F.array(pair)))
 
 
 def _filed(coordinate: Column | str) -> Column:
