@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import re
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support.brute_force import table_rows
 from tests.support.frames import assert_same_rows, frame, rows_of
 from wakeline.llm import archive, queries, warc
+from wakeline.llm.bucketed import BucketedFolder
 
 
 def pages(spark, rows):
@@ -48,7 +51,7 @@ def test_odd_pages_round_trip_and_each_payload_is_stored_once(any_scale, tmp_pat
 
     assert_same_rows(records, archive.restore_records(any_scale, path))
     assert_same_rows(archive.describe_pages(records), described(rows))
-    stored = pq.read_table(tmp_path / "payloads")["payload"].to_pylist()
+    stored = pq.read_table(tmp_path / "payloads" / "rows")["payload"].to_pylist()
     assert sorted(stored) == sorted({(html or "").encode() for *_, html in rows})
 
 
@@ -69,7 +72,28 @@ def test_foreign_files_are_rebuilt_exactly(any_scale, tmp_path):
     warc.write_warc_files(archive.restore_records(any_scale, path), str(tmp_path / "rebuilt"))
     rebuilt = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("rebuilt/*.gz"))
     assert sorted(rebuilt.split(b"WARC/")) == sorted(b"".join(records).split(b"WARC/"))
-    assert pq.read_table(f"{path}/payloads").num_rows == 3
+    assert pq.read_table(f"{path}/payloads/rows").num_rows == 3
+
+
+def test_restoring_a_copied_archive_shuffles_no_payload(spark, tmp_path, capsys):
+    rows = [(n, "u", f"<p>{n % 300}</p>") for n in range(400)]
+    archive.archive_pages(pages(spark, rows), str(tmp_path / "first"))
+    copy = shutil.copytree(tmp_path / "first", tmp_path / "it's 100% a copy")
+    restored = archive.restore_records(spark, str(copy))
+    assert len(restored.collect()) == len(rows)
+
+    restored.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    shuffles = [node for node in nodes if re.match(r"\s*\(\d+\) ShuffleQueryStage", node)]
+    assert shuffles and not any(re.search(r"\bpayload#", node) for node in shuffles)
+    assert not spark.catalog.listTables(pattern="bucketed_*")
+
+
+def test_an_existing_archive_is_left_as_it_is(spark, tmp_path):
+    archive.archive_pages(pages(spark, [(1, "u", "old")]), str(tmp_path))
+    with pytest.raises(PySparkException, match="already exists"):
+        archive.archive_pages(pages(spark, [(2, "u", "new")]), str(tmp_path))
+    assert rows_of(archive.restore_records(spark, str(tmp_path)).select("payload")) == [(b"old",)]
 
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
@@ -89,7 +113,9 @@ def test_an_altered_payload_and_a_cut_file_are_noticed(spark, tmp_path):
     address = [hashlib.sha256(b"original").digest()]
     records = {"address": address, "header": [b"WARC/1.1\r\n\r\n"], "has_payload": [True]}
     pq.write_table(pa.table(records), tmp_path / "records")
-    pq.write_table(pa.table({"address": address, "payload": [b"altered"]}), tmp_path / "payloads")
+    altered = spark.createDataFrame([(address[0], b"altered")], archive.PAYLOADS)
+    payloads = BucketedFolder(spark, str(tmp_path / "payloads"), archive.PAYLOADS, "address")
+    payloads.write_distinct(altered, total_bytes=7)
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc")
     with pytest.raises(PySparkException, match="altered payload"):
         archive.restore_records(spark, str(tmp_path)).collect()

@@ -1,17 +1,21 @@
 """A content-addressed web archive: two Parquet tables from which WARC records are rebuilt.
 
-    payloads  address, payload: each distinct payload once, under its SHA-256
+    payloads  address, payload: each distinct payload once, bucketed by its SHA-256
     records   address, header, has_payload: the exact header bytes of every record
 
 A digest is never trusted alone. Payloads that share one are compared byte for byte when they are
 stored, and every payload is checked against its address when it is read.
+
+At any size, payloads are shuffled once, into their buckets. To rebuild records, the headers travel
+to them. Only a payload that very many records share is copied out, so that they fill many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import warc
-from wakeline.plans.joins import fits_broadcast, lookup, with_group_totals
+from wakeline.llm.bucketed import BucketedFolder
+from wakeline.plans.joins import lookup, with_group_totals
 from wakeline.plans.scratch import checkpoint, spool, temporary_spools
 
 PAYLOADS = "address binary, payload binary"
@@ -22,7 +26,10 @@ UNKNOWN_URL = "about:blank"
 # What would break a header line, and how a URL spells it.
 URL_ESCAPES = {"\t": "%09", "\n": "%0A", "\r": "%0D", " ": "%20"}
 RECORDS_PER_LANE = 2000
+# Any address beyond so many has under a ten-thousandth of the records, which one task can take.
 MAX_SALTED_ADDRESSES = 10_000
+# Counted for every record on top of the payloads, which bounds the number of records in a bucket.
+BYTES_PER_RECORD = 512
 
 
 def address_of(payload: str | Column) -> Column:
@@ -56,31 +63,30 @@ def archive_pages(pages: DataFrame, path: str, captured_at: str = UNKNOWN_DATE)
 def archive_records(records: DataFrame, path: str) -> None:
     """Store any WARC records (header, payload) in a new archive, exactly as they are."""
     with temporary_spools():
-        has_payload = (F.length("payload") > 0).alias("has_payload")
-        headers = spool(
-            records.select(address_of("payload").alias("address"), "header", has_payload)
-        )
-        _store(headers, headers, records, path)
+        size = F.length("payload").alias("bytes")
+        captures = spool(records.select(address_of("payload").alias("address"), "header", size))
+        headers = captures.select("address", "header", (F.col("bytes") > 0).alias("has_payload"))
+        _store(headers, captures, records, path)
 
 
 def restore_records(spark: SparkSession, path: str) -> DataFrame:
     """The original records (header, payload). A missing or altered payload raises an error."""
     records = spark.read.schema(RECORDS).parquet(f"{path}/records")
-    payloads = spark.read.schema(PAYLOADS).parquet(f"{path}/payloads")
+    payloads = _payload_folder(spark, path).read()
     full, bare = records.where("has_payload"), records.where(~F.col("has_payload"))
 
-    uses = full.groupBy("address").agg(F.ceil(F.count("*") / RECORDS_PER_LANE).alias("lanes"))
-    busy = uses.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(MAX_SALTED_ADDRESSES)
-    busy, lanes = F.broadcast(checkpoint(busy)), F.coalesce("lanes", F.lit(1))
-    own_lane = F.pmod(F.xxhash64("header"), lanes)
-    full = full.join(busy, "address", "left").withColumn("lane", own_lane)
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))
-    copies = payloads.join(busy, "address", "left").withColumn("lane", every_lane)
-    joined = full.join(copies.hint("merge"), ["address", "lane"], "left")
+    busy = _busy_addresses(full.groupBy("address").count())
+    ordinary = full.join(busy, "address", "left_anti")
+    in_place = ordinary.join(payloads.hint("merge"), "address", "left")
+    dealt = full.join(busy, "address").withColumn("lane", F.pmod(F.xxhash64("header"), "lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
+    copies = payloads.join(busy, "address").withColumn("lane", every_lane)
+    in_lanes = dealt.join(copies.hint("merge"), ["address", "lane"], "left")
 
     damaged = F.raise_error(F.concat(F.lit("Missing or altered payload "), F.hex("address")))
     payload = F.when(address_of("payload") == F.col("address"), F.col("payload")).otherwise(damaged)
-    restored = joined.select("header", payload.alias("payload"))
+    record = "header", payload.alias("payload")
+    restored = in_place.select(*record).union(in_lanes.select(*record))
     return restored.union(bare.select("header", F.lit(b"")))
 
 
@@ -109,24 +115,35 @@ def describe_pages(records: DataFrame) -> DataFrame:
     return described.select("page_id", *measures, "record_type", "refers_to")
 
 
-def _store(records: DataFrame, addresses: DataFrame, payloads: DataFrame, path: str) -> None:
+def _store(records: DataFrame, captures: DataFrame, payloads: DataFrame, path: str) -> None:
     """The records go last, so an archive whose writing failed cannot be read."""
-    uses = spool(addresses.groupBy("address").count())
-    repeated = uses.where(F.col("count") > 1).select("address")
+    measures = F.count("*").alias("count"), F.max("bytes").alias("bytes")
+    uses = spool(captures.groupBy("address").agg(*measures))
+    load = F.col("bytes") + F.col("count") * BYTES_PER_RECORD
+    addresses, total_bytes = uses.agg(F.count("*"), F.zeroifnull(F.sum(load))).first()
+
+    busy = _busy_addresses(uses)
     payloads = payloads.select(address_of("payload").alias("address"), "payload")
-    if fits_broadcast(repeated.count()):
-        shared = payloads.join(F.broadcast(repeated), "address", "left_semi").distinct()
-        distinct = payloads.join(F.broadcast(repeated), "address", "left_anti").union(shared)
-    else:
-        distinct = payloads.distinct()
-    distinct.write.parquet(f"{path}/payloads", compression="zstd")
-
-    stored = records.sparkSession.read.schema(PAYLOADS).parquet(f"{path}/payloads")
-    if stored.count() != uses.count():
+    merged_early = payloads.join(busy, "address", "left_semi").distinct()
+    payloads = payloads.join(busy, "address", "left_anti").union(merged_early)
+    folder = _payload_folder(records.sparkSession, path)
+    folder.write_distinct(payloads, total_bytes)
+    if folder.read().count() != addresses:
         raise ValueError("Different payloads share a digest, or the input changed meanwhile.")
     records.write.parquet(f"{path}/records", compression="zstd")
 
 
+def _payload_folder(spark: SparkSession, path: str) -> BucketedFolder:
+    return BucketedFolder(spark, f"{path}/payloads", PAYLOADS, "address")
+
+
+def _busy_addresses(uses: DataFrame) -> DataFrame:
+    """Each ``address`` whose records need several ``lanes``, and how many; to be broadcast."""
+    lanes = uses.select("address", F.ceil(F.col("count") / RECORDS_PER_LANE).alias("lanes"))
+    busy = lanes.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(MAX_SALTED_ADDRESSES)
+    return F.broadcast(checkpoint(busy))
+
+
 def _page_records(captures: DataFrame, captured_at: str) -> DataFrame:
     rank = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "serial")
     ranked = with_group_totals(captures, ["address"], "serial", F.min(rank).alias("first"))
