@@ -5,12 +5,15 @@ import random
 import pytest
 
 from tests.support.frames import assert_same_rows, frame, write_tables
+from wakeline.functions.ticks import BLOCK_TICKS
+from wakeline.plans.blocks import rows_in_blocks
 from wakeline.sources import store as store_module
 from wakeline.sources.store import MissingTableError, Store
 from wakeline.sources.tables import Table
 
 NOTES = Table("notes", "topic bigint, text string", key=("topic",))
 LOG = Table("log", "entry bigint")
+READINGS = "timestamp bigint, sensor bigint"
 
 
 @pytest.fixture
@@ -18,6 +21,22 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "a store")
 
 
+@pytest.fixture
+def small_files(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    yield
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def readings(spark, blocks, sensor=lambda block: block):
+    return frame(spark, READINGS, [(block * BLOCK_TICKS, sensor(block)) for block in blocks])
+
+
+def in_blocks(store, table, *blocks):
+    wanted = frame(store.spark, "block bigint", [(block,) for block in blocks])
+    return rows_in_blocks(store.reader(table), wanted)
+
+
 def reopened(store):
     return Store(store.spark, store.folder.uri)
 
@@ -80,6 +99,33 @@ def test_many_commits_are_merged_into_few_folders(spark, store, monkeypatch):
     assert len({path.rpartition("/")[0] for path in store.read(LOG).inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("history", [24, 120])
+def test_an_old_and_a_new_block_open_two_files_of_any_history(spark, store, small_files, history):
+    table, last = Table("readings", READINGS, order=("timestamp",)), history - 1
+    store.append(table, readings(spark, range(history)))
+    found = in_blocks(reopened(store), table, 0, last)
+    assert_same_rows(found, [(0, 0), (last * BLOCK_TICKS, last)])
+    assert len(found.inputFiles()) == 2
+    assert_same_rows(in_blocks(store, table, -1, history), [])
+
+
+def test_skipping_files_keeps_replaced_and_cleared_rows_out(spark, store, small_files, tmp_path):
+    table = Table("readings", READINGS, key=("timestamp",), order=("timestamp",))
+    store.replace(table, readings(spark, range(40)))
+    store.upsert(table, readings(spark, range(10, 30), lambda _: -1), readings(spark, [35]))
+    branch = Store(spark, tmp_path / "branch")
+    branch.branch_from(store, table)
+    for view in (store, branch):
+        assert_same_rows(in_blocks(view, table, 0, 20, 35), [(0, 0), (20 * BLOCK_TICKS, -1)])
+
+
+def test_a_row_that_a_patch_moved_is_gone_from_its_old_block(spark, store, small_files):
+    table = Table("readings", READINGS, key=("sensor",), order=("timestamp",))
+    store.replace(table, readings(spark, range(24)))
+    store.upsert(table, readings(spark, range(100, 124), lambda block: block - 100))
+    assert_same_rows(in_blocks(store, table, 0), [])
+
+
 def test_a_branch_changes_without_touching_its_source(spark, store, tmp_path):
     source = Store(spark, write_tables(tmp_path / "plain", {NOTES: [(1, "a"), (2, "b")]}))
     store.branch_from(source, NOTES)

@@ -91,7 +91,7 @@ def upsert_reports(store: Store, reports: DataFrame) -> DataFrame:
 
 def _stored_near(store: Store, candidates: DataFrame) -> DataFrame:
     """The part of the table that could clash with the candidates."""
-    return rows_in_blocks(store.read_or_empty(TRAJECTORIES), touched_blocks(candidates, "robot_id"))
+    return rows_in_blocks(store.reader(TRAJECTORIES), touched_blocks(candidates, "robot_id"))
 
 
 def _continuing(samples: DataFrame, last_id: int) -> DataFrame:

@@ -16,7 +16,7 @@ from wakeline.ingest.samples import append_reports
 from wakeline.operators.intervals import interval_index
 from wakeline.operators.paths import coarser_pieces, join_pieces, path_pieces
 from wakeline.operators.register import named
-from wakeline.plans.blocks import rows_in_blocks, rows_of_robots, touched_blocks
+from wakeline.plans.blocks import Reader, rows_in_blocks, rows_of_robots, touched_blocks
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.store import Store
 from wakeline.sources.tables import CORE_TABLES, ROBOTS, TARGET_INTERVALS, TRAJECTORIES, Table
@@ -59,7 +59,7 @@ class SpeedTable:
             legs = self.store.replace(PATH_LEGS, coarser_pieces(pieces, LEG_BITS))
             self.store.replace(CURRENT_SPEEDS, self._speeds(legs))
 
-    def update(self, samples: DataFrame, changed: DataFrame) -> DataFrame:
+    def update(self, samples: Reader, changed: DataFrame) -> DataFrame:
         """Catch up with ``samples``, among which ``changed`` are new or have moved.
 
         Returns the touched rows, each with its number of ``new_samples``.
@@ -70,11 +70,12 @@ class SpeedTable:
         store, measured = self.store, path_pieces(rows_in_blocks(samples, blocks), self.intervals)
         with store.transaction():
             store.upsert(PATH_PIECES, measured)
-            pieces = store.read(PATH_PIECES)
             if store.has(PATH_LEGS):
-                pieces = rows_of_robots(pieces, _whole_legs(blocks))
+                pieces = rows_of_robots(store.reader(PATH_PIECES), _whole_legs(blocks))
+            else:
+                pieces = store.read(PATH_PIECES)
             store.upsert(PATH_LEGS, coarser_pieces(pieces, LEG_BITS))
-            legs = rows_of_robots(store.read(PATH_LEGS), touched.select(SPEED_KEY))
+            legs = rows_of_robots(store.reader(PATH_LEGS), touched.select(SPEED_KEY))
             return store.upsert(CURRENT_SPEEDS, self._speeds(legs)).join(touched, SPEED_KEY)
 
     def _speeds(self, pieces: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def add_late_reports(
             table.build(store.read(TRAJECTORIES))
         before = store.read(CURRENT_SPEEDS).selectExpr(*SPEED_KEY, "avg_speed AS old_speed")
         added = append_reports(store, reports)
-        after = table.update(store.read(TRAJECTORIES), added)
+        after = table.update(store.reader(TRAJECTORIES), added)
         store.set_mark(CURRENT_SPEEDS.name, basis())
     return after.join(before, SPEED_KEY, "left").select(
         *SPEED_KEY, "new_samples", "old_speed", F.col("avg_speed").alias("new_speed"), "is_slower"

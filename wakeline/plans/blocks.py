@@ -8,17 +8,20 @@ one time block, and the few rows that it needs from other blocks are copied into
     result = own_rows(stepped)
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.ticks import BLOCK_TICKS, block_of
 from wakeline.plans.joins import sized
-from wakeline.plans.ranges import in_spans, spans_of
+from wakeline.plans.ranges import Spans, in_spans, spans_of
 
 SKIPPED_BY = ("robot_id", "block")
 
+# Gives at least those rows of a table that lie within some spans.
+Reader = Callable[[Spans], DataFrame]
+
 
 def block_window(*keys: str) -> WindowSpec:
     """The rows of one series within one block, in time order."""
@@ -66,26 +69,28 @@ def touched_blocks(rows: DataFrame, *keys: str, tick: str = "timestamp") -> Data
     return rows.select(*keys, block_of(tick).alias("block")).distinct()
 
 
-def rows_in_blocks(rows: DataFrame, blocks: DataFrame, tick: str = "timestamp") -> DataFrame:
+def rows_in_blocks(read: Reader, blocks: DataFrame, tick: str = "timestamp") -> DataFrame:
     """The rows that match a list of ``block`` numbers and whatever key columns the list has.
 
-    A few spans of ticks and of robots become a literal filter. Parquet thus skips the rest of the
-    history, also between an old block and a new one.
+    A few spans of ticks and of robots choose the files and become a literal filter. The rest of the
+    history is thus skipped, also between an old block and a new one.
     """
     spans, count = spans_of(blocks, *[name for name in blocks.columns if name in SKIPPED_BY])
     spans[tick] = [(a * BLOCK_TICKS, (b + 1) * BLOCK_TICKS - 1) for a, b in spans.pop("block")]
-    blocked = _narrowed(rows, spans).withColumn("block", block_of(tick))
+    rows = _narrowed(read, spans)
+    blocked = rows.withColumn("block", block_of(tick))
     return blocked.join(sized(blocks, count), blocks.columns, "left_semi").select(*rows.columns)
 
 
-def rows_of_robots(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_of_robots(read: Reader, keys: DataFrame) -> DataFrame:
     """The rows that match a list of keys. Parquet skips by their ``robot_id`` and any ``block``."""
     spans, count = spans_of(keys, *[name for name in keys.columns if name in SKIPPED_BY])
-    matching = _narrowed(rows, spans).join(sized(keys, count), keys.columns, "left_semi")
-    return matching.select(*rows.columns)
+    rows = _narrowed(read, spans)
+    return rows.join(sized(keys, count), keys.columns, "left_semi").select(*rows.columns)
 
 
-def _narrowed(rows: DataFrame, spans: dict[str, list[tuple[int, int]]]) -> DataFrame:
+def _narrowed(read: Reader, spans: Spans) -> DataFrame:
+    rows = read(spans)
     for name, wanted in spans.items():
         rows = rows.where(in_spans(name, wanted))
     return rows

@@ -52,11 +52,11 @@ def lookup(
     how: str = "inner",
     table_rows: int | None = None,
 ) -> DataFrame:
-    """An inner or left join to a table with one row per key, safe however often a key is asked for.
+    """An inner or left join to a table with few rows per key, safe however frequent a key is.
 
     A table counted to fit is broadcast. Otherwise each key's rows are dealt into lanes by the
-    column ``spread``, and its table row is copied only to the lanes in use, so that rare keys cost
-    no copies. ``rows`` is then read twice.
+    column ``spread``, and its table rows are copied only to the lanes in use, so that rare keys
+    cost no copies. ``rows`` is then read twice.
     """
     if table_rows is not None and fits_broadcast(table_rows):
         return rows.join(F.broadcast(table), list(keys), how)

@@ -23,6 +23,9 @@ SUMMARY_ROWS = 1024
 MAX_FILTER_SPANS = 16
 BUCKETS_PER_E_FOLD = 64
 
+# For some integer columns, the closed spans in which their wanted values lie.
+Spans = dict[str, list[tuple[int, int]]]
+
 
 class RangeIndex:
     """Rows with a ``start_time`` and an ``end_time``, prepared for lookups by ``timestamp``.
@@ -83,7 +86,7 @@ def in_spans(column: str, spans: Iterable[tuple[int, int]]) -> Column:
     return reduce(or_, [F.col(column).between(*span) for span in spans], F.lit(False))
 
 
-def spans_of(rows: DataFrame, *columns: str) -> tuple[dict[str, list[tuple[int, int]]], int]:
+def spans_of(rows: DataFrame, *columns: str) -> tuple[Spans, int]:
     """A few spans that cover the values of each integer column, and the number of rows.
 
     Values are summed up in buckets that widen with their distance from the greatest one. That

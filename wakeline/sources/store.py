@@ -12,10 +12,14 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.plans.blocks import Reader
+from wakeline.plans.ranges import Spans
+from wakeline.sources.file_ranges import files_within, has_many_files, record_ranges
 from wakeline.sources.folder import Folder, Location, NewFolder
 from wakeline.sources.tables import Table
 
@@ -102,6 +106,13 @@ class Store:
         """The table's current rows; none if it does not exist yet."""
         return self._rows(table, self._layout(table))
 
+    def reader(self, table: Table) -> Reader:
+        """Like ``read_or_empty``, but leaving the files outside some spans unopened.
+
+        The caller must filter by those spans, since rows outside them may be out of date.
+        """
+        return partial(self._rows_around, table, self._layout(table))
+
     def mark(self, name: str, default: int | None = None) -> int | None:
         """A number that was committed along with the tables, such as a stream's progress."""
         return self._marks.get(name, default)
@@ -224,6 +235,16 @@ class Store:
         base, keys = (self._scan(names, table.schema) for names in (layout.base, layout.patches))
         return patched.unionByName(base.join(keys, list(table.key), "left_anti"))
 
+    def _rows_around(self, table: Table, layout: Layout, spans: Spans) -> DataFrame:
+        # A patch may move a row to other values of any column but those of its key.
+        steady = [name for name in table.order if name in table.key or not layout.patches]
+        spans = {name: spans[name] for name in steady if name in spans}
+        base, patches = (
+            [file for name in names for file in files_within(self.folder, name, spans)]
+            for names in (layout.base, layout.patches)
+        )
+        return self._rows(table, replace(layout, base=base, patches=patches))
+
     def _newest_patches(self, table: Table, names: Sequence[str]) -> DataFrame:
         """For each key, the rows of the last patch that mentions it."""
         changes = self._scan(names, f"{table.schema}, {PATCH_COLUMNS}")
@@ -242,6 +263,9 @@ class Store:
         self._written.append(target)
         if table.order:
             rows.orderBy(*table.order).write.options(**SMALL_PAGES).parquet(target.uri)
+            if has_many_files(self.folder, target.name):
+                ordering = self._scan([target.name], table.schema).select(*table.order)
+                record_ranges(self.folder, target.name, ordering)
         else:
             rows.write.parquet(target.uri)
         return target.name

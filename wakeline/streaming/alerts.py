@@ -10,7 +10,7 @@ from wakeline.functions.ticks import period_start
 from wakeline.ingest.reports import valid_reports
 from wakeline.operators.extents import bounding_box
 from wakeline.operators.proximity import close_robots
-from wakeline.plans.blocks import rows_in_blocks, touched_blocks
+from wakeline.plans.blocks import Reader, rows_in_blocks, touched_blocks
 from wakeline.plans.scratch import checkpoint
 from wakeline.sources.tables import BY_TICK, SAMPLE_COLUMNS, SAMPLE_SCHEMA, Table
 from wakeline.streaming.sink import StoreSink
@@ -51,10 +51,10 @@ def follow_proximity(
     def apply(batch: DataFrame) -> None:
         arrived = store.append(REPORTED_POSITIONS, batch.distinct())
         ticks = touched_blocks(arrived, "timestamp")
-        known = rows_in_blocks(store.read(REPORTED_POSITIONS), ticks)
+        known = rows_in_blocks(store.reader(REPORTED_POSITIONS), ticks)
         alerts = close_robots(arrived, known, threshold)
         if store.has(PROXIMITY_ALERTS):
-            raised = rows_in_blocks(store.read(PROXIMITY_ALERTS), ticks)
+            raised = rows_in_blocks(store.reader(PROXIMITY_ALERTS), ticks)
             alerts = alerts.join(raised, PROXIMITY_ALERTS.columns, "left_anti")
         store.append(PROXIMITY_ALERTS, alerts)
 
@@ -74,7 +74,7 @@ def follow_stalls(
     def apply(batch: DataFrame) -> None:
         windows, has_history = _window_summaries(batch), store.has(STALL_WINDOWS)
         if has_history:
-            windows = _merged_with(store.read(STALL_WINDOWS), checkpoint(windows))
+            windows = _merged_with(store.reader(STALL_WINDOWS), checkpoint(windows))
         windows = store.upsert(STALL_WINDOWS, windows)
         measured = windows.select(
             *WINDOW_KEY,
@@ -83,7 +83,7 @@ def follow_stalls(
         )
         in_place = F.greatest("x_range", "y_range") < within_cm
         stalled = measured.where(in_place & (F.col("reported_secs") >= min_secs))
-        raised = _same_windows(store.read(STALL_ALERTS), windows) if has_history else None
+        raised = _same_windows(store.reader(STALL_ALERTS), windows) if has_history else None
         store.upsert(STALL_ALERTS, stalled, clear=raised)
 
     return sink.start("stalls", valid_reports(reports), apply, [float(within_cm), min_secs])
@@ -99,12 +99,12 @@ def _window_summaries(reports: DataFrame) -> DataFrame:
     )
 
 
-def _same_windows(stored: DataFrame, windows: DataFrame) -> DataFrame:
+def _same_windows(stored: Reader, windows: DataFrame) -> DataFrame:
     wanted = touched_blocks(windows, *WINDOW_KEY, tick="window_start")
     return rows_in_blocks(stored, wanted, tick="window_start")
 
 
-def _merged_with(stored: DataFrame, windows: DataFrame) -> DataFrame:
+def _merged_with(stored: Reader, windows: DataFrame) -> DataFrame:
     return (
         _same_windows(stored, windows)
         .unionByName(windows)

@@ -40,7 +40,7 @@ def follow_feed_health(
         arrived = store.append(RECEIPTS, batch.distinct())
         minutes = touched_blocks(arrived, "minute_start", tick="minute_start")
         health = (
-            rows_in_blocks(store.read(RECEIPTS), minutes, tick="minute_start")
+            rows_in_blocks(store.reader(RECEIPTS), minutes, tick="minute_start")
             .distinct()
             .groupBy("minute_start")
             .agg(

@@ -46,7 +46,7 @@ class RunTable:
         robots, fresh = blocks.select("robot_id").distinct(), checkpoint(self.runs.pieces(spans))
         with store.transaction():
             store.upsert(self.edges, fresh.where("at_edge"), clear=blocks)
-            edges = rows_of_robots(store.read(self.edges).where("at_edge"), robots)
+            edges = rows_of_robots(store.reader(self.edges), robots).where("at_edge")
             stitched = self.runs.stitch(edges).withColumn("block", F.lit(STITCHED))
             store.upsert(
                 self.table,
@@ -87,7 +87,7 @@ def follow_radio_sessions(reports: DataFrame, sink: StoreSink) -> StreamingQuery
 
     def apply(batch: DataFrame) -> None:
         blocks = touched_blocks(store.append(REPORTED_TICKS, batch.distinct()), "robot_id")
-        ticks = rows_in_blocks(store.read(REPORTED_TICKS), blocks).distinct()
+        ticks = rows_in_blocks(store.reader(REPORTED_TICKS), blocks).distinct()
         spans = tick_spans(ticks).withColumn("reported_secs", F.lit(1))
         RADIO_SESSIONS.update(store, blocks, spans)
 
@@ -111,7 +111,7 @@ def follow_close_regions(
 
     def apply(batch: DataFrame) -> None:
         blocks = touched_blocks(count_reports(store, PAIR_REPORTS, batch))
-        nearby = rows_in_blocks(store.read(PAIR_REPORTS), blocks)
+        nearby = rows_in_blocks(store.reader(PAIR_REPORTS), blocks)
         close = shared_ticks(nearby, first_id, second_id).where(is_close(threshold))
         LIVE_REGIONS.update(store, of_first(blocks), of_first(point_regions(close)))
 

@@ -51,7 +51,7 @@ def count_reports(store: Store, table: Table, batch: DataFrame) -> DataFrame:
     winners = first_reports(batch)
     if store.has(table):
         winners = checkpoint(winners)
-        stored = rows_in_blocks(store.read(table), touched_blocks(winners, "robot_id"))
+        stored = rows_in_blocks(store.reader(table), touched_blocks(winners, "robot_id"))
         rivals = stored.select(*SAMPLE_KEY, F.col("report_id").alias("rival_id"))
         winners = winners.join(rivals, list(SAMPLE_KEY), "left").where(
             F.isnull("rival_id") | (F.col("report_id") < F.col("rival_id"))

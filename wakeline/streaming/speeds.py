@@ -25,6 +25,6 @@ def follow_interval_speeds(
 
     def apply(batch: DataFrame) -> None:
         changed = count_reports(sink.store, SPEED_REPORTS, batch)
-        speeds.update(sink.store.read(SPEED_REPORTS), changed)
+        speeds.update(sink.store.reader(SPEED_REPORTS), changed)
 
     return sink.start("interval_speeds", reports, apply, [float(slow_below)])
