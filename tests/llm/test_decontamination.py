@@ -5,9 +5,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support.frames import assert_same_rows, frame, rows_of
+from wakeline.llm import decontamination
 from wakeline.llm.decontamination import SeedFamily, benchmark_overlaps, drop_contaminated
 
 BENCHMARK = "item_id bigint, text string"
@@ -51,6 +53,14 @@ def test_every_overlap_with_substitutions_is_found_and_nothing_else(any_scale):
     assert_same_rows(benchmark_overlaps(*tables), expected)
 
 
+def test_a_seed_found_in_every_document_is_joined_by_many_tasks(at_scale):
+    seeds = at_scale.range(2000, numPartitions=1).selectExpr("id AS key", "1L AS seed")
+    tests = at_scale.range(2).selectExpr("1L AS seed", "id AS item_id")
+    hits = decontamination._join_seeds(seeds, tests, count=2)
+    loads = [load for _, load in rows_of(hits.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 4000 and max(loads) < 4000 / 3
+
+
 def test_a_passage_does_not_continue_from_one_document_into_the_next(spark):
     item = words(1, 16)
     halves = documents(spark, [(1, " ".join(item[:8]), "a"), (2, " ".join(item[8:]), "a")])

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import arrow_lists, arrow_rows, arrow_struct
 from wakeline.llm.documents import document_key, without_documents
 from wakeline.llm.words import Words, map_texts, pattern_hashes
-from wakeline.plans.joins import sized
-from wakeline.plans.scratch import checkpoint
+from wakeline.plans.joins import fits_broadcast, lookup
+from wakeline.plans.scratch import checkpoint, spool
 
 FILTER_BITS_PER_SEED = 64
 MAX_FILTER_BITS = 1 << 28
@@ -108,12 +108,15 @@ def _verified_hits(documents: DataFrame, benchmark: DataFrame, family: SeedFamil
     )
     count = tests.count()
     likely = _seeds(family, filler=0, among=_bloom_filter(tests, count))
-    hits = (
-        documents.select(document_key(), likely.alias("seeds"))
-        .select("key", F.inline("seeds"))
-        .join(sized(tests, count * SEED_ROW_WEIGHT), "seed")
-    )
-    return _verify(hits, family)
+    seeds = documents.select(document_key(), likely.alias("seeds")).select("key", F.inline("seeds"))
+    return _verify(_join_seeds(seeds, tests, count), family)
+
+
+def _join_seeds(seeds: DataFrame, tests: DataFrame, count: int) -> DataFrame:
+    """A passage that leaked into very many documents is dealt over many tasks."""
+    if fits_broadcast(count * SEED_ROW_WEIGHT):
+        return seeds.join(F.broadcast(tests), "seed")
+    return lookup(spool(seeds), tests, ["seed"], "key")
 
 
 def _verify(hits: DataFrame, family: SeedFamily) -> DataFrame:
