@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.brute_force import table_rows
@@ -39,31 +39,31 @@ def identifiers(text):
 
 
 def revealing_words(texts):
-    """For each text, the spans of the words that disclose a nearby identifier."""
-    with_term, with_entity, together, nearby = Counter(), Counter(), defaultdict(list), []
+    """For each text, the spans of the words that disclose one of its identifiers."""
+    with_term, with_entity, together, readable = Counter(), Counter(), Counter(), []
     for text in texts:
         forms = [(*m.span(), m[0].lower()) for m in re.finditer(WORD, text)]
         forms += [(start, end, word[:3] + "*") for start, end, word in forms]
         found = list(identifiers(text))
-        nearby.append(
+        terms, entities = {term for *_, term in forms}, {entity for *_, entity in found}
+        readable.append(
             [
                 ((entity, term), (a, b))
-                for _, start, end, entity in found
+                for entity in entities
                 for a, b, term in forms
-                if start - 120 <= a < b <= start or end <= a < b <= end + 120
+                if not any(start <= a < b <= end for _, start, end, _ in found)
             ]
         )
-        with_term.update({term for *_, term in forms})
-        with_entity.update({entity for *_, entity in found})
-        for pair in {pair for pair, _ in nearby[-1]}:
-            together[pair].append(text)
+        with_term.update(terms)
+        with_entity.update(entities)
+        together.update((entity, term) for entity in entities for term in terms)
 
     def discloses(entity, term):
-        information, shared = math.log(len(texts) / with_entity[entity]), together[entity, term]
-        mutual = information + math.log(len(shared) / with_term[term])
+        information = math.log(len(texts) / with_entity[entity])
+        mutual = information + math.log(together[entity, term] / with_term[term])
         return mutual >= 0.9 * information
 
-    return [sorted({span for pair, span in near if discloses(*pair)}) for near in nearby]
+    return [sorted({span for pair, span in words if discloses(*pair)}) for words in readable]
 
 
 def test_counts_digests_and_spans_equal_a_plain_search(spark, recorded):
@@ -89,7 +89,7 @@ def test_adjoining_overlapping_and_endless_matches_are_those_of_the_plain_patter
     rows = [(n, text, "a") for n, text in enumerate(texts)] + odd_rows()
     found = [
         (doc_id, sorted((s["kind"], s["start"], s["end"]) for s in spans if s["kind"] != "term"))
-        for doc_id, spans in rows_of(personal_data_spans(documents(spark, rows), Policy(context=9)))
+        for doc_id, spans in rows_of(personal_data_spans(documents(spark, rows)))
     ]
     expected = [(n, sorted(span[:3] for span in identifiers(text or ""))) for n, text, _ in rows]
     assert {kind for _, spans in expected for kind, *_ in spans} == set(PLAIN_PATTERNS)
@@ -114,5 +114,20 @@ def test_revealing_words_are_generalised_or_removed_and_common_ones_stay(any_sca
     assert_same_rows(cleaned, expected)
 
 
+def test_a_name_is_counted_and_hidden_however_far_it_stands_from_its_address(any_scale):
+    # The names and addresses are made up. Only one of ten texts has the two close together.
+    far = "the market " * 300
+    changes = {"Marlowe mz@example.org": "mar* [EMAIL]"}
+    for n in range(9):
+        changes[f"Marlowe {far}mz@example.org {far}{n} MARLOWE"] = (
+            f"mar* {far}[EMAIL] {far}{n} mar*"
+        )
+    changes[f"Zyx {far}zyx@example.org"] = f"[REMOVED] {far}[EMAIL]"
+    texts = [*changes, "Marlowe without an address", *["the market example org"] * 200]
+    cleaned = sanitise(documents(any_scale, [(n, text, "a") for n, text in enumerate(texts)]))
+    expected = [(n, changes.get(text, text)) for n, text in enumerate(texts)]
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_no_documents_give_no_spans(spark):
     assert not rows_of(personal_data_spans(documents(spark, [])))

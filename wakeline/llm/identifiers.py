@@ -16,16 +16,21 @@ KINDS = tuple(PATTERNS)
 DOUBLED_DIGITS = "0246813579"
 
 
-def find_identifiers(texts: DataFrame, context: int) -> DataFrame:
-    """The identifiers in each distinct text of the rows (digest, text).
+def suspect_texts(texts: DataFrame) -> DataFrame:
+    """Each distinct text of the rows (digest, text) that a pattern matches, with its ``copies``."""
+    text = F.col("text")
+    matching = texts.where(text.rlike("[0-9@]") & text.rlike("|".join(PATTERNS.values())))
+    return matching.groupBy("digest").agg(F.count("*").alias("copies"), F.first(text).alias("text"))
+
+
+def find_identifiers(suspects: DataFrame) -> DataFrame:
+    """The identifiers in each of the ``suspect_texts``.
 
     Matches are leftmost and do not overlap within a kind; one that fails its check is dropped
     without another try. A row has the text's ``digest`` and ``copies``, the ``kind``, a hash of the
-    normalised ``entity``, and ``start`` and ``end`` in code points. It also has up to ``context``
-    characters ``before`` and ``after``, which stop at a neighbouring match of the same kind.
+    normalised ``entity``, and ``start`` and ``end`` in code points.
     """
-    matches = _matches(texts, context)
-    matches = matches.groupBy(*matches.columns).agg(F.count("*").alias("copies"))
+    matches = _matches(suspects)
     in_order = Window.partitionBy("digest", "kind").orderBy("ordinal")
     digits = F.regexp_replace("value", "[^0-9]", "")
     normalised = F.when(F.col("kind").isin("card", "phone"), digits).otherwise(F.lower("value"))
@@ -34,11 +39,11 @@ def find_identifiers(texts: DataFrame, context: int) -> DataFrame:
         .where(_passes_check(digits))
         .withColumn("start", F.col("end") - F.length("value"))
         .withColumn("entity", F.xxhash64("kind", normalised))
-        .select("digest", "copies", "kind", "entity", "start", "end", "before", "after")
+        .select("digest", "copies", "kind", "entity", "start", "end")
     )
 
 
-def _matches(texts: DataFrame, context: int) -> DataFrame:
+def _matches(texts: DataFrame) -> DataFrame:
     """Spark gives no positions, but splitting on a pattern gives the text between its matches."""
     found = {
         kind: F.regexp_extract_all("text", F.lit(pattern), 0) for kind, pattern in PATTERNS.items()
@@ -52,24 +57,22 @@ def _matches(texts: DataFrame, context: int) -> DataFrame:
         for kind, pattern in PATTERNS.items()
     ]
     return (
-        texts.where(F.col("text").rlike("[0-9@]"))
-        .withColumns(found)
-        .select("digest", F.inline(F.array(*by_kind)))
-        .withColumn("following", F.slice("gaps", 2, F.size("values")))
+        texts.withColumns(found)
+        .select("digest", "copies", F.inline(F.array(*by_kind)))
         .select(
             "digest",
+            "copies",
             "kind",
-            F.posexplode(F.arrays_zip("gaps", "values", "following")).alias("ordinal", "match"),
+            F.posexplode(F.arrays_zip("gaps", "values")).alias("ordinal", "match"),
         )
         .where(F.col("match.values").isNotNull())
         .select(
             "digest",
+            "copies",
             "kind",
             "ordinal",
             F.col("match.values").alias("value"),
             F.length("match.gaps").alias("skipped"),
-            F.right("match.gaps", F.lit(context)).alias("before"),
-            F.left("match.following", F.lit(context)).alias("after"),
         )
     )
 

@@ -1,6 +1,6 @@
 """Hiding personal identifiers and the words that give them away, with Spark functions only.
 
-Striking out an address does little if the surname beside it appears with no other. Following
+Striking out an address does little if a surname in its text appears with no other. Following
 Sánchez and Batet (2016), a term's disclosure of a protected entity is their pointwise mutual
 information as a share of the entity's own information content, both counted over all documents:
 
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.documents import with_new_text
-from wakeline.llm.identifiers import find_identifiers
-from wakeline.plans.joins import fits_broadcast, lookup
+from wakeline.llm.identifiers import find_identifiers, suspect_texts
+from wakeline.plans.joins import fits_broadcast, lookup, sized
 from wakeline.plans.scratch import checkpoint, spool, temporary_spools
 
 TERM = "term"
@@ -34,22 +34,22 @@ CHUNK = 1024
 class Policy:
     """When a word counts as revealing an entity.
 
-    It must stand within ``context`` characters of the entity in at least ``min_texts`` different
-    texts, and disclose ``max_disclosure`` of it or more. One text is enough by default, because a
-    word that occurs nowhere else singles its entity out. Ask for more to spare rare words.
+    It must share at least ``min_texts`` different texts with the entity, at any distance, and
+    disclose ``max_disclosure`` of it or more. One text is enough by default, because a word that
+    occurs nowhere else singles its entity out. Ask for more to spare rare words.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 1
-    context: int = 120
 
 
 def personal_data_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``doc_id`` and ``spans`` (start, end, kind, replacement) of every row, ordered by start.
 
     Offsets are code points from 0, the end excluded. Every identifier has a span, even where kinds
-    overlap. Revealing words have the kind ``term`` and are marked where they stand near their
-    entity, so a document without identifiers has no spans; nor has a null or empty text.
+    overlap. Revealing words have the kind ``term`` and are marked throughout every text that holds
+    their entity, except inside an identifier. So a document without identifiers has no spans; nor
+    has a null or empty text.
 
     Texts of any length are searched whole. Rows with a null id and repeated rows are each answered
     and each counted. Other columns are ignored, and no documents give no rows.
@@ -91,11 +91,12 @@ def _with_spans(documents: DataFrame, policy: Policy, carried: str | Column) ->
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
     texts = documents.select(digest, "text")
     with temporary_spools():
-        # One character more than the context shows whether its outermost word is whole.
-        mentions = spool(find_identifiers(texts, policy.context + 1))
+        suspects = spool(suspect_texts(texts))
+        mentions = spool(find_identifiers(suspects))
         label = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         spans = mentions.select("digest", "start", "end", "kind", label)
-        spans = spans.unionByName(_revealing_words(mentions, texts, policy))
+        revealing = spool(_revealing_terms(mentions, suspects, texts, policy))
+        spans = spans.unionByName(_term_spans(suspects, revealing))
 
         earlier = Window.partitionBy("digest").orderBy("start", F.desc("end"), "kind")
         reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -112,62 +113,75 @@ def _with_spans(documents: DataFrame, policy: Policy, carried: str | Column) ->
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _revealing_words(mentions: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    entities = spool(_document_counts(mentions, ["entity"], "with_entity", policy))
-    counted = lookup(mentions, entities, ["entity"], "digest", table_rows=entities.count())
-    nearby = spool(_nearby_terms(counted, policy.context))
-    pairs = spool(_document_counts(nearby, ["entity", "with_entity", "term"], "together", policy))
-    frequencies = spool(_term_counts(texts, spool(pairs.select("term").distinct())))
-
+def _revealing_terms(
+    mentions: DataFrame, suspects: DataFrame, texts: DataFrame, policy: Policy
+) -> DataFrame:
+    """The ``digest`` of each text with each ``term`` in it that reveals one of its entities."""
+    held = spool(_held_entities(mentions, policy))
+    terms = spool(_distinct_terms(suspects, "digest"))
+    frequencies = spool(_term_counts(texts, spool(terms.select("term").distinct())))
     information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    pairs = lookup(pairs, frequencies, ["term"], "entity", table_rows=frequencies.count())
-    risky = pairs.where(F.try_divide(mutual, information) >= policy.max_disclosure)
-    risky = spool(risky.select("entity", "term"))
-
-    found = lookup(nearby, risky, ["entity", "term"], "digest", table_rows=risky.count())
-    replacement = F.when(F.bool_or("is_general"), REMOVED).otherwise(F.col("general"))
-    return (
-        found.groupBy("digest", "start", "end", "general")
-        .agg(replacement.alias("replacement"), F.lit(TERM).alias("kind"))
-        .drop("general")
-    )
 
+    def discloses(together: Column) -> Column:
+        mutual = information + F.log(together / F.col("with_term"))
+        return F.try_divide(mutual, information) >= policy.max_disclosure
 
-def _document_counts(rows: DataFrame, keys: list[str], name: str, policy: Policy) -> DataFrame:
-    """In how many documents each key occurs, for those that occur in enough different texts."""
-    once = rows.select(*keys, "digest", "copies").distinct()
-    counts = once.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-    return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
+    pairs = lookup(terms, frequencies, ["term"], "digest", table_rows=frequencies.count())
+    pairs = pairs.join(sized(held, held.count()), "digest")
+    # A pair is no commoner than its rarer half, so this drops none that could reach the limit.
+    pairs = spool(pairs.where(discloses(F.least("with_term", "with_entity"))))
 
+    counts = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("texts")
+    )
+    risky = counts.where((F.col("texts") >= policy.min_texts) & discloses(F.col("together")))
+    risky = spool(risky.select("entity", "term"))
+    found = lookup(pairs, risky, ["entity", "term"], "digest", table_rows=risky.count())
+    return found.select("digest", "term").distinct()
 
-def _nearby_terms(mentions: DataFrame, context: int) -> DataFrame:
-    """Each whole word near a mention, hashed twice as a ``term``: as it is and generalised."""
 
-    def whole_words(side: str, outermost: str) -> Column:
-        cut = F.regexp_replace(side, outermost, "")
-        return F.when(F.length(side) > context, cut).otherwise(F.col(side))
+def _held_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's entities that occur in enough texts, with their numbers of documents.
 
-    before, after = whole_words("before", f"^{LETTER}+"), whole_words("after", rf"{LETTER}+\z")
-    sides = F.array(
-        F.struct(before.alias("side"), (F.col("start") - F.length(before)).alias("origin")),
-        F.struct(after.alias("side"), F.col("end").alias("origin")),
+    Entities found in the very same texts are revealed by the same terms. They become one, named by
+    a hash of those texts, so that a long list of addresses is paired with its words only once.
+    """
+    once = mentions.select("digest", "copies", "entity").distinct()
+    entities = once.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("digest")).alias("holders"),
     )
-    word = F.regexp_extract("step", f"{LETTER}+", 0)
-    end = F.col("origin") + F.length(F.array_join(F.slice("steps", 1, F.col("place") + 1), ""))
+    entities = spool(entities.where(F.col("texts") >= policy.min_texts))
+    held = lookup(once, entities, ["entity"], "digest", table_rows=entities.count())
+    entity = F.col("holders").alias("entity")
+    return held.select("digest", "copies", entity, "with_entity").distinct()
+
+
+def _term_spans(suspects: DataFrame, revealing: DataFrame) -> DataFrame:
+    """A span for every word that is listed for its text, as it is or generalised."""
+    steps = F.regexp_extract_all("text", F.lit(rf"\G{NO_LETTER}*+{LETTER}++"), 0)
+    end = F.sum(F.length("step")).over(Window.partitionBy("digest").orderBy("place"))
     forms = F.array(
         F.struct(F.xxhash64(F.lower("word")).alias("term"), F.lit(False).alias("is_general")),
         F.struct(F.xxhash64("general").alias("term"), F.lit(True).alias("is_general")),
     )
-    carried = ("digest", "copies", "entity", "with_entity")
-    return (
-        mentions.select(*carried, F.inline(sides))
-        .withColumn("steps", F.regexp_extract_all("side", F.lit(rf"\G{NO_LETTER}*+{LETTER}+"), 0))
-        .select("*", F.posexplode("steps").alias("place", "step"))
-        .select(*carried, word.alias("word"), end.alias("end"))
+    # Dealing out whole texts spares the window a shuffle of their single words.
+    tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = (
+        suspects.repartition(tasks, "digest")
+        .select("digest", F.posexplode(steps).alias("place", "step"))
+        .select("digest", F.regexp_extract("step", f"{LETTER}+", 0).alias("word"), end.alias("end"))
         .withColumn("start", F.col("end") - F.length("word"))
         .withColumn("general", _general(F.lower("word")))
-        .select(*carried, "start", "end", "general", F.inline(forms))
+        .select("digest", "start", "end", "general", F.inline(forms))
+    )
+    found = words.join(sized(revealing, revealing.count()), ["digest", "term"])
+    replacement = F.when(F.bool_or("is_general"), REMOVED).otherwise(F.col("general"))
+    return (
+        found.groupBy("digest", "start", "end", "general")
+        .agg(replacement.alias("replacement"), F.lit(TERM).alias("kind"))
+        .drop("general")
     )
 
 
@@ -175,15 +189,20 @@ def _general(word: Column) -> Column:
     return F.concat(F.substring(word, 1, GENERAL_LETTERS), F.lit("*"))
 
 
-def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """In how many of all documents each wanted ``term`` occurs."""
+def _distinct_terms(texts: DataFrame, *carried: str) -> DataFrame:
+    """Each text's different words, hashed twice as a ``term``: as they are and generalised."""
     written = F.array_distinct(F.regexp_extract_all("text", F.lit(f"{LETTER}++"), 0))
-    words = texts.select(F.transform(written, lambda word: F.lower(word)).alias("words"))
+    words = texts.select(*carried, F.transform(written, lambda word: F.lower(word)).alias("words"))
     terms = F.array_union(
         F.transform("words", lambda word: F.xxhash64(word)),
         F.transform("words", lambda word: F.xxhash64(_general(word))),
     )
-    occurrences = words.select(F.explode(terms).alias("term"))
+    return words.select(*carried, F.explode(terms).alias("term"))
+
+
+def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many of all documents each wanted ``term`` occurs."""
+    occurrences = _distinct_terms(texts)
     count = F.count("*").alias("with_term")
     if fits_broadcast(wanted.count()):
         return occurrences.join(F.broadcast(wanted), "term").groupBy("term").agg(count)
