@@ -23,7 +23,10 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that five or more sources share. Every row stays, even with no text left."""
+    """Cut the lines that five or more sources share. Every row stays, even with no text left.
+
+    Equal texts count as one source, so copies reach the next stage with their own lines.
+    """
     return remove_boilerplate(docs)
 
 

@@ -29,9 +29,25 @@ def test_spreads_around_a_high_threshold_are_decided_exactly(spark):
         (site, "\n".join(f"on {n}" for n in spreads if (site + 100 * n) % 3000 < n), str(site))
         for site in range(3000)
     ]
+    rows = [(site, f"{text}\nown {site}", source) for site, text, source in rows]
     cleaned = remove_boilerplate(documents(spark, rows), min_sites=2000)
     left = {line for (text,) in rows_of(cleaned.select("text")) for line in text.splitlines()}
-    assert left == {f"on {n}" for n in spreads if n < 2000}
+    assert left == {f"on {n}" for n in spreads if n < 2000} | {f"own {n}" for n in range(3000)}
+
+
+def test_a_text_copied_to_many_sites_loses_only_its_boilerplate(any_scale):
+    rows = [(n, "menu\nstory\nending", f"site {n}") for n in range(20)]
+    rows += [(20, "story\nanother ending", "site 0"), (21, "menu\nstory\nending", None)]
+    rows += [(n, f"menu\nown {n}", f"site {n}") for n in range(30, 34)]
+    cleaned = remove_boilerplate(documents(any_scale, rows))
+    expected = [(n, text.removeprefix("menu\n")) for n, text, _ in rows]
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
+def test_a_mirror_of_every_page_does_not_hide_their_boilerplate(spark):
+    rows = [(n, f"menu\nown {n}", site) for n in range(40) for site in ("a mirror", f"site {n}")]
+    cleaned = remove_boilerplate(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(n, f"own {n}") for n, *_ in rows])
 
 
 def test_no_documents_give_no_rows(spark):

@@ -55,6 +55,14 @@ def test_the_whole_run_packs_exactly_the_documents_that_were_kept(spark, folder,
     assert_same_rows(first_pieces.select("doc_id"), [row[:1] for row in kept_by_stage[-1]])
 
 
+def test_one_whole_copy_of_a_text_on_many_sites_is_kept(spark, folder):
+    text = f"{prose('story', 40)}\n{prose('ending', 40)}"
+    docs = documents(spark, [(n, text, f"site {n}") for n in range(8)])
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = spool(stage(spark, docs, folder))
+    assert_same_rows(docs.select("doc_id", "text"), [(0, text)])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_given_no_documents_returns_none(spark, folder, stage):
     assert not rows_of(stage(spark, documents(spark, []), folder))

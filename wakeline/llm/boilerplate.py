@@ -1,6 +1,7 @@
 """Removing lines that many different sites share, with built-in Spark functions only.
 
-A line's spread is the number of distinct sites it appears on, however often each repeats it. Tasks
+A line's spread is the number of distinct sites it appears on, however often each repeats it. Equal
+texts count for just one of their sites, since a widely copied document is not boilerplate. Tasks
 summarise the sites of each line hash in HyperLogLog sketches, which merge by aggregation, so even
 a line on every page costs one small row per task. Only lines whose estimate is too near the
 threshold to trust are counted exactly.
@@ -30,6 +31,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Take every line that appears on ``min_sites`` or more sites out of all documents.
 
+    All copies of a text together add one site to its lines' spread, so copying alone cuts nothing.
+
     Lines end at line feeds and are compared without their outer spaces, tabs and carriage returns.
     Blank lines always stay. Every row comes back with all its columns: ``text`` cleaned, and
     ``n_chars`` brought up to date if present. ``count_as`` names a column for the lines removed.
@@ -40,7 +43,7 @@ def remove_boilerplate(
     """
     with temporary_spools():
         hashed = spool(_hashed_lines(documents, site))
-        boilerplate = spool(_widespread(hashed, min_sites))
+        boilerplate = spool(_widespread(spool(_distinct_texts(hashed)), min_sites))
         lines = hashed.select("key", F.posexplode("lines").alias("place", "line")).dropna()
         hits = lookup(lines, boilerplate, ["line"], "key", table_rows=boilerplate.count())
         cuts = checkpoint(hits.groupBy("key").agg(F.collect_set("place").alias("places")))
@@ -56,18 +59,35 @@ def remove_boilerplate(
 
 
 def _hashed_lines(documents: DataFrame, site: str | Column) -> DataFrame:
-    """Each document's hashed ``site`` and ``lines``; a blank line has a null hash."""
+    """Each document's hashed ``site`` and ``lines``, and its ``draw`` among equal texts.
+
+    A blank line has a null hash.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    name = (F.col(site) if isinstance(site, str) else site).cast("string")
+    draw = F.conv(F.substring(F.md5(F.concat(name, "text")), 1, 15), 16, 10).cast("long")
     return documents.select(
         document_key(),
         F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"),
+        draw.alias("draw"),
         F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line))).alias("lines"),
     )
 
 
-def _widespread(hashed: DataFrame, min_sites: int) -> DataFrame:
+def _distinct_texts(hashed: DataFrame) -> DataFrame:
+    """The ``lines`` of each distinct text, and one ``site`` that has it.
+
+    The site is drawn anew for each text. In a fixed order, one mirror could stand for the pages of
+    all other sites and so hide the lines that they share.
+    """
+    return hashed.groupBy("key.text_hash").agg(
+        F.min_by("site", "draw").alias("site"), F.first("lines").alias("lines")
+    )
+
+
+def _widespread(texts: DataFrame, min_sites: int) -> DataFrame:
     """The hash of each ``line`` that appears on enough sites."""
-    sightings = hashed.select("site", F.explode("lines").alias("line")).dropna()
+    sightings = texts.select("site", F.explode("lines").alias("line")).dropna()
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG_REGISTERS))
     margin = max(1, round(DOUBT * min_sites))
     estimates = sightings.groupBy("line").agg(spread.alias("spread"))

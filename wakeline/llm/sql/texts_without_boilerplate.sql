@@ -1,11 +1,14 @@
-WITH lines AS (
-    SELECT doc_id, source,
+WITH sited AS (
+    SELECT doc_id, text, arg_min(source, md5(source || text)) OVER (PARTITION BY text) AS site
+    FROM documents
+), lines AS (
+    SELECT doc_id, site,
            unnest(string_split(text, chr(10))) AS line,
            generate_subscripts(string_split(text, chr(10)), 1) AS place
-    FROM documents
+    FROM sited
 ), judged AS (
     SELECT *, trim(line, E' \t\r') <> ''
-              AND count(DISTINCT source) OVER (PARTITION BY trim(line, E' \t\r')) >= 5 AS goes
+              AND count(DISTINCT site) OVER (PARTITION BY trim(line, E' \t\r')) >= 5 AS goes
     FROM lines
 ), cleaned AS (
     SELECT doc_id,
