@@ -130,6 +130,21 @@ def test_there_are_fewer_modes_only_with_fewer_different_minutes(spark, speeds,
     assert [row[-1] for row in sorted(rows_of(minutes))] == expected
 
 
+def test_only_centres_are_collected_however_varied_the_minutes(spark, monkeypatch):
+    arcs = [[(1 + n % 20) * np.exp(0.01j * (n // 20) * t) for t in range(40)] for n in range(400)]
+    samples = frame(spark, SAMPLES, [row for n, arc in enumerate(arcs) for row in drive(n, arc)])
+    collect, sizes = type(samples).collect, []
+
+    def recording_collect(rows):
+        collected = collect(rows)
+        sizes.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(type(samples), "collect", recording_collect)
+    assert modes.motion_modes(samples, count=4).centres.count() == 4
+    assert max(sizes) <= modes.STARTS * 4
+
+
 def test_anomaly_scores_are_null_when_one_feature_follows_from_another(spark):
     arcs = [drive(n, [n * np.exp(0.003j * n * n * t) for t in range(40)]) for n in range(1, 7)]
     scored = anomalies.motion_anomalies(frame(spark, SAMPLES, sum(arcs, [])))

@@ -1,14 +1,14 @@
 """Typical ways of moving, found by k-means over the fleet's minutes.
 
 Wild readings give the features long tails, on which one run of k-means often ends far from the best
-split. To choose a good start, Spark condenses the minutes to a grid of weighted points, refined
-until it hides only a small share of the cost, and many starts are tried on that summary. Spark then
-moves the best centres over all minutes until they settle.
+split. Spark therefore seeds and runs many starts side by side over all minutes, in aggregations
+keyed by start and cluster. Only their centres and costs are collected, and the cheapest is kept.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +18,10 @@ from wakeline.plans.scratch import checkpoint
 
 FEATURES = ["avg_speed", "straightness"]
 
-# Cells are even in asinh of a standardised feature, which stays within ±16 for any table that can
-# be stored, so the first grid has at most 128 x 128 cells. It is refined only while cells are still
-# wide beside the modes, and quickly while few are occupied.
-CELLS_PER_UNIT = 4
-FEW_CELLS = 128
-FINEST_CELLS_PER_UNIT = 2**54
-HIDDEN_COST_SHARE = 0.005
-
 STARTS = 24
 # Centres have settled once a pass lowers the cost by less than this share of it.
 SETTLED_GAIN = 1e-4
+DRAWS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -61,15 +54,6 @@ def motion_modes(samples: DataFrame, count: int = 4, seed: int = 0) -> MotionMod
     return MotionModes(numbered, sizes)
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The cheapest outcome of weighted k-means from several k-means++ starts."""
-    random = np.random.default_rng(seed)
-    outcomes = [
-        _settle(points, weights, _spread_out(points, weights, count, random)) for _ in range(STARTS)
-    ]
-    return min(outcomes, key=lambda centres: _cost(points, weights, centres))
-
-
 def _standardised(minutes: DataFrame) -> list[Column]:
     moments = minutes.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     return [
@@ -79,17 +63,25 @@ def _standardised(minutes: DataFrame) -> list[Column]:
 
 
 def _starting_centres(minutes: DataFrame, point: list[Column], count: int, seed: int) -> np.ndarray:
-    scale = CELLS_PER_UNIT
-    while True:
-        cell = [F.floor(F.asinh(axis) * scale) for axis in point]
-        means, weights, hidden_cost = _summarise(minutes, point, cell)
-        if not len(means):
-            return np.zeros((1, len(point)))
-        centres = best_centres(means, weights, count, seed)
-        is_fine = hidden_cost <= HIDDEN_COST_SHARE * _cost(means, weights, centres)
-        if is_fine or scale >= FINEST_CELLS_PER_UNIT:
-            return centres
-        scale *= 8 if len(means) < FEW_CELLS else 2
+    """The cheapest outcome of k-means from several starts, which all share each pass."""
+    lot = F.xxhash64(*MINUTE_KEY, F.lit(seed)).alias("lot")
+    points = minutes.select(lot, point[0].alias("x"), point[1].alias("y"))
+    centres = _spread_out(points, count)
+    if not centres.size:
+        return np.zeros((1, len(point)))
+
+    costs, moving = np.full(STARTS, np.inf), np.arange(STARTS)
+    while len(moving):
+        clusters = _with_gaps(points, centres, moving).groupBy("start", "cluster")
+        means, lower = centres.copy(), np.zeros(STARTS)
+        for row in sorted(clusters.agg(F.avg("x"), F.avg("y"), F.sum("gap")).collect()):
+            means[row.start, row.cluster] = row[2:4]
+            lower[row.start] += row[4]
+        gaining = lower[moving] < (1 - SETTLED_GAIN) * costs[moving]
+        costs[moving] = lower[moving]
+        moving = moving[gaining & (lower[moving] > 0)]
+        centres[moving] = means[moving]
+    return centres[costs.argmin()]
 
 
 def _converge(minutes: DataFrame, point: list[Column], centres: np.ndarray) -> np.ndarray:
@@ -120,28 +112,29 @@ def _summarise(
     return summary[:, :2], summary[:, 2], summary[:, 3].sum()
 
 
-def _cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
-    return weights @ _gaps(points, centres).min(axis=1)
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
+def _spread_out(points: DataFrame, count: int) -> np.ndarray:
+    """Each start's k-means++ centres. A point wins a race with odds of its squared distance."""
+    centres = np.zeros((STARTS, 0, 2))
+    for turn in range(count):
+        chance = (F.pmod(F.xxhash64("lot", "start", F.lit(turn)), F.lit(DRAWS)) + 0.5) / DRAWS
+        winner = F.min_by(F.struct("x", "y"), -F.log(chance) / F.col("gap"))
+        apart = _with_gaps(points, centres, np.arange(STARTS)).where(F.col("gap") > 0)
+        drawn = sorted(apart.groupBy("start").agg(winner).collect())
+        if len(drawn) < STARTS:
+            break
+        centres = np.concatenate([centres, [[tuple(centre)] for _, centre in drawn]], axis=1)
+    return centres
 
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < count and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _gaps(points, points[chosen]).min(axis=1)
-    return points[chosen]
 
+def _with_gaps(points: DataFrame, centres: np.ndarray, starts: np.ndarray) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``cluster`` and the squared ``gap`` to it.
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    cost = np.inf
-    while (lower := _cost(points, weights, centres)) < cost:
-        cost, owner = lower, _gaps(points, centres).argmin(axis=1)
-        for cluster in np.unique(owner):
-            centres[cluster] = np.average(points, axis=0, weights=weights * (owner == cluster))
-    return centres
+    While there are no centres, every gap is 1.
+    """
+    clusters = range(centres.shape[1])
+    places = {f"{axis}{n}": centres[starts, n, i] for n in clusters for i, axis in enumerate("xy")}
+    table = points.sparkSession.createDataFrame(pa.table({"start": starts, **places}))
+    gaps = [squared_length(*(F.col(a) - F.col(f"{a}{n}") for a in "xy")) for n in clusters]
+    gaps = F.array(*(gaps or [F.lit(1.0)]))
+    nearest = {"gap": F.array_min(gaps), "cluster": F.array_position(gaps, F.array_min(gaps)) - 1}
+    return points.crossJoin(F.broadcast(table)).withColumns(nearest)
