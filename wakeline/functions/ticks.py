@@ -24,6 +24,6 @@ def period_start(tick: str, length: int) -> Column:
     return F.col(tick) - F.pmod(tick, F.lit(length))
 
 
-def shifted(tick: str, secs: int) -> Column:
+def shifted(tick: Column | str, secs: int) -> Column:
     """A tick moved by ``secs``, stopping at the ends of the clock instead of overflowing."""
     return F.coalesce(F.try_add(tick, F.lit(secs)), F.lit(MAX_TICK if secs > 0 else MIN_TICK))

@@ -4,14 +4,16 @@ A step here joins one robot's samples at consecutive ticks. Every robot counts,
 and so do wild readings.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geometry import CLOSE_CM, is_close, length
+from wakeline.functions.geometry import CLOSE_CM, length
 from wakeline.functions.ticks import shifted
 from wakeline.operators.steps import with_neighbour
-from wakeline.plans.blocks import own_rows, with_margin
-from wakeline.plans.boxes import overlapping_boxes
+from wakeline.plans.blocks import block_window, own_rows, with_margin
+from wakeline.plans.boxes import Extent, overlapping_boxes
 from wakeline.sources.tables import SAMPLE_COLUMNS
 
 # An end nearer than this to the other step's line only touches it.
@@ -25,9 +27,9 @@ def path_crossings(samples: DataFrame, within_secs: int = 10) -> DataFrame:
 
     ``gap_secs`` is how much later the second robot passed that point; negative if it came first.
     """
-    steps = _steps(samples).withColumn("t_max", shifted("timestamp", within_secs))
-    boxes = _boxed(steps, {axis: (F.col(f"prev_{axis}"), F.col(f"{axis}_coord")) for axis in "xy"})
-    pairs = overlapping_boxes(boxes, STEP_CELL_CM, slot_bits=(2 * within_secs).bit_length())
+    box = _box_to(lambda step, axis: step[f"prev_{axis}"], secs=within_secs)
+    slot_bits = (2 * within_secs).bit_length()
+    pairs = overlapping_boxes(_steps(samples), STEP_CELL_CM, slot_bits, extent=box)
 
     def share(step: Column, line: Column) -> Column:
         """How far along itself a step cuts the line through another; null if it does not."""
@@ -63,30 +65,27 @@ def collision_courses(
     def ahead(step: Column, axis: str, secs: int) -> Column:
         return step[f"{axis}_coord"] + secs * _move(step, axis) if secs else step[f"{axis}_coord"]
 
-    steps, a, b = _steps(samples), F.col("a"), F.col("b")
-    own = F.struct(*steps.columns)
-    reach = {axis: (ahead(own, axis, 1), ahead(own, axis, horizon_secs)) for axis in "xy"}
-    boxes = _boxed(steps.withColumn("t_max", F.col("timestamp")), reach, margin=threshold)
-    pairs = overlapping_boxes(boxes, max(COURSE_CELL_CM, 4 * threshold), slot_bits=0)
+    # The boxes start at the present positions, so the same join finds the real contacts.
+    box = _box_to(lambda step, axis: ahead(step, axis, horizon_secs), margin=threshold)
+    cell_cm = max(COURSE_CELL_CM, 4 * threshold)
+    pairs = overlapping_boxes(_followed_steps(samples, horizon_secs), cell_cm, 0, extent=box)
+    a, b = F.col("a"), F.col("b")
+
+    def close(dx: Column, dy: Column) -> Column:
+        return (F.abs(dx) < threshold) & (F.abs(dy) < threshold)
 
     def close_after(secs: int) -> Column:
-        dx, dy = (F.abs(ahead(a, axis, secs) - ahead(b, axis, secs)) for axis in "xy")
-        return F.when((dx < threshold) & (dy < threshold), F.lit(secs).cast("long"))
+        offset = (ahead(a, axis, secs) - ahead(b, axis, secs) for axis in "xy")
+        return F.when(close(*offset), F.lit(secs).cast("long"))
 
+    # Warned robots are apart, so only the tick at which a contact begins can be their first.
+    were_close = close(a.prev_x - b.prev_x, a.prev_y - b.prev_y) & a.sole_prev & b.sole_prev
+    stay_close = were_close & close_after(0).isNotNull()
     soonest = F.coalesce(*map(close_after, range(horizon_secs + 1)))
-    warning = ["timestamp", "robot_a", "robot_b", "secs_to_contact"]
-    warnings = pairs.select(a.timestamp, a.robot_id, b.robot_id, soonest).toDF(*warning)
-    later = [F.try_add("timestamp", F.lit(secs + 1)) for secs in range(horizon_secs)]
-    of_a = samples.select(*SAMPLE_COLUMNS).toDF("robot_a", "later", "x_coord", "y_coord")
-    of_b = samples.select(*SAMPLE_COLUMNS).toDF("robot_b", "later", "other_x", "other_y")
-    return (
-        warnings.where(F.col("secs_to_contact") > 0)
-        .withColumn("later", F.explode(F.array(*later)))
-        .join(of_a, ["robot_a", "later"], "left")
-        .join(of_b, ["robot_b", "later"], "left")
-        .groupBy(warning)
-        .agg(F.min(F.when(is_close(threshold), F.col("later"))).alias("contact_time"))
-    )
+    secs_to_contact = F.when(stay_close, None).otherwise(soonest)
+    events = pairs.select(a.timestamp, a.robot_id, b.robot_id, secs_to_contact)
+    events = events.toDF("timestamp", "robot_a", "robot_b", "secs_to_contact").dropna()
+    return _with_contact_time(events, horizon_secs)
 
 
 def alignment_by_distance(samples: DataFrame, rings: int = 20) -> DataFrame:
@@ -97,8 +96,7 @@ def alignment_by_distance(samples: DataFrame, rings: int = 20) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     moving = _steps(samples).where("x_coord != prev_x OR y_coord != prev_y")
-    here = {axis: (F.col(f"{axis}_coord"),) * 2 for axis in "xy"}
-    boxes = _boxed(moving.withColumn("t_max", F.col("timestamp")), here, margin=rings)
+    box = _box_to(lambda step, axis: step[f"{axis}_coord"], margin=rings)
 
     def heading(step: Column, axis: str) -> Column:
         return _move(step, axis) / F.hypot(_move(step, "x"), _move(step, "y"))
@@ -106,7 +104,7 @@ def alignment_by_distance(samples: DataFrame, rings: int = 20) -> DataFrame:
     apart = length(a.x_coord - b.x_coord, a.y_coord - b.y_coord)
     cosine = heading(a, "x") * heading(b, "x") + heading(a, "y") * heading(b, "y")
     measured = (
-        overlapping_boxes(boxes, 3.0 * rings, slot_bits=0)
+        overlapping_boxes(moving, 3.0 * rings, slot_bits=0, extent=box)
         .where(apart < rings)
         .groupBy(F.floor(apart).alias("ring"))
         .agg(
@@ -126,15 +124,43 @@ def _steps(samples: DataFrame) -> DataFrame:
     return stepped.select(*SAMPLE_COLUMNS, "prev_x", "prev_y")
 
 
+def _followed_steps(samples: DataFrame, secs: int) -> DataFrame:
+    """The steps, and without ``prev_x`` and ``prev_y`` the other samples up to ``secs`` after one.
+
+    ``sole_prev`` is false after a tick at which the robot has several samples.
+    """
+    track, tick = block_window("robot_id"), F.col("timestamp")
+    padded = with_margin(samples.select(*SAMPLE_COLUMNS), before=secs + 1)
+    stepped = with_neighbour(padded, "prev", 1).withColumn("older_ts", F.lag(tick, 2).over(track))
+    is_step = tick - F.col("prev_ts") == 1
+    stepped = stepped.withColumn("step_ts", F.max(F.when(is_step, tick)).over(track))
+    followed = own_rows(stepped).where(tick - F.col("step_ts") <= secs)
+    prev = [F.when(is_step, F.col(name)).alias(name) for name in ("prev_x", "prev_y")]
+    sole_prev = ~F.equal_null("older_ts", "prev_ts")
+    return followed.select(*SAMPLE_COLUMNS, *prev, sole_prev.alias("sole_prev"))
+
+
+def _with_contact_time(events: DataFrame, horizon_secs: int) -> DataFrame:
+    """Give each warning the tick of its pair's next contact, which is an event 0 seconds ahead."""
+    tick, secs = F.col("timestamp"), F.col("secs_to_contact")
+    backwards = Window.partitionBy("robot_a", "robot_b", "block").orderBy(tick.desc(), secs.desc())
+    padded = with_margin(events, after=horizon_secs)
+    followed = padded.withColumn("next_ts", F.min(F.when(secs == 0, tick)).over(backwards))
+    in_time = F.when(F.col("next_ts") - tick <= horizon_secs, F.col("next_ts"))
+    return own_rows(followed).where(secs > 0).select(*events.columns, in_time.alias("contact_time"))
+
+
 def _move(step: Column, axis: str) -> Column:
     return step[f"{axis}_coord"] - step[f"prev_{axis}"]
 
 
-def _boxed(
-    steps: DataFrame, corners: dict[str, tuple[Column, ...]], margin: float = 0
-) -> DataFrame:
-    """Add the box from each step's tick on around two corners, widened on its upper sides."""
-    bounds = {"t_min": F.col("timestamp")}
-    for axis, ends in corners.items():
-        bounds |= {f"{axis}_min": F.least(*ends), f"{axis}_max": F.greatest(*ends) + margin}
-    return steps.withColumns(bounds)
+def _box_to(corner: Callable[[Column, str], Column], margin: float = 0, secs: int = 0) -> Extent:
+    """The box between a step's end and a corner, widened on its upper sides, for ``secs`` more."""
+
+    def extent(step: Column, axis: str) -> tuple[Column, Column]:
+        if axis == "t":
+            return step.timestamp, shifted(step.timestamp, secs) if secs else step.timestamp
+        ends = step[f"{axis}_coord"], corner(step, axis)
+        return F.least(*ends), F.greatest(*ends) + margin
+
+    return extent

@@ -3,75 +3,106 @@
 Each box belongs to the finest grid whose cells are at least as wide, so it covers at most four of
 them. Two boxes meet on the coarser of their grids, and only in the cell that holds the lowest
 corner of their overlap. The huge box around a wild reading thus costs no more copies than another.
+
+Boxes of one grid meet in a self-join whose sides share a shuffle. A box is shuffled again only to
+visit a coarser cell that may hold a larger box.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.plans.buckets import SHARD_ROWS, crowded_buckets, match_in_buckets
-from wakeline.plans.joins import sized
-from wakeline.plans.scratch import checkpoint
+from wakeline.plans.joins import possible_matches
+from wakeline.plans.scratch import spool
 
 LEVEL_FACTOR = 2
 # Coordinates beyond this are filed at it, which keeps cell numbers finite and loses no overlap.
 FLOOR_LIMIT_CM = 1e15
 CELL = ["level", "slot", "cell_x", "cell_y"]
 
+# Gives the two ends of a row's box, both included, along the axis "t", "x" or "y".
+Extent = Callable[[Column, str], tuple[Column, Column]]
+
+
+def stored_extent(box: Column, axis: str) -> tuple[Column, Column]:
+    """The ends of a box that has them as the columns ``<axis>_min`` and ``<axis>_max``."""
+    return box[f"{axis}_min"], box[f"{axis}_max"]
+
 
 def overlapping_boxes(
-    boxes: DataFrame, cell_cm: float, slot_bits: int, shard_rows: int = SHARD_ROWS
+    boxes: DataFrame,
+    cell_cm: float,
+    slot_bits: int,
+    shard_rows: int = SHARD_ROWS,
+    extent: Extent = stored_extent,
 ) -> DataFrame:
     """Each two boxes that overlap in space and time, as structs ``a`` and ``b`` by ``robot_id``.
 
-    A box has ``x_min``, ``x_max``, ``y_min``, ``y_max``, ``t_min`` and ``t_max``, all included.
+    Ends that ``extent`` derives from a row's other columns are neither written nor shuffled.
     The finest cells should be a few times as wide as a usual box, and last ``2**slot_bits`` ticks.
     """
-    size = F.greatest(*[_filed(f"{axis}_max") - _filed(f"{axis}_min") for axis in "xy"])
+    ends = {axis: extent(F.struct(*boxes.columns), axis) for axis in "txy"}
+    size = F.greatest(*[_filed(ends[axis][1]) - _filed(ends[axis][0]) for axis in "xy"])
     own_level = F.ceil(F.log(float(LEVEL_FACTOR), F.greatest(size / cell_cm, F.lit(1.0))))
-    graded = checkpoint(boxes.withColumn("own_level", own_level))
+    graded = spool(boxes.withColumn("own_level", own_level))
 
-    def cell_of(axis: str, value: Column, level: str = "level") -> Column:
+    def cell_of(axis: str, value: Column) -> Column:
         if axis == "t":
             return F.shiftright(value, slot_bits)
-        return F.floor(_filed(value) / (cell_cm * F.pow(F.lit(LEVEL_FACTOR), level)))
+        return F.floor(_filed(value) / F.col("cell_cm"))
 
-    def in_cells(rows: DataFrame, level: Column) -> DataFrame:
-        rows = rows.withColumn("level", level)
+    def in_cells(rows: DataFrame) -> DataFrame:
+        """A copy per cell, with a bit in ``continued`` for each axis on which it is not first."""
+        width = cell_cm * F.pow(F.lit(LEVEL_FACTOR), "level")
+        rows = rows.withColumns({"cell_cm": width, "continued": F.lit(0)})
         for axis, name in zip("txy", CELL[1:]):
-            first, last = (cell_of(axis, F.col(f"{axis}_{end}")) for end in ("min", "max"))
+            first, last = (cell_of(axis, end) for end in ends[axis])
+            continued = 2 * F.col("continued") + (~F.equal_null(name, first)).cast("int")
             rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
-        return rows
-
-    at_home = guests = in_cells(graded, F.col("own_level"))
-    coarse = checkpoint(at_home.where(F.col("level") > 0).select(CELL).distinct())
-    if levels := dict(coarse.groupBy("level").count().collect()):
-        above = F.filter(
-            F.lit(list(levels)).cast("array<long>"), lambda at: at > F.col("own_level")
-        )
-        visits = in_cells(graded, F.explode(above))
-        guests = at_home.unionByName(visits.join(sized(coarse, sum(levels.values())), CELL, "semi"))
-
-    in_order = F.col("a.robot_id") < F.col("b.robot_id")
-    is_coarser = F.col("a.own_level") > F.col("b.own_level")
-    wanted = in_order | is_coarser & (F.col("a.robot_id") != F.col("b.robot_id"))
-    for axis, name in zip("txy", CELL[1:]):
-        corner = F.greatest(f"a.{axis}_min", f"b.{axis}_min")
-        wanted &= corner <= F.least(f"a.{axis}_max", f"b.{axis}_max")
-        wanted &= cell_of(axis, corner, "a.level") == F.col(f"a.{name}")
-
-    def box(usual: str, other: str) -> Column:
-        # Chosen field by field, so that reading one field does not build the whole struct.
-        fields = [
-            F.when(in_order, F.col(f"{usual}.{name}")).otherwise(F.col(f"{other}.{name}"))
-            for name in boxes.columns
-        ]
-        return F.struct(*[field.alias(name) for field, name in zip(fields, boxes.columns)])
-
-    matches = match_in_buckets(at_home, guests, CELL, crowded_buckets(guests, CELL, shard_rows))
+            rows = rows.withColumn("continued", continued)
+        return rows.select(*boxes.columns, "continued", *CELL)
+
+    own_grid = graded.withColumnRenamed("own_level", "level")
+    at_home = in_cells(own_grid)
+    if (crowded := crowded_buckets(at_home, CELL, shard_rows)) is None:
+        parts = [(at_home, None)]
+    else:
+        # Sharded sides cannot share a shuffle, so the roomy cells are joined apart from them.
+        roomy, crowd = (at_home.join(crowded, CELL, how) for how in ("anti", "semi"))
+        parts = [(roomy, None), (crowd, crowded)]
+
+    a, b = (F.struct(*[f"{side}.{name}" for name in boxes.columns]) for side in "ab")
+    # The lowest corner of an overlap lies where, along each axis, one of the two boxes begins.
+    overlap = F.col("a.continued").bitwiseAND(F.col("b.continued")) == 0
+    for axis in "xyt":
+        (a_min, a_max), (b_min, b_max) = extent(a, axis), extent(b, axis)
+        overlap &= F.greatest(a_min, b_min) <= F.least(a_max, b_max)
+    in_order = a.robot_id < b.robot_id
+    pairs = [
+        match_in_buckets(rows, rows, CELL, shards).where(in_order & overlap).select(_pair(a, b))
+        for rows, shards in parts
+    ]
+
+    large = own_grid.where(F.col("level") > 0)
+    if levels := [row.level for row in large.select("level").distinct().collect()]:
+        hosts = in_cells(large)
+        above = graded.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
+        guests = possible_matches(in_cells(above.where("level > own_level")), hosts, CELL)
+        crowded = crowded_buckets(hosts.union(guests), CELL, shard_rows)
+        visits = match_in_buckets(hosts, guests, CELL, crowded)
+        pair = F.when(in_order, _pair(a, b)).otherwise(_pair(b, a))
+        pairs.append(visits.where((a.robot_id != b.robot_id) & overlap).select(pair))
+
     # Inlining keeps a caller's filters out of the join condition, which would grow too long.
-    pair = F.struct(box("a", "b").alias("a"), box("b", "a").alias("b"))
-    return matches.where(wanted).select(F.inline(F.array(pair)))
+    return reduce(DataFrame.union, pairs).toDF("pair").select(F.inline(F.array("pair")))
+
+
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
 
 
-def _filed(coordinate: Column | str) -> Column:
+def _filed(coordinate: Column) -> Column:
     return F.greatest(F.least(coordinate, F.lit(FLOOR_LIMIT_CM)), F.lit(-FLOOR_LIMIT_CM))

@@ -10,6 +10,8 @@ MAX_BROADCAST_ROWS = 500_000
 NARROW_ROW_BYTES = 64
 # A frequent key is dealt over so many lanes: one for each bit of a long.
 KEY_LANES = 64
+# A Bloom filter is broadcast as at most so many rows, each with one long.
+FILTER_WORDS = MAX_BROADCAST_ROWS
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -28,6 +30,25 @@ def sized(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(row_count) else rows.hint("merge")
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in a table, and a few others, found without shuffling the rows.
+
+    The table may be too large to broadcast: only a Bloom filter is, in which each key sets four
+    bits of one word. The more keys there are, the more other rows pass.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright("key_hash", 24), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((key_hash >> {n}) & 63))" for n in (0, 6, 12, 18)))
+    words = (
+        table.withColumn("key_hash", key_hash)
+        .groupBy(word.alias("filter_word"))
+        .agg(F.bit_or(bits).alias("filter_bits"))
+    )
+    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+    hashed = rows.withColumn("key_hash", key_hash)
+    return hashed.join(F.broadcast(words), is_set, "semi").drop("key_hash")
+
+
 def salted_join(
     rows: DataFrame, repeated: DataFrame, keys: list[str], repeated_rows: int | None = None
 ) -> DataFrame:
